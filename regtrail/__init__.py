@@ -10,6 +10,7 @@ from regtrail.plans.build import (
     history_from_catalog,
     snapshots_from_archives,
     snapshots_from_records,
+    update_from_archives,
 )
 from regtrail.plans.repair import compact, merge_late_records, roll_back, withdraw
 from regtrail.plans.serve import lookup, serve
@@ -46,5 +47,6 @@ __all__ = [
     "snapshots_from_archives",
     "snapshots_from_records",
     "start_session",
+    "update_from_archives",
     "withdraw",
 ]

@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from regtrail.functions.codes import CODE_LEVELS
+from regtrail.functions.codes import CODE_LEVELS, CODE_WIDTH
 from regtrail.functions.keys import company_of
 from regtrail.functions.months import month_from_number, month_number
 from regtrail.functions.text import tidy_label
@@ -66,6 +66,7 @@ def hierarchy_rollup(pairs: DataFrame) -> DataFrame:
     company_pairs = pairs.select("snapshot_month", company_of("cnpj").alias("company"), "cnae")
     companies = _count_by_shared_prefix(company_pairs.distinct(), "company")
     levels = F.create_map(*(F.lit(x) for level in CODE_LEVELS.items() for x in level))
+    is_repeat = F.col("shared_digits") == CODE_WIDTH
     is_lowest = F.col("shared_digits") < F.col("digits")
     return (
         establishments.unionByName(companies, allowMissingColumns=True)
@@ -74,7 +75,7 @@ def hierarchy_rollup(pairs: DataFrame) -> DataFrame:
             "snapshot_month", "code_level", F.substring("cnae", 1, "digits").alias("code_prefix")
         )
         .agg(
-            F.sum("cnpj_rows").alias("pair_count"),
+            F.sum(F.when(~is_repeat, F.col("cnpj_rows"))).alias("pair_count"),
             F.sum(F.when(is_lowest, F.col("cnpj_rows"))).alias("establishment_count"),
             F.sum(F.when(is_lowest, F.col("company_rows"))).alias("company_count"),
         )

@@ -22,8 +22,9 @@ def segment(pairs: DataFrame, segments: int = 20, refinements: int = 2) -> DataF
     keys = materialize(codes_per_key(pairs))
     sets = keys.groupBy("cnaes").agg(F.count("*").alias("holders"))
     most_held = holders_per_code(sets).orderBy(F.desc("holders"), "cnae").take(segments - 1)
-    seeded = (F.when(F.array_contains("cnaes", row.cnae), at) for at, row in enumerate(most_held))
-    sets = sets.withColumn("segment", F.coalesce(*seeded, F.lit(segments - 1)))
+    seeds = [F.when(F.array_contains("cnaes", row.cnae), at) for at, row in enumerate(most_held)]
+    # A set starts with its rarest seed, or a code that everyone holds would take them all.
+    sets = sets.withColumn("segment", F.coalesce(*reversed(seeds), F.lit(segments - 1)))
 
     nearest = F.array_position("distances", F.array_min("distances")).cast("int") - 1
     for _ in range(refinements):

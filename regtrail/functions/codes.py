@@ -36,7 +36,11 @@ def merge_code_fields(primary: Column | str, secondary: Column | str) -> Column:
 
 def parse_code_list(listed: Column | str) -> Column:
     """The distinct valid codes in a comma-separated list of digit strings."""
-    return F.array_distinct(F.array_compact(F.transform(F.split(listed, ","), pad_code)))
+    # With six zeros in front of each piece, a code is the last seven of up to thirteen digits.
+    # A lambda per piece would be plainer, but Spark cannot generate code for it.
+    padded = F.replace(F.concat(F.lit(","), listed), F.lit(","), F.lit(",000000"))
+    codes = F.regexp_extract_all(padded, F.lit(",0{0,6}([0-9]{7})(?![0-9])"), 1)
+    return F.array_distinct(F.array_remove(codes, NO_CODE))
 
 
 def collect_codes(code: Column | str = "cnae") -> Column:

@@ -11,9 +11,13 @@ from pyspark.sql import functions as F
 from regtrail.functions.text import count_occurrences
 
 # The patterns are written for semicolons; ``_for_delimiter`` adapts them.
-_QUOTED_BODY = '[^"]*+(?:""[^"]*+)*+'
-_FIELD = rf'(?:"{_QUOTED_BODY}"?)?+[^;\r\n]*+(?:\r(?=[^\n])[^;\r\n]*+)*+'
+_QUOTED = '[^"]*+(?:""[^"]*+)*+'
+_PLAIN = r"[^;\r\n]*+(?:\r(?=[^\n])[^;\r\n]*+)*+"
+_FIELD = f'(?:"{_QUOTED}"?)?+{_PLAIN}'
+# A field, capturing what stands in its quotes and what does not.
+FIELD_PARTS = f'(?:"({_QUOTED})"?)?+({_PLAIN})'
 RECORD = f"{_FIELD}(?:;{_FIELD})*+"
+_LINE_ENDS = r"(?:\r?\n|\r\z)*+"
 
 # The well-formed multi-byte sequences of UTF-8 (RFC 3629), one character per byte.
 _MULTI_BYTE = (
@@ -27,11 +31,6 @@ SNIFF_CHARACTERS = 4096
 BLOCK_RECORDS = 4096
 
 
-def decode_replacing(content: Column) -> Column:
-    """UTF-8 bytes as text, each invalid sequence becoming U+FFFD."""
-    return F.make_valid_utf8(content.cast("string"))
-
-
 def decode_dropping(content: Column) -> Column:
     """UTF-8 bytes as text without the invalid bytes. A U+FFFD that the file really holds stays."""
     by_byte = F.decode(content, "ISO-8859-1")
@@ -51,15 +50,21 @@ def sniff_delimiter(sample: Column) -> Column:
     return F.when(count_occurrences(sample, ";") > count_occurrences(sample, ","), ";").otherwise(",")
 
 
+def skip_empty_lines(text: Column) -> Column:
+    """``text`` from its first record on, without a byte-order mark."""
+    return F.regexp_replace(text, rf"\A\x{{FEFF}}?+{_LINE_ENDS}", "")
+
+
 def first_record(text: Column, delimiter: Column) -> Column:
-    """The record that ``text`` starts with, without its line end."""
+    """The record that ``text`` starts with, without its line end; null if there is none."""
     return F.regexp_substr(text, _for_delimiter(rf"\A{RECORD}", delimiter))
 
 
-def split_blocks(text: Column, delimiter: Column, block_records: int = BLOCK_RECORDS) -> Column:
-    """Cut text into blocks of whole records, which different tasks can then parse."""
-    block = rf"(?:(?!\z){RECORD}\r?\n?){{1,{block_records}}}+"
-    return F.regexp_extract_all(text, _for_delimiter(block, delimiter), 0)
+def data_blocks(text: Column, delimiter: Column, block_records: int = BLOCK_RECORDS) -> Column:
+    """Cut what follows the first record into blocks of whole records, none of them empty."""
+    line = rf"(?:(?!\z){RECORD}{_LINE_ENDS})"
+    pattern = _for_delimiter(rf"\A{line}|({line}{{1,{block_records}}}+)", delimiter)
+    return F.array_remove(F.regexp_extract_all(text, pattern, 1), "")
 
 
 def split_records(text: Column, delimiter: Column) -> Column:
@@ -75,8 +80,10 @@ def split_fields(record: Column, delimiter: Column) -> Column:
 
 
 def _unquote(field: Column) -> Column:
-    body = F.regexp_replace(field, rf'\A"({_QUOTED_BODY})"?', "$1")
-    return F.when(field.startswith('"'), F.replace(body, F.lit('""'), F.lit('"'))).otherwise(field)
+    opening = rf'\A"({_QUOTED})"?'
+    quoted = F.replace(F.regexp_extract(field, opening, 1), F.lit('""'), F.lit('"'))
+    unquoted = F.concat(quoted, F.regexp_replace(field, opening, ""))
+    return F.when(field.startswith('"'), unquoted).otherwise(field)
 
 
 def _for_delimiter(pattern: str, delimiter: Column) -> Column:

@@ -8,7 +8,7 @@ item deserves an answer row.
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from regtrail.functions.text import digits_only, zero_pad
+from regtrail.functions.text import digits_only, has_digits, zero_pad
 
 # Digits in the company, branch and check parts of a key.
 PART_WIDTHS = (8, 4, 2)
@@ -17,11 +17,20 @@ KEY_WIDTH = sum(PART_WIDTHS)
 BLANK_KEY = "0" * KEY_WIDTH
 
 
+def parts_fit(company: Column | str, branch: Column | str, check: Column | str) -> Column:
+    """True if no raw key part is null or has too many digits. Cheap enough to filter on."""
+    company_fits, branch_fits, check_fits = (
+        ~has_digits(part, width + 1)
+        for part, width in zip((company, branch, check), PART_WIDTHS)
+    )
+    return company_fits & branch_fits & check_fits
+
+
 def compose_key(company: Column | str, branch: Column | str, check: Column | str) -> Column:
-    """A record's key from its three raw parts; null if a part is null or has too many digits."""
+    """A record's key from its three raw parts; null unless they fit."""
     parts = zip((company, branch, check), PART_WIDTHS)
-    key = F.concat(*(zero_pad(digits_only(part), width) for part, width in parts))
-    return F.when(F.octet_length(key) == KEY_WIDTH, key)
+    key = F.concat(*(F.lpad(digits_only(part), width, "0") for part, width in parts))
+    return F.when(parts_fit(company, branch, check), key)
 
 
 def clean_company(company: Column | str) -> Column:

@@ -9,6 +9,12 @@ def digits_only(text: Column | str) -> Column:
     return F.regexp_replace(text, "[^0-9]+", "")
 
 
+def has_digits(text: Column | str, count: int) -> Column:
+    """Whether ``text`` holds at least ``count`` digits. Shorter text is not even searched."""
+    pattern = rf"\A(?:[^0-9]*+[0-9]){{{count}}}"
+    return (F.octet_length(text) >= count) & F.rlike(text, F.lit(pattern))
+
+
 def zero_pad(text: Column | str, width: int) -> Column:
     """Left-pad with zeros. Unlike ``lpad`` it never cuts, so an overlong value stays invalid."""
     return F.lpad(text, F.greatest(F.lit(width), F.length(text)), "0")

@@ -4,8 +4,14 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from regtrail.functions.codes import CODE_WIDTH, clean_secondary_codes, collect_codes
+from regtrail.functions.keys import parts_fit
 from regtrail.functions.text import digits_only
-from regtrail.operators.records import key_and_code_fields, record_codes, record_key, record_pairs
+from regtrail.operators.records import (
+    key_and_code_fields,
+    keyed_records,
+    record_codes,
+    record_pairs,
+)
 from regtrail.operators.skew import spread_join
 from regtrail.schemas import CODE_FIELDS, KEY_FIELDS, PAIR, REGISTRY_FIELDS
 from regtrail.storage.scratch import materialize
@@ -15,16 +21,19 @@ SHARD = ["dump_month", "shard_name"]
 
 def rejected_records(records: DataFrame) -> DataFrame:
     """The key and code fields of each record that gives no pair, with the ``reason``."""
-    explained = key_and_code_fields(records, *SHARD).withColumn("reason", _rejection_reason())
-    return explained.where(F.col("reason").isNotNull())
-
-
-def _rejection_reason() -> Column:
-    return (
+    reason = (
         F.when(F.concat(*KEY_FIELDS).isNull(), "null_key_part")
-        .when(record_key().isNull(), "long_key_part")
-        .when(F.size(record_codes()) == 0, "no_valid_code")
+        .when(~parts_fit(*KEY_FIELDS), "long_key_part")
+        .otherwise("no_valid_code")
     )
+    return key_and_code_fields(records, *SHARD).where(_is_rejected()).withColumn("reason", reason)
+
+
+def _is_rejected() -> Column:
+    # The code list is only parsed for the few records whose primary code is not plainly valid.
+    plainly_valid = F.col(CODE_FIELDS[0]).rlike(r"\A(?!0{7})[0-9]{7}\z")
+    gives_pair = parts_fit(*KEY_FIELDS) & (plainly_valid | (F.size(record_codes()) > 0))
+    return ~gives_pair.eqNullSafe(True)
 
 
 def irregular_codes(records: DataFrame) -> DataFrame:
@@ -50,11 +59,14 @@ def irregular_codes(records: DataFrame) -> DataFrame:
 
 def shard_accounts(records: DataFrame) -> DataFrame:
     """Per shard: its records, how many are repeated or rejected, and the keys and pairs they give."""
-    # Records are compared by their SHA-256, so that 30 fields need not cross the shuffle.
-    digest = F.unhex(F.sha2(F.to_json(F.array(*REGISTRY_FIELDS)), 256))
+    # A 128-bit digest stands in for the 30 fields in the shuffle. Hashing would skip a null, so
+    # each is replaced by a byte that no text holds.
+    null = F.lit(b"\xff").cast("string")
+    fields = F.array(*(F.coalesce(name, null) for name in REGISTRY_FIELDS))
+    digest = [F.xxhash64(F.lit(half), fields).alias(f"digest_{half}") for half in range(2)]
     record_counts = (
-        records.groupBy(*SHARD, digest.alias("digest"))
-        .agg(F.count("*").alias("copies"), F.count(_rejection_reason()).alias("rejected"))
+        records.groupBy(*SHARD, *digest)
+        .agg(F.count("*").alias("copies"), F.count_if(_is_rejected()).alias("rejected"))
         .groupBy(SHARD)
         .agg(
             F.sum("copies").alias("records"),
@@ -81,12 +93,17 @@ def shard_accounts(records: DataFrame) -> DataFrame:
 def conflicting_keys(records: DataFrame) -> DataFrame:
     """Keys whose records in one dump differ in their codes, and which codes are disputed."""
     key = ["dump_month", "cnpj"]
-    variants = records.groupBy(
-        "dump_month", record_key().alias("cnpj"), F.sort_array(record_codes()).alias("codes")
-    ).count()
-    conflicts = materialize(
+    keyed = keyed_records(key_and_code_fields(records, "dump_month"))
+    # Few keys have several records, so these are found first, without parsing any codes.
+    repeated = materialize(keyed.groupBy(key).count().where(F.col("count") > 1).select(key))
+    variants = materialize(
+        spread_join(keyed.groupBy(*key, *CODE_FIELDS).count(), repeated, key, CODE_FIELDS, "left_semi")
+        .groupBy(*key, F.sort_array(record_codes()).alias("codes"))
+        .agg(F.sum("count").alias("count"))
+    )
+    conflicts = (
         variants.groupBy(key)
-        .agg(F.sum("count").alias("records"), F.count("cnpj").alias("variants"))
+        .agg(F.sum("count").alias("records"), F.count("*").alias("variants"))
         .where(F.col("variants") > 1)
     )
     disputed = F.when(F.col("count") < F.col("variants"), F.col("cnae"))

@@ -4,8 +4,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from regtrail.functions.codes import merge_code_fields, pad_code, parse_code_list
-from regtrail.functions.keys import compose_key
-from regtrail.schemas import CODE_FIELDS, KEY_FIELDS
+from regtrail.functions.keys import compose_key, parts_fit
+from regtrail.schemas import CODE_FIELDS, KEY_FIELDS, PAIR_FIELDS
 
 
 def record_key() -> Column:
@@ -20,22 +20,19 @@ def record_codes() -> Column:
 
 def key_and_code_fields(records: DataFrame, *keep: str) -> DataFrame:
     """Narrow records to ``keep`` and the five fields that pairs are made from, as text."""
-    fields = [F.col(name).cast("string") for name in (*KEY_FIELDS, *CODE_FIELDS)]
+    fields = [F.col(name).cast("string") for name in PAIR_FIELDS]
     return records.select(*keep, *fields)
 
 
 def keyed_records(records: DataFrame) -> DataFrame:
     """The records that have a valid key, with that key as ``cnpj``."""
-    return records.withColumn("cnpj", record_key()).where(F.col("cnpj").isNotNull())
+    return records.where(parts_fit(*KEY_FIELDS)).withColumn("cnpj", record_key())
 
 
 def explode_codes(records: DataFrame, *keep: str) -> DataFrame:
     """``keep, cnpj, code_digits`` for each listed code, valid or not, of a record with a key."""
-    # Testing the key inside the generator keeps Spark from cleaning it again for a filter.
-    listed = F.when(F.col("cnpj").isNotNull(), merge_code_fields(*CODE_FIELDS))
-    return records.withColumn("cnpj", record_key()).select(
-        *keep, "cnpj", F.explode(F.split(listed, ",")).alias("code_digits")
-    )
+    listed = F.split(merge_code_fields(*CODE_FIELDS), ",")
+    return keyed_records(records).select(*keep, "cnpj", F.explode(listed).alias("code_digits"))
 
 
 def valid_pairs(listed_codes: DataFrame) -> DataFrame:

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from regtrail.functions.keys import KEY_WIDTH, normalize_key
 from regtrail.functions.months import as_of_month
-from regtrail.functions.text import digits_only, split_tokens
+from regtrail.functions.text import has_digits, split_tokens
 from regtrail.operators.skew import rank_by_position, spread_join
 
 OK = "ok"
@@ -26,7 +26,7 @@ def keys_in_order(items: DataFrame) -> DataFrame:
     keys = items.groupBy("request_id", normalize_key("key_text").alias("cnpj")).agg(
         F.min("item_no").alias("first_item_no"),
         F.count_distinct("item_no").alias("mentions"),
-        F.bool_or(_digit_count("key_text") > KEY_WIDTH).alias("truncated"),
+        (F.count_if(has_digits("key_text", KEY_WIDTH + 1)) > 0).alias("truncated"),
     )
     ranked = rank_by_position(keys, "request_id", "first_item_no", "key_order")
     return ranked.select("request_id", "cnpj", "first_item_no", "key_order", "mentions", "truncated")
@@ -56,18 +56,19 @@ def upload_requests(blocks: DataFrame, detect_column: bool = False) -> DataFrame
         unnamed = F.zeroifnull(F.col("column_no") - 1)
 
     header, wanted = F.col("header"), F.col("cnpj_col")
-    named = F.array_compact(F.transform(header, lambda name, at: F.when(name == wanted, at)))
-    # Equal headers are pooled in a workbook, while the leftmost wins in a text file.
+    key_header = F.coalesce(wanted, F.get(header, unnamed))
+    headed = F.array_compact(F.transform(header, lambda name, at: F.when(name == key_header, at)))
+    # Columns with equal headers are pooled in a workbook, while one of them counts in a text file.
     key_columns = (
-        F.when(wanted.isNull(), F.array(unnamed))
-        .when(F.col("is_workbook"), named)
-        .otherwise(F.slice(named, 1, 1))
+        F.when(F.col("is_workbook") & key_header.isNotNull(), headed)
+        .when(wanted.isNull(), F.array(unnamed))
+        .otherwise(F.slice(headed, 1, 1))
     )
     unknown_column = F.size("key_columns") == 0
     fault = F.coalesce("fault", F.when(unknown_column, "unknown_column"))
     found = F.format_string("no column '%s' among %s", wanted, F.to_json(header))
     cells = F.flatten(
-        F.transform("key_columns", lambda at: F.transform("rows", lambda row: F.get(row, at)))
+        F.transform("key_columns", lambda at: F.transform("rows", lambda row: _cell(row, at)))
     )
     blocks = blocks.withColumn("key_columns", key_columns)
     return _request_table(blocks, cells, fault, F.when(unknown_column, found))
@@ -120,13 +121,13 @@ def score_key_columns(blocks: DataFrame, min_digits: int = KEY_WIDTH) -> DataFra
     """Per upload and column, the ``hits``: how many cells hold at least ``min_digits`` digits."""
 
     def score(name: Column, at: Column) -> Column:
-        hits = F.size(F.filter("rows", lambda row: _digit_count(F.get(row, at)) >= min_digits))
+        hits = F.size(F.filter("rows", lambda row: has_digits(_cell(row, at), min_digits)))
         return F.struct((at + 1).alias("column_no"), name.alias("column_name"), hits.alias("hits"))
 
     return (
         blocks.select("request_id", F.inline(F.transform("header", score)))
         .groupBy("request_id", "column_no", "column_name")
-        .agg(F.sum("hits").alias("hits"))
+        .agg(F.zeroifnull(F.sum("hits")).alias("hits"))
     )
 
 
@@ -136,5 +137,5 @@ def choose_key_columns(scores: DataFrame) -> DataFrame:
     return scores.withColumn("chosen", F.row_number().over(best_first) == 1)
 
 
-def _digit_count(text: Column | str) -> Column:
-    return F.zeroifnull(F.octet_length(digits_only(text)))
+def _cell(row: Column, at: Column) -> Column:
+    return F.coalesce(F.get(row, at), F.lit(""))

@@ -19,19 +19,23 @@ def fits_broadcast(table: DataFrame) -> bool:
 
 
 def spread_join(
-    rows: DataFrame, table: DataFrame, on: Sequence[str], spread_by: str, how: str = "inner"
+    rows: DataFrame,
+    table: DataFrame,
+    on: list[str],
+    spread_by: str | Sequence[str],
+    how: str = "inner",
 ) -> DataFrame:
     """Join ``rows``, in which a key may be hot, to a ``table`` with few rows per key.
 
     A small table is left for Spark to broadcast. Otherwise each key's rows are salted by the
-    ``spread_by`` column over all shuffle partitions. A table row is copied only to the salts that
+    ``spread_by`` columns over all shuffle partitions. A table row is copied only to the salts that
     its key really has, so rare keys cost nothing extra; finding those reads ``rows`` twice.
     """
-    on = list(on)
     if fits_broadcast(table):
         return rows.join(table, on, how)
     salts = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    salted = rows.withColumn("salt", F.pmod(F.xxhash64(spread_by), F.lit(salts)))
+    spread = F.xxhash64(*([spread_by] if isinstance(spread_by, str) else spread_by))
+    salted = rows.withColumn("salt", F.pmod(spread, F.lit(salts)))
     copies = salted.select(*on, "salt").distinct().join(table, on)
     return salted.join(copies, [*on, "salt"], how).drop("salt")
 

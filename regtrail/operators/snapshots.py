@@ -91,7 +91,7 @@ def _presence_in(months: Sequence[str]) -> Column:
     # The earliest month gets the highest bit. Other months get bit 0, which is shifted out.
     bit = F.array_position(_text_array(months[::-1]), F.col("snapshot_month")).cast("int")
     mask = F.bit_or(F.call_function("shiftleft", F.lit(1).cast("long"), bit))
-    return F.lpad(F.bin(F.shiftright(mask, 1)), len(months), "0")
+    return F.lpad(F.bin(F.shiftright(F.zeroifnull(mask), 1)), len(months), "0")
 
 
 def explode_runs(present: DataFrame) -> DataFrame:

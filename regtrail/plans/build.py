@@ -1,7 +1,7 @@
 """From dumps to stored snapshots and history."""
 
 import logging
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass, replace
 from itertools import takewhile
 
@@ -13,7 +13,8 @@ from regtrail.functions.months import require_month, select_months
 from regtrail.operators.catalog import latest_releases
 from regtrail.operators.records import monthly_pairs
 from regtrail.operators.snapshots import Snapshots, distinct_months
-from regtrail.plans.upkeep import build_history
+from regtrail.plans.upkeep import build_history, catch_up, start_history
+from regtrail.schemas import PAIR_FIELDS
 from regtrail.sources.archives import inspect_archives, is_damaged, is_shard, read_shards
 from regtrail.storage.scratch import materialize, write_report
 from regtrail.storage.store import SNAPSHOTS, HistoryStore, StoreVersion
@@ -56,12 +57,11 @@ def bootstrap(store: HistoryStore, records: DataFrame, month: str) -> StoreVersi
 
     The month's snapshot is built from ``records`` unless the store has it already.
     """
-    version = store.current()
-    if require_month(month) not in version.parts(SNAPSHOTS):
+    if require_month(month) not in store.current().parts(SNAPSHOTS):
         if records.where(F.col("dump_month") == month).isEmpty():
             raise MissingDataError(f"there are no records of {month}")
-        version = snapshots_from_records(store, records, [month])
-    return build_history(store, version.snapshots([month]))
+        snapshots_from_records(store, records, [month])
+    return start_history(store, month)
 
 
 def backfill(
@@ -128,7 +128,18 @@ def history_from_catalog(
     return _build(store, archives, select_months(published, start, end))
 
 
-def _build(store: HistoryStore, archives: DataFrame, months: Sequence[str]) -> BuildResult:
+def update_from_archives(store: HistoryStore, archives: DataFrame) -> BuildResult:
+    """The scheduled run: store and apply the months that have landed since the store's last."""
+    standing = max(store.current().applied_months, default="")
+    return _build(store, archives, [m for m in landed_months(archives) if m > standing], catch_up)
+
+
+def _build(
+    store: HistoryStore,
+    archives: DataFrame,
+    months: Sequence[str],
+    apply: Callable[[HistoryStore, Snapshots], StoreVersion] = build_history,
+) -> BuildResult:
     """Apply ``months`` up to the first that cannot be built; skipping it would falsify runs."""
     check = check_shards(store, archives, months)
     applied = list(takewhile(lambda month: month in check.ready_months, months))
@@ -138,11 +149,11 @@ def _build(store: HistoryStore, archives: DataFrame, months: Sequence[str]) -> B
     if not applied:
         return result
     snapshots = _store_snapshots(store, archives, applied).snapshots(applied)
-    return replace(result, version=build_history(store, snapshots))
+    return replace(result, version=apply(store, snapshots))
 
 
 def _store_snapshots(store: HistoryStore, archives: DataFrame, ready: Sequence[str]) -> StoreVersion:
-    records = read_shards(_shards_of(archives, ready), inspected=True)
+    records = read_shards(_shards_of(archives, ready), PAIR_FIELDS, inspected=True)
     return snapshots_from_records(store, records, ready)
 
 

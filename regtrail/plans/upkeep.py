@@ -5,6 +5,7 @@ it should reflect, and only then publishes. One that stops earlier can simply be
 """
 
 import logging
+from functools import reduce
 from itertools import takewhile
 
 from pyspark.sql import DataFrame
@@ -25,37 +26,40 @@ def pair_totals(**tables: DataFrame) -> DataFrame:
 
     The checksum ignores order, so two tables can be compared without shuffling either.
     """
-    tagged = [rows.select(*PAIR, F.lit(name).alias("source")) for name, rows in tables.items()]
-    together = tagged[0]
-    for more in tagged[1:]:
-        together = together.union(more)
-    totals = []
-    for name in tables:
-        own = F.col("source") == name
-        totals.append(F.count_if(own).alias(f"{name}_rows"))
-        totals.append(F.bit_xor(F.when(own, F.xxhash64(*PAIR))).alias(f"{name}_checksum"))
-    return together.agg(*totals)
+    tagged, totals = [], []
+    for name, rows in tables.items():
+        tagged.append(rows.select(F.xxhash64(*PAIR).alias("digest"), F.lit(name).alias("source")))
+        digest = F.when(F.col("source") == name, F.col("digest"))
+        totals += [F.count(digest).alias(f"{name}_rows"), F.bit_xor(digest).alias(f"{name}_checksum")]
+    return reduce(DataFrame.union, tagged).agg(*totals)
 
 
 def reconciled(version: StoreVersion, snapshot: DataFrame) -> StoreVersion:
-    """Return ``version`` if its open table, as written, holds just the pairs of ``snapshot``."""
-    (totals,) = pair_totals(open=version.open_table(), snapshot=snapshot).collect()
-    if (totals.open_rows, totals.open_checksum) != (totals.snapshot_rows, totals.snapshot_checksum):
-        raise ReconciliationError(
-            f"the open table ({totals.open_rows} rows) differs from the snapshot of"
-            f" {version.applied_months[-1]} ({totals.snapshot_rows} rows); nothing was published"
-        )
-    return version
+    """Return ``version`` if its open table, as written, holds each pair of ``snapshot`` once."""
+    # Only a snapshot that repeats rows, or a real fault, gets as far as the shuffle.
+    for pairs in (snapshot, snapshot.select(PAIR).distinct()):
+        (found,) = pair_totals(open=version.open_table(), snapshot=pairs).collect()
+        if (found.open_rows, found.open_checksum) == (found.snapshot_rows, found.snapshot_checksum):
+            return version
+    raise ReconciliationError(
+        f"the open table ({found.open_rows} rows) differs from the snapshot of"
+        f" {version.applied_months[-1]} ({found.snapshot_rows} pairs); nothing was published"
+    )
+
+
+def start_history(store: HistoryStore, month: str) -> StoreVersion:
+    """Open an interval for every pair of the stored snapshot of ``month``; nothing is closed."""
+    version = store.current()
+    snapshot = version.snapshots([month]).rows
+    version = version.with_all_intervals(open_all(snapshot, month)).with_applied_months([month])
+    return reconciled(version, snapshot).publish()
 
 
 def stage_history(version: StoreVersion, snapshots: Snapshots) -> StoreVersion:
     """Write the history of ``snapshots`` in place of any other, without publishing it."""
     if not snapshots.months:
         raise MissingDataError("there is no snapshot to build a history from")
-    if len(snapshots.months) == 1:
-        intervals = open_all(snapshots.rows, snapshots.months[0])
-    else:
-        intervals = build_intervals(snapshots)
+    intervals = build_intervals(snapshots)
     version = version.with_all_intervals(intervals).with_applied_months(snapshots.months)
     return reconciled(version, snapshots.latest())
 

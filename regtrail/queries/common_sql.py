@@ -74,6 +74,7 @@ DUMP_PAIRS = f"(SELECT DISTINCT dump_month AS snapshot_month, cnpj, cnae FROM {R
 DUMP_MONTHS = numbered_months("establishments", "dump_month")
 IN_LATEST_DUMP = "dump_month = (SELECT max(dump_month) FROM establishments)"
 
+PAIRS = "(SELECT DISTINCT * FROM monthly_pairs)"
 MONTHS = numbered_months("monthly_pairs")
 FIRST_MONTH = "(SELECT min(snapshot_month) FROM monthly_pairs)"
 SECOND_MONTH = f"(SELECT snapshot_month FROM {MONTHS} WHERE n = 2)"

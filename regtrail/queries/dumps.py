@@ -7,6 +7,7 @@ from regtrail.operators import quality
 from regtrail.operators.records import record_pairs
 from regtrail.plans import build
 from regtrail.queries.common import empty_store, lists_as_text
+from regtrail.schemas import PAIR_FIELDS
 from regtrail.sources import archives
 from regtrail.sources.dumps import read_dump_files
 from regtrail.sources.tables import read_table
@@ -32,7 +33,8 @@ def read_zipped_shards(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def union_shards(spark: SparkSession, data_dir: str) -> DataFrame:
     """The pairs of all sound shards side by side, before repeats are removed."""
-    return record_pairs(archives.read_shards(_archives(spark, data_dir)), *quality.SHARD)
+    records = archives.read_shards(_archives(spark, data_dir), PAIR_FIELDS)
+    return record_pairs(records, *quality.SHARD)
 
 
 def audit_shard_archives(spark: SparkSession, data_dir: str) -> DataFrame:

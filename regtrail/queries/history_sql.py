@@ -6,6 +6,7 @@ from regtrail.queries.common_sql import (
     FIRST_MONTH,
     INTERVALS,
     MONTHS,
+    PAIRS,
     RECORD_PAIRS,
     SECOND_MONTH,
     covers,
@@ -16,7 +17,7 @@ from regtrail.queries.common_sql import (
 
 
 def _history_where(condition: str) -> str:
-    chosen = f"(FROM monthly_pairs WHERE {condition})"
+    chosen = f"(FROM {PAIRS} WHERE {condition})"
     return runs(chosen, numbered_months(chosen))
 
 
@@ -25,7 +26,7 @@ def _step(open_table: str) -> str:
     SELECT cnpj, cnae, coalesce(valid_from_month, snapshot_month) AS valid_from_month,
            CASE WHEN snapshot_month IS NULL THEN {FIRST_MONTH} END AS valid_to_month
     FROM {open_table}
-    FULL JOIN (FROM monthly_pairs WHERE snapshot_month = {SECOND_MONTH}) USING (cnpj, cnae)"""
+    FULL JOIN (FROM {PAIRS} WHERE snapshot_month = {SECOND_MONTH}) USING (cnpj, cnae)"""
 
 
 def _merged(intervals: str, also_connects: str = "false") -> str:
@@ -46,11 +47,11 @@ def _merged(intervals: str, also_connects: str = "false") -> str:
 
 
 _EARLIER_CLOSURES = f"FROM closed_intervals WHERE valid_to_month < {FIRST_MONTH}"
-SNAPSHOT_HISTORY = runs("monthly_pairs", MONTHS)
+SNAPSHOT_HISTORY = runs(PAIRS, MONTHS)
 NEXT_STEP = _step("open_intervals")
 FIRST_SNAPSHOT_OPENED = f"""(
     SELECT cnpj, cnae, snapshot_month AS valid_from_month, NULL::VARCHAR AS valid_to_month
-    FROM monthly_pairs WHERE snapshot_month = {FIRST_MONTH})"""
+    FROM {PAIRS} WHERE snapshot_month = {FIRST_MONTH})"""
 
 BOOTSTRAP_HISTORY = f"""
 SELECT cnpj, cnae, snapshot_month AS valid_from_month, NULL::VARCHAR AS valid_to_month
@@ -64,7 +65,7 @@ ADVANCE_AFTER_LOST_OPEN_TABLE = f"{_step(FIRST_SNAPSHOT_OPENED)} UNION ALL {_EAR
 
 _OPEN_THEN_WAITING = f"""(
     SELECT cnpj, cnae, {FIRST_MONTH} AS snapshot_month FROM open_intervals
-    UNION ALL BY NAME FROM monthly_pairs WHERE snapshot_month > {FIRST_MONTH})"""
+    UNION ALL BY NAME FROM {PAIRS} WHERE snapshot_month > {FIRST_MONTH})"""
 CATCH_UP_HISTORY = f"""
 SELECT cnpj, cnae, CASE WHEN r.valid_from_month = {FIRST_MONTH} THEN o.valid_from_month
                         ELSE r.valid_from_month END AS valid_from_month, r.valid_to_month

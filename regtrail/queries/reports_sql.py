@@ -7,6 +7,7 @@ from regtrail.queries.common_sql import (
     IN_LATEST_DUMP,
     INTERVALS,
     MONTHS,
+    PAIRS,
     RECORD_PAIRS,
     code_list,
     covers,
@@ -47,11 +48,11 @@ SELECT snapshot_month, prev_month, sum(len(now))::BIGINT AS pair_count,
        count(*) FILTER (now <> [] AND earlier <> [] AND now <> earlier) AS keys_changed
 FROM {KEY_STEPS} GROUP BY ALL"""
 
-RECONCILE_OPEN_TABLE = """
+RECONCILE_OPEN_TABLE = f"""
 WITH counted AS (
     SELECT snapshot_month, count(*) AS snapshot_rows, count(valid_from_month) AS common,
            (SELECT count(*) FROM open_intervals) AS open_rows
-    FROM monthly_pairs LEFT JOIN open_intervals USING (cnpj, cnae) GROUP BY snapshot_month)
+    FROM {PAIRS} LEFT JOIN open_intervals USING (cnpj, cnae) GROUP BY snapshot_month)
 SELECT snapshot_month, snapshot_rows, open_rows, snapshot_rows - common AS missing_pairs,
        open_rows - common AS extra_pairs, snapshot_rows = open_rows AS counts_match,
        missing_pairs = 0 AND extra_pairs = 0 AS pairs_match
@@ -131,10 +132,10 @@ SELECT report_month, cnae, count(now) AS holders, count(now) FILTER (earlier IS
        count(earlier) FILTER (now IS NULL) AS leavers
 FROM (FROM calendar, (SELECT DISTINCT cnae FROM valid)) LEFT JOIN steps USING (cnae, n) GROUP BY ALL"""
 
-CODE_HIERARCHY_ROLLUP = """
+CODE_HIERARCHY_ROLLUP = f"""
 SELECT snapshot_month, code_level, left(cnae, width) AS code_prefix, count(*) AS pair_count,
        count(DISTINCT cnpj) AS establishment_count, count(DISTINCT left(cnpj, 8)) AS company_count
-FROM monthly_pairs, (VALUES ('all', 0), ('division', 2), ('group', 3), ('class', 5), ('subclass', 7))
+FROM {PAIRS}, (VALUES ('all', 0), ('division', 2), ('group', 3), ('class', 5), ('subclass', 7))
      levels(code_level, width)
 GROUP BY ALL"""
 

@@ -93,7 +93,7 @@ def filter_month_range(
 def stamp_open_interval(spark: SparkSession, data_dir: str) -> DataFrame:
     """The open table of a history that starts at the earliest snapshot."""
     waiting = read_snapshots(spark, data_dir)
-    return snapshots.open_all(waiting.only(waiting.months[:1]).rows, waiting.months[0])
+    return snapshots.open_all(waiting.only(waiting.months[:1]).rows.distinct(), waiting.months[0])
 
 
 def pairs_added(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -36,6 +36,8 @@ REGISTRY_FIELDS = (
 
 KEY_FIELDS = ("cnpj_basico", "cnpj_ordem", "cnpj_dv")
 CODE_FIELDS = ("cnae_fiscal_principal", "cnae_fiscal_secundaria")
+# All that is needed of a record to make its pairs.
+PAIR_FIELDS = KEY_FIELDS + CODE_FIELDS
 
 PAIR = ["cnpj", "cnae"]
 SNAPSHOT_COLUMNS = ["snapshot_month", *PAIR]

@@ -1,63 +1,139 @@
 """Registry dump files: 30 fields, no header, semicolons, double quotes, mostly UTF-8.
 
-Quoted line ends make a dump unsplittable for Spark's own reader, and one shard can hold a third of
-a month. So a file is only cut into blocks of whole records where it is read. The blocks are then
-spread over the cluster, where the costly part happens: decoding, parsing and cleaning in the JVM.
+Compression and quoted line ends both make a dump unsplittable, and one shard can hold a third of a
+month. So the task that opens a file does as little as it can: it streams the file through Arrow's
+CSV parser, which is faster than inflating, and keeps only the wanted fields. The blocks of records
+are then spread over the cluster, where the costly cleaning happens.
 """
 
 import re
-from collections.abc import Iterator
+from collections.abc import Callable, Iterable, Iterator, Sequence
+from itertools import accumulate, batched
 from typing import BinaryIO
 
+import pyarrow as pa
+from pyarrow import csv
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from regtrail.functions.delimited import RECORD, decode_replacing, split_blocks, split_records
-from regtrail.schemas import REGISTRY_SCHEMA
-from regtrail.sources.files import FileRow, flat_map_files, open_file
+from regtrail.functions.delimited import FIELD_PARTS, RECORD
+from regtrail.schemas import REGISTRY_FIELDS, text_schema
+from regtrail.sources.files import FileRow, content_column, open_file
 
-DELIMITER = ";"
-CSV_OPTIONS = {"sep": DELIMITER, "quote": '"', "escape": '"', "mode": "PERMISSIVE"}
 BLOCK_BYTES = 1 << 20
+BLOCKS_PER_BATCH = 16
 
 _WHOLE_RECORDS = re.compile(rf"(?:{RECORD}\r?\n)*+".encode())
+# Whether this quote closes a field or is a stray one, a new field starts after the semicolon.
+_CERTAIN_FIELD_START = re.compile(rb'[^;\n"]";')
+_BYTE_ORDER_MARK = "\N{ZERO WIDTH NO-BREAK SPACE}"
+
+
+def read_dump_files(
+    files: DataFrame, tag: str = "file_path", fields: Sequence[str] = REGISTRY_FIELDS
+) -> DataFrame:
+    """The records of a table of unpacked dump files, each with its file's ``tag`` column."""
+
+    def file_blocks(file: FileRow) -> Iterator[bytes]:
+        with open_file(file) as stream:
+            yield from cut_blocks(stream)
+
+    return read_records(files.select(*{tag, content_column(files)}), [tag], file_blocks, fields)
+
+
+def read_records(
+    files: DataFrame,
+    tags: Sequence[str],
+    blocks_of: Callable[[FileRow], Iterable[bytes]],
+    fields: Sequence[str],
+) -> DataFrame:
+    """The ``tags`` of each file with the ``fields`` of every record in its blocks.
+
+    Empty and missing fields are null, and fields beyond the thirtieth are ignored.
+    """
+
+    def parse_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        parse = BlockParser(fields)
+        parsed = (
+            (*(file[tag] for tag in tags), block_no, parse(block))
+            for batch in batches
+            for file in batch.to_pylist()
+            for block_no, block in enumerate(blocks_of(file))
+        )
+        for blocks in batched(parsed, BLOCKS_PER_BATCH):
+            *labels, tables = zip(*blocks)
+            records = pa.concat_tables(tables).combine_chunks()
+            offsets = pa.array(accumulate(map(len, tables), initial=0), pa.int32())
+            for rows in records.to_batches():
+                lists = pa.ListArray.from_arrays(offsets, rows.to_struct_array())
+                yield pa.record_batch([*map(pa.array, labels), lists], [*tags, "block_no", "records"])
+
+    schema = f"{text_schema(*tags)}, block_no bigint, records array<struct<{text_schema(*fields)}>>"
+    blocks = files.mapInArrow(parse_partition, schema).repartition(*tags, "block_no")
+    return blocks.select(*tags, F.inline("records"))
 
 
 def cut_blocks(stream: BinaryIO, block_bytes: int = BLOCK_BYTES) -> Iterator[bytes]:
     """Read a dump in blocks of about ``block_bytes`` that end where a record ends."""
     pending = stream.read(block_bytes)
     while more := stream.read(max(block_bytes, len(pending) // 2)):
-        if end := _WHOLE_RECORDS.match(pending).end():
+        if end := _last_record_end(pending):
             yield pending[:end]
         pending = pending[end:] + more
     if pending:
         yield pending
 
 
-def parse_blocks(blocks: DataFrame, *tags: str) -> DataFrame:
-    """``tags`` and the 30 fields for every record of ``tags, block_no, block`` rows.
+def _last_record_end(content: bytes) -> int:
+    """Where the last whole record ends, or 0. Usually the tail suffices to tell."""
+    if field := _CERTAIN_FIELD_START.search(content, len(content) * 63 // 64):
+        if (end := _WHOLE_RECORDS.match(content, field.end()).end()) > field.end():
+            return end
+    return _WHOLE_RECORDS.match(content).end()
 
-    Empty and missing fields are null, and fields beyond the thirtieth are ignored.
+
+class BlockParser:
+    """Turns a block of whole records into an Arrow table of the given fields.
+
+    Arrow takes records of exactly 30 fields. The rare others are matched with patterns.
     """
-    records = split_records(decode_replacing(F.col("block")), F.lit(DELIMITER))
-    return (
-        blocks.repartition(*tags, "block_no")
-        .select(*tags, F.explode(records).alias("record"))
-        .select(*tags, F.from_csv("record", REGISTRY_SCHEMA, CSV_OPTIONS).alias("fields"))
-        .select(*tags, "fields.*")
-    )
-
-
-def read_dump_files(files: DataFrame, tag: str = "file_path") -> DataFrame:
-    """The records of a table of unpacked dump files, each tagged with its file's ``tag`` column."""
-    if "file_bytes" in files.columns:
-        cut = split_blocks(decode_replacing(F.col("file_bytes")), F.lit(DELIMITER))
-        return parse_blocks(files.select(tag, F.posexplode(cut).alias("block_no", "block")), tag)
-
-    def stream_blocks(file: FileRow) -> Iterator[FileRow]:
-        with open_file(file) as stream:
-            for block_no, block in enumerate(cut_blocks(stream)):
-                yield {tag: file[tag], "block_no": block_no, "block": block}
 
-    blocks = flat_map_files(files, stream_blocks, f"{tag} string, block_no int, block binary")
-    return parse_blocks(blocks, tag)
+    def __init__(self, fields: Sequence[str]) -> None:
+        self._schema = pa.schema((name, pa.string()) for name in fields)
+        self._ragged: list[str] = []
+        self._layout = csv.ReadOptions(column_names=REGISTRY_FIELDS, use_threads=False)
+        self._dialect = csv.ParseOptions(
+            delimiter=";", newlines_in_values=True, invalid_row_handler=self._set_aside
+        )
+        self._columns = csv.ConvertOptions(
+            include_columns=fields, column_types=self._schema, null_values=[""], strings_can_be_null=True
+        )
+
+    def __call__(self, block: bytes) -> pa.Table:
+        text = block.decode(errors="replace")
+        # Arrow would drop the mark and end a record at a lone CR.
+        if text.startswith(_BYTE_ORDER_MARK) or re.search(r"\r(?!\n)", text):
+            return self._parse_by_pattern([text])
+        content = text.encode()
+        self._ragged.clear()
+        self._layout.block_size = len(content) + 1
+        table = csv.read_csv(pa.py_buffer(content), self._layout, self._dialect, self._columns)
+        if not self._ragged:
+            return table
+        # Arrow hands a row over without its line end, even one that an unclosed quote holds.
+        if not _last_record_end(f"{self._ragged[-1]}\n".encode()):
+            return self._parse_by_pattern([text])
+        return pa.concat_tables([table, self._parse_by_pattern(self._ragged)])
+
+    def _set_aside(self, row: csv.InvalidRow) -> str:
+        self._ragged.append(row.text)
+        return "skip"
+
+    def _parse_by_pattern(self, texts: Iterable[str]) -> pa.Table:
+        rows = []
+        for text in texts:
+            for record in filter(None, re.findall(rf"({RECORD})\r?\n?", text)):
+                parts = re.findall(f";{FIELD_PARTS}", f";{record}")
+                values = (quoted.replace('""', '"') + plain or None for quoted, plain in parts)
+                rows.append(dict(zip(REGISTRY_FIELDS, values)))
+        return pa.Table.from_pylist(rows, self._schema)

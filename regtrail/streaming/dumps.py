@@ -45,7 +45,7 @@ def load_landed_shards(archives: DataFrame, root: str) -> DataStreamWriter:
         )
         version.with_folders(RECORDS, loaded.tables[RECORDS]).with_rows(LEDGER, entries).publish()
 
-    return for_each_batch(archives.where(is_shard()), root, load)
+    return for_each_batch(archives.where(is_shard()).select(*SHARD, "file_bytes"), root, load)
 
 
 def read_ledger(spark: SparkSession, root: str) -> DataFrame:
