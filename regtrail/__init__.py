@@ -1,5 +1,9 @@
 """Turn monthly dumps of a business registry into a history that answers bulk lookups, on Spark."""
 
+import sys
+
+from pyspark import cloudpickle
+
 from regtrail.errors import ConcurrentWriteError, JobError, MissingDataError, ReconciliationError
 from regtrail.operators.intervals import History
 from regtrail.operators.snapshots import Snapshots
@@ -20,6 +24,9 @@ from regtrail.sources.export import export_answers
 from regtrail.sources.files import list_files
 from regtrail.storage.store import HistoryStore, read_history
 
+# Code that runs in tasks travels with them, so executors need no copy of this package.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 __all__ = [
     "ConcurrentWriteError",
     "History",

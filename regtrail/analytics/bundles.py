@@ -15,9 +15,9 @@ from regtrail.operators.skew import spread_join
 from regtrail.storage.scratch import materialize
 
 
-def weighted_sets(pairs: DataFrame) -> DataFrame:
-    """The distinct sorted code sets, ``cnaes``, each with its number of ``holders``."""
-    return codes_per_key(pairs).groupBy("cnaes").agg(F.count("*").alias("holders"))
+def count_holders(keys: DataFrame) -> DataFrame:
+    """Fold ``cnpj, cnaes`` rows into the distinct code sets with their number of ``holders``."""
+    return keys.groupBy("cnaes").agg(F.count("*").alias("holders"))
 
 
 def holders_per_code(sets: DataFrame) -> DataFrame:
@@ -40,7 +40,7 @@ def common_holders(sets: DataFrame) -> DataFrame:
 
 def cooccurrence(pairs: DataFrame) -> DataFrame:
     """``common_holders``, ``jaccard`` and ``lift`` for every two codes that share a holder."""
-    sets = materialize(weighted_sets(pairs))
+    sets = materialize(count_holders(codes_per_key(pairs)))
     holders = holders_per_code(sets)
     common, a, b = F.col("common_holders"), F.col("holders_a"), F.col("holders_b")
     return (
@@ -73,7 +73,7 @@ def frequent_bundles(
     Bundles grow by one code per pass, and only frequent ones grow. An establishment with a hundred
     codes therefore counts in full without its 75 million five-code subsets being listed.
     """
-    sets = materialize(weighted_sets(pairs))
+    sets = materialize(count_holders(codes_per_key(pairs)))
     establishments = _establishments(sets)
     needed = max(min_holders, -(-establishments // one_in))
 

@@ -40,7 +40,7 @@ def _gained_and_lost() -> list[Column]:
 
 
 def _key_steps(snapshots: Snapshots, *also: Column) -> DataFrame:
-    """One row per key and month with a change: pairs ``added`` and ``removed``, and then ``held``."""
+    """Per key and month with a change: the pairs ``added``, ``removed`` and then ``held``."""
     net = F.col("added") - F.col("removed")
     change_type = (
         F.when(F.col("held") == net, "appeared")

@@ -7,7 +7,7 @@ follows from counts per month, age and code, so training is one aggregation over
 
 from statistics import median
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Row, Window
 from pyspark.sql import functions as F
 
 from regtrail.functions.codes import CODE_LEVELS
@@ -50,8 +50,8 @@ def _with_risk(pairs: DataFrame, months: int) -> DataFrame:
         return pairs.withColumn("risk", F.lit(0.0)).limit(0)
     pairs = materialize(pairs)
     outcomes = materialize(_outcomes(pairs, months))
-    totals = outcomes.groupBy("origin", "age").agg(F.sum("pairs"), F.sum("leavers")).collect()
-    origins, age_rates = _age_rates(totals)
+    sums = [F.sum(name).alias(name) for name in ("pairs", "leavers")]
+    origins, age_rates = _age_rates(outcomes.groupBy("origin", "age").agg(*sums).collect())
     age_rate = F.get(F.lit(age_rates), "age")
 
     factors = (
@@ -65,9 +65,12 @@ def _with_risk(pairs: DataFrame, months: int) -> DataFrame:
         seen, expected = F.sum("seen").over(node), F.sum("expected").over(node)
         factor = (seen + PRIOR_LEAVERS * factor) / (expected + PRIOR_LEAVERS)
 
-    current = pairs.where(F.col("presence").endswith("1")).withColumn("age", _age(F.lit(months - 1)))
-    scored = spread_join(current, factors.select("cnae", factor.alias("factor")), ["cnae"], "cnpj", "left")
-    return scored.withColumn("risk", 1 - F.pow(1 - age_rate, F.coalesce("factor", F.lit(1.0))))
+    factors = factors.select("cnae", factor.alias("factor"))
+    return (
+        spread_join(pairs.where(F.col("presence").endswith("1")), factors, ["cnae"], "cnpj", "left")
+        .withColumn("age", _age(F.lit(months - 1)))
+        .withColumn("risk", 1 - F.pow(1 - age_rate, F.coalesce("factor", F.lit(1.0))))
+    )
 
 
 def _age(ordinal: Column) -> Column:
@@ -77,7 +80,7 @@ def _age(ordinal: Column) -> Column:
 
 
 def _outcomes(pairs: DataFrame, months: int) -> DataFrame:
-    """Per ``origin`` month, age and code: the ``pairs`` held then, and the ``leavers`` among them."""
+    """Per ``origin`` month, age and code: the ``pairs`` held then, and their ``leavers``."""
     origin = F.col("origin")
     left = F.substring("presence", origin + 1 + HORIZON, 1) == "0"
     return (
@@ -88,18 +91,19 @@ def _outcomes(pairs: DataFrame, months: int) -> DataFrame:
     )
 
 
-def _age_rates(totals: list[tuple[int, int, int, int]]) -> tuple[list[int], list[float]]:
-    """The trustworthy origins and each age's leaving rate, from ``origin, age, pairs, leavers``."""
+def _age_rates(totals: list[Row]) -> tuple[list[int], list[float]]:
+    """The trustworthy origins and each age's leaving rate, from the totals per origin and age."""
 
-    def rate(rows: list[tuple], prior: float = 0.5, weight: float = 1.0) -> float:
-        return (sum(row[3] for row in rows) + weight * prior) / (sum(row[2] for row in rows) + weight)
+    def rate(rows: list[Row], prior: float = 0.5, weight: float = 1.0) -> float:
+        leavers, pairs = sum(row.leavers for row in rows), sum(row.pairs for row in rows)
+        return (leavers + weight * prior) / (pairs + weight)
 
-    by_origin = {origin: rate([r for r in totals if r[0] == origin]) for origin, *_ in totals}
+    by_origin = {at: rate([row for row in totals if row.origin == at]) for at, *_ in totals}
     usual = median(by_origin.values() or [0.0])
     origins = [origin for origin, share in by_origin.items() if share <= OUTLIER_RATIO * usual]
-    trusted = [row for row in totals if row[0] in origins]
+    trusted = [row for row in totals if row.origin in origins]
     overall = rate(trusted)
     return origins, [
-        rate([row for row in trusted if row[1] == age], overall, PRIOR_LEAVERS / overall)
+        rate([row for row in trusted if row.age == age], overall, PRIOR_LEAVERS / overall)
         for age in range(SETTLED_AGE + 1)
     ]

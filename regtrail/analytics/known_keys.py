@@ -47,4 +47,5 @@ def _word_no(words: int) -> Column:
 def _bits() -> Column:
     digest, one = F.xxhash64(F.lit("bits"), "cnpj"), F.lit(1).cast("long")
     places = (F.shiftright(digest, 6 * i).bitwiseAND(63).cast("int") for i in range(BITS_SET))
-    return reduce(lambda a, b: a.bitwiseOR(b), (F.call_function("shiftleft", one, p) for p in places))
+    bits = (F.call_function("shiftleft", one, place) for place in places)
+    return reduce(lambda a, b: a.bitwiseOR(b), bits)

@@ -2,11 +2,11 @@
 
 Nobody is compared with all the holders of a code. Equal code sets are folded into one, and sets
 meet through *subsets* that they share. Among the sets that contain a given subset the smallest
-gives the best guaranteed similarity, so an aggregation picks that one and the rest are never paired.
+guarantees the best similarity, so an aggregation picks that one and the rest are never paired.
 
 A short set lists all its subsets that could reach the threshold, which makes the search among short
-sets exact. A long set has too many, so it lists a MinHash sample, which similar sets are very likely
-to share. Every reported similarity is computed exactly.
+sets exact. A long set has too many, so it lists a MinHash sample, which similar sets are very
+likely to share. Every reported similarity is computed exactly.
 """
 
 from functools import reduce

@@ -19,12 +19,11 @@ def company_groups(records: DataFrame) -> DataFrame:
     accountant's address that a million companies share makes a million links.
     """
     email = F.lower(F.trim("correio_eletronico"))
-    contacts = F.array(
-        F.when(email.contains("@"), email), _phone("ddd_1", "telefone_1"), _phone("ddd_2", "telefone_2")
-    )
+    contacts = F.array(F.when(email.contains("@"), email), _phone(1), _phone(2))
     uses = materialize(
-        records.select(clean_company("cnpj_basico").alias("a"), F.explode(contacts).alias("contact"))
+        records.withColumn("a", clean_company("cnpj_basico"))
         .where(F.col("a").isNotNull())
+        .select("a", F.explode(contacts).alias("contact"))
         .distinct()
     )
     reachable = uses.where(F.col("contact").isNotNull())
@@ -38,7 +37,7 @@ def company_groups(records: DataFrame) -> DataFrame:
     return connected_groups(companies, links).withColumnRenamed("node", "company")
 
 
-def _phone(area_field: str, number_field: str) -> Column:
-    area, number = digits_only(area_field), digits_only(number_field)
+def _phone(slot: int) -> Column:
+    area, number = digits_only(f"ddd_{slot}"), digits_only(f"telefone_{slot}")
     plausible = (area != "") & (F.length(number) >= MIN_PHONE_DIGITS) & number.rlike("[1-9]")
     return F.when(plausible, F.concat_ws(" ", area, number))

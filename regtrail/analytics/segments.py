@@ -8,7 +8,7 @@ avoids the outliers with dozens of codes that random seeding tends to pick as ce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from regtrail.analytics.bundles import holders_per_code
+from regtrail.analytics.bundles import count_holders, holders_per_code
 from regtrail.operators.lookups import codes_per_key
 from regtrail.operators.skew import spread_join
 from regtrail.storage.scratch import materialize
@@ -20,7 +20,7 @@ def segment(pairs: DataFrame, segments: int = 20, refinements: int = 2) -> DataF
     Equal code sets are clustered once, with their holders as weight, and so share a segment.
     """
     keys = materialize(codes_per_key(pairs))
-    sets = keys.groupBy("cnaes").agg(F.count("*").alias("holders"))
+    sets = count_holders(keys)
     most_held = holders_per_code(sets).orderBy(F.desc("holders"), "cnae").take(segments - 1)
     seeds = [F.when(F.array_contains("cnaes", row.cnae), at) for at, row in enumerate(most_held)]
     # A set starts with its rarest seed, or a code that everyone holds would take them all.

@@ -62,13 +62,11 @@ def field_profile(records: DataFrame) -> DataFrame:
 
 def snapshot_overlap(snapshots: Snapshots) -> DataFrame:
     """For any two months, the estimated pairs in either and the share of them in both."""
-    sketches = snapshots.rows.groupBy("snapshot_month").agg(
-        F.theta_sketch_agg(F.xxhash64(*PAIR), THETA_BITS).alias("sketch")
-    )
-    later = F.slice(F.lit(list(snapshots.months)), snapshots.ordinal() + 2, len(snapshots.months))
+    sketch = F.theta_sketch_agg(F.xxhash64(*PAIR), THETA_BITS).alias("sketch")
+    sketches = materialize(snapshots.rows.groupBy("snapshot_month").agg(sketch))
+    later = snapshots.months_after(snapshots.ordinal())
     either = F.theta_sketch_estimate(F.theta_union("sketch", "sketch_b", THETA_BITS))
     both = F.theta_sketch_estimate(F.theta_intersection("sketch", "sketch_b"))
-    sketches = materialize(sketches)
     return (
         sketches.withColumn("month_b", F.explode(later))
         .join(sketches.toDF("month_b", "sketch_b"), "month_b")

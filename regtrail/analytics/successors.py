@@ -40,10 +40,11 @@ def link_successors(
     dumps = Snapshots(records, distinct_months(records, "dump_month"))
     newest = len(dumps.months) - 1
     lives = materialize(_lives(dumps).where((F.col("first") > 0) | (F.col("last") < newest)))
+    following = F.sequence(F.col("last") + 1, F.col("last") + within_snapshots)
     vanished = (
         lives.where(F.col("last") < newest)
         .select("cnpj", "last", "at_end", F.explode(_match_keys("at_end")).alias("match_key"))
-        .withColumn("first", F.explode(F.sequence(F.col("last") + 1, F.col("last") + within_snapshots)))
+        .withColumn("first", F.explode(following))
     )
     newcomer = F.struct(F.col("cnpj").alias("successor_cnpj"), "at_start")
     singled_out = (
@@ -108,7 +109,7 @@ def _match_keys(details_column: str) -> Column:
     details = F.col(details_column)
 
     def key(*fields: str) -> Column:
-        return F.concat(*(part for field in fields for part in (F.lit(f"|{field}="), details[field])))
+        return F.concat(*(F.concat(F.lit(f"|{field}="), details[field]) for field in fields))
 
     words = F.coalesce(F.split(details["name"], " "), F.array())
     whole = F.array(

@@ -1,81 +1,72 @@
 """The codes that an establishment is most likely to add, learned from what others hold.
 
 The model is a list of association rules, "holders of this also hold that". They start from codes
-and from groups of codes, which lets a rare code profit from what is known about its siblings.
+and from groups of codes, which lets a rare code profit from what is known about its siblings. A
+code is as good a suggestion as the strongest rule that leads to it.
 """
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from regtrail.analytics.bundles import common_holders, holders_per_code
+from regtrail.analytics.bundles import common_holders, count_holders, holders_per_code
 from regtrail.functions.codes import CODE_LEVELS
 from regtrail.operators.lookups import codes_per_key
 from regtrail.operators.skew import spread_join
 from regtrail.storage.scratch import materialize
 
-RULE_LEVELS = ("subclass", "group")
-# The size of the model: its strongest rules per code and group.
-RULES_PER_SOURCE = 20
+# The source of the rules that apply to everyone: they offer the most held codes, as a last resort.
+ANYONE = ""
 # Added to the evidence for a source, so that a rule seen once does not look certain.
-SMOOTHING = 2.0
+SMOOTHING = 10.0
 
 
 def suggest_codes(pairs: DataFrame, places: int = 5) -> DataFrame:
-    """``cnpj, place, cnae``: for each key of one snapshot, the best codes that it lacks.
-
-    Where the rules offer too few, the most held codes fill the remaining places.
-    """
+    """``cnpj, place, cnae``: for each key of one snapshot, the best codes that it lacks."""
     keys = materialize(codes_per_key(pairs))
-    sets = materialize(keys.groupBy("cnaes").agg(F.count("*").alias("holders")))
-    longest = sets.agg(F.max(F.size("cnaes"))).first()[0] or 0
-    most_held = holders_per_code(sets).orderBy(F.desc("holders"), "cnae").take(longest + places)
-    fillers = F.split(F.lit(",".join(row.cnae for row in most_held)), ",")
-
-    sources = sets.select("cnaes", F.explode("cnaes").alias("held"))
-    sources = sources.select("cnaes", F.explode(_sources("held")).alias("source"))
-    ranked = (
+    sets = count_holders(keys)
+    groups = F.array_distinct(F.transform("cnaes", _group_of))
+    sources = sets.withColumn("source", F.explode(F.concat("cnaes", groups, F.lit([ANYONE]))))
+    # A rule further down cannot matter: the held codes cannot use up all that rank above it.
+    decisive = F.slice("rules", 1, F.size("cnaes") + places)
+    ranked = F.sort_array(F.collect_list(F.struct("weakness", "cnae")))
+    best = (
         spread_join(sources, materialize(learn_rules(sets)), ["source"], "cnaes")
+        .select("cnaes", F.inline(decisive))
         .where(~F.array_contains("cnaes", F.col("cnae")))
         .groupBy("cnaes", "cnae")
-        .agg(F.sum("strength").alias("score"))
+        .agg(F.min("weakness").alias("weakness"))
         .groupBy("cnaes")
-        .agg(F.sort_array(F.collect_list(F.struct(-F.col("score"), "cnae")))["cnae"].alias("ranked"))
+        .agg(F.slice(ranked["cnae"], 1, places).alias("best"))
     )
-    offered = F.concat(
-        F.slice(F.coalesce("ranked", F.array()), 1, places),
-        F.slice(fillers, 1, F.size("cnaes") + places),
-    )
-    best = F.slice(F.array_except(offered, "cnaes"), 1, places).alias("best")
-    chosen = materialize(sets.join(ranked, "cnaes", "left").select("cnaes", best))
     return (
-        spread_join(keys, chosen, ["cnaes"], "cnpj")
+        spread_join(keys, materialize(best), ["cnaes"], "cnpj")
         .select("cnpj", F.posexplode("best").alias("place", "cnae"))
         .withColumn("place", F.col("place") + 1)
     )
 
 
 def learn_rules(sets: DataFrame) -> DataFrame:
-    """``source, cnae, strength`` from weighted code sets; a source is a code or a group."""
+    """Per ``source``, a code or group, its ``rules`` as ``weakness, cnae``, the strongest first."""
     # Each held code has one vote to share out, or holders of everything would drown the rest.
-    voting = sets.where(F.size("cnaes") > 1)
-    votes = common_holders(voting.withColumn("holders", F.col("holders") / (F.size("cnaes") - 1)))
+    # Decimal sums do not depend on the order of addition, so ties always fall the same way.
+    vote = F.try_divide("holders", F.size("cnaes") - 1).cast("decimal(24, 8)")
     both_ways = F.array(
         F.struct(F.col("cnae_a").alias("held"), F.col("cnae_b").alias("cnae")),
         F.struct(F.col("cnae_b").alias("held"), F.col("cnae_a").alias("cnae")),
     )
-    source = Window.partitionBy("source")
-    strength = F.col("votes") / (F.sum("votes").over(source) + SMOOTHING)
-    return (
-        votes.select(F.inline(both_ways), "common_holders")
-        .withColumn("source", F.explode(_sources("held")))
+    evidence = F.sum("votes").over(Window.partitionBy("source")) + SMOOTHING
+    learned = (
+        common_holders(sets.withColumn("holders", vote))
+        .select(F.inline(both_ways), "common_holders")
+        .withColumn("source", F.explode(F.array("held", _group_of("held"))))
         .groupBy("source", "cnae")
         .agg(F.sum("common_holders").alias("votes"))
-        .withColumn("strength", strength.cast("decimal(9, 8)"))
-        .withColumn("rank", F.row_number().over(source.orderBy(F.desc("strength"), "cnae")))
-        .where(F.col("rank") <= RULES_PER_SOURCE)
-        .select("source", "cnae", "strength")
+        .select("source", "cnae", (1 - F.col("votes") / evidence).alias("weakness"))
     )
+    last_resort = holders_per_code(sets).select(F.lit(ANYONE), "cnae", 1 + 1 / F.col("holders"))
+    rules = F.sort_array(F.collect_list(F.struct("weakness", "cnae")))
+    return learned.union(last_resort).groupBy("source").agg(rules.alias("rules"))
 
 
-def _sources(code: str) -> Column:
-    return F.array(*(F.substring(code, 1, CODE_LEVELS[level]) for level in RULE_LEVELS))
+def _group_of(code: Column | str) -> Column:
+    return F.substring(code, 1, CODE_LEVELS["group"])

@@ -41,7 +41,8 @@ def predict_divisions(records: DataFrame) -> DataFrame:
     # There are at most a hundred divisions.
     sizes = dict(training.groupBy("division").count().collect())
     shares = {division: size / sum(sizes.values()) for division, size in sorted(sizes.items())}
-    prior = F.get(F.lit([shares.get(f"{at:02d}", 0.0) for at in range(100)]), F.col("division").cast("int"))
+    priors = F.lit([shares.get(f"{number:02d}", 0.0) for number in range(100)])
+    prior = F.get(priors, F.col("division").cast("int"))
     evidence = (
         spread_join(key_words, training, ["cnpj"], "word")
         .groupBy("word", "division")

@@ -12,7 +12,7 @@ from regtrail.errors import JobError
 from regtrail.functions.codes import format_codes
 from regtrail.functions.text import split_tokens
 from regtrail.operators.requests import questions, rejections, upload_requests
-from regtrail.plans import build, repair, upkeep
+from regtrail.plans import build, repair
 from regtrail.plans.serve import lookup
 from regtrail.session import start_session
 from regtrail.sources.export import export_answers
@@ -92,7 +92,13 @@ def _status(store: HistoryStore, options: argparse.Namespace) -> None:
     print("version:", version.number)
     print("applied months:", *version.applied_months)
     print("snapshots:", *version.parts(SNAPSHOTS))
-    print("open table:", version.open_location if version.open_table_is_readable() else "unreadable")
+    readable = version.open_table_is_readable()
+    print("open table:", version.open_location if readable else "unreadable")
+
+
+def _unused(store: HistoryStore, options: argparse.Namespace) -> None:
+    """List the folders that only older versions or failed jobs refer to."""
+    print(*store.current().unused_folders(), sep="\n")
 
 
 def _conclude(store: HistoryStore, options: argparse.Namespace, result: build.BuildResult) -> None:
@@ -104,7 +110,8 @@ def _conclude(store: HistoryStore, options: argparse.Namespace, result: build.Bu
 
 def _keys_in_files(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     if options.text:
-        return spark.read.text(options.text).select(F.explode(split_tokens("value")).alias("key_text"))
+        lines = spark.read.text(options.text)
+        return lines.select(F.explode(split_tokens("value")).alias("key_text"))
     files = load_uploads(spark, options.file, None, options.sep, options.column, options.sheet)
     asked = materialize(upload_requests(materialize(read_uploads(files)), detect_column=True))
     if problem := rejections(asked).join(files, "request_id").drop("file_bytes").first():
@@ -118,7 +125,8 @@ def _parser() -> argparse.ArgumentParser:
     commands = parser.add_subparsers(required=True)
 
     def command(run: Command) -> argparse.ArgumentParser:
-        sub = commands.add_parser(run.__name__.lstrip("_"), help=run.__doc__, description=run.__doc__)
+        name = run.__name__.lstrip("_")
+        sub = commands.add_parser(name, help=run.__doc__, description=run.__doc__)
         sub.add_argument("--store", required=True, help="the store's root folder")
         sub.set_defaults(run=run)
         return sub
@@ -127,7 +135,7 @@ def _parser() -> argparse.ArgumentParser:
     sub.add_argument("--downloads", required=True, help="the folder of month folders")
     sub.add_argument("--start", required=True, metavar="MONTH", help="the first month")
     sub.add_argument("--end", metavar="MONTH", help="the last month; by default the newest")
-    sub.add_argument("--listings", help="a table of index pages that say which months are published")
+    sub.add_argument("--listings", help="a table of index pages naming the published months")
 
     command(_update).add_argument("--downloads", required=True, help="the folder of month folders")
 
@@ -139,7 +147,7 @@ def _parser() -> argparse.ArgumentParser:
     sub = command(_lookup)
     source = sub.add_mutually_exclusive_group(required=True)
     source.add_argument("keys", nargs="*", default=[], help="keys in any spelling")
-    source.add_argument("--file", help="a .csv, .txt or .xlsx file with a header, or a folder of them")
+    source.add_argument("--file", help="a .csv, .txt or .xlsx file with a header, or a folder")
     source.add_argument("--text", help="a free text file in which every token is a key")
     sub.add_argument("--as-of", metavar="MONTH", help="a past month; by default the current state")
     sub.add_argument("--column", help="the key column of --file; by default it is detected")
@@ -151,4 +159,5 @@ def _parser() -> argparse.ArgumentParser:
     command(_rollback).add_argument("month")
     command(_withdraw).add_argument("month")
     command(_status)
+    command(_unused)
     return parser

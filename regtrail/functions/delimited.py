@@ -47,7 +47,8 @@ def sniff_sample(text: Column) -> Column:
 
 def sniff_delimiter(sample: Column) -> Column:
     """A semicolon if the sample has strictly more of them than commas, else a comma."""
-    return F.when(count_occurrences(sample, ";") > count_occurrences(sample, ","), ";").otherwise(",")
+    semicolons, commas = count_occurrences(sample, ";"), count_occurrences(sample, ",")
+    return F.when(semicolons > commas, ";").otherwise(",")
 
 
 def skip_empty_lines(text: Column) -> Column:

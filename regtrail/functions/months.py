@@ -28,7 +28,9 @@ def parse_as_of(as_of: str | None) -> str | None:
     return require_month(as_of.strip()) if as_of else None
 
 
-def select_months(months: Iterable[str], start: str | None, end: str | None) -> list[str]:
+def select_months(
+    months: Iterable[str], start: str | None = None, end: str | None = None
+) -> list[str]:
     """The months from ``start`` to ``end``, inclusive and ascending. There must be at least one."""
     low = "" if start is None else require_month(start)
     high = ENDLESS if end is None else require_month(end)

@@ -18,20 +18,18 @@ def listed_months(pages: DataFrame) -> DataFrame:
     ``fetched`` tells whether any attempt at the month's page succeeded, and ``shard_count`` how
     many different shards those attempts list together.
     """
-    is_root = F.col("url") == F.col("base_url")
-    month = page_month(F.col("url"), F.col("base_url"))
-    links = F.when(is_root, month_links("html")).otherwise(shard_links("html"))
-    mentions = pages.where(F.col("html").isNotNull()).select(
-        *MIRROR, is_root.alias("is_root"), month.alias("month"), F.explode_outer(links).alias("link")
-    )
-    from_root = F.col("is_root")
-    release_month = F.when(from_root, F.col("link")).otherwise(F.col("month"))
+    from_root, link = F.col("url") == F.col("base_url"), F.col("link")
+    links = F.when(from_root, month_links("html")).otherwise(shard_links("html"))
+    release_month = F.when(from_root, link).otherwise(F.col("page_month"))
     return (
-        mentions.groupBy(*MIRROR, release_month.alias("release_month"))
+        pages.where(F.col("html").isNotNull())
+        .withColumn("page_month", page_month(F.col("url"), F.col("base_url")))
+        .withColumn("link", F.explode_outer(links))
+        .groupBy(*MIRROR, release_month.alias("release_month"))
         .agg(
             F.bool_or(from_root).alias("listed"),
             F.bool_or(~from_root).alias("fetched"),
-            F.count_distinct(F.when(~from_root, F.col("link"))).alias("shard_count"),
+            F.count_distinct(F.when(~from_root, link)).alias("shard_count"),
         )
         .where("listed")
         .drop("listed")

@@ -25,10 +25,10 @@ def connected_groups(nodes: DataFrame, edges: DataFrame, task_edges: int = TASK_
     A group is named by its smallest node; a node without edges is a group of one.
     """
     labels = materialize(_component_labels(edges, task_edges, depth=0))
-    groups = labels.groupBy("label").agg(F.min("node").alias("group_id"), F.count("*").alias("size"))
+    groups = labels.groupBy("label").agg(F.min("node").alias("least"), F.count("*").alias("size"))
     return nodes.join(spread_join(labels, groups, ["label"], "node"), "node", "left").select(
         "node",
-        F.coalesce("group_id", "node").alias("group_id"),
+        F.coalesce("least", "node").alias("group_id"),
         F.coalesce("size", F.lit(1)).alias("group_size"),
     )
 
@@ -87,13 +87,11 @@ def page_rank(
 
     # What edgeless nodes pass on only scales the solution, so it is left to the final division.
     nodes, edges = graph.where(~is_edge).select("node"), graph.where(is_edge)
-    scores = nodes.withColumn("score", F.lit(1.0))
+    scores = base = nodes.withColumn("score", F.lit(1.0))
     total, previous = float(nodes.count()), 0.0
     while total - previous > tolerance * total:
-        passed = spread_join(edges, scores, ["node"], "target").select(
-            F.col("target").alias("node"), (DAMPING * F.col("score") * F.col("share")).alias("score")
-        )
-        received = passed.unionByName(nodes.withColumn("score", F.lit(1.0)))
+        passed = spread_join(edges, scores, ["node"], "target")
+        received = base.union(passed.select("target", DAMPING * F.col("score") * F.col("share")))
         scores = materialize(received.groupBy("node").agg(F.sum("score").alias("score")))
         previous, total = total, scores.agg(F.sum("score")).first()[0]
     return scores.withColumn("score", F.col("score") / total)

@@ -35,7 +35,7 @@ class History:
         return self.open.select(INTERVAL_COLUMNS).unionByName(self.closed.select(INTERVAL_COLUMNS))
 
     def during(self, first: str, last: str) -> "History":
-        """The intervals that share a month with ``first`` to ``last``. Both scans get the filter."""
+        """The intervals that share a month with ``first`` to ``last``; both scans are filtered."""
         started = F.col("valid_from_month") <= require_month(last)
         not_ended = F.col("valid_to_month") >= require_month(first)
         return History(self.open.where(started), self.closed.where(started & not_ended))

@@ -95,6 +95,7 @@ def codes_during(history: History, keys: DataFrame, first: str, last: str) -> Da
         F.least(interval_end(), F.lit(last)).alias("valid_to_month"),
     )
     length = months_spanned("valid_from_month", "valid_to_month")
+    whole_range = months_spanned(F.lit(first), F.lit(last))
     return (
         merge_intervals(clipped)
         .groupBy(PAIR)
@@ -103,7 +104,7 @@ def codes_during(history: History, keys: DataFrame, first: str, last: str) -> Da
             max_month("valid_to_month").alias("last_month"),
             F.sum(length).cast("int").alias("months_valid"),
         )
-        .withColumn("throughout", F.col("months_valid") == months_spanned(F.lit(first), F.lit(last)))
+        .withColumn("throughout", F.col("months_valid") == whole_range)
     )
 
 

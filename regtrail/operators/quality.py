@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from regtrail.functions.codes import CODE_WIDTH, clean_secondary_codes, collect_codes
 from regtrail.functions.keys import parts_fit
+from regtrail.functions.months import month_of
 from regtrail.functions.text import digits_only
 from regtrail.operators.records import (
     key_and_code_fields,
@@ -13,6 +14,7 @@ from regtrail.operators.records import (
     record_pairs,
 )
 from regtrail.operators.skew import spread_join
+from regtrail.operators.snapshots import distinct_months
 from regtrail.schemas import CODE_FIELDS, KEY_FIELDS, PAIR, REGISTRY_FIELDS
 from regtrail.storage.scratch import materialize
 
@@ -58,7 +60,7 @@ def irregular_codes(records: DataFrame) -> DataFrame:
 
 
 def shard_accounts(records: DataFrame) -> DataFrame:
-    """Per shard: its records, how many are repeated or rejected, and the keys and pairs they give."""
+    """Per shard: its records, the repeated and rejected ones, and the keys and pairs they give."""
     # A 128-bit digest stands in for the 30 fields in the shuffle. Hashing would skip a null, so
     # each is replaced by a byte that no text holds.
     null = F.lit(b"\xff").cast("string")
@@ -90,14 +92,40 @@ def shard_accounts(records: DataFrame) -> DataFrame:
     return record_counts.join(pair_counts, SHARD, "left").fillna(0)
 
 
+def shard_arrivals(records: DataFrame) -> DataFrame:
+    """Each shard's ``arrival`` in every month from its first on: on time, late or missing.
+
+    A shard is late if it landed after its month, and missing if it never did.
+    """
+    landed = records.groupBy(SHARD).agg(
+        F.count("*").alias("records"), F.to_date(F.max("landed_at")).alias("landed_on")
+    )
+    months = F.lit(distinct_months(records, "dump_month")).cast("array<string>")
+    expected = (
+        landed.groupBy("shard_name")
+        .agg(F.min("dump_month").alias("since"))
+        .withColumn("dump_month", F.explode(months))
+        .where(F.col("dump_month") >= F.col("since"))
+    )
+    arrival = (
+        F.when(F.col("records").isNull(), "missing")
+        .when(month_of("landed_on") > F.col("dump_month"), "late")
+        .otherwise("on_time")
+    )
+    return expected.join(landed, SHARD, "left").select(
+        *SHARD, arrival.alias("arrival"), "landed_on", F.zeroifnull("records").alias("records")
+    )
+
+
 def conflicting_keys(records: DataFrame) -> DataFrame:
     """Keys whose records in one dump differ in their codes, and which codes are disputed."""
     key = ["dump_month", "cnpj"]
     keyed = keyed_records(key_and_code_fields(records, "dump_month"))
     # Few keys have several records, so these are found first, without parsing any codes.
     repeated = materialize(keyed.groupBy(key).count().where(F.col("count") > 1).select(key))
+    spellings = keyed.groupBy(*key, *CODE_FIELDS).count()
     variants = materialize(
-        spread_join(keyed.groupBy(*key, *CODE_FIELDS).count(), repeated, key, CODE_FIELDS, "left_semi")
+        spread_join(spellings, repeated, key, CODE_FIELDS, "left_semi")
         .groupBy(*key, F.sort_array(record_codes()).alias("codes"))
         .agg(F.sum("count").alias("count"))
     )

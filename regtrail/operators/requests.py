@@ -29,7 +29,9 @@ def keys_in_order(items: DataFrame) -> DataFrame:
         (F.count_if(has_digits("key_text", KEY_WIDTH + 1)) > 0).alias("truncated"),
     )
     ranked = rank_by_position(keys, "request_id", "first_item_no", "key_order")
-    return ranked.select("request_id", "cnpj", "first_item_no", "key_order", "mentions", "truncated")
+    return ranked.select(
+        "request_id", "cnpj", "first_item_no", "key_order", "mentions", "truncated"
+    )
 
 
 def list_requests(items: DataFrame) -> DataFrame:
@@ -75,7 +77,10 @@ def upload_requests(blocks: DataFrame, detect_column: bool = False) -> DataFrame
 
 
 def _request_table(
-    requests: DataFrame, typed_keys: Column, fault: Column | None = None, detail: Column | None = None
+    requests: DataFrame,
+    typed_keys: Column,
+    fault: Column | None = None,
+    detail: Column | None = None,
 ) -> DataFrame:
     checked = requests.withColumns(
         {

@@ -5,6 +5,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+# Salts are hashed to partitions, so it takes many of them to fill a few partitions evenly.
+MIN_SALTS = 512
 # Positions per window partition in ``rank_by_position``.
 RANK_BUCKET = 1 << 16
 
@@ -33,7 +35,7 @@ def spread_join(
     """
     if fits_broadcast(table):
         return rows.join(table, on, how)
-    salts = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    salts = max(MIN_SALTS, int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")))
     spread = F.xxhash64(*([spread_by] if isinstance(spread_by, str) else spread_by))
     salted = rows.withColumn("salt", F.pmod(spread, F.lit(salts)))
     copies = salted.select(*on, "salt").distinct().join(table, on)

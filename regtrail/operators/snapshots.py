@@ -67,6 +67,10 @@ class Snapshots:
         """The published month at ``ordinal``; null beyond either end."""
         return F.get(_text_array(self.months), ordinal)
 
+    def months_after(self, ordinal: Column) -> Column:
+        """The published months after the one at ``ordinal``, as an array."""
+        return F.slice(_text_array(self.months), ordinal + 2, len(self.months))
+
     def closing_month_at(self, ordinal: Column | str) -> Column:
         """The end of a run whose last month is at ``ordinal``: null if it is still going on."""
         return F.get(_text_array(self.months[:-1]), ordinal)
@@ -128,18 +132,17 @@ def extend_intervals(
     as one more snapshot, whose runs keep the start that they came with.
     """
     carried = open_table.select(*keys, "valid_from_month", F.lit(standing).alias("snapshot_month"))
-    arrived = later.rows.select(*keys, "snapshot_month")
-    both = Snapshots(carried.unionByName(arrived, allowMissingColumns=True), [standing, *later.months])
+    rows = carried.unionByName(later.rows.select(*keys, "snapshot_month"), allowMissingColumns=True)
+    both = Snapshots(rows, [standing, *later.months])
     runs = explode_runs(presence(both, keys, min_month("valid_from_month").alias("open_since")))
     start = F.when(F.col("first") == 0, F.col("open_since")).otherwise(both.month_at("first"))
-    return runs.select(
-        *keys, start.alias("valid_from_month"), both.closing_month_at("last").alias("valid_to_month")
-    )
+    end = both.closing_month_at("last")
+    return runs.select(*keys, start.alias("valid_from_month"), end.alias("valid_to_month"))
 
 
 def open_all(rows: DataFrame, month: str, keys: Sequence[str] = PAIR) -> DataFrame:
-    """Open an interval in ``month`` for each row of a snapshot."""
-    return rows.select(
+    """Open an interval in ``month`` for each distinct ``keys`` of a snapshot."""
+    return rows.dropDuplicates(keys).select(
         *keys,
         F.lit(require_month(month)).alias("valid_from_month"),
         F.lit(None).cast("string").alias("valid_to_month"),

@@ -13,7 +13,7 @@ from regtrail.functions.months import require_month, select_months
 from regtrail.operators.catalog import latest_releases
 from regtrail.operators.records import monthly_pairs
 from regtrail.operators.snapshots import Snapshots, distinct_months
-from regtrail.plans.upkeep import build_history, catch_up, start_history
+from regtrail.plans.upkeep import build_history, catch_up
 from regtrail.schemas import PAIR_FIELDS
 from regtrail.sources.archives import inspect_archives, is_damaged, is_shard, read_shards
 from regtrail.storage.scratch import materialize, write_report
@@ -61,7 +61,7 @@ def bootstrap(store: HistoryStore, records: DataFrame, month: str) -> StoreVersi
         if records.where(F.col("dump_month") == month).isEmpty():
             raise MissingDataError(f"there are no records of {month}")
         snapshots_from_records(store, records, [month])
-    return start_history(store, month)
+    return build_history(store, store.current().snapshots([month]))
 
 
 def backfill(
@@ -152,7 +152,7 @@ def _build(
     return replace(result, version=apply(store, snapshots))
 
 
-def _store_snapshots(store: HistoryStore, archives: DataFrame, ready: Sequence[str]) -> StoreVersion:
+def _store_snapshots(store: HistoryStore, archives: DataFrame, ready: list[str]) -> StoreVersion:
     records = read_shards(_shards_of(archives, ready), PAIR_FIELDS, inspected=True)
     return snapshots_from_records(store, records, ready)
 

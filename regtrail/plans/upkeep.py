@@ -30,7 +30,8 @@ def pair_totals(**tables: DataFrame) -> DataFrame:
     for name, rows in tables.items():
         tagged.append(rows.select(F.xxhash64(*PAIR).alias("digest"), F.lit(name).alias("source")))
         digest = F.when(F.col("source") == name, F.col("digest"))
-        totals += [F.count(digest).alias(f"{name}_rows"), F.bit_xor(digest).alias(f"{name}_checksum")]
+        totals.append(F.count(digest).alias(f"{name}_rows"))
+        totals.append(F.bit_xor(digest).alias(f"{name}_checksum"))
     return reduce(DataFrame.union, tagged).agg(*totals)
 
 
@@ -47,19 +48,14 @@ def reconciled(version: StoreVersion, snapshot: DataFrame) -> StoreVersion:
     )
 
 
-def start_history(store: HistoryStore, month: str) -> StoreVersion:
-    """Open an interval for every pair of the stored snapshot of ``month``; nothing is closed."""
-    version = store.current()
-    snapshot = version.snapshots([month]).rows
-    version = version.with_all_intervals(open_all(snapshot, month)).with_applied_months([month])
-    return reconciled(version, snapshot).publish()
-
-
 def stage_history(version: StoreVersion, snapshots: Snapshots) -> StoreVersion:
     """Write the history of ``snapshots`` in place of any other, without publishing it."""
     if not snapshots.months:
         raise MissingDataError("there is no snapshot to build a history from")
-    intervals = build_intervals(snapshots)
+    if len(snapshots.months) == 1:
+        intervals = open_all(snapshots.rows, snapshots.months[0])
+    else:
+        intervals = build_intervals(snapshots)
     version = version.with_all_intervals(intervals).with_applied_months(snapshots.months)
     return reconciled(version, snapshots.latest())
 

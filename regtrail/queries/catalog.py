@@ -1,7 +1,6 @@
 """Queries on the publisher's directory listings."""
 
-from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import Column, DataFrame, SparkSession
 
 from regtrail.functions.links import month_links, shard_links
 from regtrail.operators import catalog
@@ -10,8 +9,6 @@ from regtrail.sources.files import with_file_size
 from regtrail.sources.tables import read_table
 from regtrail.storage.scratch import materialize, write_report
 
-_FETCH = ["crawl_id", "url", "fetched_at"]
-
 
 def discover_releases(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each crawl's published months on its first usable mirror. Crawls without one are reported."""
@@ -27,7 +24,8 @@ def release_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def months_with_shards(spark: SparkSession, data_dir: str) -> DataFrame:
     """The months with shards on every mirror in every crawl, which shows a mirror that lags."""
-    return catalog.listed_months(_pages(spark, data_dir)).where(catalog.has_shards()).drop("fetched")
+    listed = catalog.listed_months(_pages(spark, data_dir))
+    return listed.where(catalog.has_shards()).drop("fetched")
 
 
 def extract_index_links(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -37,12 +35,12 @@ def extract_index_links(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def extract_month_links(spark: SparkSession, data_dir: str) -> DataFrame:
     """The months that each fetched page links to; null for a failed fetch."""
-    return lists_as_text(_pages(spark, data_dir).select(*_FETCH, month_links("html").alias("links")))
+    return _per_fetch(_pages(spark, data_dir), month_links("html"))
 
 
 def extract_shard_links(spark: SparkSession, data_dir: str) -> DataFrame:
     """The shards that each fetched page links to; null for a failed fetch."""
-    return lists_as_text(_pages(spark, data_dir).select(*_FETCH, shard_links("html").alias("links")))
+    return _per_fetch(_pages(spark, data_dir), shard_links("html"))
 
 
 def find_missing_shards(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -51,5 +49,9 @@ def find_missing_shards(spark: SparkSession, data_dir: str) -> DataFrame:
     return catalog.download_states(_pages(spark, data_dir), files)
 
 
+def _per_fetch(pages: DataFrame, links: Column) -> DataFrame:
+    return lists_as_text(pages.select("crawl_id", "url", "fetched_at", links.alias("links")))
+
+
 def _pages(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "index_pages")

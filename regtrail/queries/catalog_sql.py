@@ -11,7 +11,8 @@ _LISTED_MONTHS = f"""(
     FROM (SELECT DISTINCT *, base_url || release_month || '/' AS url
           FROM (SELECT {_MIRROR}, unnest({_MONTH_LINKS}) AS release_month
                 FROM index_pages WHERE url = base_url))
-    LEFT JOIN (SELECT {_MIRROR}, url, len(list_distinct(flatten(list({_SHARD_LINKS})))) AS shard_count
+    LEFT JOIN (SELECT {_MIRROR}, url,
+                      len(list_distinct(flatten(list({_SHARD_LINKS})))) AS shard_count
                FROM index_pages WHERE html IS NOT NULL GROUP BY ALL) USING ({_MIRROR}, url))"""
 
 MONTHS_WITH_SHARDS = f"FROM {_LISTED_MONTHS} WHERE shard_count > 0"
@@ -50,5 +51,6 @@ SELECT release_month, l.file_name,
        CASE WHEN file_bytes IS NULL THEN 'missing'
             WHEN octet_length(file_bytes) = 0 THEN 'zero_bytes' ELSE 'present' END AS state,
        CASE WHEN state <> 'present' THEN url || l.file_name END AS fetch_url
-FROM listed l LEFT JOIN shard_archives a ON folder_name = release_month AND a.file_name = l.file_name
+FROM listed l LEFT JOIN shard_archives a
+ON folder_name = release_month AND a.file_name = l.file_name
 QUALIFY row_number() OVER (PARTITION BY release_month, l.file_name ORDER BY mirror_rank, url) = 1"""

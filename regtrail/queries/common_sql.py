@@ -13,7 +13,8 @@ def digits(text: str) -> str:
 
 def padded(text: str, width: int) -> str:
     """The digits of ``text`` padded to ``width``; null if there are more."""
-    return f"CASE WHEN length({digits(text)}) <= {width} THEN lpad({digits(text)}, {width}, '0') END"
+    kept = digits(text)
+    return f"CASE WHEN length({kept}) <= {width} THEN lpad({kept}, {width}, '0') END"
 
 
 def valid_code(text: str) -> str:
@@ -67,7 +68,8 @@ def answers(questions: str, columns: str) -> str:
 RECORD_KEY = f"{padded('cnpj_basico', 8)} || {padded('cnpj_ordem', 4)} || {padded('cnpj_dv', 2)}"
 SECONDARY_PIECES = "regexp_split_to_array(cnae_fiscal_secundaria, '[,;|]')"
 RECORD_CODES = f"""list_sort(list_distinct([
-    {valid_code("piece")} FOR piece IN list_concat([cnae_fiscal_principal], {SECONDARY_PIECES})]))"""
+    {valid_code("piece")}
+    FOR piece IN list_concat([cnae_fiscal_principal], {SECONDARY_PIECES})]))"""
 CLEAN_RECORDS = f"(SELECT *, {RECORD_KEY} AS cnpj, {RECORD_CODES} AS codes FROM establishments)"
 RECORD_PAIRS = f"(SELECT *, unnest(codes) AS cnae FROM {CLEAN_RECORDS} WHERE cnpj IS NOT NULL)"
 DUMP_PAIRS = f"(SELECT DISTINCT dump_month AS snapshot_month, cnpj, cnae FROM {RECORD_PAIRS})"
@@ -85,5 +87,6 @@ IN_DEFAULT_MONTH = covers("'2024-11'")
 _STRIPPED_AS_OF = f"regexp_replace(as_of, '^[{SPACE}]+|[{SPACE}]+$', '', 'g')"
 AS_OF_MONTH = f"""CASE WHEN coalesce(as_of, '') = '' THEN 'current'
     WHEN regexp_full_match({_STRIPPED_AS_OF}, '{MONTH}') THEN {_STRIPPED_AS_OF} END"""
-ITEMS = f"(SELECT *, {typed_key('key_text')} AS cnpj, {AS_OF_MONTH} AS as_of_month FROM request_keys)"
+ITEMS = f"""(
+    SELECT *, {typed_key("key_text")} AS cnpj, {AS_OF_MONTH} AS as_of_month FROM request_keys)"""
 KEYS = f"(SELECT DISTINCT cnpj FROM {ITEMS})"

@@ -51,7 +51,8 @@ def build_month_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def snapshots_from_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store a snapshot of each month of the loaded records."""
-    return build.snapshots_from_records(empty_store(spark), _records(spark, data_dir)).snapshots().rows
+    version = build.snapshots_from_records(empty_store(spark), _records(spark, data_dir))
+    return version.snapshots().rows
 
 
 def quarantine_rejected_records(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -70,6 +71,11 @@ def shard_load_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.shard_accounts(_records(spark, data_dir))
 
 
+def shard_arrivals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which shards landed on time, late or never, to tell whether a month is safe to apply."""
+    return quality.shard_arrivals(_records(spark, data_dir))
+
+
 def conflicting_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keys whose records in one dump disagree on their codes, which a snapshot simply pools."""
     return lists_as_text(quality.conflicting_keys(_records(spark, data_dir)))

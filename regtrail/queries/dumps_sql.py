@@ -49,6 +49,18 @@ SELECT r.*, count(DISTINCT cnpj) AS key_count, count(cnpj) AS pair_count,
        count(*) FILTER (givers > 1) AS shared_pairs
 FROM record_counts r LEFT JOIN pairs USING (dump_month, shard_name) GROUP BY ALL"""
 
+SHARD_ARRIVALS = """
+WITH landed AS (
+    SELECT dump_month, shard_name, count(*) AS n, max(landed_at)::DATE AS landed_on
+    FROM establishments GROUP BY ALL),
+expected AS (
+    SELECT DISTINCT a.dump_month, b.shard_name
+    FROM landed a JOIN landed b ON a.dump_month >= b.dump_month)
+SELECT dump_month, shard_name,
+       CASE WHEN n IS NULL THEN 'missing' WHEN strftime(landed_on, '%Y-%m') > dump_month THEN 'late'
+            ELSE 'on_time' END AS arrival, landed_on, coalesce(n, 0) AS records
+FROM expected LEFT JOIN landed USING (dump_month, shard_name)"""
+
 CONFLICTING_RECORDS = f"""
 WITH conflicts AS (
     SELECT dump_month, cnpj, count(*) AS records, count(DISTINCT codes) AS variants

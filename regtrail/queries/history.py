@@ -4,18 +4,19 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from regtrail.errors import MissingDataError
-from regtrail.functions.months import month_of
+from regtrail.functions.months import month_of, select_months
 from regtrail.operators.intervals import find_overlaps
 from regtrail.operators.snapshots import Snapshots, distinct_months
 from regtrail.plans import build, repair, upkeep
 from regtrail.queries.common import adopted_store, empty_store
 from regtrail.sources.tables import read_intervals, read_snapshots, read_table, table_location
+from regtrail.storage.store import HistoryStore
 
 
 def bootstrap_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Start a store from the earliest dump, and return its open table."""
     records = read_table(spark, data_dir, "establishments")
-    first = min(distinct_months(records, "dump_month"))
+    first, *_ = select_months(distinct_months(records, "dump_month"))
     return build.bootstrap(empty_store(spark), records, first).open_table()
 
 
@@ -88,7 +89,8 @@ def resume_interrupted_advance(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def rebuild_open_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rebuild a lost open table from all retained snapshots."""
-    return upkeep.recover_open_table(empty_store(spark), read_snapshots(spark, data_dir)).open_table()
+    snapshots = read_snapshots(spark, data_dir)
+    return upkeep.recover_open_table(empty_store(spark), snapshots).open_table()
 
 
 def rerun_history_for_range(
@@ -108,13 +110,12 @@ def audit_interval_overlaps(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def compact_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rewrite the interval tables with overlapping intervals merged."""
-    months = read_intervals(spark, data_dir).named_months()
-    return repair.compact(adopted_store(spark, data_dir, months))
+    return repair.compact(_store_to_repair(spark, data_dir))
 
 
 def rollback_history(spark: SparkSession, data_dir: str, month: str = "2024-07") -> DataFrame:
     """Put the interval tables back to ``month``."""
-    return repair.roll_back(adopted_store(spark, data_dir, [month]), month).intervals()
+    return repair.roll_back(_store_to_repair(spark, data_dir, month), month).intervals()
 
 
 def withdraw_faulty_month(
@@ -124,12 +125,11 @@ def withdraw_faulty_month(
     neighbours: tuple[str, str] = ("2024-07", "2024-09"),
 ) -> DataFrame:
     """Repair the interval tables as if ``month`` had never been published."""
-    months = [*read_intervals(spark, data_dir).named_months(), month, *neighbours]
-    return repair.withdraw(adopted_store(spark, data_dir, months), month).intervals()
+    return repair.withdraw(_store_to_repair(spark, data_dir, month, *neighbours), month).intervals()
 
 
 def merge_late_shards(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Build the history of the punctual records, merge the late ones, and return the corrections."""
+    """Build the history of the punctual records, merge the late ones, and list the corrections."""
     records = read_table(spark, data_dir, "establishments")
     is_late = month_of("landed_at") > F.col("dump_month")
     store = empty_store(spark)
@@ -144,3 +144,9 @@ def first_step(snapshots: Snapshots) -> tuple[str, str]:
     if len(snapshots.months) < 2:
         raise MissingDataError("a step needs the snapshots of two months")
     return snapshots.months[0], snapshots.months[1]
+
+
+def _store_to_repair(spark: SparkSession, data_dir: str, *published: str) -> HistoryStore:
+    """Adopt the interval tables, taking the months that they name and ``published`` as applied."""
+    named = read_intervals(spark, data_dir).named_months()
+    return adopted_store(spark, data_dir, [*named, *published])

@@ -40,7 +40,8 @@ def _merged(intervals: str, also_connects: str = "false") -> str:
             AND a.valid_from_month < b.valid_from_month
             AND (coalesce(a.valid_to_month, '9') >= b.valid_from_month OR {also_connects})))
     SELECT p.cnpj, p.cnae, run_start AS valid_from_month,
-           nullif(max(coalesce(valid_to_month, '9')), '9') AS valid_to_month, count(*) AS source_rows
+           nullif(max(coalesce(valid_to_month, '9')), '9') AS valid_to_month,
+           count(*) AS source_rows
     FROM pooled p ASOF JOIN leaders l
     ON p.cnpj = l.cnpj AND p.cnae = l.cnae AND p.valid_from_month >= run_start
     GROUP BY ALL"""

@@ -13,7 +13,8 @@ from regtrail.queries.common_sql import (
 from regtrail.queries.intake_sql import KEYS_FROM_TEXT
 
 LOOKUP_CURRENT = f"""
-SELECT cnpj, {code_list()} AS cnaes FROM {KEYS} LEFT JOIN open_intervals USING (cnpj) GROUP BY cnpj"""
+SELECT cnpj, {code_list()} AS cnaes
+FROM {KEYS} LEFT JOIN open_intervals USING (cnpj) GROUP BY cnpj"""
 
 LOOKUP_AS_OF = f"""
 SELECT cnpj, {code_list(where=IN_DEFAULT_MONTH)} AS cnaes

@@ -27,17 +27,19 @@ earlier AS (SELECT m.snapshot_month, cnpj, cnae, prev_month
 SELECT *, 'added' AS change_type FROM (FROM now EXCEPT FROM earlier)
 UNION ALL SELECT *, 'removed' FROM (FROM earlier EXCEPT FROM now)"""
 
-_CODE_SETS = f"(SELECT cnpj, snapshot_month, {code_list()} AS cnaes FROM monthly_pairs GROUP BY ALL)"
+_CODE_SETS = f"(SELECT cnpj, snapshot_month, {code_list()} AS cnaes FROM {PAIRS} GROUP BY ALL)"
 
 # Each key's codes in a month other than the first, and in the published month before it.
 KEY_STEPS = f"""(
     SELECT snapshot_month, prev_month, cnpj,
            coalesce(string_split(a.cnaes, ','), []) AS now,
            coalesce(string_split(b.cnaes, ','), []) AS earlier,
-           [c FOR c IN now IF c NOT IN earlier] AS gained, [c FOR c IN earlier IF c NOT IN now] AS lost
+           [c FOR c IN now IF c NOT IN earlier] AS gained,
+           [c FOR c IN earlier IF c NOT IN now] AS lost
     FROM {_CODE_SETS} a
     FULL JOIN (SELECT cnpj, next_month AS snapshot_month, cnaes
-               FROM {_CODE_SETS} JOIN {MONTHS} USING (snapshot_month)) b USING (cnpj, snapshot_month)
+               FROM {_CODE_SETS} JOIN {MONTHS} USING (snapshot_month)) b
+    USING (cnpj, snapshot_month)
     JOIN {MONTHS} USING (snapshot_month) WHERE n > 1)"""
 
 MONTHLY_CHURN = f"""
@@ -98,7 +100,8 @@ FROM {runs(_MONTHLY_ATTRIBUTES, DUMP_MONTHS, "cnpj, status, uf, primary_cnae")}"
 
 PAIR_SURVIVAL = f"""
 WITH lengths AS (
-    SELECT left(cnae, 2) AS division, count(*)::INT AS run_length, valid_to_month IS NOT NULL AS done
+    SELECT left(cnae, 2) AS division, count(*)::INT AS run_length,
+           valid_to_month IS NOT NULL AS done
     FROM {SNAPSHOT_HISTORY} JOIN {MONTHS} ON {covers("snapshot_month")}
     WHERE valid_from_month > {FIRST_MONTH} GROUP BY cnpj, cnae, valid_from_month, valid_to_month),
 endings AS (SELECT division, run_length, count(*) AS ended FROM lengths WHERE done GROUP BY ALL),
@@ -130,7 +133,8 @@ steps AS (
     FULL JOIN (SELECT cnpj, cnae, n + 1 AS n, true AS earlier FROM valid) USING (cnpj, cnae, n))
 SELECT report_month, cnae, count(now) AS holders, count(now) FILTER (earlier IS NULL) AS entrants,
        count(earlier) FILTER (now IS NULL) AS leavers
-FROM (FROM calendar, (SELECT DISTINCT cnae FROM valid)) LEFT JOIN steps USING (cnae, n) GROUP BY ALL"""
+FROM (FROM calendar, (SELECT DISTINCT cnae FROM valid))
+LEFT JOIN steps USING (cnae, n) GROUP BY ALL"""
 
 CODE_HIERARCHY_ROLLUP = f"""
 SELECT snapshot_month, code_level, left(cnae, width) AS code_prefix, count(*) AS pair_count,
@@ -143,8 +147,10 @@ TOP_CODES_BY_STATE = f"""
 WITH counted AS (
     SELECT coalesce(nullif(upper(trim(uf, ' ')), ''), 'UNKNOWN') AS state, cnae,
            count(DISTINCT cnpj) AS holders
-    FROM {RECORD_PAIRS} WHERE {IN_LATEST_DUMP} AND trim(situacao_cadastral, ' ') = '02' GROUP BY ALL)
-SELECT state AS uf, (row_number() OVER (PARTITION BY state ORDER BY holders DESC, cnae))::INT AS place,
+    FROM {RECORD_PAIRS} WHERE {IN_LATEST_DUMP} AND trim(situacao_cadastral, ' ') = '02'
+    GROUP BY ALL)
+SELECT state AS uf,
+       (row_number() OVER (PARTITION BY state ORDER BY holders DESC, cnae))::INT AS place,
        cnae, holders
 FROM counted QUALIFY place <= 10"""
 

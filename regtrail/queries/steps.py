@@ -4,6 +4,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from regtrail.functions import codes, keys, text
+from regtrail.functions.months import select_months
 from regtrail.operators import intervals, lookups, records, snapshots
 from regtrail.plans.upkeep import pair_totals
 from regtrail.queries.common import DEFAULT_MONTH, all_requested_keys, empty_store, lists_as_text
@@ -54,7 +55,8 @@ def merge_code_fields(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def parse_code_list(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each record's distinct valid codes."""
-    return lists_as_text(_beside(spark, data_dir, CODE_FIELDS, cnaes=F.sort_array(records.record_codes())))
+    ascending = F.sort_array(records.record_codes())
+    return lists_as_text(_beside(spark, data_dir, CODE_FIELDS, cnaes=ascending))
 
 
 def explode_codes(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -93,7 +95,8 @@ def filter_month_range(
 def stamp_open_interval(spark: SparkSession, data_dir: str) -> DataFrame:
     """The open table of a history that starts at the earliest snapshot."""
     waiting = read_snapshots(spark, data_dir)
-    return snapshots.open_all(waiting.only(waiting.months[:1]).rows.distinct(), waiting.months[0])
+    first, *_ = select_months(waiting.months)
+    return snapshots.open_all(waiting.only([first]).rows, first)
 
 
 def pairs_added(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -168,7 +171,9 @@ def filter_open_as_of(spark: SparkSession, data_dir: str, month: str = DEFAULT_M
     return read_intervals(spark, data_dir).as_of(month).open
 
 
-def filter_closed_as_of(spark: SparkSession, data_dir: str, month: str = DEFAULT_MONTH) -> DataFrame:
+def filter_closed_as_of(
+    spark: SparkSession, data_dir: str, month: str = DEFAULT_MONTH
+) -> DataFrame:
     """The closed intervals that cover ``month``."""
     return read_intervals(spark, data_dir).as_of(month).closed
 
@@ -183,7 +188,9 @@ def codes_per_key(spark: SparkSession, data_dir: str) -> DataFrame:
     return lists_as_text(lookups.codes_per_key(read_open_intervals(spark, data_dir)))
 
 
-def _beside(spark: SparkSession, data_dir: str, raw: tuple[str, ...], **cleaned: Column) -> DataFrame:
+def _beside(
+    spark: SparkSession, data_dir: str, raw: tuple[str, ...], **cleaned: Column
+) -> DataFrame:
     return project_key_fields(spark, data_dir).select("dump_month", *raw).withColumns(cleaned)
 
 

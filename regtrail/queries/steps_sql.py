@@ -51,7 +51,8 @@ MERGE_CODE_FIELDS = _per_record(_CODE_FIELDS, f"{_LISTED} AS listed")
 PARSE_CODE_LIST = _per_record(_CODE_FIELDS, "coalesce(array_to_string(codes, ','), '') AS cnaes")
 
 EXPLODE_CODES = f"""
-{_per_record("cnpj", f"unnest(string_split({_LISTED}, ',')) AS code_digits")} WHERE cnpj IS NOT NULL"""
+{_per_record("cnpj", f"unnest(string_split({_LISTED}, ',')) AS code_digits")}
+WHERE cnpj IS NOT NULL"""
 
 FILTER_VALID_PAIRS = f"""
 SELECT dump_month, cnpj, {valid_code("code_digits")} AS cnae FROM ({EXPLODE_CODES})
@@ -69,9 +70,11 @@ FILTER_MONTH_RANGE = f"{WRITE_TABLE} WHERE snapshot_month BETWEEN '2025-03' AND
 
 STAMP_OPEN_INTERVAL = f"FROM {FIRST_SNAPSHOT_OPENED}"
 
-PAIRS_ADDED = f"SELECT * EXCLUDE change_type FROM ({SNAPSHOT_CHANGES}) WHERE change_type = 'added'"
+_CHANGES = f"SELECT * EXCLUDE change_type FROM ({SNAPSHOT_CHANGES})"
 
-PAIRS_REMOVED = f"SELECT * EXCLUDE change_type FROM ({SNAPSHOT_CHANGES}) WHERE change_type = 'removed'"
+PAIRS_ADDED = f"{_CHANGES} WHERE change_type = 'added'"
+
+PAIRS_REMOVED = f"{_CHANGES} WHERE change_type = 'removed'"
 
 CLOSE_INTERVALS = f"FROM ({NEXT_STEP}) WHERE valid_to_month IS NOT NULL"
 

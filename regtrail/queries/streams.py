@@ -18,7 +18,8 @@ BATCH_BYTES = 256 << 30
 def stream_landed_archives(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the ZIP shards as they land, and return the ledger."""
     root = new_output_folder(spark, "raw-records")
-    drain(dumps.load_landed_shards(stream_table(spark, data_dir, "shard_archives", BATCH_BYTES), root))
+    archives = stream_table(spark, data_dir, "shard_archives", BATCH_BYTES)
+    drain(dumps.load_landed_shards(archives, root))
     return dumps.read_ledger(spark, root)
 
 

@@ -62,11 +62,10 @@ def read_records(
         )
         for blocks in batched(parsed, BLOCKS_PER_BATCH):
             *labels, tables = zip(*blocks)
-            records = pa.concat_tables(tables).combine_chunks()
+            records = pa.concat_tables(tables).to_struct_array().combine_chunks()
             offsets = pa.array(accumulate(map(len, tables), initial=0), pa.int32())
-            for rows in records.to_batches():
-                lists = pa.ListArray.from_arrays(offsets, rows.to_struct_array())
-                yield pa.record_batch([*map(pa.array, labels), lists], [*tags, "block_no", "records"])
+            columns = [*map(pa.array, labels), pa.ListArray.from_arrays(offsets, records)]
+            yield pa.record_batch(columns, [*tags, "block_no", "records"])
 
     schema = f"{text_schema(*tags)}, block_no bigint, records array<struct<{text_schema(*fields)}>>"
     blocks = files.mapInArrow(parse_partition, schema).repartition(*tags, "block_no")
@@ -106,7 +105,10 @@ class BlockParser:
             delimiter=";", newlines_in_values=True, invalid_row_handler=self._set_aside
         )
         self._columns = csv.ConvertOptions(
-            include_columns=fields, column_types=self._schema, null_values=[""], strings_can_be_null=True
+            include_columns=fields,
+            column_types=self._schema,
+            null_values=[""],
+            strings_can_be_null=True,
         )
 
     def __call__(self, block: bytes) -> pa.Table:

@@ -27,7 +27,8 @@ TABLE_SCHEMAS = {
     "request_keys": f"{_REQUEST}, item_no int, key_text string",
     "request_texts": f"{_REQUEST}, pasted_text string",
     "request_files": (
-        f"{_REQUEST}, file_name string, sep string, cnpj_col string, sheet string, file_bytes binary"
+        f"{_REQUEST}, file_name string, sep string, cnpj_col string, sheet string,"
+        " file_bytes binary"
     ),
 }
 

@@ -62,6 +62,18 @@ class Version:
         wanted = self.parts(table) if parts is None else parts
         return [(self.root / folder).uri for part in wanted for folder in stored.get(part, [])]
 
+    def unused_folders(self) -> list[str]:
+        """Written folders that this version does not need, for a retention job to clear.
+
+        They are safe to remove once no job is writing and no reader is on an older version.
+        """
+        unused = []
+        for table, parts in self.tables.items():
+            used = {folder.split("/")[1] for folders in parts.values() for folder in folders}
+            written = {name for name in (self.root / table).child_names() if name[0].isdigit()}
+            unused += [(self.root / table / name).uri for name in sorted(written - used)]
+        return unused
+
     def read(self, table: str, schema: str, parts: Iterable[str] | None = None) -> DataFrame:
         """Scan the given parts as one table; the others are not even listed."""
         return scan_parquet(self.spark, schema, self.folders(table, parts))

@@ -14,7 +14,8 @@ from regtrail.streaming.dumps import require_ascending
 
 ALERTS = "alerts"
 ALERTS_SCHEMA = (
-    "cnpj string, snapshot_month string, alert_type string, gained array<string>, lost array<string>"
+    "cnpj string, snapshot_month string, alert_type string,"
+    " gained array<string>, lost array<string>"
 )
 WATCH_LIST = "watch_list"
 BASELINE = "baseline"

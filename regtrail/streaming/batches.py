@@ -1,6 +1,6 @@
 """What the streaming jobs share: checkpointed micro-batches and appends that tolerate replays."""
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql.streaming import DataStreamWriter
@@ -27,7 +27,7 @@ def touched_parts(rows: DataFrame, part: Column) -> list[str]:
 
 
 def with_unseen_rows(
-    version: Version, table: str, rows: DataFrame, key: list[str], part: Column, parts: Sequence[str]
+    version: Version, table: str, rows: DataFrame, key: list[str], part: Column, parts: list[str]
 ) -> Version:
     """Append the ``rows`` whose ``key`` is not yet in ``parts``, the parts that they fall in."""
     stored = version.read(table, rows.schema.toDDL(), parts)

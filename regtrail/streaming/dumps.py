@@ -10,6 +10,7 @@ from regtrail.operators.snapshots import Snapshots
 from regtrail.plans.upkeep import catch_up
 from regtrail.schemas import REGISTRY_SCHEMA, SNAPSHOT_COLUMNS
 from regtrail.sources.archives import SOUND, inspect_archives, is_shard, read_shards
+from regtrail.storage.scratch import materialize
 from regtrail.storage.store import SNAPSHOTS, HistoryStore
 from regtrail.storage.versions import Version
 from regtrail.streaming.batches import for_each_batch, touched_parts, with_unseen_rows
@@ -31,21 +32,21 @@ def load_landed_shards(archives: DataFrame, root: str) -> DataStreamWriter:
     def load(batch: DataFrame) -> None:
         version = Version.latest(batch.sparkSession, root)
         new = batch.join(version.read(LEDGER, LEDGER_SCHEMA), SHARD, "left_anti")
-        loaded = version.without(RECORDS).with_rows(RECORDS, read_shards(new), F.col("dump_month"))
-        counts = loaded.read(RECORDS, RECORDS_SCHEMA).groupBy("dump_month", "shard_name").count()
-        sound = F.col("status") == SOUND
-        entries = (
-            inspect_archives(new)
-            .join(counts.toDF(*SHARD, "records"), SHARD, "left")
-            .select(
-                *SHARD,
-                sound.alias("loaded"),
-                F.when(sound, F.zeroifnull("records")).alias("record_count"),
-            )
+        is_sound = (F.col("status") == SOUND).alias("loaded")
+        arrived = materialize(inspect_archives(new).groupBy(*SHARD, is_sound).count())
+        sound = batch.join(arrived.where("loaded"), SHARD, "left_semi")
+        if not arrived.where(F.col("count") > 1).isEmpty():
+            sound = sound.dropDuplicates(SHARD)
+
+        records = read_shards(sound, inspected=True)
+        written = version.without(RECORDS).with_rows(RECORDS, records, F.col("dump_month"))
+        counts = written.read(RECORDS, RECORDS_SCHEMA).groupBy("dump_month", "shard_name").count()
+        entries = arrived.join(counts.toDF(*SHARD, "records"), SHARD, "left").select(
+            *SHARD, "loaded", F.when(F.col("loaded"), F.zeroifnull("records")).alias("record_count")
         )
-        version.with_folders(RECORDS, loaded.tables[RECORDS]).with_rows(LEDGER, entries).publish()
+        version.with_folders(RECORDS, written.tables[RECORDS]).with_rows(LEDGER, entries).publish()
 
-    return for_each_batch(archives.where(is_shard()).select(*SHARD, "file_bytes"), root, load)
+    return for_each_batch(archives.where(is_shard()).drop("landed_at"), root, load)
 
 
 def read_ledger(spark: SparkSession, root: str) -> DataFrame:
@@ -65,7 +66,8 @@ def keep_snapshots(records: DataFrame, store: HistoryStore) -> DataStreamWriter:
         pairs, part = monthly_pairs(batch), F.col("snapshot_month")
         with_unseen_rows(version, SNAPSHOTS, pairs, SNAPSHOT_COLUMNS, part, months).publish()
 
-    return for_each_batch(key_and_code_fields(records, "dump_month"), f"{store.root}/{SNAPSHOTS}", add)
+    narrow = key_and_code_fields(records, "dump_month")
+    return for_each_batch(narrow, f"{store.root}/{SNAPSHOTS}", add)
 
 
 def keep_history(pairs: DataFrame, store: HistoryStore) -> DataStreamWriter:

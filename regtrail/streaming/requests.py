@@ -26,7 +26,8 @@ ANSWERS_SCHEMA = (
 ITEMS = "items"
 FIGURES = "daily_figures"
 FIGURES_SCHEMA = (
-    "request_date date, requests bigint, item_count bigint, key_count bigint, unmatched_items bigint"
+    "request_date date, requests bigint, item_count bigint, key_count bigint,"
+    " unmatched_items bigint"
 )
 
 
@@ -45,8 +46,8 @@ def answer_requests(
         )
         asked = materialize(asked.distinct())
         answers = answer_items(history(spark), asked)
-        version = Version.latest(spark, root)
-        with_unseen_rows(version, ANSWERS, answers, ITEM, month, touched_parts(asked, month)).publish()
+        version, months = Version.latest(spark, root), touched_parts(asked, month)
+        with_unseen_rows(version, ANSWERS, answers, ITEM, month, months).publish()
 
     return for_each_batch(items, root, answer)
 
@@ -94,7 +95,9 @@ def keep_daily_figures(
         version.without(FIGURES).with_rows(FIGURES, figures).publish()
 
     dated = items.select(
-        *ITEM, normalize_key("key_text").alias("cnpj"), F.to_date("submitted_at").alias("request_date")
+        *ITEM,
+        normalize_key("key_text").alias("cnpj"),
+        F.to_date("submitted_at").alias("request_date"),
     )
     return for_each_batch(dated, root, update)
 

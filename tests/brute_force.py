@@ -147,7 +147,8 @@ def _sheet_grid(book: zipfile.ZipFile, wanted: str) -> list[list[str]] | str:
 def column_hits(grid: list[list[str]]) -> list[int]:
     header, *rows = grid
     return [
-        sum(len(digits(row[at])) >= 14 for row in rows if at < len(row)) for at in range(len(header))
+        sum(len(digits(row[at])) >= 14 for row in rows if at < len(row))
+        for at in range(len(header))
     ]
 
 

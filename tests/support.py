@@ -88,7 +88,9 @@ def pair_rows(timeline: dict, months: list[str]) -> list[tuple]:
     ]
 
 
-def snapshots_of(spark: SparkSession, timeline: dict = TIMELINE, months: list = MONTHS) -> Snapshots:
+def snapshots_of(
+    spark: SparkSession, timeline: dict = TIMELINE, months: list = MONTHS
+) -> Snapshots:
     return Snapshots(frame(spark, SNAPSHOT_SCHEMA, pair_rows(timeline, months)), months)
 
 
@@ -112,6 +114,10 @@ def record(key: str, primary: str | None, secondary: str | None = None, **fields
     }
 
 
+def records_of(spark: SparkSession, *records: dict) -> DataFrame:
+    return frame(spark, "establishments", records)
+
+
 def timeline_records(timeline: dict = TIMELINE, months: list[str] = MONTHS) -> list[dict]:
     return [record(key, code, dump_month=month) for month, key, code in pair_rows(timeline, months)]
 
@@ -132,10 +138,8 @@ def zipped(members: dict[str, bytes | str], compression: int = zipfile.ZIP_DEFLA
 def timeline_shards(timeline: dict = TIMELINE, months: list[str] = MONTHS) -> list[dict]:
     """One sound shard per month, as rows of the download folder."""
     records = timeline_records(timeline, months)
-    return [
-        shard(month, zipped({"R.ESTABELE": dump_bytes(r for r in records if r["dump_month"] == month)}))
-        for month in months
-    ]
+    dumps = {month: dump_bytes(r for r in records if r["dump_month"] == month) for month in months}
+    return [shard(month, zipped({"R.ESTABELE": content})) for month, content in dumps.items()]
 
 
 def shard(month: str, content: bytes, name: str = "Estabelecimentos0.zip") -> dict:

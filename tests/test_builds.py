@@ -25,6 +25,7 @@ from tests.support import (
     frame,
     pair_rows,
     record,
+    records_of,
     shard,
     timeline_records,
     timeline_shards,
@@ -38,13 +39,13 @@ def history_over(months):
     return bag(brute_force.intervals(pair_rows(TIMELINE, MONTHS), months))
 
 
-def page(crawl: int, mirror: int, path: str, *hrefs: str, failed: bool = False) -> dict:
+def page(crawl: int, mirror: int, path: str, *hrefs: str, failed: bool = False) -> tuple:
     base = f"https://mirror{mirror}.example/"
     html = None if failed else "".join(f'<a href="{href}">' for href in hrefs)
-    return {"crawl_id": crawl, "mirror_rank": mirror, "base_url": base, "url": base + path, "html": html}
+    return crawl, mirror, base, base + path, None, html
 
 
-def mirror(crawl: int, rank: int, months: list[str]) -> list[dict]:
+def mirror(crawl: int, rank: int, months: list[str]) -> list[tuple]:
     root = page(crawl, rank, "", *(f"{month}/" for month in months))
     return [root, *(page(crawl, rank, f"{month}/", "Estabelecimentos0.zip") for month in months)]
 
@@ -112,8 +113,9 @@ def test_a_bad_range_is_refused_before_anything_is_written(spark, store):
 
 
 def test_a_damaged_month_keeps_its_earlier_snapshot(spark, store):
-    snapshots_from_records(store, frame(spark, "establishments", [record(B, "7", dump_month="2024-03")]))
-    result = snapshots_from_archives(store, frame(spark, "shard_archives", [*timeline_shards(), BROKEN_MARCH]))
+    snapshots_from_records(store, records_of(spark, record(B, "7", dump_month="2024-03")))
+    archives = frame(spark, "shard_archives", [*timeline_shards(), BROKEN_MARCH])
+    result = snapshots_from_archives(store, archives)
     assert result.check.failed_months == ["2024-03"]
     sound = [row for row in pair_rows(TIMELINE, MONTHS) if row[0] != "2024-03"]
     assert bag(result.version.snapshots().rows) == bag([*sound, ("2024-03", B, "0000007")])

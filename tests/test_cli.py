@@ -25,7 +25,8 @@ def test_build_update_look_up_and_repair(run, tmp_path):
 
     downloads, shards = tmp_path / "downloads", timeline_shards()
     land(shards[:2])
-    assert "applied months: 2024-01 2024-02\n" in run("build", "--downloads", downloads, "--start", "2024-01")
+    built = run("build", "--downloads", downloads, "--start", "2024-01")
+    assert "applied months: 2024-01 2024-02\n" in built
     assert run("lookup", B, "191000107") == f"{C} \n{B} 4711302\n"
 
     land([*shards[2:], shards[0] | {"folder_name": "2024-06", "file_bytes": b""}])
@@ -44,13 +45,13 @@ def test_keys_from_files(spark, run, tmp_path):
     history_of(spark).open.write.parquet(f"{tmp_path}/open")
     tables = ["--open-table", tmp_path / "open", "--closed-parts", tmp_path / "closed"]
     run("adopt", *tables, "--months", "2024-05")
-    (tmp_path / "keys.xlsx").write_bytes(workbook({"s": sheet_rows(["name", "id"], ["Acme 1", C])}))
+    book, export = tmp_path / "keys.xlsx", tmp_path / "export"
+    book.write_bytes(workbook({"s": sheet_rows(["name", "id"], ["Acme 1", C])}))
     (tmp_path / "note").write_text(f"{A}, {B}\n")
-    export = tmp_path / "export"
 
-    run("lookup", "--file", tmp_path / "keys.xlsx", "--export", export)
+    run("lookup", "--file", book, "--export", export)
     assert bag(read_export(spark, export)) == bag([(C, ["0111301"])])
     run("lookup", "--text", tmp_path / "note", "--export", export)
     assert bag(read_export(spark, export)) == bag([(A, ["6201501", "6202300"]), (B, [])])
-    refusal = run("lookup", "--file", tmp_path / "keys.xlsx", "--column", "x", "--export", export, status=1)
+    refusal = run("lookup", "--file", book, "--column", "x", "--export", export, status=1)
     assert """keys.xlsx: no column 'x' among ["name","id"]""" in refusal

@@ -1,7 +1,7 @@
 """Dump files and ZIP shards. The broken text and archives are made up for the tests."""
 
 import io
-import zipfile
+from zipfile import ZIP_STORED
 
 import pytest
 from hypothesis import given, settings
@@ -35,7 +35,8 @@ def test_awkward_records_are_read_whole(spark, tmp_path):
     inline = frame(spark, "shard_extracts", [("x", AWKWARD), ("empty", b"")])
     assert bag(read_dump_files(inline).drop("file_path")) == expected
     (tmp_path / "dump 1.csv").write_bytes(AWKWARD)
-    assert bag(read_dump_files(list_files(spark, tmp_path), "file_uri").drop("file_uri")) == expected
+    on_disk = list_files(spark, tmp_path)
+    assert bag(read_dump_files(on_disk, "file_uri").drop("file_uri")) == expected
 
 
 def test_malformed_records_do_not_stop_the_read(spark):
@@ -44,7 +45,9 @@ def test_malformed_records_do_not_stop_the_read(spark):
     assert bag(records) == bag(brute_force.dump_records(content))
 
 
-PIECES = st.sampled_from([b"a", b" ", b"\xc3\xa9", b"\xe7", b"\\", b'"', b'""', b";", b"\n", b"\r\n"])
+PIECES = st.sampled_from(
+    [b"a", b" ", b"\xc3\xa9", b"\xe7", b"\\", b'"', b'""', b";", b"\n", b"\r\n"]
+)
 CONTENTS = st.lists(PIECES, max_size=40).map(b"".join)
 
 
@@ -97,7 +100,7 @@ def test_one_large_shard_is_parsed_by_many_tasks(spark, configure):
 
 SOUND = zipped({"notes.pdf": b"x", "data/a.ESTABELE": b"1;2;3\n" * 500, "b.csv": b"4;5;6\n"})
 # A flipped byte at the very end of the data, which only the checksum reveals.
-BAD_CHECKSUM = zipped({"a.csv": b"1;2;3\n" * 500 + b"END"}, zipfile.ZIP_STORED).replace(b"END", b"BAD")
+BAD_CHECKSUM = zipped({"a.csv": b"1;2;3\n" * 500 + b"END"}, ZIP_STORED).replace(b"END", b"BAD")
 FILES = [
     (shard("2024-01", SOUND), "ok", True),
     (shard("2024-01", zipped({"a.TXT": b""}), "estabelecimentos1.ZIP"), "ok", True),
@@ -109,7 +112,7 @@ FILES = [
     (shard("2024-03", SOUND[:-40], "Estabelecimentos2.zip"), "corrupt", False),
     (shard("2024-03", SOUND[60:], "Estabelecimentos3.zip"), "corrupt", False),
     (shard("2024-03", BAD_CHECKSUM, "Estabelecimentos4.zip"), "corrupt", False),
-    (shard("2024-03", zipped({"notes.pdf": b"x"}), "Estabelecimentos5.zip"), "no_data_member", False),
+    (shard("2024-03", zipped({"a.pdf": b"x"}), "Estabelecimentos5.zip"), "no_data_member", False),
 ]
 
 

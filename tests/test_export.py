@@ -23,7 +23,8 @@ def test_a_new_export_replaces_the_earlier_one(spark, tmp_path):
     with pytest.raises(MissingDataError):
         current_export(spark, tmp_path)
     export_answers(lookup(history_of(spark), [A]), tmp_path)
-    assert export_answers(lookup(history_of(spark), [B]), tmp_path) == current_export(spark, tmp_path)
+    newer = export_answers(lookup(history_of(spark), [B]), tmp_path)
+    assert current_export(spark, tmp_path) == newer
     assert bag(read_export(spark, tmp_path)) == bag([(B, [])])
 
 

@@ -103,7 +103,8 @@ def test_month_arithmetic_crosses_years(spark):
 
 def test_month_of_a_moment_ignores_the_session_zone(spark, configure):
     configure("spark.sql.session.timeZone", "Pacific/Auckland")
-    check(spark, months.month_of, {datetime.datetime(2024, 1, 31, 23, 59): "2024-01"}, "timestamp_ntz")
+    last_minute = datetime.datetime(2024, 1, 31, 23, 59)
+    check(spark, months.month_of, {last_minute: "2024-01"}, "timestamp_ntz")
 
 
 def test_links(spark):
@@ -124,7 +125,8 @@ TRICKY_BYTES = st.sampled_from(b"a\x80\x8f\x90\x9f\xa0\xbd\xbf\xc0\xc2\xe0\xe1\x
 
 @given(st.lists(st.lists(TRICKY_BYTES, max_size=12).map(bytes), min_size=200, max_size=200))
 def test_decoding_agrees_with_python(spark, contents):
-    contents = [*contents, "\N{REPLACEMENT CHARACTER}é€😀".encode(), b"\xed\xa0\x80", b"\xf0\x9f\x98"]
+    valid = "\N{REPLACEMENT CHARACTER}é€\N{GRINNING FACE}".encode()
+    contents = [*contents, valid, b"\xed\xa0\x80", b"\xf0\x9f\x98"]
     decoded = apply(spark, delimited.decode_dropping, contents, "binary")
     assert decoded == [content.decode(errors="ignore") for content in contents]
 

@@ -46,7 +46,7 @@ def test_page_rank_solves_its_equation(spark, task_edges):
 
 
 def test_code_flow_rank(spark, data_dir):
-    codes = [row[0] for row in run_sql(data_dir, "SELECT DISTINCT cnae FROM monthly_pairs").fetchall()]
+    ((codes,),) = run_sql(data_dir, "SELECT list(DISTINCT cnae) FROM monthly_pairs").fetchall()
     edges = [(*row[:2], row[4]) for row in run_sql(data_dir, CODE_SWITCHES).fetchall()]
     found = dict(reports.code_flow_rank(spark, data_dir).collect())
     assert found == pytest.approx(solved_ranks(codes, edges), abs=1e-11)

@@ -77,7 +77,8 @@ def test_long_sets_find_their_near_copies(spark):
     for company in range(0, 400, 2):
         codes = chance.sample(range(1, 400), chance.choice([10, 14, 40, 100]))
         kept = chance.randint(len(codes) // 2 + 1, len(codes) - 1)
-        sets[f"{company:08d}000100"], sets[f"{company + 1:08d}000100"] = set(codes), set(codes[:kept])
+        sets[f"{company:08d}000100"] = set(codes)
+        sets[f"{company + 1:08d}000100"] = set(codes[:kept])
     shortfalls = peer_shortfalls(find_peers(pairs_of(spark, sets)), sets)
     assert np.mean(np.array(shortfalls) <= 0.1) >= 0.95
 

@@ -5,15 +5,19 @@ from hypothesis import strategies as st
 
 from regtrail.operators import quality
 from regtrail.operators.records import monthly_pairs, record_pairs
-from regtrail.schemas import CODE_FIELDS, KEY_FIELDS
+from regtrail.schemas import PAIR_FIELDS
 from tests import brute_force
-from tests.support import A, B, bag, frame, record
+from tests.support import A, B, bag, frame, record, records_of
 
 # The five fields of a record, its key, and its codes or the reason why it has none.
 CASES = [
     (("12345678", "0001", "90", "6201501", "6202300,6209100"), A, "6201501 6202300 6209100"),
     (("191", "1", "7", "111301", None), "00000191000107", "0111301"),
-    (("11.222.333", "0001", "44", "4711-3/02", "4721-1/02|4722901;4711302"), B, "4711302 4721102 4722901"),
+    (
+        ("11.222.333", "0001", "44", "4711-3/02", "4721-1/02|4722901;4711302"),
+        B,
+        "4711302 4721102 4722901",
+    ),
     (("22222222", "0001", "22", None, "5611201,,"), "22222222000122", "5611201"),
     (("44444444", "0001", "44", "62015019", "8599604"), "44444444000144", "8599604"),
     (("55555555", "0001", "55", "6201501", "6202300 6209100"), "55555555000155", "6201501"),
@@ -26,20 +30,20 @@ CASES = [
 ]
 
 
-def records_of(spark, rows):
+def from_fields(spark, rows):
     tags = {"dump_month": "2024-01", "shard_name": "s"}
-    return frame(spark, "establishments", [tags | dict(zip(KEY_FIELDS + CODE_FIELDS, r)) for r in rows])
+    return frame(spark, "establishments", [tags | dict(zip(PAIR_FIELDS, r)) for r in rows])
 
 
 def test_dirty_records_give_their_valid_pairs(spark):
-    pairs = monthly_pairs(records_of(spark, [fields for fields, _, _ in CASES] * 2))
+    pairs = monthly_pairs(from_fields(spark, [fields for fields, _, _ in CASES] * 2))
     assert bag(pairs) == bag(
         ("2024-01", key, code) for _, key, codes in CASES if key for code in codes.split()
     )
 
 
 def test_every_other_record_is_rejected_with_a_reason(spark):
-    rejected = quality.rejected_records(records_of(spark, [fields for fields, _, _ in CASES] * 2))
+    rejected = quality.rejected_records(from_fields(spark, [fields for fields, _, _ in CASES] * 2))
     assert bag(rejected.drop(*quality.SHARD)) == bag(
         (*fields, reason) for fields, key, reason in CASES * 2 if not key
     )
@@ -52,11 +56,11 @@ CODE_FIELD = st.none() | st.text("0019,;| -x", max_size=25)
 @given(st.lists(st.tuples(*[KEY_PART] * 3, *[CODE_FIELD] * 2), min_size=100, max_size=100))
 def test_cleaning_agrees_with_plain_python(spark, rows):
     expected = set().union(*(brute_force.record_pairs((*r[:3], *[None] * 8, *r[3:])) for r in rows))
-    assert set(bag(record_pairs(records_of(spark, rows)))) == expected
+    assert set(bag(record_pairs(from_fields(spark, rows)))) == expected
 
 
 def test_irregular_codes_are_counted_by_field(spark):
-    records = frame(spark, "establishments", [record(A, None, "12,1-2;00,x"), record(B, "1,2345678")])
+    records = records_of(spark, record(A, None, "12,1-2;00,x"), record(B, "1,2345678"))
     assert bag(quality.irregular_codes(records).drop("dump_month")) == bag(
         [
             ("secondary", "12", "padded", 2),
@@ -80,7 +84,8 @@ def test_shard_accounts_tell_repeats_from_shifted_nulls(spark):
 
 
 def test_swapped_codes_are_no_conflict_but_missing_ones_are(spark):
-    rows = [record(A, "1", "2"), record(A, "2", "1"), record(B, "1"), record(B, "1"), record(B, None)]
+    rows = [record(A, "1", "2"), record(A, "2", "1")]
+    rows += [record(B, "1"), record(B, "1"), record(B, None)]
     rows += [record(A, code, cnpj_dv=None) for code in "12"]
     assert bag(quality.conflicting_keys(frame(spark, "establishments", rows))) == bag(
         [("2024-01", B, 3, 2, ["0000001"], ["0000001"])]

@@ -20,10 +20,10 @@ from tests.support import (
     A,
     B,
     bag,
-    frame,
     history_of,
     pair_rows,
     record,
+    records_of,
     snapshots_of,
     timeline_records,
 )
@@ -91,9 +91,9 @@ def test_merging_late_records_equals_a_full_rebuild(spark, store):
         {(A, f"{at + 1:07d}"): f"{pattern[side]:05b}" for at, pattern in enumerate(patterns)}
         for side in (0, 1)
     )
-    records = frame(spark, "establishments", timeline_records(punctual, MONTHS))
+    records = records_of(spark, *timeline_records(punctual, MONTHS))
     before = bag(backfill(store, records).intervals())
-    corrections = merge_late_records(store, frame(spark, "establishments", timeline_records(late, MONTHS)))
+    corrections = merge_late_records(store, records_of(spark, *timeline_records(late, MONTHS)))
 
     pairs = {*pair_rows(punctual, MONTHS), *pair_rows(late, MONTHS)}
     after = bag(brute_force.intervals(pairs, MONTHS))
@@ -105,10 +105,11 @@ def test_merging_late_records_equals_a_full_rebuild(spark, store):
 
 
 def test_late_records_rewrite_only_the_parts_they_touch(spark, store):
-    before = backfill(store, frame(spark, "establishments", timeline_records()))
-    merge_late_records(store, frame(spark, "establishments", [record(B, "7", dump_month="2024-02")]))
+    before = backfill(store, records_of(spark, *timeline_records()))
+    merge_late_records(store, records_of(spark, record(B, "7", dump_month="2024-02")))
     after = store.current().tables["intervals"]
-    assert [part for part in after if after[part] != before.tables["intervals"][part]] == ["2024-02"]
-    assert merge_late_records(store, frame(spark, "establishments", [])).isEmpty()
+    rewritten = [part for part in after if after[part] != before.tables["intervals"][part]]
+    assert rewritten == ["2024-02"]
+    assert merge_late_records(store, records_of(spark)).isEmpty()
     with pytest.raises(MissingDataError):
-        merge_late_records(store, frame(spark, "establishments", [record(B, "7", dump_month="2024-04")]))
+        merge_late_records(store, records_of(spark, record(B, "7", dump_month="2024-04")))

@@ -25,8 +25,8 @@ def numbered_keys(spark, start: int, end: int):
 
 
 def test_holders_per_quarter(spark, large_data_dir):
-    sql = """SELECT left(snapshot_month, 5) || 'Q' || (right(snapshot_month, 2)::INT + 2) // 3, cnae,
-                    count(DISTINCT cnpj), count(DISTINCT left(cnpj, 8))
+    sql = """SELECT left(snapshot_month, 5) || 'Q' || (right(snapshot_month, 2)::INT + 2) // 3,
+                    cnae, count(DISTINCT cnpj), count(DISTINCT left(cnpj, 8))
              FROM monthly_pairs GROUP BY ALL"""
     exact = keyed(run_sql(large_data_dir, sql).fetchall(), 2)
     found = keyed(estimates.approx_holders_per_code(spark, large_data_dir), 2)
@@ -92,7 +92,8 @@ def test_interval_length_counts_both_ends_across_years(spark):
 
 
 def test_hot_request_keys(spark, large_data_dir):
-    exact = dict(run_sql(large_data_dir, f"SELECT cnpj, count(*) FROM {ITEMS} GROUP BY 1").fetchall())
+    sql = f"SELECT cnpj, count(*) FROM {ITEMS} GROUP BY 1"
+    exact = dict(run_sql(large_data_dir, sql).fetchall())
     total = sum(exact.values())
     found = dict(estimates.approx_hot_request_keys(spark, large_data_dir).collect())
     assert {key for key, count in exact.items() if count >= 0.005 * total} <= found.keys()

@@ -17,7 +17,8 @@ from regtrail import (
     catch_up,
     recover_open_table,
 )
-from regtrail.plans.upkeep import reconciled, stage_catch_up, start_history
+from regtrail.operators.snapshots import extend_intervals
+from regtrail.plans.upkeep import reconciled, stage_catch_up
 from regtrail.storage.health import probe_tables
 from regtrail.storage.scratch import materialize, shared_folder
 from regtrail.storage.store import INTERVALS as INTERVALS_TABLE
@@ -102,12 +103,15 @@ def test_recovery_does_not_reach_across_a_snapshot_that_is_gone(store_at_march,
         recover_open_table(store_at_march, snapshots.only(["2024-01"]))
 
 
-def test_a_wrong_open_table_is_never_published(spark, store):
-    doubled = snapshots_of(spark, {(A, "1"): "11"}, ["2024-01", "2024-01"]).rows
-    version = store.current().with_snapshots(Snapshots.of(doubled)).publish()
-    with pytest.raises(ReconciliationError):
-        start_history(store, "2024-01")
-    assert store.current() == version
+def test_a_wrong_open_table_is_never_published(store_at_march, snapshots, monkeypatch):
+    def lossy_step(*arguments):
+        return extend_intervals(*arguments).where(F.col("cnpj") != A)
+
+    monkeypatch.setattr("regtrail.plans.upkeep.extend_intervals", lossy_step)
+    before = store_at_march.current()
+    with pytest.raises(ReconciliationError, match=r"\(1 rows\) differs .* \(3 pairs\)"):
+        catch_up(store_at_march, snapshots)
+    assert store_at_march.current() == before
 
 
 def test_reconciling_compares_pairs_and_not_just_rows(spark, store, snapshots):
@@ -117,7 +121,9 @@ def test_reconciling_compares_pairs_and_not_just_rows(spark, store, snapshots):
         reconciled(version, snapshots.latest().replace(A, B))
 
 
-def test_adopted_tables_are_left_as_they_are_and_leftovers_are_dropped(spark, store, snapshots, tmp_path):
+def test_adopted_tables_are_left_as_they_are_and_leftovers_are_dropped(
+    spark, store, snapshots, tmp_path
+):
     leftover = (A, "6201501", "2024-01", "2024-03")
     at_march = [(*row[:3], None if row[3] == "2024-03" else row[3]) for row in INTERVALS[:-1]]
     history = history_of(spark, [*at_march, leftover])
@@ -137,6 +143,8 @@ def test_a_rerun_hides_the_old_history_but_not_from_its_readers(store, snapshots
     rerun = build_history(store, snapshots.between("2024-05"))
     assert bag(rerun.intervals().drop("cnpj", "cnae")) == bag([("2024-05", None)] * 3)
     assert bag(reader) == bag(INTERVALS)
+    (unused,) = rerun.unused_folders()
+    assert all(unused in file for file in reader.inputFiles())
 
 
 def test_parts_are_zstd_and_sorted_across_their_files(spark, store, configure):
@@ -149,7 +157,8 @@ def test_parts_are_zstd_and_sorted_across_their_files(spark, store, configure):
     stored = store.current().with_snapshots(Snapshots.of(rows.distinct())).publish()
     version = build_history(store, stored.snapshots())
     first_only = build_history(store, stored.snapshots(["2024-01"]))
-    for folder in [*version.folders("snapshots"), *version.folders("intervals"), first_only.open_location]:
+    parts = version.folders("snapshots") + version.folders("intervals")
+    for folder in [*parts, first_only.open_location]:
         files = [pq.ParquetFile(file) for file in data_files(folder)]
         assert len(files) > 1
         assert {file.metadata.row_group(0).column(0).compression for file in files} == {"ZSTD"}

@@ -6,6 +6,7 @@ from pathlib import Path
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from regtrail.sources.files import watch_files
 from regtrail.sources.tables import stream_table, table_location
 from regtrail.streaming import alerts, dumps, requests
 from regtrail.streaming.batches import drain
@@ -71,7 +72,7 @@ def item(request: int, number: int, key: str | None, day: str, as_of: str | None
 
 
 ITEMS = [
-    [item(1, 1, B, "2026-03-01", "2024-02"), item(2, 1, C, "2026-03-02"), item(2, 1, C, "2026-03-02")],
+    [item(1, 1, B, "2026-03-01", "2024-02"), *[item(2, 1, C, "2026-03-02")] * 2],
     [item(2, 1, C, "2026-03-02"), item(2, 2, C, "2026-03-02"), item(3, 1, None, "2026-03-02")],
     [item(4, 1, A, "2026-01-15", "soon"), item(1, 1, B, "2026-03-01", "2024-02")],
 ]
@@ -82,7 +83,7 @@ def test_each_shard_is_loaded_once(spark, feed, root):
     # A made-up damaged download.
     broken = shard("2024-01", b"not a zip", "Estabelecimentos1.zip")
     empty, other = shard("2024-06", zipped({"a.csv": b""})), shard("2024-01", b"", "Other0.zip")
-    deliveries = [[february, other], [january, broken, february], [empty]]
+    deliveries = [[february, other], [january, broken, february, january], [empty]]
     feed("shard_archives", deliveries, lambda stream: dumps.load_landed_shards(stream, root))
     assert bag(dumps.read_ledger(spark, root).drop("file_name")) == bag(
         [("2024-01", True, 3), ("2024-02", True, 3), ("2024-01", False, None), ("2024-06", True, 0)]
@@ -93,6 +94,17 @@ def test_each_shard_is_loaded_once(spark, feed, root):
     )
 
 
+def test_shards_are_picked_up_from_a_download_folder(spark, tmp_path, root):
+    downloads = tmp_path / "down loads"
+    for file in timeline_shards()[:2]:
+        (downloads / file["folder_name"]).mkdir(parents=True)
+        (downloads / file["folder_name"] / file["file_name"]).write_bytes(file["file_bytes"])
+        drain(dumps.load_landed_shards(watch_files(spark, downloads), root))
+    assert bag(dumps.read_ledger(spark, root).drop("file_name")) == bag(
+        [("2024-01", True, 3), ("2024-02", True, 3)]
+    )
+
+
 def test_late_and_repeated_records_are_stored_once(feed, store):
     records = timeline_records()
     deliveries = [records[6:], records[3:8] * 2, records[:4]]

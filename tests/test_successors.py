@@ -58,8 +58,8 @@ def test_planted_successors_are_found_in_a_crowded_building(spark, no_broadcast)
         return "".join(chance.choices("ABCDEFGHILMNOPRSTUVZ", k=8))
 
     def business() -> dict:
-        in_the_mall = chance.random() < 1 / 3
-        address = {} if in_the_mall else {"logradouro": word(), "numero": str(chance.randrange(999))}
+        own_address = {"logradouro": word(), "numero": str(chance.randrange(999))}
+        address = {} if chance.random() < 1 / 3 else own_address
         return SHOP | address | {"nome_fantasia": f"{word()} {word()}"}
 
     edits = [
@@ -82,8 +82,8 @@ def test_links_in_the_dumps_go_one_to_one_from_gone_to_new(spark, large_data_dir
     sql = f"SELECT cnpj, [min(dump_month), max(dump_month)] FROM {CLEAN_RECORDS} GROUP BY cnpj"
     seen = dict(run_sql(large_data_dir, sql).fetchall())
     links = estimates.link_reregistered_establishments(spark, large_data_dir).collect()
-    assert len({row.cnpj for row in links}) == len({row.successor_cnpj for row in links}) == len(links)
-    assert links
+    assert len({row.cnpj for row in links}) == len(links) > 0
+    assert len({row.successor_cnpj for row in links}) == len(links)
     for row in links:
         assert seen[row.cnpj][1] == row.last_seen_month < row.successor_first_month
         assert seen[row.successor_cnpj][0] == row.successor_first_month
