@@ -9,6 +9,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from regtrail.functions.codes import collect_codes
 from regtrail.operators.graph import connected_groups
 from regtrail.operators.lookups import codes_per_key
 from regtrail.operators.skew import spread_join
@@ -70,39 +71,58 @@ def frequent_bundles(
 ) -> DataFrame:
     """All sets of ``smallest`` to ``largest`` codes that one in ``one_in`` establishments holds.
 
-    Bundles grow by one code per pass, and only frequent ones grow. An establishment with a hundred
-    codes therefore counts in full without its 75 million five-code subsets being listed.
+    Bundles grow by one code per pass, and only by codes that were frequent additions before.
+    An establishment with a hundred codes therefore counts in full without its 75 million five-code
+    subsets being listed.
     """
     sets = materialize(count_holders(codes_per_key(pairs)))
     establishments = _establishments(sets)
     needed = max(min_holders, -(-establishments // one_in))
 
     # Each row is a bundle that a set holds, with the set's greater codes, which may extend it.
-    held = sets.select(F.lit(None).cast("string").alias("bundle"), "cnaes", "holders")
+    held = sets.where(F.size("cnaes") >= smallest)
+    held = held.withColumn("bundle", F.array().cast("array<string>"))
     found = []
     for size in range(1, largest + 1):
-        held = held.select("*", F.posexplode("cnaes").alias("place", "cnae")).select(
-            F.concat_ws(",", "bundle", "cnae").alias("bundle"),
-            _after_place("cnaes").alias("cnaes"),
-            "holders",
+        frequent = materialize(
+            held.withColumn("cnae", F.explode("cnaes"))
+            .groupBy("bundle", "cnae")
+            .agg(F.sum("holders").alias("holders"))
+            .where(F.col("holders") >= needed)
         )
-        counts = held.groupBy("bundle").agg(F.sum("holders").alias("holders"))
-        frequent = materialize(counts.where(F.col("holders") >= needed))
         if size >= smallest:
             found.append(frequent.withColumn("bundle_size", F.lit(size)))
-        can_grow = held.where(F.size("cnaes") >= max(1, smallest - size))
-        held = spread_join(can_grow, frequent.select("bundle"), ["bundle"], "cnaes", "left_semi")
+        if size < largest:
+            held = materialize(_grow(held, frequent))
     return reduce(DataFrame.union, found).select(
-        F.split("bundle", ",").alias("cnaes"),
+        F.array_append("bundle", F.col("cnae")).alias("cnaes"),
         "bundle_size",
         "holders",
         (F.col("holders") / establishments).alias("support"),
     )
 
 
+def _grow(held: DataFrame, frequent: DataFrame) -> DataFrame:
+    additions = frequent.groupBy("bundle").agg(collect_codes().alias("additions"))
+    return (
+        spread_join(held, additions, ["bundle"], "cnaes")
+        .withColumn("cnaes", F.array_intersect("additions", "cnaes"))
+        .select("*", F.posexplode(_all_but_last("cnaes")).alias("place", "cnae"))
+        .select(
+            F.array_append("bundle", F.col("cnae")).alias("bundle"),
+            _after_place("cnaes").alias("cnaes"),
+            "holders",
+        )
+    )
+
+
 def _establishments(sets: DataFrame) -> int:
     return sets.agg(F.sum("holders")).first()[0] or 0
 
 
+def _all_but_last(codes: str) -> Column:
+    return F.slice(codes, 1, F.greatest(F.size(codes) - 1, F.lit(0)))
+
+
 def _after_place(codes: str) -> Column:
     return F.slice(codes, F.col("place") + 2, F.size(codes))

@@ -26,15 +26,15 @@ def suggest_codes(pairs: DataFrame, places: int = 5) -> DataFrame:
     sets = count_holders(keys)
     groups = F.array_distinct(F.transform("cnaes", _group_of))
     sources = sets.withColumn("source", F.explode(F.concat("cnaes", groups, F.lit([ANYONE]))))
-    # A rule further down cannot matter: the held codes cannot use up all that rank above it.
-    decisive = F.slice("rules", 1, F.size("cnaes") + places)
+    # Only a source's best few codes that the set lacks can be among the best few overall.
+    lacked = F.array_except(F.slice("offers", 1, F.size("cnaes") + places), "cnaes")
+    weakness = F.element_at("weaknesses", F.array_position("offers", F.col("cnae")).cast("int"))
     ranked = F.sort_array(F.collect_list(F.struct("weakness", "cnae")))
     best = (
         spread_join(sources, materialize(learn_rules(sets)), ["source"], "cnaes")
-        .select("cnaes", F.inline(decisive))
-        .where(~F.array_contains("cnaes", F.col("cnae")))
+        .withColumn("cnae", F.explode(F.slice(lacked, 1, places)))
         .groupBy("cnaes", "cnae")
-        .agg(F.min("weakness").alias("weakness"))
+        .agg(F.min(weakness).alias("weakness"))
         .groupBy("cnaes")
         .agg(F.slice(ranked["cnae"], 1, places).alias("best"))
     )
@@ -46,7 +46,7 @@ def suggest_codes(pairs: DataFrame, places: int = 5) -> DataFrame:
 
 
 def learn_rules(sets: DataFrame) -> DataFrame:
-    """Per ``source``, a code or group, its ``rules`` as ``weakness, cnae``, the strongest first."""
+    """Per ``source``, the codes that it ``offers`` and their rising ``weaknesses``."""
     # Each held code has one vote to share out, or holders of everything would drown the rest.
     # Decimal sums do not depend on the order of addition, so ties always fall the same way.
     vote = F.try_divide("holders", F.size("cnaes") - 1).cast("decimal(24, 8)")
@@ -65,7 +65,8 @@ def learn_rules(sets: DataFrame) -> DataFrame:
     )
     last_resort = holders_per_code(sets).select(F.lit(ANYONE), "cnae", 1 + 1 / F.col("holders"))
     rules = F.sort_array(F.collect_list(F.struct("weakness", "cnae")))
-    return learned.union(last_resort).groupBy("source").agg(rules.alias("rules"))
+    by_source = learned.union(last_resort).groupBy("source")
+    return by_source.agg(rules["cnae"].alias("offers"), rules["weakness"].alias("weaknesses"))
 
 
 def _group_of(code: Column | str) -> Column:
