@@ -5,15 +5,16 @@ to fit one task is finished there with NumPy, which saves dozens of nearly empty
 """
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from regtrail.operators.skew import spread_join
 from regtrail.storage.scratch import materialize
 
-# The most edges, and nodes, that one task is given: some tens of megabytes.
-TASK_EDGES = 1_000_000
+# The most edges that one task is given: about as many bytes as one input split.
+TASK_EDGES = 2_500_000
 DAMPING = 0.85
 # PageRank stops when all scores together move by less than this.
 TOLERANCE = 1e-12
@@ -42,7 +43,7 @@ def _component_labels(edges: DataFrame, task_edges: int, depth: int) -> DataFram
     ends = [F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")]
     edges = materialize(edges.where(F.col("a") != F.col("b")).select(ends).distinct())
     if edges.count() <= task_edges:
-        return edges.groupBy().applyInPandas(_label_in_task, "node string, label string")
+        return edges.groupBy().applyInArrow(_label_in_task, "node string, label string")
 
     both_ends = F.array("a", "b")
     priority = F.xxhash64("neighbour", F.lit(depth))
@@ -60,15 +61,15 @@ def _component_labels(edges: DataFrame, task_edges: int, depth: int) -> DataFram
     return labelled.select("node", F.coalesce("label", "hub").alias("label"))
 
 
-def _label_in_task(edges: pd.DataFrame) -> pd.DataFrame:
-    numbers, names = pd.factorize(pd.concat([edges["a"], edges["b"]]))
-    a, b = np.split(numbers, 2)
+def _label_in_task(edges: pa.Table) -> pa.Table:
+    names = pc.unique(pa.chunked_array(edges["a"].chunks + edges["b"].chunks))
+    a, b = (pc.index_in(edges[end], names).to_numpy() for end in ("a", "b"))
     root = np.arange(len(names))
     while (root[a] != root[b]).any():
         np.minimum.at(root, np.maximum(root[a], root[b]), np.minimum(root[a], root[b]))
         while (root[root] != root).any():
             root = root[root]
-    return pd.DataFrame({"node": names, "label": names[root]})
+    return pa.table({"node": names, "label": names.take(root)})
 
 
 def page_rank(
@@ -81,7 +82,7 @@ def page_rank(
     graph = materialize(nodes.unionByName(edges, allowMissingColumns=True))
     is_edge = F.col("target").isNotNull()
     if graph.count() <= task_edges:
-        return graph.groupBy().applyInPandas(
+        return graph.groupBy().applyInArrow(
             lambda rows: _rank_in_task(rows, tolerance), "node string, score double"
         )
 
@@ -97,13 +98,12 @@ def page_rank(
     return scores.withColumn("score", F.col("score") / total)
 
 
-def _rank_in_task(graph: pd.DataFrame, tolerance: float) -> pd.DataFrame:
-    edges = graph.dropna(subset="target")
-    names = pd.Index(graph["node"][graph["target"].isna()])
-    source, target = names.get_indexer(edges["node"]), names.get_indexer(edges["target"])
+def _rank_in_task(graph: pa.Table, tolerance: float) -> pa.Table:
+    edges, names = graph.drop_null(), pc.unique(graph["node"])
+    source, target = (pc.index_in(edges[end], names).to_numpy() for end in ("node", "target"))
     share = DAMPING * edges["share"].to_numpy()
     scores, previous = np.ones(len(names)), 0.0
     while scores.sum() - previous > tolerance * scores.sum():
         previous = scores.sum()
         scores = 1.0 + np.bincount(target, scores[source] * share, len(names))
-    return pd.DataFrame({"node": names, "score": scores / scores.sum()})
+    return pa.table({"node": names, "score": scores / scores.sum()})

@@ -10,7 +10,14 @@ from pyspark.sql import functions as F
 
 from regtrail.functions.codes import collect_codes
 from regtrail.functions.keys import BLANK_KEY, company_of
-from regtrail.functions.months import CURRENT, max_month, min_month, months_spanned, require_month
+from regtrail.functions.months import (
+    CURRENT,
+    ENDLESS,
+    max_month,
+    min_month,
+    months_spanned,
+    require_month,
+)
 from regtrail.operators.intervals import History, covers, interval_end, is_open, merge_intervals
 from regtrail.operators.skew import spread_join
 from regtrail.schemas import PAIR
@@ -44,12 +51,14 @@ def answer_items(history: History, items: DataFrame) -> DataFrame:
 
     Each distinct question is answered once, however many requests ask it, and the answers are
     handed back spread by request, since one establishment may dominate the traffic. An item with
-    a null month gets null codes.
+    a null month gets null codes. ``items`` is read several times, so it should be materialized.
     """
     month = F.col("as_of_month")
     questions = items.select("cnpj", "as_of_month").distinct()
+    earliest = items.where(month != CURRENT).agg(min_month(month)).first()[0] or ENDLESS
     answers = (
-        history.intervals()
+        History(history.open, history.closed.where(F.col("valid_to_month") >= earliest))
+        .intervals()
         .join(questions, "cnpj")
         .where(F.when(month == CURRENT, is_open()).otherwise(covers(month)))
         .groupBy("cnpj", "as_of_month")

@@ -42,6 +42,17 @@ def spread_join(
     return salted.join(copies, [*on, "salt"], how).drop("salt")
 
 
+def rows_not_in(rows: DataFrame, stored: DataFrame, key: list[str]) -> DataFrame:
+    """The ``rows`` whose ``key`` a possibly far larger ``stored`` table lacks.
+
+    An anti join cannot broadcast its left side, so a few rows would have the whole table shuffled.
+    They are broadcast to pick their matches out of it instead.
+    """
+    if fits_broadcast(rows) and not fits_broadcast(stored):
+        stored = stored.join(rows, key, "left_semi")
+    return rows.join(stored, key, "left_anti")
+
+
 def rank_by_position(
     rows: DataFrame, group: str, position: str, rank: str, bucket_size: int = RANK_BUCKET
 ) -> DataFrame:

@@ -13,6 +13,7 @@ from regtrail.operators.intervals import (
     withdraw_month,
 )
 from regtrail.operators.records import monthly_pairs
+from regtrail.operators.skew import rows_not_in
 from regtrail.operators.snapshots import Snapshots
 from regtrail.plans.upkeep import reconciled
 from regtrail.schemas import INTERVAL_SCHEMA, PAIR, SNAPSHOT_COLUMNS
@@ -82,7 +83,7 @@ def merge_late_records(store: HistoryStore, records: DataFrame) -> DataFrame:
     """
     version = store.current()
     late = Snapshots.of(materialize(monthly_pairs(records)))
-    unseen = late.rows.join(version.snapshots(late.months).rows, SNAPSHOT_COLUMNS, "left_anti")
+    unseen = rows_not_in(late.rows, version.snapshots(late.months).rows, SNAPSHOT_COLUMNS)
     intervals = version.history().intervals()
     corrections = materialize(late_corrections(intervals, late.only(version.applied_months)))
 

@@ -62,7 +62,7 @@ def read_records(
         )
         for blocks in batched(parsed, BLOCKS_PER_BATCH):
             *labels, tables = zip(*blocks)
-            records = pa.concat_tables(tables).to_struct_array().combine_chunks()
+            records = pa.concat_tables(tables).combine_chunks().to_struct_array().combine_chunks()
             offsets = pa.array(accumulate(map(len, tables), initial=0), pa.int32())
             columns = [*map(pa.array, labels), pa.ListArray.from_arrays(offsets, records)]
             yield pa.record_batch(columns, [*tags, "block_no", "records"])

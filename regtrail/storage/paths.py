@@ -26,6 +26,15 @@ class StoragePath:
             return []
         return sorted(status.getPath().getName() for status in self._fs.listStatus(self._path))
 
+    def absolute(self) -> str:
+        """The location in a form that means the same from any working directory."""
+        return self._fs.makeQualified(self._path).toString()
+
+    def last_match(self) -> StoragePath | None:
+        """The match of this glob that sorts last."""
+        matches = self._fs.globStatus(self._path)
+        return StoragePath(self.spark, matches[-1].getPath().toString()) if matches else None
+
     def data_files(self) -> Iterator[tuple[str, int]]:
         """Location and size of each visible file here or below.
 

@@ -161,6 +161,7 @@ class HistoryStore:
         version = self.current()
         if version.applied_months:
             raise JobError(f"{self.root} already holds a history")
-        closed = {"location": closed_parts, "before": ENDLESS}
+        open_table = open_table and StoragePath(self.spark, open_table).absolute()
+        closed = {"location": StoragePath(self.spark, closed_parts).absolute(), "before": ENDLESS}
         version = version.with_notes(adopted_open=open_table, adopted_closed=closed)
         return version.with_applied_months(map(require_month, applied_months)).publish()

@@ -43,11 +43,8 @@ class Version:
     def latest(cls, spark: SparkSession, root: str) -> Self:
         """The newest published version; an empty one if there is none."""
         location = StoragePath(spark, str(root))
-        listing = location / "_versions"
-        published = [name for name in listing.child_names() if name.endswith(".json")]
-        if not published:
-            return cls(location)
-        return cls(location, **json.loads((listing / published[-1]).read_text()))
+        newest = (location / "_versions/*.json").last_match()
+        return cls(location, **json.loads(newest.read_text())) if newest else cls(location)
 
     @property
     def spark(self) -> SparkSession:

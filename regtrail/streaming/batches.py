@@ -5,8 +5,12 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql.streaming import DataStreamWriter
 
+from regtrail.operators.skew import rows_not_in
 from regtrail.storage.versions import Version
 
+# Each batch adds a folder to a part. At this many the part is rewritten, lest small files pile up.
+FOLDERS_PER_PART = 100
+
 
 def for_each_batch(
     stream: DataFrame, root: str, handle: Callable[[DataFrame], object]
@@ -30,5 +34,8 @@ def with_unseen_rows(
     version: Version, table: str, rows: DataFrame, key: list[str], part: Column, parts: list[str]
 ) -> Version:
     """Append the ``rows`` whose ``key`` is not yet in ``parts``, the parts that they fall in."""
-    stored = version.read(table, rows.schema.toDDL(), parts)
-    return version.with_rows(table, rows.join(stored, key, "left_anti"), part, order=key)
+    schema = rows.schema.toDDL()
+    unseen = rows_not_in(rows, version.read(table, schema, parts), key)
+    crowded = [name for name in parts if len(version.folders(table, [name])) >= FOLDERS_PER_PART]
+    written = unseen.unionByName(version.read(table, schema, crowded))
+    return version.without(table, crowded).with_rows(table, written, part, order=key)

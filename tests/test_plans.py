@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from regtrail import build_history, lookup
 from regtrail.operators import graph
-from regtrail.operators.skew import fits_broadcast, rank_by_position, spread_join
+from regtrail.operators.skew import fits_broadcast, rank_by_position, rows_not_in, spread_join
 from regtrail.operators.snapshots import build_intervals
 from regtrail.queries import lookups, steps
 from regtrail.sources.dumps import BlockParser
@@ -102,6 +102,13 @@ def test_only_a_table_of_checked_size_is_left_to_be_broadcast(spark, configure):
     assert not fits_broadcast(materialize(spark.range(100_000).select(F.xxhash64("id").alias("h"))))
 
 
+def test_a_few_new_rows_do_not_shuffle_the_stored_table(spark, explain):
+    stored, rows = spark.range(20_000_000), spark.range(19_999_998, 20_000_001)
+    unseen = rows_not_in(rows, stored, ["id"])
+    assert "BroadcastHashJoin LeftSemi" in explain(unseen)
+    assert bag(unseen) == bag([(20_000_000,)])
+
+
 def test_a_huge_group_is_ranked_by_many_tasks(spark, configure):
     configure("spark.sql.adaptive.enabled", False)
     rows = spark.range(20_000).withColumns({"group": F.lit(1), "at": F.col("id") * 3 - 500})

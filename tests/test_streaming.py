@@ -105,11 +105,14 @@ def test_shards_are_picked_up_from_a_download_folder(spark, tmp_path, root):
     )
 
 
-def test_late_and_repeated_records_are_stored_once(feed, store):
+def test_late_and_repeated_records_are_stored_once(feed, store, monkeypatch):
+    monkeypatch.setattr("regtrail.streaming.batches.FOLDERS_PER_PART", 2)
     records = timeline_records()
     deliveries = [records[6:], records[3:8] * 2, records[:4]]
     feed("establishments", deliveries, lambda stream: dumps.keep_snapshots(stream, store))
     assert bag(store.current().snapshots().rows) == bag(months(*MONTHS))
+    # All three deliveries add to January, and the first two have been rewritten as one.
+    assert len(store.current().folders("snapshots", ["2024-01"])) == 2
 
 
 def test_history_follows_the_snapshots(feed, store):
