@@ -21,7 +21,7 @@ from regtrail.plans.serve import lookup, serve
 from regtrail.plans.upkeep import advance, build_history, catch_up, recover_open_table
 from regtrail.session import start_session
 from regtrail.sources.export import export_answers
-from regtrail.sources.files import list_files
+from regtrail.sources.files import list_files, watch_files
 from regtrail.storage.store import HistoryStore, read_history
 
 # Code that runs in tasks travels with them, so executors need no copy of this package.
@@ -55,5 +55,6 @@ __all__ = [
     "snapshots_from_records",
     "start_session",
     "update_from_archives",
+    "watch_files",
     "withdraw",
 ]

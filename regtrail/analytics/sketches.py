@@ -1,6 +1,6 @@
 """Estimates from small mergeable summaries, where exact answers would shuffle whole tables."""
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
 
 from regtrail.functions.codes import division_of
@@ -16,6 +16,7 @@ HLL_BITS = 14
 THETA_BITS = 16
 # Counters of the frequent-items sketch, whose counts are then off by under 0.03% of all rows.
 TRACKED_KEYS = 10_000
+MERGE_GROUPS = 256
 
 HOLDER_SKETCH_SCHEMA = "snapshot_month string, cnae string, establishments binary, companies binary"
 
@@ -47,23 +48,37 @@ def field_profile(records: DataFrame) -> DataFrame:
 
     def profile(name: str) -> Column:
         # The sketch would ignore an empty string, but not its hash.
-        sketch = F.hll_sketch_agg(F.when(F.col(name).isNotNull(), F.xxhash64(name)), HLL_BITS)
+        value = F.when(F.col(name).isNotNull(), F.xxhash64(name))
         return F.struct(
             F.lit(name).alias("field_name"),
-            F.count("*").alias("records"),
-            (F.count("*") - F.count(name)).alias("null_count"),
+            F.count(name).alias("filled"),
             F.max(F.length(name)).alias("max_length"),
-            F.hll_sketch_estimate(sketch).alias("distinct_values"),
+            F.hll_sketch_agg(value, HLL_BITS).alias("sketch"),
         )
 
-    fields = F.array(*map(profile, REGISTRY_FIELDS)).alias("fields")
-    return records.groupBy("dump_month").agg(fields).select("dump_month", F.inline("fields"))
+    return (
+        _in_merge_groups(records, "dump_month")
+        .agg(F.count("*").alias("records"), F.array(*map(profile, REGISTRY_FIELDS)).alias("fields"))
+        .select("dump_month", "records", F.inline("fields"))
+        .groupBy("dump_month", "field_name")
+        .agg(
+            F.sum("records").alias("records"),
+            F.sum(F.col("records") - F.col("filled")).alias("null_count"),
+            F.max("max_length").alias("max_length"),
+            F.hll_sketch_estimate(F.hll_union_agg("sketch")).alias("distinct_values"),
+        )
+    )
 
 
 def snapshot_overlap(snapshots: Snapshots) -> DataFrame:
     """For any two months, the estimated pairs in either and the share of them in both."""
     sketch = F.theta_sketch_agg(F.xxhash64(*PAIR), THETA_BITS).alias("sketch")
-    sketches = materialize(snapshots.rows.groupBy("snapshot_month").agg(sketch))
+    sketches = materialize(
+        _in_merge_groups(snapshots.rows, "snapshot_month")
+        .agg(sketch)
+        .groupBy("snapshot_month")
+        .agg(F.theta_union_agg("sketch", THETA_BITS).alias("sketch"))
+    )
     later = snapshots.months_after(snapshots.ordinal())
     either = F.theta_sketch_estimate(F.theta_union("sketch", "sketch_b", THETA_BITS))
     both = F.theta_sketch_estimate(F.theta_intersection("sketch", "sketch_b"))
@@ -103,12 +118,22 @@ def length_percentiles(closed: DataFrame, percents: tuple[int, ...] = (50, 90, 9
 
 def hot_keys(items: DataFrame, min_share: float = 0.0045) -> DataFrame:
     """The keys with an estimated ``min_share`` or more of all requested items."""
-    top = F.call_function(
-        "approx_top_k", normalize_key("key_text"), F.lit(int(2 / min_share)), F.lit(TRACKED_KEYS)
-    )
+    tracked, places = F.lit(TRACKED_KEYS), F.lit(int(2 / min_share))
+    sketch = F.call_function("approx_top_k_accumulate", normalize_key("key_text"), tracked)
+    merged = F.call_function("approx_top_k_combine", F.col("sketch"), tracked)
+    top = F.call_function("approx_top_k_estimate", merged, places)
     return (
-        items.agg(top.alias("top"), F.count("*").alias("items"))
+        _in_merge_groups(items)
+        .agg(sketch.alias("sketch"), F.count("*").alias("items"))
+        .groupBy(F.lit("all"))
+        .agg(top.alias("top"), F.sum("items").alias("items"))
         .select("items", F.inline("top").alias("cnpj", "row_count"))
         .where(F.col("row_count") >= F.col("items") * min_share)
         .drop("items")
     )
+
+
+def _in_merge_groups(rows: DataFrame, *keys: str) -> GroupedData:
+    """Group for a first merge, so that no one task receives a sketch from every scanning task."""
+    merge_group = F.spark_partition_id() % MERGE_GROUPS
+    return rows.withColumn("merge_group", merge_group).groupBy(*keys, "merge_group")

@@ -77,7 +77,9 @@ def split_records(text: Column, delimiter: Column) -> Column:
 def split_fields(record: Column, delimiter: Column) -> Column:
     """The unquoted fields of a record, however many there are."""
     pattern = _for_delimiter(f";({_FIELD})", delimiter)
-    return F.transform(F.regexp_extract_all(F.concat(delimiter, record), pattern, 1), _unquote)
+    matched = F.transform(F.regexp_extract_all(F.concat(delimiter, record), pattern, 1), _unquote)
+    is_plain = delimiter.isin(",", ";") & ~record.contains('"')
+    return F.when(is_plain, F.split(record, delimiter)).otherwise(matched)
 
 
 def _unquote(field: Column) -> Column:

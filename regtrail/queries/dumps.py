@@ -1,7 +1,6 @@
 """Queries that read dump files, turn them into snapshots and account for their quality."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from regtrail.operators import quality
 from regtrail.operators.records import record_pairs

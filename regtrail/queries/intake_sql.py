@@ -1,9 +1,11 @@
 """The results of :mod:`regtrail.queries.intake` in DuckDB SQL, where no file has to be parsed."""
 
-from regtrail.queries.common_sql import AS_OF_MONTH, ITEMS, SPACE, digits, typed_key
+from regtrail.queries.common_sql import AS_OF_MONTH, ITEMS, KEYS, SPACE, digits, typed_key
 
 NORMALIZE_REQUEST_KEY = f"SELECT request_id, item_no, key_text, cnpj FROM {ITEMS}"
 
+DISTINCT_REQUEST_KEYS = f"FROM {KEYS}"
+
 VALIDATE_MONTH = f"SELECT as_of, count(*) AS item_count, as_of_month FROM {ITEMS} GROUP BY ALL"
 
 NORMALIZE_REQUEST_KEYS = f"""

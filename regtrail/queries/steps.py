@@ -10,7 +10,14 @@ from regtrail.plans.upkeep import pair_totals
 from regtrail.queries.common import DEFAULT_MONTH, all_requested_keys, empty_store, lists_as_text
 from regtrail.queries.history import first_step
 from regtrail.schemas import CODE_FIELDS, INTERVAL_SCHEMA, KEY_FIELDS
-from regtrail.sources.tables import read_intervals, read_open_intervals, read_snapshots, read_table
+from regtrail.sources.tables import (
+    read_intervals,
+    read_open_intervals,
+    read_snapshots,
+    read_table,
+    table_location,
+)
+from regtrail.storage.health import probe_tables
 from regtrail.storage.store import INTERVALS
 
 
@@ -137,6 +144,12 @@ def row_count(spark: SparkSession, data_dir: str) -> DataFrame:
     return totals.select("open_rows", "closed_rows", "snapshot_rows")
 
 
+def check_table_readable(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether each table that the monthly step needs is there and undamaged."""
+    names = ("open_intervals", "closed_intervals", "monthly_pairs")
+    return probe_tables(spark, {name: table_location(data_dir, name) for name in names})
+
+
 def write_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the waiting snapshots into a store, sorted and compressed, and read them back."""
     version = empty_store(spark).current().with_snapshots(read_snapshots(spark, data_dir))

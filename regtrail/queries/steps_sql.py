@@ -93,6 +93,11 @@ SELECT (SELECT count(*) FROM open_intervals) AS open_rows,
        (SELECT count(*) FROM closed_intervals) AS closed_rows,
        (SELECT count(*) FROM monthly_pairs) AS snapshot_rows"""
 
+CHECK_TABLE_READABLE = " UNION ALL ".join(
+    f"SELECT '{name}' AS table_name, true AS readable, count(*) AS row_count FROM {name}"
+    for name in ("open_intervals", "closed_intervals", "monthly_pairs")
+)
+
 SCAN_STORED_TABLE = "FROM open_intervals"
 
 SCAN_HISTORY_PARTS = "FROM closed_intervals"

@@ -66,13 +66,6 @@ class StoragePath:
             stream.close()
         return not self._fs.exists(self._path) and self._fs.rename(draft, self._path)
 
-    def new_temporary_child(self) -> StoragePath:
-        """Create a folder with a fresh name in this one, which lasts until the application ends."""
-        child = self / uuid.uuid4().hex
-        self._fs.mkdirs(child._path)
-        self._fs.deleteOnExit(child._path)
-        return child
-
     @cached_property
     def _path(self):
         return getattr(self.spark._jvm, "org.apache.hadoop.fs.Path")(self.uri)
@@ -80,3 +73,20 @@ class StoragePath:
     @cached_property
     def _fs(self):
         return self._path.getFileSystem(self.spark._jsc.hadoopConfiguration())
+
+
+class TemporaryFolder:
+    """A new folder in ``parent``, which lasts until it is discarded or the application ends."""
+
+    def __init__(self, parent: StoragePath) -> None:
+        self._own = parent / uuid.uuid4().hex
+        self._own._fs.mkdirs(self._own._path)
+        self._own._fs.deleteOnExit(self._own._path)
+
+    @property
+    def uri(self) -> str:
+        return self._own.uri
+
+    def discard(self) -> None:
+        self._own._fs.delete(self._own._path, True)
+        self._own._fs.cancelDeleteOnExit(self._own._path)

@@ -3,14 +3,18 @@
 import logging
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import ExitStack, contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from regtrail.errors import JobError
-from regtrail.storage.paths import StoragePath
+from regtrail.storage.paths import StoragePath, TemporaryFolder
 
 log = logging.getLogger(__name__)
+_scope: ContextVar[ExitStack | None] = ContextVar("scratch scope", default=None)
 
 
 def shared_folder(spark: SparkSession) -> StoragePath:
@@ -40,11 +44,21 @@ def materialize(rows: DataFrame) -> DataFrame:
     size when joins are planned.
     """
     spark = rows.sparkSession
-    folder = (shared_folder(spark) / "scratch").new_temporary_child()
+    folder = TemporaryFolder(shared_folder(spark) / "scratch")
+    if scope := _scope.get():
+        scope.callback(folder.discard)
     rows.write.mode("append").parquet(folder.uri)
     return spark.read.schema(rows.schema).parquet(folder.uri)
 
 
+@contextmanager
+def scratch_scope() -> Iterator[None]:
+    """Discard the tables materialized in the block when it ends, as a long-running job has to."""
+    with ExitStack() as scope:
+        scope.callback(_scope.reset, _scope.set(scope))
+        yield
+
+
 def write_report(problems: DataFrame, label: str, folder: str | None = None) -> str:
     """Store a table of problems, log how many there are, and return where it is."""
     folder = folder or new_output_folder(problems.sparkSession, label)

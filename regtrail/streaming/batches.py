@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql.streaming import DataStreamWriter
 
 from regtrail.operators.skew import rows_not_in
+from regtrail.storage.scratch import scratch_scope
 from regtrail.storage.versions import Version
 
 # Each batch adds a folder to a part. At this many the part is rewritten, lest small files pile up.
@@ -16,8 +17,12 @@ def for_each_batch(
     stream: DataFrame, root: str, handle: Callable[[DataFrame], object]
 ) -> DataStreamWriter:
     """A writer that passes each batch to ``handle`` and keeps its progress below ``root``."""
-    writer = stream.writeStream.option("checkpointLocation", f"{root}/_progress")
-    return writer.foreachBatch(lambda batch, _: handle(batch))
+
+    def run(batch: DataFrame, batch_id: int) -> None:
+        with scratch_scope():
+            handle(batch)
+
+    return stream.writeStream.option("checkpointLocation", f"{root}/_progress").foreachBatch(run)
 
 
 def drain(writer: DataStreamWriter) -> None:

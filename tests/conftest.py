@@ -23,7 +23,8 @@ settings.load_profile("spark")
 def spark():
     session = start_session(
         {
-            "spark.master": "local[*]",
+            # A failed task gets a second attempt, as on a cluster.
+            "spark.master": "local[*, 2]",
             "spark.sql.shuffle.partitions": "8",
         }
     )

@@ -1,6 +1,7 @@
 """From listings, shards and records to a stored history."""
 
 import pytest
+from pyspark import TaskContext
 
 from regtrail import (
     MissingDataError,
@@ -99,6 +100,17 @@ def test_a_build_stops_before_a_damaged_month_and_goes_on_once_it_is_mended(spar
     assert update_from_archives(store, mended).version.number == version.number
 
 
+def test_tasks_that_die_half_way_lose_and_double_nothing(spark, store):
+    def die_once(batches):
+        yield from batches
+        if TaskContext.get().attemptNumber() == 0:
+            raise RuntimeError("a failure made up for the test")
+
+    records = frame(spark, "establishments", timeline_records())
+    version = backfill(store, records.mapInArrow(die_once, records.schema))
+    assert bag(version.intervals()) == bag(INTERVALS)
+
+
 def test_a_bad_range_is_refused_before_anything_is_written(spark, store):
     archives = frame(spark, "shard_archives", timeline_shards())
     with pytest.raises(ValueError):

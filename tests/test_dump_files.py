@@ -39,6 +39,10 @@ def test_awkward_records_are_read_whole(spark, tmp_path):
     assert bag(read_dump_files(on_disk, "file_uri").drop("file_uri")) == expected
 
 
+def test_a_file_of_empty_lines_has_no_records(spark):
+    assert read_dump_files(frame(spark, "shard_extracts", [("x", b"\r\n\n")])).count() == 0
+
+
 def test_malformed_records_do_not_stop_the_read(spark):
     content = b'"a"b"c";"d\n";x\n' + b";" * 30_000 + b"\n\x00;\xff\n" + b'last;"never closed\nmore'
     records = read_dump_files(frame(spark, "shard_extracts", [("x", content)])).drop("file_path")

@@ -20,7 +20,7 @@ from regtrail import (
 from regtrail.operators.snapshots import extend_intervals
 from regtrail.plans.upkeep import reconciled, stage_catch_up
 from regtrail.storage.health import probe_tables
-from regtrail.storage.scratch import materialize, shared_folder
+from regtrail.storage.scratch import materialize, scratch_scope, shared_folder
 from regtrail.storage.store import INTERVALS as INTERVALS_TABLE
 from tests.support import INTERVALS, MONTHS, A, B, bag, history_of, snapshots_of
 
@@ -183,3 +183,11 @@ def test_intermediate_tables_go_to_the_shared_folder(spark):
     shared = shared_folder(spark).uri.removeprefix("file:")
     assert shared.startswith(spark.conf.get("spark.checkpoint.dir", "").removeprefix("file:"))
     assert all(shared in file for file in materialize(spark.range(3)).inputFiles())
+
+
+def test_a_scope_discards_only_its_own_tables(spark):
+    earlier = materialize(spark.range(3))
+    with scratch_scope():
+        files = materialize(earlier).inputFiles()
+    assert files and not any(Path(file.removeprefix("file://")).exists() for file in files)
+    assert materialize(earlier).count() == 3
