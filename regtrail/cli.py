@@ -18,6 +18,7 @@ from regtrail.session import start_session
 from regtrail.sources.export import export_answers
 from regtrail.sources.files import list_files
 from regtrail.sources.uploads import load_uploads, read_uploads
+from regtrail.storage.health import require_files
 from regtrail.storage.scratch import materialize
 from regtrail.storage.store import SNAPSHOTS, HistoryStore
 
@@ -110,7 +111,7 @@ def _conclude(store: HistoryStore, options: argparse.Namespace, result: build.Bu
 
 def _keys_in_files(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     if options.text:
-        lines = spark.read.text(options.text)
+        lines = spark.read.text(require_files(spark, options.text))
         return lines.select(F.explode(split_tokens("value")).alias("key_text"))
     files = load_uploads(spark, options.file, None, options.sep, options.column, options.sheet)
     asked = materialize(upload_requests(materialize(read_uploads(files)), detect_column=True))

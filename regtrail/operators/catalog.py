@@ -31,7 +31,7 @@ def listed_months(pages: DataFrame) -> DataFrame:
             F.bool_or(~from_root).alias("fetched"),
             F.count_distinct(F.when(~from_root, link)).alias("shard_count"),
         )
-        .where("listed")
+        .where(F.col("listed") & F.col("release_month").isNotNull())
         .drop("listed")
     )
 

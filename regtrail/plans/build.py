@@ -15,7 +15,13 @@ from regtrail.operators.records import monthly_pairs
 from regtrail.operators.snapshots import Snapshots, distinct_months
 from regtrail.plans.upkeep import build_history, catch_up
 from regtrail.schemas import PAIR_FIELDS
-from regtrail.sources.archives import inspect_archives, is_damaged, is_shard, read_shards
+from regtrail.sources.archives import (
+    damaged_shards,
+    inspect_archives,
+    is_damaged,
+    is_shard,
+    read_shards,
+)
 from regtrail.storage.scratch import materialize, write_report
 from regtrail.storage.store import SNAPSHOTS, HistoryStore, StoreVersion
 
@@ -89,9 +95,8 @@ def check_shards(store: HistoryStore, archives: DataFrame, months: Sequence[str]
     report = None
     if any(damage.values()):
         version = store.current()
-        damaged = inspected.where(is_damaged()).select("folder_name", "file_name", "status")
-        folder = version.root / version.new_folder("damaged_shards")
-        report = write_report(damaged, "damaged-shards", folder.uri)
+        report = (version.root / version.new_folder("damaged_shards")).uri
+        write_report(damaged_shards(inspected), "damaged-shards", report)
     return ShardCheck(ready, failed, report)
 
 
@@ -153,7 +158,7 @@ def _build(
 
 
 def _store_snapshots(store: HistoryStore, archives: DataFrame, ready: list[str]) -> StoreVersion:
-    records = read_shards(_shards_of(archives, ready), PAIR_FIELDS, inspected=True)
+    records = read_shards(_shards_of(archives, ready), PAIR_FIELDS)
     return snapshots_from_records(store, records, ready)
 
 

@@ -48,9 +48,10 @@ WITH listed AS (
     FROM index_pages
     WHERE starts_with(url, base_url) AND regexp_full_match(url[length(base_url) + 1:], '{MONTH}/'))
 SELECT release_month, l.file_name,
-       CASE WHEN file_bytes IS NULL THEN 'missing'
-            WHEN octet_length(file_bytes) = 0 THEN 'zero_bytes' ELSE 'present' END AS state,
+       CASE WHEN size IS NULL THEN 'missing'
+            WHEN size = 0 THEN 'zero_bytes' ELSE 'present' END AS state,
        CASE WHEN state <> 'present' THEN url || l.file_name END AS fetch_url
-FROM listed l LEFT JOIN shard_archives a
+FROM listed l
+LEFT JOIN (SELECT folder_name, file_name, octet_length(file_bytes) AS size FROM shard_archives) a
 ON folder_name = release_month AND a.file_name = l.file_name
 QUALIFY row_number() OVER (PARTITION BY release_month, l.file_name ORDER BY mirror_rank, url) = 1"""

@@ -25,14 +25,12 @@ def list_month_shards(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def read_zipped_shards(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 30 fields of every record in the sound ZIP shards. The damaged ones are reported."""
-    files = _archives(spark, data_dir)
-    write_report(archives.inspect_archives(files).where(archives.is_damaged()), "damaged-shards")
-    return archives.read_shards(files)
+    return archives.read_shards(_sound_archives(spark, data_dir))
 
 
 def union_shards(spark: SparkSession, data_dir: str) -> DataFrame:
     """The pairs of all sound shards side by side, before repeats are removed."""
-    records = archives.read_shards(_archives(spark, data_dir), PAIR_FIELDS)
+    records = archives.read_shards(_sound_archives(spark, data_dir), PAIR_FIELDS)
     return record_pairs(records, *quality.SHARD)
 
 
@@ -56,8 +54,7 @@ def snapshots_from_records(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def quarantine_rejected_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the records that give no pair to a quarantine table, with the reason."""
-    rejected = quality.rejected_records(_records(spark, data_dir))
-    return spark.read.schema(rejected.schema).parquet(write_report(rejected, "quarantined-records"))
+    return write_report(quality.rejected_records(_records(spark, data_dir)), "quarantined-records")
 
 
 def irregular_code_values(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -84,5 +81,11 @@ def _archives(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "shard_archives")
 
 
+def _sound_archives(spark: SparkSession, data_dir: str) -> DataFrame:
+    files = _archives(spark, data_dir)
+    damaged = archives.damaged_shards(archives.inspect_archives(files))
+    return archives.without_shards(files, write_report(damaged, "damaged-shards"))
+
+
 def _records(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "establishments")

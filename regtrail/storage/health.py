@@ -24,7 +24,7 @@ def files_are_present(spark: SparkSession, location: str) -> bool:
 def require_files(spark: SparkSession, location: str) -> str:
     """Return ``location``, or fail where Spark would quietly read lost data as no rows."""
     if not files_are_present(spark, location):
-        raise MissingDataError(f"the table at {location} is missing or has a zero-byte file")
+        raise MissingDataError(f"{location} is missing or has a zero-byte file")
     return location
 
 

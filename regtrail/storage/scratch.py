@@ -59,11 +59,11 @@ def scratch_scope() -> Iterator[None]:
         yield
 
 
-def write_report(problems: DataFrame, label: str, folder: str | None = None) -> str:
-    """Store a table of problems, log how many there are, and return where it is."""
+def write_report(problems: DataFrame, label: str, folder: str | None = None) -> DataFrame:
+    """Store a table of problems, log how many there are and where, and return it as stored."""
     folder = folder or new_output_folder(problems.sparkSession, label)
     written = Observation()
     problems.observe(written, F.count("*").alias("rows")).write.parquet(folder)
     if count := written.get["rows"]:
         log.warning("%s: %d, listed in %s", label, count, folder)
-    return folder
+    return problems.sparkSession.read.schema(problems.schema).parquet(folder)

@@ -20,8 +20,10 @@ from regtrail.storage.versions import COMPRESSION, Version, scan_parquet
 
 SNAPSHOTS = "snapshots"
 INTERVALS = "intervals"
-# The part of the intervals table that is the open table; the others are named by closing month.
+# Parts of the intervals table are named by closing month, except for the open table and for the
+# empty closed history of a new store.
 OPEN = "open"
+NONE_CLOSED = "none_closed"
 
 
 def interval_part() -> Column:
@@ -79,7 +81,7 @@ class StoreVersion(Version):
         return read_open_table(self.spark, self.open_location)
 
     def closing_months(self) -> list[str]:
-        return [part for part in self.parts(INTERVALS) if part != OPEN]
+        return [part for part in self.parts(INTERVALS) if part not in (OPEN, NONE_CLOSED)]
 
     def adopted_closed(self) -> DataFrame:
         """The closed intervals that are still read from an adopted table."""
@@ -90,7 +92,7 @@ class StoreVersion(Version):
 
     def history(self, since: str = "") -> History:
         """Open and closed intervals. Parts that closed before ``since`` are not read."""
-        parts = [month for month in self.closing_months() if month >= since]
+        parts = [month for month in self.closing_months() if month >= since] or [NONE_CLOSED]
         closed = self.read(INTERVALS, INTERVAL_SCHEMA, parts).unionByName(self.adopted_closed())
         return History(self.open_table(), closed)
 
@@ -115,16 +117,21 @@ class StoreVersion(Version):
         version = self.without(INTERVALS, replacing)
         version = version.with_rows(INTERVALS, intervals, interval_part(), order=PAIR)
         if OPEN in replacing and OPEN not in version.parts(INTERVALS):
-            # An open table without rows still gets a file, to tell it from a lost one.
-            folder = self.new_folder(INTERVALS)
-            intervals.limit(0).write.parquet((self.root / folder).uri, compression=COMPRESSION)
-            version = version.with_folders(INTERVALS, {OPEN: [folder]})
+            version = version._with_empty_part(OPEN)
         return version
 
     def with_all_intervals(self, intervals: DataFrame) -> Self:
         """Write a complete history, after which nothing of the earlier one is visible."""
         version = self.without_adopted_tables()
-        return version.with_interval_parts(intervals, [OPEN, *self.closing_months()])
+        version = version.with_interval_parts(intervals, [OPEN, *self.parts(INTERVALS)])
+        return version if version.closing_months() else version._with_empty_part(NONE_CLOSED)
+
+    def _with_empty_part(self, part: str) -> Self:
+        """A table without rows still gets a file with its columns, to tell it from a lost one."""
+        folder = self.new_folder(INTERVALS)
+        no_rows = scan_parquet(self.spark, INTERVAL_SCHEMA, [])
+        no_rows.write.parquet((self.root / folder).uri, compression=COMPRESSION)
+        return self.with_folders(INTERVALS, {part: [folder]})
 
     def without_closures_from(self, month: str) -> Self:
         """Forget the closed intervals that end in ``month`` or later."""

@@ -9,13 +9,19 @@ from regtrail.operators.records import key_and_code_fields, monthly_pairs
 from regtrail.operators.snapshots import Snapshots
 from regtrail.plans.upkeep import catch_up
 from regtrail.schemas import REGISTRY_SCHEMA, SNAPSHOT_COLUMNS
-from regtrail.sources.archives import SOUND, inspect_archives, is_shard, read_shards
+from regtrail.sources.archives import (
+    FILE,
+    SOUND,
+    inspect_archives,
+    is_shard,
+    read_shards,
+    without_shards,
+)
 from regtrail.storage.scratch import materialize
 from regtrail.storage.store import SNAPSHOTS, HistoryStore
 from regtrail.storage.versions import Version
 from regtrail.streaming.batches import for_each_batch, touched_parts, with_unseen_rows
 
-SHARD = ["folder_name", "file_name"]
 LEDGER = "ledger"
 LEDGER_SCHEMA = "folder_name string, file_name string, loaded boolean, record_count bigint"
 RECORDS = "records"
@@ -31,18 +37,18 @@ def load_landed_shards(archives: DataFrame, root: str) -> DataStreamWriter:
 
     def load(batch: DataFrame) -> None:
         version = Version.latest(batch.sparkSession, root)
-        new = batch.join(version.read(LEDGER, LEDGER_SCHEMA), SHARD, "left_anti")
+        new = without_shards(batch, version.read(LEDGER, LEDGER_SCHEMA))
         is_sound = (F.col("status") == SOUND).alias("loaded")
-        arrived = materialize(inspect_archives(new).groupBy(*SHARD, is_sound).count())
-        sound = batch.join(arrived.where("loaded"), SHARD, "left_semi")
+        arrived = materialize(inspect_archives(new).groupBy(*FILE, is_sound).count())
+        sound = batch.join(arrived.where("loaded"), FILE, "left_semi")
         if not arrived.where(F.col("count") > 1).isEmpty():
-            sound = sound.dropDuplicates(SHARD)
+            sound = sound.dropDuplicates(FILE)
 
-        records = read_shards(sound, inspected=True)
+        records = read_shards(sound)
         written = version.without(RECORDS).with_rows(RECORDS, records, F.col("dump_month"))
         counts = written.read(RECORDS, RECORDS_SCHEMA).groupBy("dump_month", "shard_name").count()
-        entries = arrived.join(counts.toDF(*SHARD, "records"), SHARD, "left").select(
-            *SHARD, "loaded", F.when(F.col("loaded"), F.zeroifnull("records")).alias("record_count")
+        entries = arrived.join(counts.toDF(*FILE, "records"), FILE, "left").select(
+            *FILE, "loaded", F.when(F.col("loaded"), F.zeroifnull("records")).alias("record_count")
         )
         version.with_folders(RECORDS, written.tables[RECORDS]).with_rows(LEDGER, entries).publish()
 

@@ -20,12 +20,13 @@ settings.load_profile("spark")
 
 
 @pytest.fixture(scope="session")
-def spark():
+def spark(tmp_path_factory):
     session = start_session(
         {
             # A failed task gets a second attempt, as on a cluster.
             "spark.master": "local[*, 2]",
             "spark.sql.shuffle.partitions": "8",
+            "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
         }
     )
     session.sparkContext.setLogLevel("ERROR")

@@ -58,6 +58,7 @@ def test_a_mirror_with_a_failed_page_gives_way_to_the_next(spark):
         page(1, 1, "2024-02/", failed=True),
         *mirror(1, 2, ["2024-01", "2024-03"]),
         page(1, 2, "", "2024-02-old/"),
+        page(1, 2, "", "maintenance.html"),
         page(1, 2, "2024-02/", "Other0.zip"),
         page(1, 2, "2024-03/", failed=True),
         page(1, 2, "2024-03/", "Estabelecimentos0.zip", "estabelecimentos0.ZIP"),
@@ -147,7 +148,7 @@ def test_bootstrap_reuses_a_snapshot_and_can_be_asked_at_once(spark, store):
     nothing = frame(spark, "establishments", [])
     version = bootstrap(store, nothing, "2024-01")
     assert version.folders("snapshots") == first.folders("snapshots")
-    closed = version.history().closed
+    closed = spark.read.parquet(*version.history().closed.inputFiles())
     assert closed.isEmpty() and closed.dtypes == version.open_table().dtypes
     assert bag(lookup(store, [A], "2024-01")) == bag([(A, ["6201501", "6202300", "6209100"])])
     with pytest.raises(MissingDataError):

@@ -55,3 +55,4 @@ def test_keys_from_files(spark, run, tmp_path):
     assert bag(read_export(spark, export)) == bag([(A, ["6201501", "6202300"]), (B, [])])
     refusal = run("lookup", "--file", book, "--column", "x", "--export", export, status=1)
     assert """keys.xlsx: no column 'x' among ["name","id"]""" in refusal
+    assert "is missing" in run("lookup", "--file", tmp_path / "x.csv", "--export", export, status=1)

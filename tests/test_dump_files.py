@@ -6,11 +6,18 @@ from zipfile import ZIP_STORED
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark.errors import PythonException
 from pyspark.sql import functions as F
 
 from regtrail import MissingDataError, list_files
 from regtrail.schemas import REGISTRY_FIELDS
-from regtrail.sources.archives import inspect_archives, read_shards, with_month_ready
+from regtrail.sources.archives import (
+    damaged_shards,
+    inspect_archives,
+    read_shards,
+    with_month_ready,
+    without_shards,
+)
 from regtrail.sources.dumps import BlockParser, cut_blocks, read_dump_files
 from tests import brute_force
 from tests.support import A, bag, dump_bytes, frame, record, shard, zipped
@@ -139,10 +146,16 @@ def test_every_file_gets_a_status(archives):
 
 
 def test_only_the_first_data_member_of_sound_shards_is_read(archives):
-    records = read_shards(archives, block_bytes=64).select("dump_month", "cnpj_basico")
+    sound = without_shards(archives, damaged_shards(inspect_archives(archives)))
+    records = read_shards(sound, block_bytes=64).select("dump_month", "cnpj_basico")
     assert bag(records) == {("2024-01", "1"): 500, ("2024-03", "1"): 500}
 
 
+def test_damage_that_was_not_left_out_fails_the_read(spark):
+    with pytest.raises(PythonException, match="Bad CRC"):
+        read_shards(frame(spark, "shard_archives", [shard("2024-01", BAD_CHECKSUM)])).count()
+
+
 def test_a_missing_download_folder_is_an_error(spark, tmp_path):
     with pytest.raises(MissingDataError):
         list_files(spark, tmp_path / "absent")

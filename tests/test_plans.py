@@ -15,10 +15,11 @@ from regtrail.operators.skew import fits_broadcast, rank_by_position, rows_not_i
 from regtrail.operators.snapshots import build_intervals
 from regtrail.queries import lookups, steps
 from regtrail.sources.dumps import BlockParser
-from regtrail.sources.tables import read_snapshots, read_table
+from regtrail.sources.tables import read_intervals, read_snapshots, read_table
 from regtrail.sources.uploads import read_text_uploads
 from regtrail.sources.workbooks import read_sheet
 from regtrail.storage.scratch import materialize
+from regtrail.storage.serving import read_serving_copy, write_serving_copy
 from tests.support import A, B, bag, snapshots_of
 
 # The JVM does not compile longer methods, which makes a stage several times slower.
@@ -80,6 +81,17 @@ def test_a_lookup_opens_only_the_parts_it_needs_and_pushes_listed_keys(spark, st
     assert f"In(cnpj, [{B},{A}])" in explain(lookup(store, [A, B]))
 
 
+def test_a_serving_copy_is_never_shuffled(spark, data_dir, tmp_path, explain, no_broadcast):
+    history, keys = read_intervals(spark, data_dir), read_table(spark, data_dir, "request_keys")
+    write_serving_copy(history, "served", str(tmp_path), buckets=8)
+    copy = read_serving_copy(spark, "served")
+    for month, tables_read in ((None, 1), ("2024-11", 2)):
+        plain, bucketed = lookup(history, keys, month), lookup(copy, keys, month)
+        assert shuffles(explain(bucketed)) == shuffles(explain(plain)) - tables_read
+        assert explain(bucketed).count("Bucketed: true") == tables_read
+        assert bag(bucketed) == bag(plain)
+
+
 def test_text_uploads_stay_in_the_jvm(spark, data_dir, explain):
     plan = explain(read_text_uploads(read_table(spark, data_dir, "request_files")))
     assert "Python" not in plan and "Arrow" not in plan
