@@ -49,39 +49,7 @@ def find_peers(pairs: DataFrame) -> DataFrame:
 
 
 def _nearest_sets(sets: DataFrame) -> DataFrame:
-    """``low, peer, similarity`` for the sets that only one company holds."""
-    subsets = _subsets(sets)
-    sizes = range(MIN_CODES, SHORT_CODES + 2)
-    size_class = F.least("size", F.lit(sizes[-1]))
-
-    def leaders_of(size: int) -> Column:
-        return F.struct(
-            F.lit(size).alias("peer_size"),
-            F.min(F.when(size_class == size, F.col("low"))).alias("peer_low"),
-            F.max(F.when(size_class == size, F.col("high"))).alias("peer_high"),
-        )
-
-    leaders = materialize(
-        subsets.groupBy("subset")
-        .agg(
-            F.array(*map(leaders_of, sizes)).alias("leaders"),
-            (_company(F.min("low")) != _company(F.max("high"))).alias("is_shared"),
-        )
-        .where("is_shared")
-    )
-    searching = subsets.where(_company(F.col("low")) == _company(F.col("high")))
-    peer = _outside_company(F.col("low"), F.col("peer_low"), F.col("peer_high"))
-    at_least = F.col("shared") / (F.col("size") + F.col("peer_size") - F.col("shared"))
-    # Among short sets the best guarantee is the best match. Sampled ones must all be measured.
-    sampled = F.greatest("size", "peer_size") > SHORT_CODES
-    candidates = (
-        spread_join(searching, leaders, ["subset"], "low")
-        .select("low", "size", "shared", F.inline("leaders"))
-        .withColumn("peer", peer)
-        .where(F.col("peer").isNotNull() & (sampled | (at_least >= MIN_SIMILARITY)))
-        .groupBy("low", F.when(sampled, F.col("peer")).alias("sampled_peer"))
-        .agg(F.max(F.struct(at_least, "peer"))["peer"].alias("peer"))
-    )
+    """``low, peer, similarity`` for the sets that only one company holds; ``low`` names the set."""
     peer_codes = sets.select(
         F.explode(F.array_distinct(F.array("low", "high"))).alias("peer"),
         F.col("cnaes").alias("peer_cnaes"),
@@ -89,7 +57,7 @@ def _nearest_sets(sets: DataFrame) -> DataFrame:
     common = F.size(F.array_intersect("cnaes", "peer_cnaes"))
     similarity = common / (F.size("cnaes") + F.size("peer_cnaes") - common)
     return (
-        spread_join(candidates, peer_codes, ["peer"], "low")
+        spread_join(_candidates(_subsets(sets)), peer_codes, ["peer"], "low")
         .join(sets, "low")
         .groupBy("low")
         .agg(F.max(F.struct(similarity.alias("similarity"), "peer")).alias("best"))
@@ -98,6 +66,45 @@ def _nearest_sets(sets: DataFrame) -> DataFrame:
     )
 
 
+def _candidates(subsets: DataFrame) -> DataFrame:
+    """``low, peer``: the leaders of other companies that are worth measuring a set against."""
+    searching = subsets.where(_company(F.col("low")) == _company(F.col("high")))
+    at_least = F.col("shared") / (F.col("size") + F.col("peer_size") - F.col("shared"))
+    # Among short sets the best guarantee is the best match. Sampled ones must all be measured.
+    sampled = F.greatest("size", "peer_size") > SHORT_CODES
+    return (
+        spread_join(searching, materialize(_leaders(subsets)), ["subset"], "low")
+        .select("low", "size", "shared", F.inline("leaders"))
+        .withColumn("peer", _outside_company(F.col("low"), F.col("peer_low"), F.col("peer_high")))
+        .where(F.col("peer").isNotNull() & (sampled | (at_least >= MIN_SIMILARITY)))
+        .groupBy("low", F.when(sampled, F.col("peer")).alias("sampled_peer"))
+        .agg(F.max(F.struct(at_least, "peer"))["peer"].alias("peer"))
+    )
+
+
+def _leaders(subsets: DataFrame) -> DataFrame:
+    """For each subset that several companies hold, its lowest and highest holder per set size.
+
+    All long sets count as one size.
+    """
+    sizes = range(MIN_CODES, SHORT_CODES + 2)
+
+    def of_size(size: int) -> Column:
+        matches = F.least("size", F.lit(sizes[-1])) == size
+        return F.struct(
+            F.lit(size).alias("peer_size"),
+            F.min(F.when(matches, F.col("low"))).alias("peer_low"),
+            F.max(F.when(matches, F.col("high"))).alias("peer_high"),
+        )
+
+    is_shared = _company(F.min("low")) != _company(F.max("high"))
+    return (
+        subsets.groupBy("subset")
+        .agg(F.array(*map(of_size, sizes)).alias("leaders"), is_shared.alias("is_shared"))
+        .where("is_shared")
+    )
+
+
 def _subsets(sets: DataFrame) -> DataFrame:
     """``low, high, size`` of each set with every listed ``subset`` and its ``shared`` size.
 

@@ -35,37 +35,35 @@ def segment(pairs: DataFrame, segments: int = 20, refinements: int = 2) -> DataF
 
 
 def _with_distances(sets: DataFrame, segments: int) -> DataFrame:
-    """Add each set's squared ``distances`` to the means of all segments; null for an empty one."""
+    """Add each set's squared ``distances`` to the means of all segments; null for an empty one.
+
+    For a set x and a mean m it is |x| - 2 x.m + |m|^2, and x.m is the sum of m over x's codes.
+    """
     sets = materialize(sets)
-    # The null code, which every set is given, counts a segment's members.
-    codes = F.array_append("cnaes", F.lit(None).cast("string"))
-    counts = (
-        sets.withColumn("cnae", F.explode(codes))
-        .groupBy("cnae", "segment")
-        .agg(F.sum("holders").alias("holders"))
+    held = sets.withColumn("cnae", F.explode("cnaes"))
+    counts = held.groupBy("cnae", "segment").agg(
+        F.sum("holders").alias("holders"),
+        # Counting a set only at its first code gives the segment's members.
+        F.sum(F.when(F.col("cnae") == F.get("cnaes", 0), F.col("holders"))).alias("members"),
     )
-    is_total = F.col("cnae").isNull()
-    members, lengths = [1.0] * segments, [None] * segments
-    for at, total, squares in (
-        counts.groupBy("segment")
-        .agg(
-            F.sum(F.when(is_total, F.col("holders"))),
-            F.sum(F.when(~is_total, F.pow("holders", 2))),
-        )
-        .collect()
-    ):
-        members[at], lengths[at] = float(total), squares / total**2
-
+    members, squared_lengths = _segment_totals(counts, segments)
     mean = F.col("holders") / F.get(F.lit(members), "segment")
-    means = counts.groupBy("cnae").agg(
-        *(F.sum(F.when(F.col("segment") == at, mean)).alias(f"mean_{at}") for at in range(segments))
-    )
+    means = counts.groupBy("cnae").pivot("segment", list(range(segments))).agg(F.sum(mean))
     distances = (
-        F.size("cnaes") - 2 * F.zeroifnull(F.sum(f"mean_{at}")) + F.lit(length).cast("double")
-        for at, length in enumerate(lengths)
+        F.size("cnaes") - 2 * F.zeroifnull(F.sum(str(at))) + F.lit(squared_length).cast("double")
+        for at, squared_length in enumerate(squared_lengths)
     )
     return (
-        spread_join(sets.withColumn("cnae", F.explode("cnaes")), means, ["cnae"], "cnaes")
+        spread_join(held, means, ["cnae"], "cnaes")
         .groupBy(sets.columns)
         .agg(F.array(*distances).alias("distances"))
     )
+
+
+def _segment_totals(counts: DataFrame, segments: int) -> tuple[list[float], list[float | None]]:
+    """Each segment's number of members and the squared length of its mean."""
+    members, squared_lengths = [0.0] * segments, [None] * segments
+    totals = counts.groupBy("segment").agg(F.sum("members"), F.sum(F.pow("holders", 2)))
+    for at, size, squares in totals.collect():
+        members[at], squared_lengths[at] = float(size), squares / size**2
+    return members, squared_lengths

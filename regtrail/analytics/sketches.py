@@ -79,7 +79,7 @@ def snapshot_overlap(snapshots: Snapshots) -> DataFrame:
         .groupBy("snapshot_month")
         .agg(F.theta_union_agg("sketch", THETA_BITS).alias("sketch"))
     )
-    later = snapshots.months_after(snapshots.ordinal())
+    later = snapshots.months_from(snapshots.ordinal() + 1, len(snapshots.months) - 1)
     either = F.theta_sketch_estimate(F.theta_union("sketch", "sketch_b", THETA_BITS))
     both = F.theta_sketch_estimate(F.theta_intersection("sketch", "sketch_b"))
     return (

@@ -46,7 +46,11 @@ def record_pairs(records: DataFrame, *keep: str) -> DataFrame:
     return valid_pairs(explode_codes(records, *keep))
 
 
+def monthly_mentions(records: DataFrame) -> DataFrame:
+    """:func:`record_pairs` with each record's ``dump_month`` as the ``snapshot_month``."""
+    return record_pairs(records, "dump_month").withColumnRenamed("dump_month", "snapshot_month")
+
+
 def monthly_pairs(records: DataFrame) -> DataFrame:
-    """The distinct ``snapshot_month, cnpj, cnae`` that the records of each ``dump_month`` give."""
-    pairs = record_pairs(records, "dump_month")
-    return pairs.withColumnRenamed("dump_month", "snapshot_month").distinct()
+    """The distinct ``snapshot_month, cnpj, cnae`` that the records give."""
+    return monthly_mentions(records).distinct()

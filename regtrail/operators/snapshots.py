@@ -67,9 +67,9 @@ class Snapshots:
         """The published month at ``ordinal``; null beyond either end."""
         return F.get(_text_array(self.months), ordinal)
 
-    def months_after(self, ordinal: Column) -> Column:
-        """The published months after the one at ``ordinal``, as an array."""
-        return F.slice(_text_array(self.months), ordinal + 2, len(self.months))
+    def months_from(self, first: Column, last: Column | int) -> Column:
+        """The published months from ordinal ``first`` to ``last``, as an array."""
+        return F.slice(_text_array(self.months), first + 1, last - first + 1)
 
     def closing_month_at(self, ordinal: Column | str) -> Column:
         """The end of a run whose last month is at ``ordinal``: null if it is still going on."""
@@ -114,6 +114,13 @@ def explode_runs(present: DataFrame) -> DataFrame:
     )
 
 
+def without_repeats(snapshots: Snapshots, keys: Sequence[str] = PAIR) -> Snapshots:
+    """Each ``keys`` once per month. ``distinct`` would keep an entry per month while it works."""
+    runs = explode_runs(presence(snapshots, keys))
+    months = F.explode(snapshots.months_from(F.col("first"), F.col("last")))
+    return Snapshots(runs.select(months.alias("snapshot_month"), *keys), snapshots.months)
+
+
 def build_intervals(snapshots: Snapshots, keys: Sequence[str] = PAIR) -> DataFrame:
     """One interval per maximal run of published months holding the ``keys``; ends inclusive."""
     return explode_runs(presence(snapshots, keys)).select(

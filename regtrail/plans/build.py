@@ -11,8 +11,8 @@ from pyspark.sql import functions as F
 from regtrail.errors import MissingDataError
 from regtrail.functions.months import require_month, select_months
 from regtrail.operators.catalog import latest_releases
-from regtrail.operators.records import monthly_pairs
-from regtrail.operators.snapshots import Snapshots, distinct_months
+from regtrail.operators.records import monthly_mentions
+from regtrail.operators.snapshots import Snapshots, distinct_months, without_repeats
 from regtrail.plans.upkeep import build_history, catch_up
 from regtrail.schemas import PAIR_FIELDS
 from regtrail.sources.archives import (
@@ -54,8 +54,8 @@ def snapshots_from_records(
     if months is None:
         months = distinct_months(records, "dump_month")
     months = sorted(map(require_month, months))
-    pairs = monthly_pairs(records.where(F.col("dump_month").isin(months)))
-    return store.current().with_snapshots(Snapshots(pairs, months)).publish()
+    mentions = monthly_mentions(records.where(F.col("dump_month").isin(months)))
+    return store.current().with_snapshots(without_repeats(Snapshots(mentions, months))).publish()
 
 
 def bootstrap(store: HistoryStore, records: DataFrame, month: str) -> StoreVersion:

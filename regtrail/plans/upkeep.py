@@ -70,8 +70,7 @@ def stage_open_table(version: StoreVersion, snapshots: Snapshots) -> StoreVersio
 
     Starts are exact as far back as the snapshots reach; older runs start at the first of them.
     """
-    open_table = build_intervals(snapshots).where(is_open())
-    version = version.with_interval_parts(open_table, replacing=[OPEN])
+    version = version.with_open_table(build_intervals(snapshots).where(is_open()))
     version = version.with_applied_months([*version.applied_months, *snapshots.months])
     return reconciled(version, snapshots.latest())
 

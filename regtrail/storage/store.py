@@ -16,7 +16,7 @@ from regtrail.operators.snapshots import Snapshots
 from regtrail.schemas import INTERVAL_SCHEMA, PAIR, SNAPSHOT_COLUMNS, SNAPSHOT_SCHEMA
 from regtrail.storage.health import count_if_readable, require_files
 from regtrail.storage.paths import StoragePath
-from regtrail.storage.versions import COMPRESSION, Version, scan_parquet
+from regtrail.storage.versions import Version, scan_parquet
 
 SNAPSHOTS = "snapshots"
 INTERVALS = "intervals"
@@ -104,16 +104,20 @@ class StoreVersion(Version):
 
     def with_snapshots(self, snapshots: Snapshots) -> Self:
         """Write the snapshots, each replacing its month whole. An empty month is still recorded."""
-        rows = snapshots.rows.select(SNAPSHOT_COLUMNS)
+        months = snapshots.months
+        # Sorting is a third faster when it does not start with a column that is all the same.
+        part = months[0] if len(months) == 1 else F.col("snapshot_month")
         return (
-            self.without(SNAPSHOTS, snapshots.months)
-            .with_folders(SNAPSHOTS, {month: [] for month in snapshots.months})
-            .with_rows(SNAPSHOTS, rows, F.col("snapshot_month"), order=PAIR)
+            self.without(SNAPSHOTS, months)
+            .with_folders(SNAPSHOTS, {month: [] for month in months})
+            .with_rows(SNAPSHOTS, snapshots.rows.select(SNAPSHOT_COLUMNS), part, order=PAIR)
         )
 
-    def with_interval_parts(self, intervals: DataFrame, replacing: Iterable[str]) -> Self:
+    def with_open_table(self, open_table: DataFrame) -> Self:
+        return self.without(INTERVALS, [OPEN]).with_rows(INTERVALS, open_table, OPEN, order=PAIR)
+
+    def with_interval_parts(self, intervals: DataFrame, replacing: Sequence[str]) -> Self:
         """Write open and closed intervals in one pass, in place of the parts in ``replacing``."""
-        replacing = set(replacing)
         version = self.without(INTERVALS, replacing)
         version = version.with_rows(INTERVALS, intervals, interval_part(), order=PAIR)
         if OPEN in replacing and OPEN not in version.parts(INTERVALS):
@@ -128,10 +132,7 @@ class StoreVersion(Version):
 
     def _with_empty_part(self, part: str) -> Self:
         """A table without rows still gets a file with its columns, to tell it from a lost one."""
-        folder = self.new_folder(INTERVALS)
-        no_rows = scan_parquet(self.spark, INTERVAL_SCHEMA, [])
-        no_rows.write.parquet((self.root / folder).uri, compression=COMPRESSION)
-        return self.with_folders(INTERVALS, {part: [folder]})
+        return self.with_rows(INTERVALS, scan_parquet(self.spark, INTERVAL_SCHEMA, []), part)
 
     def without_closures_from(self, month: str) -> Self:
         """Forget the closed intervals that end in ``month`` or later."""

@@ -76,19 +76,23 @@ class Version:
         return scan_parquet(self.spark, schema, self.folders(table, parts))
 
     def with_rows(
-        self, table: str, rows: DataFrame, part: Column | None = None, order: Sequence[str] = ()
+        self, table: str, rows: DataFrame, part: Column | str = WHOLE, order: Sequence[str] = ()
     ) -> Self:
-        """Write ``rows`` and add each to the part that ``part`` names.
+        """Write ``rows`` and add them to the named ``part``, or each to the one a column names.
 
         With ``order`` the files hold sorted, disjoint ranges, so that Parquet statistics let a
         key lookup skip nearly all of them, and a large part is written by many tasks.
         """
-        rows = rows.withColumn("part", F.lit(WHOLE) if part is None else part)
-        if order:
-            rows = rows.orderBy("part", *order)
         folder = self.new_folder(table)
-        rows.write.partitionBy("part").parquet((self.root / folder).uri, compression=COMPRESSION)
-        written = [name for name in (self.root / folder).child_names() if name.startswith("part=")]
+        target = self.root / folder
+        if isinstance(part, str):
+            writer = (rows.orderBy(*order) if order else rows).write
+            writer.parquet((target / f"part={part}").uri, compression=COMPRESSION)
+        else:
+            rows = rows.withColumn("part", part)
+            writer = (rows.orderBy("part", *order) if order else rows).write
+            writer.parquet(target.uri, partitionBy="part", compression=COMPRESSION)
+        written = [name for name in target.child_names() if name.startswith("part=")]
         return self.with_folders(
             table, {name.removeprefix("part="): [f"{folder}/{name}"] for name in written}
         )
