@@ -1,11 +1,12 @@
 """Estimates from small mergeable summaries, where exact answers would shuffle whole tables."""
 
-from pyspark.sql import Column, DataFrame, GroupedData, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from regtrail.functions.codes import division_of
 from regtrail.functions.keys import company_of, normalize_key
 from regtrail.functions.months import months_spanned
+from regtrail.operators.skew import frequent_values, in_merge_groups
 from regtrail.operators.snapshots import Snapshots
 from regtrail.schemas import PAIR, REGISTRY_FIELDS
 from regtrail.storage.scratch import materialize
@@ -14,9 +15,6 @@ from regtrail.storage.scratch import materialize
 HLL_BITS = 14
 # 2^16 Theta sketch entries: a standard error of 0.4%.
 THETA_BITS = 16
-# Counters of the frequent-items sketch, whose counts are then off by under 0.03% of all rows.
-TRACKED_KEYS = 10_000
-MERGE_GROUPS = 256
 
 HOLDER_SKETCH_SCHEMA = "snapshot_month string, cnae string, establishments binary, companies binary"
 
@@ -57,7 +55,7 @@ def field_profile(records: DataFrame) -> DataFrame:
         )
 
     return (
-        _in_merge_groups(records, "dump_month")
+        in_merge_groups(records, "dump_month")
         .agg(F.count("*").alias("records"), F.array(*map(profile, REGISTRY_FIELDS)).alias("fields"))
         .select("dump_month", "records", F.inline("fields"))
         .groupBy("dump_month", "field_name")
@@ -74,7 +72,7 @@ def snapshot_overlap(snapshots: Snapshots) -> DataFrame:
     """For any two months, the estimated pairs in either and the share of them in both."""
     sketch = F.theta_sketch_agg(F.xxhash64(*PAIR), THETA_BITS).alias("sketch")
     sketches = materialize(
-        _in_merge_groups(snapshots.rows, "snapshot_month")
+        in_merge_groups(snapshots.rows, "snapshot_month")
         .agg(sketch)
         .groupBy("snapshot_month")
         .agg(F.theta_union_agg("sketch", THETA_BITS).alias("sketch"))
@@ -118,22 +116,5 @@ def length_percentiles(closed: DataFrame, percents: tuple[int, ...] = (50, 90, 9
 
 def hot_keys(items: DataFrame, min_share: float = 0.0045) -> DataFrame:
     """The keys with an estimated ``min_share`` or more of all requested items."""
-    tracked, places = F.lit(TRACKED_KEYS), F.lit(int(2 / min_share))
-    sketch = F.call_function("approx_top_k_accumulate", normalize_key("key_text"), tracked)
-    merged = F.call_function("approx_top_k_combine", F.col("sketch"), tracked)
-    top = F.call_function("approx_top_k_estimate", merged, places)
-    return (
-        _in_merge_groups(items)
-        .agg(sketch.alias("sketch"), F.count("*").alias("items"))
-        .groupBy(F.lit("all"))
-        .agg(top.alias("top"), F.sum("items").alias("items"))
-        .select("items", F.inline("top").alias("cnpj", "row_count"))
-        .where(F.col("row_count") >= F.col("items") * min_share)
-        .drop("items")
-    )
-
-
-def _in_merge_groups(rows: DataFrame, *keys: str) -> GroupedData:
-    """Group for a first merge, so that no one task receives a sketch from every scanning task."""
-    merge_group = F.spark_partition_id() % MERGE_GROUPS
-    return rows.withColumn("merge_group", merge_group).groupBy(*keys, "merge_group")
+    frequent = frequent_values(items, normalize_key("key_text"), min_share)
+    return frequent.select(F.col("value").alias("cnpj"), "row_count")

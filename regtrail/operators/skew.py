@@ -1,12 +1,19 @@
 """Joins and rankings that stay spread over the cluster when one key holds most of the rows."""
 
+import math
 from collections.abc import Sequence
+from itertools import chain
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
 
-# Salts are hashed to partitions, so it takes many of them to fill a few partitions evenly.
-MIN_SALTS = 512
+# Counters of the frequent-items sketch, whose counts are then off by under 0.03% of all rows.
+TRACKED_VALUES = 10_000
+MERGE_GROUPS = 256
+# So at most a thousand keys are salted. Milder skew is left to adaptive execution.
+MIN_HOT_SHARE = 0.001
+# Salts that the hot keys share by their size. It takes many to fill a few partitions evenly.
+MIN_SALTS = 2048
 # Positions per window partition in ``rank_by_position``.
 RANK_BUCKET = 1 << 16
 
@@ -20,6 +27,29 @@ def fits_broadcast(table: DataFrame) -> bool:
     return table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes() <= limit
 
 
+def in_merge_groups(rows: DataFrame, *keys: str) -> GroupedData:
+    """Group for a first merge of sketches, so that no task gets one from every scanning task."""
+    merge_group = F.spark_partition_id() % MERGE_GROUPS
+    return rows.withColumn("merge_group", merge_group).groupBy(*keys, "merge_group")
+
+
+def frequent_values(rows: DataFrame, value: Column, min_share: float) -> DataFrame:
+    """``value, row_count, share``, estimated in one pass, from ``min_share`` upwards."""
+    tracked, places = F.lit(TRACKED_VALUES), F.lit(int(1 / min_share) + 1)
+    sketch = F.call_function("approx_top_k_accumulate", value, tracked)
+    merged = F.call_function("approx_top_k_combine", F.col("sketch"), tracked)
+    top = F.call_function("approx_top_k_estimate", merged, places)
+    return (
+        in_merge_groups(rows)
+        .agg(sketch.alias("sketch"), F.count("*").alias("total"))
+        .groupBy(F.lit("all"))
+        .agg(top.alias("top"), F.sum("total").alias("total"))
+        .select("total", F.inline("top").alias("value", "row_count"))
+        .select("value", "row_count", (F.col("row_count") / F.col("total")).alias("share"))
+        .where(F.col("share") >= min_share)
+    )
+
+
 def spread_join(
     rows: DataFrame,
     table: DataFrame,
@@ -29,16 +59,27 @@ def spread_join(
 ) -> DataFrame:
     """Join ``rows``, in which a key may be hot, to a ``table`` with few rows per key.
 
-    A small table is left for Spark to broadcast. Otherwise each key's rows are salted by the
-    ``spread_by`` columns over all shuffle partitions. A table row is copied only to the salts that
-    its key really has, so rare keys cost nothing extra; finding those reads ``rows`` twice.
+    A small table is left for Spark to broadcast. Otherwise a first pass over ``rows`` finds the
+    keys that would swell a partition. Their rows are salted by the ``spread_by`` columns, and their
+    table rows copied to each salt. Which keys count as hot affects speed, never the result.
+    The key columns must have the same types on both sides.
     """
     if fits_broadcast(table):
         return rows.join(table, on, how)
-    salts = max(MIN_SALTS, int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")))
+    partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    key, hot_share = F.xxhash64(*on), max(0.25 / partitions, MIN_HOT_SHARE)
+    hot = {
+        found.value: min(math.ceil(found.share * max(MIN_SALTS, 4 * partitions)), found.row_count)
+        for found in frequent_values(rows, key, hot_share).collect()
+    }
+    if not hot:
+        return rows.join(table, on, how)
+
+    salts_by_key = F.create_map(*map(F.lit, chain.from_iterable(hot.items())))
+    salts = F.when(key.isin(*hot), salts_by_key[key]).otherwise(1)
     spread = F.xxhash64(*([spread_by] if isinstance(spread_by, str) else spread_by))
-    salted = rows.withColumn("salt", F.pmod(spread, F.lit(salts)))
-    copies = salted.select(*on, "salt").distinct().join(table, on)
+    salted = rows.withColumn("salt", F.pmod(spread, salts).cast("int"))
+    copies = table.withColumn("salt", F.explode(F.sequence(F.lit(0), salts - 1)))
     return salted.join(copies, [*on, "salt"], how).drop("salt")
 
 
