@@ -64,11 +64,16 @@ class StoreVersion(Version):
         return next(iter(self.folders(INTERVALS, [OPEN])), self.notes.get("adopted_open"))
 
     def snapshots(self, months: Sequence[str] | None = None) -> Snapshots:
-        """The stored snapshots of the given months, or all of them."""
+        """The stored snapshots of the given months, or all of them.
+
+        One with an emptied file fails here, before it can close the intervals of what it lost.
+        """
         stored = self.parts(SNAPSHOTS)
         months = stored if months is None else list(months)
         if missing := sorted(set(months) - set(stored)):
             raise MissingDataError(f"{self.root.uri} has no snapshot of {', '.join(missing)}")
+        for folder in self.folders(SNAPSHOTS, months):
+            require_files(self.spark, folder)
         return Snapshots(self.read(SNAPSHOTS, SNAPSHOT_SCHEMA, months), months)
 
     def open_table_is_readable(self) -> bool:

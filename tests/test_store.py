@@ -96,6 +96,13 @@ def test_a_damaged_open_table_is_rebuilt_with_its_true_starts(store_at_march, sn
     assert bag(advance(store_at_march, "2024-05", snapshots).intervals()) == bag(INTERVALS)
 
 
+def test_an_emptied_snapshot_file_is_not_taken_for_an_empty_month(store_at_march, snapshots):
+    version = store_at_march.current().with_snapshots(snapshots).publish()
+    cut(data_files(*version.folders("snapshots", ["2024-05"]))[0], 0)
+    with pytest.raises(MissingDataError, match="zero-byte"):
+        catch_up(store_at_march)
+
+
 def test_recovery_does_not_reach_across_a_snapshot_that_is_gone(store_at_march, snapshots):
     version = recover_open_table(store_at_march, snapshots.only(["2024-01", "2024-03"]))
     assert bag(version.open_table().select("valid_from_month")) == bag([("2024-03",)] * 3)
