@@ -1,31 +1,26 @@
-"""Connected components and PageRank on edge tables.
+"""Connected components and PageRank on edge tables, as iterated joins.
 
-Both iterate with joins while the graph is large. A graph whose edges have been counted and found
-to fit one task is finished there with NumPy, which saves dozens of nearly empty Spark jobs.
+Each iteration writes a scratch table, which cuts the lineage, and frees the one before it.
 """
 
-import numpy as np
-import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from regtrail.operators.skew import spread_join
-from regtrail.storage.scratch import materialize
+from regtrail.operators.skew import fits_broadcast, hot_keys, salted_join, spread_join
+from regtrail.storage.scratch import ScratchTable, scratch_table
 
-# The most edges that one task is given: about as many bytes as one input split.
-TASK_EDGES = 2_500_000
 DAMPING = 0.85
-# PageRank stops when all scores together move by less than this.
-TOLERANCE = 1e-12
+# PageRank stops when all scores together move by less than this from one table to the next.
+TOLERANCE = 1e-11
+ROUNDS_PER_TABLE = 8
 
 
-def connected_groups(nodes: DataFrame, edges: DataFrame, task_edges: int = TASK_EDGES) -> DataFrame:
-    """``node, group_id, group_size`` for distinct text ``node`` rows and undirected ``a, b`` edges.
+def connected_groups(nodes: DataFrame, edges: DataFrame) -> DataFrame:
+    """``node, group_id, group_size`` for distinct ``node`` rows and undirected ``a, b`` edges.
 
     A group is named by its smallest node; a node without edges is a group of one.
     """
-    labels = materialize(_component_labels(edges, task_edges, depth=0))
+    labels = component_labels(edges)
     groups = labels.groupBy("label").agg(F.min("node").alias("least"), F.count("*").alias("size"))
     return nodes.join(spread_join(labels, groups, ["label"], "node"), "node", "left").select(
         "node",
@@ -34,76 +29,90 @@ def connected_groups(nodes: DataFrame, edges: DataFrame, task_edges: int = TASK_
     )
 
 
-def _component_labels(edges: DataFrame, task_edges: int, depth: int) -> DataFrame:
-    """``node, label`` by randomised contraction (Bögeholz, Brand and Todor, 2020).
+def component_labels(edges: DataFrame) -> DataFrame:
+    """``node, label`` for the nodes that ``a, b`` edges link to another; a label is some member.
 
-    Each node merges into the member of its neighbourhood with the lowest hash. That shrinks any
-    graph, long chains included, by a constant factor, so the depth is logarithmic.
+    This is randomised contraction (Bögeholz, Brand and Todor, 2020). Each node merges into the
+    member of its neighbourhood with the lowest hash. That shrinks any graph, long chains included,
+    by a constant factor, so the depth is logarithmic.
     """
-    ends = [F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")]
-    edges = materialize(edges.where(F.col("a") != F.col("b")).select(ends).distinct())
-    if edges.count() <= task_edges:
-        return edges.groupBy().applyInArrow(_label_in_task, "node string, label string")
-
-    both_ends = F.array("a", "b")
-    priority = F.xxhash64("neighbour", F.lit(depth))
-    merged_into = materialize(
-        edges.withColumn("node", F.explode(both_ends))
-        .withColumn("neighbour", F.explode(both_ends))
+    links, merges = _distinct_links(edges, "a", "b"), []
+    while links.count:
+        # A hash serves twice: the hub of a star then has the lowest and takes in all its leaves.
+        merged = _lowest_neighbours(links.rows, seed=len(merges) // 2)
+        moved = spread_join(links.rows, merged.rows.toDF("a", "hub_a"), ["a"], "b")
+        hot = {} if fits_broadcast(merged.rows) else hot_keys(links.rows, ["b"])
+        moved = salted_join(moved, merged.rows.toDF("b", "hub_b"), ["b"], "a", hot)
+        links = _replace(links, _distinct_links(moved, "hub_a", "hub_b"))
+        merges.append(merged)
+
+    labels = _replace(links, merges.pop()) if merges else links
+    for merged in reversed(merges):
+        found = spread_join(merged.rows, labels.rows.toDF("hub", "label"), ["hub"], "node", "left")
+        found = found.select("node", F.coalesce("label", "hub").alias("label"))
+        labels = _replace(labels, scratch_table(found))
+        merged.discard()
+    return labels.rows.toDF("node", "label")
+
+
+def _distinct_links(edges: DataFrame, a: str, b: str) -> ScratchTable:
+    ends = [F.least(a, b).alias("a"), F.greatest(a, b).alias("b")]
+    return scratch_table(edges.where(F.col(a) != F.col(b)).select(ends).distinct())
+
+
+def _lowest_neighbours(links: DataFrame, seed: int) -> ScratchTable:
+    ranked = [F.struct(F.xxhash64(end, F.lit(seed)), F.col(end).alias("hub")) for end in "ab"]
+    lower_end = F.least(*ranked)["hub"].alias("hub")
+    return scratch_table(
+        links.select(F.explode(F.array("a", "b")).alias("node"), lower_end)
         .groupBy("node")
-        .agg(F.min_by("neighbour", priority).alias("hub"))
+        .agg(F.min_by("hub", F.xxhash64("hub", F.lit(seed))).alias("hub"))
     )
-    for end in ("a", "b"):
-        edges = spread_join(edges, merged_into.toDF(end, "hub"), [end], "b" if end == "a" else "a")
-        edges = edges.drop(end).withColumnRenamed("hub", end).distinct()
-    hubs = materialize(_component_labels(edges, task_edges, depth + 1)).toDF("hub", "label")
-    labelled = spread_join(merged_into, hubs, ["hub"], "node", "left")
-    return labelled.select("node", F.coalesce("label", "hub").alias("label"))
-
-
-def _label_in_task(edges: pa.Table) -> pa.Table:
-    names = pc.unique(pa.chunked_array(edges["a"].chunks + edges["b"].chunks))
-    a, b = (pc.index_in(edges[end], names).to_numpy() for end in ("a", "b"))
-    root = np.arange(len(names))
-    while (root[a] != root[b]).any():
-        np.minimum.at(root, np.maximum(root[a], root[b]), np.minimum(root[a], root[b]))
-        while (root[root] != root).any():
-            root = root[root]
-    return pa.table({"node": names, "label": names.take(root)})
-
-
-def page_rank(
-    nodes: DataFrame, edges: DataFrame, task_edges: int = TASK_EDGES, tolerance: float = TOLERANCE
-) -> DataFrame:
-    """``node, score`` for distinct text ``node`` rows and distinct ``node, target, share`` edges.
+
+
+def _replace(old: ScratchTable, new: ScratchTable) -> ScratchTable:
+    old.discard()
+    return new
+
+
+def page_rank(nodes: DataFrame, edges: DataFrame, tolerance: float = TOLERANCE) -> DataFrame:
+    """``node, score`` for distinct ``node`` rows and distinct ``node, target, share`` edges.
 
     The shares of a node's edges sum to 1. A node without edges passes its score evenly to all.
+    That only scales the solution of ``score = 1 + DAMPING * received``, which is what is iterated.
     """
-    graph = materialize(nodes.unionByName(edges, allowMissingColumns=True))
-    is_edge = F.col("target").isNotNull()
-    if graph.count() <= task_edges:
-        return graph.groupBy().applyInArrow(
-            lambda rows: _rank_in_task(rows, tolerance), "node string, score double"
-        )
-
-    # What edgeless nodes pass on only scales the solution, so it is left to the final division.
-    nodes, edges = graph.where(~is_edge).select("node"), graph.where(is_edge)
-    scores = base = nodes.withColumn("score", F.lit(1.0))
-    total, previous = float(nodes.count()), 0.0
-    while total - previous > tolerance * total:
-        passed = spread_join(edges, scores, ["node"], "target")
-        received = base.union(passed.select("target", DAMPING * F.col("score") * F.col("share")))
-        scores = materialize(received.groupBy("node").agg(F.sum("score").alias("score")))
-        previous, total = total, scores.agg(F.sum("score")).first()[0]
-    return scores.withColumn("score", F.col("score") / total)
-
-
-def _rank_in_task(graph: pa.Table, tolerance: float) -> pa.Table:
-    edges, names = graph.drop_null(), pc.unique(graph["node"])
-    source, target = (pc.index_in(edges[end], names).to_numpy() for end in ("node", "target"))
-    share = DAMPING * edges["share"].to_numpy()
-    scores, previous = np.ones(len(names)), 0.0
-    while scores.sum() - previous > tolerance * scores.sum():
-        previous = scores.sum()
-        scores = 1.0 + np.bincount(target, scores[source] * share, len(names))
-    return pa.table({"node": names, "score": scores / scores.sum()})
+    graph = scratch_table(edges)
+    senders = graph.rows.select("node", F.lit(DAMPING).alias("passed_on")).distinct()
+    start = nodes.join(senders, "node", "left").fillna(0.0, "passed_on")
+    table = _score_table(start.withColumns({"score": F.lit(1.0), "before": F.lit(0.0)}))
+    hot = {} if fits_broadcast(table.rows) else hot_keys(graph.rows, ["node"])
+
+    while table.count and table.totals["moved"] > tolerance * table.totals["score"]:
+        # In the solution as much drains away as is added. Scaling to that removes the slowest error.
+        scale = table.count / table.totals["drained"]
+        start = table.rows.select("node", "passed_on", (F.col("score") * scale).alias("before"))
+        scores = start.select("node", F.col("before").alias("score"))
+        for _ in range(ROUNDS_PER_TABLE):
+            scores = _pass_scores(graph.rows, scores, hot)
+        table = _replace(table, _score_table(start.join(scores, "node", "left").fillna(1.0, "score")))
+    graph.discard()
+    return table.rows.select("node", (F.col("score") / table.totals["score"]).alias("score"))
+
+
+def _pass_scores(edges: DataFrame, scores: DataFrame, hot: dict[int, int]) -> DataFrame:
+    """The next scores of the nodes that receive anything. The others have the score 1."""
+    passed = F.coalesce("score", F.lit(1.0)) * F.col("share")
+    return (
+        salted_join(edges, scores, ["node"], "target", hot, "left")
+        .groupBy(F.col("target").alias("node"))
+        .agg((1.0 + DAMPING * F.sum(passed)).alias("score"))
+    )
+
+
+def _score_table(scores: DataFrame) -> ScratchTable:
+    return scratch_table(
+        scores,
+        score=F.sum("score"),
+        moved=F.sum(F.abs(F.col("score") - F.col("before"))),
+        drained=F.sum(F.col("score") * (1.0 - F.col("passed_on"))),
+    )

@@ -7,6 +7,8 @@ from itertools import chain
 from pyspark.sql import Column, DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
 
+from regtrail.schemas import unused_name
+
 # Counters of the frequent-items sketch, whose counts are then off by under 0.03% of all rows.
 TRACKED_VALUES = 10_000
 MERGE_GROUPS = 256
@@ -64,23 +66,38 @@ def spread_join(
     table rows copied to each salt. Which keys count as hot affects speed, never the result.
     The key columns must have the same types on both sides.
     """
-    if fits_broadcast(table):
-        return rows.join(table, on, how)
+    hot = {} if fits_broadcast(table) else hot_keys(rows, on)
+    return salted_join(rows, table, on, spread_by, hot, how)
+
+
+def hot_keys(rows: DataFrame, on: list[str]) -> dict[int, int]:
+    """How many salts each key needs that would swell a partition, by the key's hash."""
     partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    key, hot_share = F.xxhash64(*on), max(0.25 / partitions, MIN_HOT_SHARE)
-    hot = {
+    hot_share = max(0.25 / partitions, MIN_HOT_SHARE)
+    return {
         found.value: min(math.ceil(found.share * max(MIN_SALTS, 4 * partitions)), found.row_count)
-        for found in frequent_values(rows, key, hot_share).collect()
+        for found in frequent_values(rows, F.xxhash64(*on), hot_share).collect()
     }
+
+
+def salted_join(
+    rows: DataFrame,
+    table: DataFrame,
+    on: list[str],
+    spread_by: str | Sequence[str],
+    hot: dict[int, int],
+    how: str = "inner",
+) -> DataFrame:
+    """``spread_join`` for rows whose ``hot_keys`` are known already."""
     if not hot:
         return rows.join(table, on, how)
-
+    key, salt = F.xxhash64(*on), unused_name("salt", rows, table)
     salts_by_key = F.create_map(*map(F.lit, chain.from_iterable(hot.items())))
     salts = F.when(key.isin(*hot), salts_by_key[key]).otherwise(1)
     spread = F.xxhash64(*([spread_by] if isinstance(spread_by, str) else spread_by))
-    salted = rows.withColumn("salt", F.pmod(spread, salts).cast("int"))
-    copies = table.withColumn("salt", F.explode(F.sequence(F.lit(0), salts - 1)))
-    return salted.join(copies, [*on, "salt"], how).drop("salt")
+    salted = rows.withColumn(salt, F.pmod(spread, salts).cast("int"))
+    copies = table.withColumn(salt, F.explode(F.sequence(F.lit(0), salts - 1)))
+    return salted.join(copies, [*on, salt], how).drop(salt)
 
 
 def rows_not_in(rows: DataFrame, stored: DataFrame, key: list[str]) -> DataFrame:

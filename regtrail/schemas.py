@@ -1,5 +1,7 @@
 """Column names and schemas shared across the library."""
 
+from pyspark.sql import DataFrame
+
 # The 30 fields of a registry record, in the order in which the publisher writes them.
 REGISTRY_FIELDS = (
     "cnpj_basico",
@@ -52,3 +54,11 @@ def text_schema(*names: str) -> str:
 REGISTRY_SCHEMA = text_schema(*REGISTRY_FIELDS)
 SNAPSHOT_SCHEMA = text_schema(*SNAPSHOT_COLUMNS)
 INTERVAL_SCHEMA = text_schema(*INTERVAL_COLUMNS)
+
+
+def unused_name(name: str, *tables: DataFrame) -> str:
+    """``name``, lengthened until it clashes with no column of the ``tables``."""
+    taken = {column.lower() for table in tables for column in table.columns}
+    while name.lower() in taken:
+        name += "_"
+    return name

@@ -6,8 +6,11 @@ import uuid
 from collections.abc import Iterator
 from contextlib import ExitStack, contextmanager
 from contextvars import ContextVar
+from dataclasses import dataclass
+from functools import cache
+from typing import Any
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from regtrail.errors import JobError
@@ -15,40 +18,80 @@ from regtrail.storage.paths import StoragePath, TemporaryFolder
 
 log = logging.getLogger(__name__)
 _scope: ContextVar[ExitStack | None] = ContextVar("scratch scope", default=None)
+_SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
 def shared_folder(spark: SparkSession) -> StoragePath:
     """The library's folder on storage that all executors reach.
 
-    Only a single-machine session may leave ``spark.checkpoint.dir`` unset.
+    Only a single-machine session may leave ``spark.checkpoint.dir`` unset. It gets a temporary
+    folder that is removed when the process ends.
     """
     context = spark.sparkContext
     folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if not folder:
         if context.master.partition("[")[0] != "local":
             raise JobError("set spark.checkpoint.dir to a folder that all executors share")
-        context.setCheckpointDir(tempfile.mkdtemp(prefix="regtrail-"))
-        folder = context.getCheckpointDir()
+        folder = _single_machine_folder().name
     return StoragePath(spark, folder) / "regtrail"
 
 
+@cache
+def _single_machine_folder() -> tempfile.TemporaryDirectory:
+    return tempfile.TemporaryDirectory(prefix="regtrail-", ignore_cleanup_errors=True)
+
+
 def new_output_folder(spark: SparkSession, label: str) -> str:
     """A fresh location for the output of a job that was not given one."""
     return (shared_folder(spark) / f"{label}-{uuid.uuid4().hex}").uri
 
 
-def materialize(rows: DataFrame) -> DataFrame:
-    """Compute ``rows`` once into a table that lasts until the application ends.
+@dataclass(frozen=True)
+class ScratchTable:
+    """An intermediate result, with what was measured while it was written."""
+
+    rows: DataFrame
+    count: int
+    totals: dict[str, Any]
+    folder: TemporaryFolder
+
+    def discard(self) -> None:
+        self.folder.discard()
+
+
+def scratch_table(rows: DataFrame, **totals: Column) -> ScratchTable:
+    """Compute ``rows`` once into a table, counting them and aggregating ``totals`` on the way.
 
     Unlike a cache, the table survives lost executors, cuts the lineage and tells Spark its true
-    size when joins are planned.
+    size when joins are planned. It lasts until it is discarded, or its ``scratch_scope`` or the
+    application ends.
     """
     spark = rows.sparkSession
     folder = TemporaryFolder(shared_folder(spark) / "scratch")
     if scope := _scope.get():
         scope.callback(folder.discard)
-    rows.write.mode("append").parquet(folder.uri)
-    return spark.read.schema(rows.schema).parquet(folder.uri)
+    written = Observation()
+    measures = [total.alias(name) for name, total in {"rows": F.count("*"), **totals}.items()]
+    with _shuffle_files_freed(spark):
+        rows.observe(written, *measures).write.mode("append").parquet(folder.uri)
+    stored = spark.read.schema(rows.schema).parquet(folder.uri)
+    return ScratchTable(stored, written.get["rows"], written.get, folder)
+
+
+def materialize(rows: DataFrame) -> DataFrame:
+    """The rows of a new ``scratch_table``."""
+    return scratch_table(rows).rows
+
+
+@contextmanager
+def _shuffle_files_freed(spark: SparkSession) -> Iterator[None]:
+    """Spark otherwise keeps a finished query's shuffle files until its plan is garbage."""
+    before = spark.conf.get(_SHUFFLE_CLEANUP)
+    spark.conf.set(_SHUFFLE_CLEANUP, "true")
+    try:
+        yield
+    finally:
+        spark.conf.set(_SHUFFLE_CLEANUP, before)
 
 
 @contextmanager

@@ -1,4 +1,4 @@
-"""Graph algorithms, both as one task finishes them and as the cluster iterates them."""
+"""Connected groups and PageRank, against plain Python and a solved linear system."""
 
 import random
 
@@ -6,21 +6,21 @@ import numpy as np
 import pytest
 
 from regtrail.analytics.related import company_groups
-from regtrail.operators.graph import connected_groups, page_rank
+from regtrail.operators.graph import component_labels, connected_groups, page_rank
 from regtrail.queries import reports
 from regtrail.queries.reports_sql import CODE_SWITCHES
+from regtrail.storage.scratch import shared_folder
 from tests.support import bag, frame, record, run_sql
 
 
-@pytest.mark.parametrize("task_edges", [10_000, 40])
-def test_chains_stars_and_loners(spark, task_edges):
+def test_chains_stars_and_loners(spark):
     names = [f"{number:04d}" for number in range(330)]
     random.Random(1).shuffle(names)
     chain, star, couple = names[:200], names[200:320], names[320:322]
     edges = [*zip(chain, chain[1:]), *((star[0], leaf) for leaf in star), couple, couple[::-1]]
     groups = [chain, star, couple, *([name] for name in names[322:])]
     nodes = frame(spark, "node string", [(name,) for name in names])
-    found = connected_groups(nodes, frame(spark, "a string, b string", edges), task_edges)
+    found = connected_groups(nodes, frame(spark, "a string, b string", edges))
     assert bag(found) == bag((name, min(group), len(group)) for group in groups for name in group)
 
 
@@ -34,17 +34,33 @@ def solved_ranks(nodes: list[str], edges: list[tuple]) -> dict[str, float]:
     return dict(zip(nodes, np.linalg.solve(np.eye(len(nodes)) - 0.85 * passes, base)))
 
 
-@pytest.mark.parametrize("task_edges", [10_000, 0])
-def test_page_rank_solves_its_equation(spark, task_edges):
+def test_page_rank_solves_its_equation(spark):
     edges = [("a", "b", 1.0), ("b", "a", 0.01), ("b", "c", 0.99), ("d", "c", 1.0)]
     ranks = page_rank(
         frame(spark, "node string", "abcde"),
         frame(spark, "node string, target string, share double", edges),
-        task_edges,
     )
     assert dict(ranks.collect()) == pytest.approx(solved_ranks(list("abcde"), edges), abs=1e-11)
 
 
+def test_iterations_leave_one_table_each(spark, no_broadcast):
+    scratch = shared_folder(spark) / "scratch"
+    before = len(scratch.child_names())
+    ring = [(str(at), str((at + 1) % 20)) for at in range(20)]
+    labels = component_labels(frame(spark, "a string, b string", ring))
+    edges = frame(spark, "node string, target string, share double", [(*e, 1.0) for e in ring])
+    ranks = page_rank(edges.select("node"), edges)
+    assert len(scratch.child_names()) == before + 2
+    assert labels.select("label").distinct().count() == 1
+    assert [row.score for row in ranks.collect()] == pytest.approx([0.05] * 20)
+
+
+def test_graphs_without_nodes(spark):
+    nodes = frame(spark, "node string", [])
+    assert connected_groups(nodes, frame(spark, "a string, b string", [])).count() == 0
+    assert page_rank(nodes, frame(spark, "node string, target string, share double", [])).isEmpty()
+
+
 def test_code_flow_rank(spark, data_dir):
     ((codes,),) = run_sql(data_dir, "SELECT list(DISTINCT cnae) FROM monthly_pairs").fetchall()
     edges = [(*row[:2], row[4]) for row in run_sql(data_dir, CODE_SWITCHES).fetchall()]
