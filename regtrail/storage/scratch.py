@@ -4,9 +4,9 @@ import logging
 import tempfile
 import uuid
 from collections.abc import Iterator
-from contextlib import ExitStack, contextmanager
+from contextlib import contextmanager
 from contextvars import ContextVar
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 from functools import cache
 from typing import Any
 
@@ -17,7 +17,7 @@ from regtrail.errors import JobError
 from regtrail.storage.paths import StoragePath, TemporaryFolder
 
 log = logging.getLogger(__name__)
-_scope: ContextVar[ExitStack | None] = ContextVar("scratch scope", default=None)
+_scope: ContextVar["ScratchScope | None"] = ContextVar("scratch scope", default=None)
 _SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
@@ -69,7 +69,7 @@ def scratch_table(rows: DataFrame, **totals: Column) -> ScratchTable:
     spark = rows.sparkSession
     folder = TemporaryFolder(shared_folder(spark) / "scratch")
     if scope := _scope.get():
-        scope.callback(folder.discard)
+        scope.folders.add(folder)
     written = Observation()
     measures = [total.alias(name) for name, total in {"rows": F.count("*"), **totals}.items()]
     with _shuffle_files_freed(spark):
@@ -94,12 +94,30 @@ def _shuffle_files_freed(spark: SparkSession) -> Iterator[None]:
         spark.conf.set(_SHUFFLE_CLEANUP, before)
 
 
+@dataclass(frozen=True)
+class ScratchScope:
+    outer: "ScratchScope | None"
+    folders: set[TemporaryFolder] = field(default_factory=set)
+
+    def keep(self, table: ScratchTable) -> ScratchTable:
+        """Let ``table`` outlive this scope, as if it had been made outside it."""
+        self.folders.remove(table.folder)
+        if self.outer:
+            self.outer.folders.add(table.folder)
+        return table
+
+
 @contextmanager
-def scratch_scope() -> Iterator[None]:
-    """Discard the tables materialized in the block when it ends, as a long-running job has to."""
-    with ExitStack() as scope:
-        scope.callback(_scope.reset, _scope.set(scope))
-        yield
+def scratch_scope() -> Iterator[ScratchScope]:
+    """Discard the scratch tables made in the block when it ends, however it ends."""
+    scope = ScratchScope(_scope.get())
+    token = _scope.set(scope)
+    try:
+        yield scope
+    finally:
+        _scope.reset(token)
+        for folder in scope.folders:
+            folder.discard()
 
 
 def write_report(problems: DataFrame, label: str, folder: str | None = None) -> DataFrame:
