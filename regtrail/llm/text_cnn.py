@@ -2,7 +2,8 @@
 
 A word is the sum of the embeddings of its own hash and of its stems' hashes, so that inflected
 forms share what is learned and no vocabulary is needed. Filters of several widths slide over the
-words, each keeps its strongest response, and a logistic layer weighs those.
+words, each keeps its few strongest responses (k-max pooling, which tells one stray word from
+several), and a logistic layer weighs those.
 """
 
 from dataclasses import dataclass
@@ -14,8 +15,9 @@ from regtrail.llm.additive_model import logistic
 BUCKET_BITS = 20
 DIMENSIONS = 8
 # A word's stems are its first so many characters.
-STEM_LENGTHS = (4, 5, 7)
+STEM_LENGTHS = (3, 4, 5, 6, 8)
 FILTER_WIDTHS = np.repeat([1, 2, 3], 4)
+KEPT_RESPONSES = 3
 # Positions convolved at a time, which bounds memory on very long texts.
 STRETCH = 1 << 15
 
@@ -24,6 +26,9 @@ LEARNING_RATE = 0.02
 EMBEDDING_RATE = 0.002
 # A bucket seen in fewer training texts gets no embedding: it could only memorise them.
 MIN_TEXTS = 2
+# Every bucket is assumed to occur in this many more negative texts, so well-attested cues win.
+PRIOR_TEXTS = 4
+CUE_ROUNDS = 20
 
 _IS_ALNUM = np.array([chr(code).isalnum() for code in range(1 << 16)])
 _PLACE_FACTORS = np.full(64, 0x9E3779B97F4A7C15, np.uint64).cumprod()
@@ -59,23 +64,31 @@ class TextCnn:
     output_bias: np.ndarray
 
     def pool(self, buckets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Each filter's strongest response in a text, at least 0, and where its window starts."""
-        best = np.zeros(len(FILTER_WIDTHS), np.float32)
-        places = np.zeros(len(FILTER_WIDTHS), np.intp)
+        """Per filter, its strongest responses in a text, at least 0, and where their windows start."""
+        filters = np.arange(len(FILTER_WIDTHS))
+        best = np.zeros((len(filters), KEPT_RESPONSES), np.float32)
+        places = np.zeros(best.shape, np.intp)
         for start in range(0, len(buckets), STRETCH):
-            rows = self.rows.take(buckets[start : start + STRETCH + _REACH - 1].T)
-            vectors = self.embeddings.take(rows, axis=0).sum(axis=0)
-            responses = self.kernels[0].T @ vectors.T
-            for offset in range(1, _REACH):
-                responses[:, :-offset] += self.kernels[offset].T @ vectors[offset:].T
-            at = responses[:, :STRETCH].argmax(axis=1)
-            peaks = responses[np.arange(len(at)), at] + self.filter_bias
-            places = np.where(peaks > best, start + at, places)
-            best = np.maximum(best, peaks)
+            responses = self._responses(buckets[start : start + STRETCH + _REACH - 1])
+            # The best so far compete with the new stretch.
+            rivals, earlier = np.hstack([best, responses[:, :STRETCH]]), places.copy()
+            for rank in range(KEPT_RESPONSES):
+                at = rivals.argmax(axis=1)
+                best[:, rank], rivals[filters, at] = rivals[filters, at], -np.inf
+                held = earlier[filters, at % KEPT_RESPONSES]
+                places[:, rank] = np.where(at < KEPT_RESPONSES, held, start + at - KEPT_RESPONSES)
         return best, places
 
     def probability(self, buckets: np.ndarray) -> float:
-        return float(logistic(float(self.pool(buckets)[0] @ self.output + self.output_bias)))
+        return float(logistic(float(np.vdot(self.pool(buckets)[0], self.output) + self.output_bias)))
+
+    def _responses(self, buckets: np.ndarray) -> np.ndarray:
+        """Per filter and word, the response to the window that starts there, padded with zeros."""
+        vectors = self.embeddings.take(self.rows.take(buckets.T), axis=0).sum(axis=0)
+        responses = self.kernels[0].T @ vectors.T + self.filter_bias[:, None]
+        for offset in range(1, _REACH):
+            responses[:, :-offset] += self.kernels[offset].T @ vectors[offset:].T
+        return responses
 
 
 def fit_text_cnn(
@@ -103,26 +116,28 @@ def gradients(
 ) -> tuple[list[np.ndarray], np.ndarray, np.ndarray]:
     """The mean log loss's slopes for the dense layers, and the embedding rows with theirs.
 
-    Max pooling lets only each filter's winning window pass anything back.
+    Max pooling lets only each filter's winning windows pass anything back.
     """
-    pooled = np.empty((len(texts), len(FILTER_WIDTHS)), np.float32)
+    pooled = np.empty((len(texts), *model.output.shape), np.float32)
     windows = np.zeros((*pooled.shape, _REACH, 1 + len(STEM_LENGTHS)), np.intp)
     for at, buckets in enumerate(texts):
         pooled[at], places = model.pool(buckets)
-        positions = places[:, None] + np.arange(_REACH)
+        positions = places[..., None] + np.arange(_REACH)
         inside = positions < len(buckets)
         windows[at][inside] = model.rows[buckets[positions[inside]]]
 
-    errors = (logistic(pooled @ model.output + model.output_bias) - labels) / len(texts)
-    to_filters = errors[:, None] * model.output * (pooled > 0)
-    vectors = model.embeddings[windows].sum(axis=3)
-    to_kernels = np.einsum("bf,bfod->odf", to_filters, vectors) * _IN_FILTER
-    to_vectors = np.einsum("bf,odf->bfod", to_filters, model.kernels)
+    log_odds = np.einsum("bfk,fk->b", pooled, model.output) + model.output_bias
+    errors = (logistic(log_odds) - labels) / len(texts)
+    to_pooled = errors[:, None, None] * model.output * (pooled > 0)
+    vectors = model.embeddings[windows].sum(axis=-2)
+    to_kernels = np.einsum("bfk,bfkod->odf", to_pooled, vectors) * _IN_FILTER
+    to_vectors = np.einsum("bfk,odf->bfkod", to_pooled, model.kernels)
 
     rows, uses = np.unique(windows, return_inverse=True)
-    to_rows = np.zeros((len(rows), DIMENSIONS))
-    np.add.at(to_rows, uses.reshape(windows.shape), to_vectors[:, :, :, None])
-    dense = [to_kernels, to_filters.sum(axis=0), errors @ pooled, errors.sum()]
+    per_use = np.repeat(to_vectors.reshape(-1, DIMENSIONS), windows.shape[-1], axis=0)
+    to_rows = np.column_stack([np.bincount(uses.ravel(), slopes) for slopes in per_use.T])
+    to_output = np.einsum("b,bfk->fk", errors, pooled)
+    dense = [to_kernels, to_pooled.sum(axis=(0, 2)), to_output, errors.sum()]
     return dense, rows[rows > 0], to_rows[rows > 0]
 
 
@@ -151,12 +166,12 @@ def _initial_model(
         embeddings,
         kernels * _IN_FILTER,
         filter_bias=np.zeros(len(FILTER_WIDTHS), np.float32),
-        output=np.full(len(FILTER_WIDTHS), 0.5, np.float32),
+        output=np.full((len(FILTER_WIDTHS), KEPT_RESPONSES), 0.2, np.float32),
         output_bias=np.array(prior, np.float32),
     )
 
 
-def _cue_strengths(positives: list[np.ndarray], seen: np.ndarray, rounds: int = 20) -> np.ndarray:
+def _cue_strengths(positives: list[np.ndarray], seen: np.ndarray) -> np.ndarray:
     """Per embedding row, the chance that it alone makes a text positive.
 
     Each positive text shares out its label among its rows, so a word that merely accompanies real
@@ -167,8 +182,8 @@ def _cue_strengths(positives: list[np.ndarray], seen: np.ndarray, rounds: int =
     rows = np.concatenate(positives)
     text = np.repeat(np.arange(len(positives)), [len(found) for found in positives])
     credit = np.ones(len(rows))
-    for _ in range(rounds):
-        strengths = np.bincount(rows, credit, len(seen)) / (seen + 1)
+    for _ in range(CUE_ROUNDS):
+        strengths = np.bincount(rows, credit, len(seen)) / (seen + PRIOR_TEXTS)
         explained = -np.expm1(np.bincount(text, np.log1p(-strengths)[rows]))
         credit = strengths[rows] / np.maximum(explained[text], 0.01)
     return strengths

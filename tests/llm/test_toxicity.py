@@ -73,7 +73,7 @@ def test_gradients_match_finite_differences():
     (kernels, _, output, _), rows, embeddings = gradients(model, batch, flipped)
     cue = model.rows[word_buckets(b"gronk")[0, 0]]
     assert slope(model.kernels, (0, 0, 1)) == pytest.approx(kernels[0, 0, 1], rel=0.05)
-    assert slope(model.output, (2,)) == pytest.approx(output[2], rel=0.05)
+    assert slope(model.output, (2, 1)) == pytest.approx(output[2, 1], rel=0.05)
     assert slope(model.embeddings, (cue, 0)) == pytest.approx(embeddings[rows == cue][0, 0], rel=0.05)
 
 
