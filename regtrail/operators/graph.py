@@ -12,7 +12,7 @@ from regtrail.storage.scratch import ScratchTable, scratch_table
 DAMPING = 0.85
 # PageRank stops when all scores together move by less than this from one table to the next.
 TOLERANCE = 1e-11
-ROUNDS_PER_TABLE = 8
+STEPS_PER_TABLE = 8
 
 
 def connected_groups(nodes: DataFrame, edges: DataFrame) -> DataFrame:
@@ -88,13 +88,15 @@ def page_rank(nodes: DataFrame, edges: DataFrame, tolerance: float = TOLERANCE)
     hot = {} if fits_broadcast(table.rows) else hot_keys(graph.rows, ["node"])
 
     while table.count and table.totals["moved"] > tolerance * table.totals["score"]:
-        # In the solution as much drains away as is added. Scaling to that removes the slowest error.
+        # In the solution as much drains away as is added. Scaling to that speeds up convergence.
         scale = table.count / table.totals["drained"]
         start = table.rows.select("node", "passed_on", (F.col("score") * scale).alias("before"))
         scores = start.select("node", F.col("before").alias("score"))
-        for _ in range(ROUNDS_PER_TABLE):
+        for _ in range(STEPS_PER_TABLE):
             scores = _pass_scores(graph.rows, scores, hot)
-        table = _replace(table, _score_table(start.join(scores, "node", "left").fillna(1.0, "score")))
+        table = _replace(
+            table, _score_table(start.join(scores, "node", "left").fillna(1.0, "score"))
+        )
     graph.discard()
     return table.rows.select("node", (F.col("score") / table.totals["score"]).alias("score"))
 

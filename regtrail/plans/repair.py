@@ -1,5 +1,7 @@
 """Correct a stored history. Readers keep the old version until the corrected one is complete."""
 
+import logging
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -8,15 +10,17 @@ from regtrail.functions.months import require_month
 from regtrail.operators.intervals import (
     apply_corrections,
     dedupe_open,
+    interval_end,
     late_corrections,
     merge_intervals,
     withdraw_month,
 )
 from regtrail.operators.records import monthly_pairs
 from regtrail.operators.skew import rows_not_in
-from regtrail.operators.snapshots import Snapshots
+from regtrail.operators.snapshots import Snapshots, build_intervals
 from regtrail.plans.upkeep import reconciled
 from regtrail.schemas import INTERVAL_SCHEMA, PAIR, SNAPSHOT_COLUMNS
+from regtrail.storage.health import probe_tables
 from regtrail.storage.scratch import materialize
 from regtrail.storage.store import (
     INTERVALS,
@@ -26,6 +30,9 @@ from regtrail.storage.store import (
     StoreVersion,
     interval_part,
 )
+from regtrail.storage.versions import COMPRESSION
+
+log = logging.getLogger(__name__)
 
 
 def compact(store: HistoryStore) -> DataFrame:
@@ -81,21 +88,59 @@ def merge_late_records(store: HistoryStore, records: DataFrame) -> DataFrame:
     history parts with a correction are rewritten. Snapshots and history change in one version.
     Returns the corrections.
     """
-    version = store.current()
     late = Snapshots.of(materialize(monthly_pairs(records)))
-    unseen = rows_not_in(late.rows, version.snapshots(late.months).rows, SNAPSHOT_COLUMNS)
-    intervals = version.history().intervals()
-    corrections = materialize(late_corrections(intervals, late.only(version.applied_months)))
+    version, corrections = stage_late_pairs(store.current(), late)
+    version.publish()
+    return corrections
+
 
-    version = version.with_rows(SNAPSHOTS, unseen, F.col("snapshot_month"), order=PAIR)
-    if version.has_adopted_tables:
-        version = version.with_all_intervals(apply_corrections(intervals, corrections))
+def stage_late_pairs(
+    version: StoreVersion, late: Snapshots, compression: str = COMPRESSION
+) -> tuple[StoreVersion, DataFrame]:
+    """Write the effect of distinct ``late`` pairs, unpublished, and give the corrections."""
+    applied = version.applied_months
+    unseen = rows_not_in(late.rows, version.snapshots(late.months).rows, SNAPSHOT_COLUMNS)
+    # A run that ended before the month preceding the first late one cannot be touched.
+    since = max((m for m in applied if m < min(late.months, default="")), default=applied[0])
+    in_reach = version.history(since).intervals().where(interval_end() >= since)
+    corrections = materialize(late_corrections(in_reach, late.only(applied)))
+
+    version = version.with_rows(SNAPSHOTS, unseen, F.col("snapshot_month"), PAIR, compression)
+    if version.adopted_tables_reach(since):
+        version = version.with_all_intervals(apply_corrections(version.intervals(), corrections))
     else:
         touched = [part for (part,) in corrections.select(interval_part()).distinct().collect()]
         stale = version.read(INTERVALS, INTERVAL_SCHEMA, touched)
         version = version.with_interval_parts(apply_corrections(stale, corrections), touched)
-    reconciled(version, version.snapshots(version.applied_months[-1:]).rows).publish()
-    return corrections
+    return reconciled(version, version.snapshots(applied[-1:]).rows), corrections
+
+
+def find_damaged_history(version: StoreVersion) -> list[str]:
+    """The closing months whose parts have lost, emptied, cut or unreadable files."""
+    months = version.closing_months()
+    resized = version.damaged_parts(INTERVALS, months)
+    others = {at: m for m in months if m not in resized for at in version.folders(INTERVALS, [m])}
+    unreadable = probe_tables(version.spark, {at: at for at in others}).where("NOT readable")
+    return sorted({*resized, *(others[row.table_name] for row in unreadable.collect())})
+
+
+def restore_history(store: HistoryStore) -> list[str]:
+    """Rebuild the damaged parts of the closed history from the snapshots, and name their months.
+
+    A part needs the snapshots from the first applied month to the one after its own; the job fails
+    if one is gone or unreadable. Sound parts, snapshots and the open table are not touched.
+    """
+    version = store.current()
+    if not (damaged := find_damaged_history(version)):
+        return []
+    log.warning("rebuilding the history parts of %s in %s", ", ".join(damaged), store.root)
+    applied = version.applied_months
+    if version.has_adopted_starts:
+        raise JobError(f"{store.root} began with adopted intervals, whose starts no snapshot holds")
+    snapshots = version.snapshots(applied[: applied.index(damaged[-1]) + 2])
+    rebuilt = build_intervals(snapshots).where(F.col("valid_to_month").isin(damaged))
+    version.with_interval_parts(rebuilt, replacing=damaged).publish()
+    return damaged
 
 
 def _require_applied(version: StoreVersion, month: str) -> None:

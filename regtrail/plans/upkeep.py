@@ -56,8 +56,15 @@ def stage_history(version: StoreVersion, snapshots: Snapshots) -> StoreVersion:
         intervals = open_all(snapshots.rows, snapshots.months[0])
     else:
         intervals = build_intervals(snapshots)
-    version = version.with_all_intervals(intervals).with_applied_months(snapshots.months)
-    return reconciled(version, snapshots.latest())
+    return stage_intervals(version, intervals, snapshots)
+
+
+def stage_intervals(
+    version: StoreVersion, intervals: DataFrame, snapshots: Snapshots
+) -> StoreVersion:
+    """``stage_history`` for ``intervals`` that are already worked out."""
+    version = version.with_all_intervals(intervals).with_notes(adopted_starts=False)
+    return reconciled(version.with_applied_months(snapshots.months), snapshots.latest())
 
 
 def build_history(store: HistoryStore, snapshots: Snapshots) -> StoreVersion:
@@ -92,12 +99,13 @@ def stage_catch_up(version: StoreVersion, snapshots: Snapshots) -> StoreVersion:
     if not version.open_table_is_readable():
         log.warning("rebuilding the unreadable open table of %s", version.root.uri)
         version = stage_open_table(version, _retained(version, snapshots))
+    # Nothing can have closed in the month that the open table reflects, except in a failed step.
+    version = version.without_closures_from(standing)
     waiting = snapshots.only([month for month in snapshots.months if month > standing])
     if not waiting.months:
         return version
     intervals = extend_intervals(version.open_table(), standing, waiting)
-    # Nothing can have closed in the month that the open table reflects, except in a failed step.
-    version = version.without_closures_from(standing).with_interval_parts(intervals, [OPEN])
+    version = version.with_interval_parts(intervals, [OPEN])
     version = version.with_applied_months([*version.applied_months, *waiting.months])
     return reconciled(version, waiting.latest())
 
@@ -106,10 +114,11 @@ def catch_up(store: HistoryStore, snapshots: Snapshots | None = None) -> StoreVe
     """Apply all waiting snapshots, by default the store's own, in one pass over them.
 
     Earlier history parts are not touched, and months that are already applied change nothing.
+    Closures left by a failed step are dropped, even if no month is waiting.
     """
     version = store.current()
     staged = stage_catch_up(version, snapshots or version.snapshots())
-    return version if staged is version else staged.publish()
+    return version if staged == version else staged.publish()
 
 
 def advance(store: HistoryStore, month: str, snapshots: Snapshots | None = None) -> StoreVersion:

@@ -6,10 +6,17 @@ import uuid
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import cached_property
+from urllib.parse import quote
 
+from pyarrow.fs import FileSystem
 from pyspark.sql import SparkSession
 
 
+def arrow_file_system(location: str) -> tuple[FileSystem, str]:
+    """How a task, which has no session, reaches a location from ``StoragePath.absolute``."""
+    return FileSystem.from_uri(quote(location.replace("s3a://", "s3://", 1), safe="/:@"))
+
+
 @dataclass(frozen=True)
 class StoragePath:
     """A file, folder or glob, resolved with the session's Hadoop settings."""
@@ -40,14 +47,27 @@ class StoragePath:
 
         Spark's readers skip zero-byte files silently, so finding one takes a listing.
         """
-        pending = list(self._fs.globStatus(self._path) or [])
-        while pending:
-            status = pending.pop()
-            if status.isFile():
-                yield status.getPath().toString(), status.getLen()
-            else:
-                children = self._fs.listStatus(status.getPath())
-                pending += [c for c in children if not c.getPath().getName().startswith(("_", "."))]
+        return ((file.getPath().toString(), file.getLen()) for file in self._file_statuses())
+
+    def dated_files(self) -> Iterator[tuple[str, int, int]]:
+        """As ``data_files``, with the time of each file's last change in milliseconds."""
+        for file in self._file_statuses():
+            yield file.getPath().toString(), file.getLen(), file.getModificationTime()
+
+    def total_bytes(self) -> int:
+        """The size of all files here or below, in one request; 0 if there is nothing."""
+        return self._fs.getContentSummary(self._path).getLength() if self.exists() else 0
+
+    def exists(self) -> bool:
+        return self._fs.exists(self._path)
+
+    def make_folder(self) -> None:
+        self._fs.mkdirs(self._path)
+
+    def move_to(self, target: StoragePath) -> None:
+        """Rename this to ``target``, which must not exist."""
+        if target.exists() or not self._fs.rename(self._path, target._path):
+            raise OSError(f"{self.uri} could not be moved to {target.uri}")
 
     def read_text(self) -> str:
         stream = self._fs.open(self._path)
@@ -66,6 +86,16 @@ class StoragePath:
             stream.close()
         return not self._fs.exists(self._path) and self._fs.rename(draft, self._path)
 
+    def _file_statuses(self) -> Iterator:
+        pending = list(self._fs.globStatus(self._path) or [])
+        while pending:
+            status = pending.pop()
+            if status.isFile():
+                yield status
+            else:
+                children = self._fs.listStatus(status.getPath())
+                pending += [c for c in children if not c.getPath().getName().startswith(("_", "."))]
+
     @cached_property
     def _path(self):
         return getattr(self.spark._jvm, "org.apache.hadoop.fs.Path")(self.uri)

@@ -86,12 +86,15 @@ def materialize(rows: DataFrame) -> DataFrame:
 @contextmanager
 def _shuffle_files_freed(spark: SparkSession) -> Iterator[None]:
     """Spark otherwise keeps a finished query's shuffle files until its plan is garbage."""
-    before = spark.conf.get(_SHUFFLE_CLEANUP)
+    # Only the thread that switched the setting on switches it off again.
+    if spark.conf.get(_SHUFFLE_CLEANUP) == "true":
+        yield
+        return
     spark.conf.set(_SHUFFLE_CLEANUP, "true")
     try:
         yield
     finally:
-        spark.conf.set(_SHUFFLE_CLEANUP, before)
+        spark.conf.set(_SHUFFLE_CLEANUP, "false")
 
 
 @dataclass(frozen=True)

@@ -16,10 +16,13 @@ from regtrail.operators.snapshots import Snapshots
 from regtrail.schemas import INTERVAL_SCHEMA, PAIR, SNAPSHOT_COLUMNS, SNAPSHOT_SCHEMA
 from regtrail.storage.health import count_if_readable, require_files
 from regtrail.storage.paths import StoragePath
-from regtrail.storage.versions import Version, scan_parquet
+from regtrail.storage.versions import COMPRESSION, Version, scan_parquet
 
 SNAPSHOTS = "snapshots"
 INTERVALS = "intervals"
+# Every download that has been unpacked, with its status, and the pairs of incomplete months.
+DOWNLOADS = "downloads"
+WAITING_PAIRS = "waiting_pairs"
 # Parts of the intervals table are named by closing month, except for the open table and for the
 # empty closed history of a new store.
 OPEN = "open"
@@ -36,10 +39,15 @@ def read_open_table(spark: SparkSession, location: str) -> DataFrame:
     return scan_parquet(spark, INTERVAL_SCHEMA, [require_files(spark, location)])
 
 
-def read_closed_parts(spark: SparkSession, location: str) -> DataFrame:
-    """Scan a file, folder or glob of closed intervals; no files means that nothing has closed."""
-    found = next(StoragePath(spark, location).data_files(), None)
-    return scan_parquet(spark, INTERVAL_SCHEMA, [location] if found else [])
+def read_closed_parts(spark: SparkSession, location: str, least_bytes: int = 0) -> DataFrame:
+    """Scan a file, folder or glob of closed intervals; no files means that nothing has closed.
+
+    It fails if a file is zero bytes, or if all together are smaller than they are known to be.
+    """
+    sizes = [size for _, size in StoragePath(spark, location).data_files()]
+    if 0 in sizes or sum(sizes) < least_bytes:
+        raise MissingDataError(f"{location} has missing, cut or zero-byte files")
+    return scan_parquet(spark, INTERVAL_SCHEMA, [location] if sizes else [])
 
 
 def read_history(spark: SparkSession, open_table: str, closed_parts: str) -> History:
@@ -56,8 +64,14 @@ class StoreVersion(Version):
         return self.notes.get("applied_months", [])
 
     @property
-    def has_adopted_tables(self) -> bool:
-        return bool(self.notes.get("adopted_closed"))
+    def has_adopted_starts(self) -> bool:
+        """Whether intervals may have started before anything that the store's snapshots show."""
+        return self.notes.get("adopted_starts", False)
+
+    def adopted_tables_reach(self, month: str) -> bool:
+        """Whether intervals that last until ``month`` or longer may be in an adopted table."""
+        adopted = self.notes.get("adopted_closed")
+        return bool(adopted) and (adopted["before"] > month or OPEN not in self.parts(INTERVALS))
 
     @property
     def open_location(self) -> str | None:
@@ -66,23 +80,24 @@ class StoreVersion(Version):
     def snapshots(self, months: Sequence[str] | None = None) -> Snapshots:
         """The stored snapshots of the given months, or all of them.
 
-        One with an emptied file fails here, before it can close the intervals of what it lost.
+        A damaged one fails here, before it can close the intervals of what it lost.
         """
         stored = self.parts(SNAPSHOTS)
         months = stored if months is None else list(months)
         if missing := sorted(set(months) - set(stored)):
             raise MissingDataError(f"{self.root.uri} has no snapshot of {', '.join(missing)}")
-        for folder in self.folders(SNAPSHOTS, months):
-            require_files(self.spark, folder)
         return Snapshots(self.read(SNAPSHOTS, SNAPSHOT_SCHEMA, months), months)
 
     def open_table_is_readable(self) -> bool:
-        location = self.open_location
-        return location is not None and count_if_readable(self.spark, location) is not None
+        if self.open_location is None or self.damaged_parts(INTERVALS, [OPEN]):
+            return False
+        return count_if_readable(self.spark, self.open_location) is not None
 
     def open_table(self) -> DataFrame:
         if self.open_location is None:
             raise MissingDataError(f"{self.root.uri} has no open table")
+        if OPEN in self.parts(INTERVALS):
+            return self.read(INTERVALS, INTERVAL_SCHEMA, [OPEN])
         return read_open_table(self.spark, self.open_location)
 
     def closing_months(self) -> list[str]:
@@ -92,7 +107,7 @@ class StoreVersion(Version):
         """The closed intervals that are still read from an adopted table."""
         if not (adopted := self.notes.get("adopted_closed")):
             return scan_parquet(self.spark, INTERVAL_SCHEMA, [])
-        closed = read_closed_parts(self.spark, adopted["location"])
+        closed = read_closed_parts(self.spark, adopted["location"], adopted.get("bytes", 0))
         return closed.where(F.col("valid_to_month") < adopted["before"])
 
     def history(self, since: str = "") -> History:
@@ -107,7 +122,7 @@ class StoreVersion(Version):
             return scan_parquet(self.spark, INTERVAL_SCHEMA, [])
         return self.history().intervals()
 
-    def with_snapshots(self, snapshots: Snapshots) -> Self:
+    def with_snapshots(self, snapshots: Snapshots, compression: str = COMPRESSION) -> Self:
         """Write the snapshots, each replacing its month whole. An empty month is still recorded."""
         months = snapshots.months
         # Sorting is a third faster when it does not start with a column that is all the same.
@@ -115,7 +130,7 @@ class StoreVersion(Version):
         return (
             self.without(SNAPSHOTS, months)
             .with_folders(SNAPSHOTS, {month: [] for month in months})
-            .with_rows(SNAPSHOTS, snapshots.rows.select(SNAPSHOT_COLUMNS), part, order=PAIR)
+            .with_rows(SNAPSHOTS, snapshots.rows.select(SNAPSHOT_COLUMNS), part, PAIR, compression)
         )
 
     def with_open_table(self, open_table: DataFrame) -> Self:
@@ -144,7 +159,8 @@ class StoreVersion(Version):
         version = self.without(INTERVALS, [m for m in self.closing_months() if m >= month])
         if adopted := self.notes.get("adopted_closed"):
             adopted = adopted | {"before": min(adopted["before"], month)}
-        return version.with_notes(adopted_closed=adopted)
+            return version.with_notes(adopted_closed=adopted)
+        return version
 
     def without_adopted_tables(self) -> Self:
         return self.with_notes(adopted_open=None, adopted_closed=None)
@@ -175,6 +191,10 @@ class HistoryStore:
         if version.applied_months:
             raise JobError(f"{self.root} already holds a history")
         open_table = open_table and StoragePath(self.spark, open_table).absolute()
-        closed = {"location": StoragePath(self.spark, closed_parts).absolute(), "before": ENDLESS}
-        version = version.with_notes(adopted_open=open_table, adopted_closed=closed)
+        parts = StoragePath(self.spark, closed_parts)
+        size = sum(size for _, size in parts.data_files())
+        closed = {"location": parts.absolute(), "before": ENDLESS, "bytes": size}
+        version = version.with_notes(
+            adopted_open=open_table, adopted_closed=closed, adopted_starts=True
+        )
         return version.with_applied_months(map(require_month, applied_months)).publish()

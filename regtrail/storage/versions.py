@@ -7,7 +7,8 @@ each table, and writing the next such file is the only step that readers notice:
     <root>/<table>/<write id>/part=<part>/*.parquet
 
 A job that dies half-way therefore leaves the previous version intact, no job overwrites its own
-input, and a reader keeps the version it started with. Nothing is ever deleted.
+input, and a reader keeps the version it started with. Nothing is ever deleted. The file also has
+each folder's size as written, so a read notices files that were since lost, emptied or cut.
 """
 
 from __future__ import annotations
@@ -22,7 +23,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from regtrail.errors import ConcurrentWriteError
+from regtrail.errors import ConcurrentWriteError, MissingDataError
 from regtrail.storage.paths import StoragePath
 
 COMPRESSION = "zstd"
@@ -38,6 +39,7 @@ class Version:
     number: int = 0
     tables: dict[str, dict[str, list[str]]] = field(default_factory=dict)
     notes: dict[str, Any] = field(default_factory=dict)
+    sizes: dict[str, int] = field(default_factory=dict)
 
     @classmethod
     def latest(cls, spark: SparkSession, root: str) -> Self:
@@ -71,12 +73,35 @@ class Version:
             unused += [(self.root / table / name).uri for name in sorted(written - used)]
         return unused
 
-    def read(self, table: str, schema: str, parts: Iterable[str] | None = None) -> DataFrame:
-        """Scan the given parts as one table; the others are not even listed."""
+    def damaged_parts(self, table: str, parts: Iterable[str] | None = None) -> list[str]:
+        """Those of the given parts, or of all, whose files have changed in size."""
+        stored = self.tables.get(table, {})
+        return [
+            part
+            for part in (self.parts(table) if parts is None else parts)
+            if any(
+                folder in self.sizes and (self.root / folder).total_bytes() != self.sizes[folder]
+                for folder in stored.get(part, [])
+            )
+        ]
+
+    def read(self, table: str, schema: str, parts: Sequence[str] | None = None) -> DataFrame:
+        """Scan the given parts as one table; the others are not even listed.
+
+        A damaged part fails here, because Spark would read what is left of it without complaint.
+        """
+        if damaged := self.damaged_parts(table, parts):
+            where = f"{table}: {', '.join(damaged)}"
+            raise MissingDataError(f"{self.root.uri} has lost, cut or zero-byte files in {where}")
         return scan_parquet(self.spark, schema, self.folders(table, parts))
 
     def with_rows(
-        self, table: str, rows: DataFrame, part: Column | str = WHOLE, order: Sequence[str] = ()
+        self,
+        table: str,
+        rows: DataFrame,
+        part: Column | str = WHOLE,
+        order: Sequence[str] = (),
+        compression: str = COMPRESSION,
     ) -> Self:
         """Write ``rows`` and add them to the named ``part``, or each to the one a column names.
 
@@ -87,14 +112,15 @@ class Version:
         target = self.root / folder
         if isinstance(part, str):
             writer = (rows.orderBy(*order) if order else rows).write
-            writer.parquet((target / f"part={part}").uri, compression=COMPRESSION)
+            writer.parquet((target / f"part={part}").uri, compression=compression)
         else:
             rows = rows.withColumn("part", part)
             writer = (rows.orderBy("part", *order) if order else rows).write
-            writer.parquet(target.uri, partitionBy="part", compression=COMPRESSION)
-        written = [name for name in target.child_names() if name.startswith("part=")]
-        return self.with_folders(
-            table, {name.removeprefix("part="): [f"{folder}/{name}"] for name in written}
+            writer.parquet(target.uri, partitionBy="part", compression=compression)
+        names = [name for name in target.child_names() if name.startswith("part=")]
+        sizes = {f"{folder}/{name}": (target / name).total_bytes() for name in names}
+        return replace(self, sizes=self.sizes | sizes).with_folders(
+            table, {name.removeprefix("part="): [f"{folder}/{name}"] for name in names}
         )
 
     def new_folder(self, table: str) -> str:
@@ -121,10 +147,12 @@ class Version:
     def publish(self) -> Self:
         """Make this state the one that readers get."""
         number = self.number + 1
-        listing = json.dumps({"number": number, "tables": self.tables, "notes": self.notes})
-        if not (self.root / f"_versions/{number:08d}.json").create_text(listing):
+        used = {name for parts in self.tables.values() for part in parts.values() for name in part}
+        sizes = {folder: size for folder, size in self.sizes.items() if folder in used}
+        listing = {"number": number, "tables": self.tables, "notes": self.notes, "sizes": sizes}
+        if not (self.root / f"_versions/{number:08d}.json").create_text(json.dumps(listing)):
             raise ConcurrentWriteError(f"{self.root.uri} changed since version {self.number}")
-        return replace(self, number=number)
+        return replace(self, number=number, sizes=sizes)
 
 
 def scan_parquet(spark: SparkSession, schema: str, locations: Sequence[str]) -> DataFrame:

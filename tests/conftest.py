@@ -36,12 +36,18 @@ def spark(tmp_path_factory):
 @pytest.fixture(scope="session")
 def data_root() -> Path:
     """The folder that holds sf0.001, sf0.01 and sf0.1."""
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("set TEST_DATA_DIR to the folder of the sample tables", pytrace=False)
     return Path(os.environ["TEST_DATA_DIR"])
 
 
+def pytest_addoption(parser) -> None:
+    parser.addoption("--tables", default="sf0.01", help="the folder in TEST_DATA_DIR to query")
+
+
 @pytest.fixture(scope="session")
-def data_dir(data_root) -> str:
-    return str(data_root / "sf0.01")
+def data_dir(data_root, pytestconfig) -> str:
+    return str(data_root / pytestconfig.getoption("--tables", "sf0.01"))
 
 
 @pytest.fixture(scope="session")
