@@ -12,7 +12,7 @@ from regtrail.errors import JobError
 from regtrail.functions.codes import format_codes
 from regtrail.functions.text import split_tokens
 from regtrail.operators.requests import questions, rejections, upload_requests
-from regtrail.plans import build, repair
+from regtrail.plans import build, repair, update
 from regtrail.plans.serve import lookup
 from regtrail.session import start_session
 from regtrail.sources.export import export_answers
@@ -21,6 +21,7 @@ from regtrail.sources.uploads import load_uploads, read_uploads
 from regtrail.storage.health import require_files
 from regtrail.storage.scratch import materialize
 from regtrail.storage.store import SNAPSHOTS, HistoryStore
+from regtrail.storage.versions import COMPRESSION
 
 Command = Callable[[HistoryStore, argparse.Namespace], None]
 
@@ -46,13 +47,20 @@ def _build(store: HistoryStore, options: argparse.Namespace) -> None:
         result = build.history_from_catalog(store, pages, archives, *months)
     else:
         result = build.history_from_archives(store, archives, *months)
-    _conclude(store, options, result)
+    _status(store, options)
+    if result.stopped_at:
+        why = f"see {result.check.report}" if result.check.report else "it has no shards"
+        raise JobError(f"stopped before {result.stopped_at}: {why}")
 
 
 def _update(store: HistoryStore, options: argparse.Namespace) -> None:
-    """Apply the months that have landed since the store's last one."""
-    result = build.update_from_archives(store, list_files(store.spark, options.downloads))
-    _conclude(store, options, result)
+    """Load new downloads, apply the months that are complete, and merge late shards."""
+    archives = list_files(store.spark, options.downloads)
+    listed = store.spark.read.parquet(options.listed_shards) if options.listed_shards else None
+    result = update.update_from_archives(store, archives, listed, options.compression)
+    _status(store, options)
+    if result.stopped_at:
+        raise JobError(f"stopped before {result.stopped_at}: {result.describe_wait()}")
 
 
 def _adopt(store: HistoryStore, options: argparse.Namespace) -> None:
@@ -87,6 +95,11 @@ def _withdraw(store: HistoryStore, options: argparse.Namespace) -> None:
     repair.withdraw(store, options.month)
 
 
+def _restore(store: HistoryStore, options: argparse.Namespace) -> None:
+    """Rebuild lost and damaged parts of the closed history from the snapshots."""
+    print("rebuilt:", *repair.restore_history(store))
+
+
 def _status(store: HistoryStore, options: argparse.Namespace) -> None:
     """Show what the store holds."""
     version = store.current()
@@ -102,13 +115,6 @@ def _unused(store: HistoryStore, options: argparse.Namespace) -> None:
     print(*store.current().unused_folders(), sep="\n")
 
 
-def _conclude(store: HistoryStore, options: argparse.Namespace, result: build.BuildResult) -> None:
-    _status(store, options)
-    if result.stopped_at:
-        why = f"see {result.check.report}" if result.check.report else "it has no shards"
-        raise JobError(f"stopped before {result.stopped_at}: {why}")
-
-
 def _keys_in_files(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     if options.text:
         lines = spark.read.text(require_files(spark, options.text))
@@ -138,7 +144,10 @@ def _parser() -> argparse.ArgumentParser:
     sub.add_argument("--end", metavar="MONTH", help="the last month; by default the newest")
     sub.add_argument("--listings", help="a table of index pages naming the published months")
 
-    command(_update).add_argument("--downloads", required=True, help="the folder of month folders")
+    sub = command(_update)
+    sub.add_argument("--downloads", required=True, help="the folder of month folders")
+    sub.add_argument("--listed-shards", help="a table of release_month, file_name to wait for")
+    sub.add_argument("--compression", default=COMPRESSION, help="the snapshots' Parquet codec")
 
     sub = command(_adopt)
     sub.add_argument("--open-table", required=True, help="a Parquet file or folder")
@@ -159,6 +168,7 @@ def _parser() -> argparse.ArgumentParser:
     command(_compact)
     command(_rollback).add_argument("month")
     command(_withdraw).add_argument("month")
+    command(_restore)
     command(_status)
     command(_unused)
     return parser

@@ -116,14 +116,26 @@ def explode_runs(present: DataFrame) -> DataFrame:
 
 def without_repeats(snapshots: Snapshots, keys: Sequence[str] = PAIR) -> Snapshots:
     """Each ``keys`` once per month. ``distinct`` would keep an entry per month while it works."""
-    runs = explode_runs(presence(snapshots, keys))
-    months = F.explode(snapshots.months_from(F.col("first"), F.col("last")))
-    return Snapshots(runs.select(months.alias("snapshot_month"), *keys), snapshots.months)
+    return snapshots_from_presence(presence(snapshots, keys), snapshots, keys)
 
 
 def build_intervals(snapshots: Snapshots, keys: Sequence[str] = PAIR) -> DataFrame:
     """One interval per maximal run of published months holding the ``keys``; ends inclusive."""
-    return explode_runs(presence(snapshots, keys)).select(
+    return intervals_from_presence(presence(snapshots, keys), snapshots, keys)
+
+
+def snapshots_from_presence(
+    present: DataFrame, snapshots: Snapshots, keys: Sequence[str] = PAIR
+) -> Snapshots:
+    months = F.explode(snapshots.months_from(F.col("first"), F.col("last")))
+    rows = explode_runs(present).select(months.alias("snapshot_month"), *keys)
+    return Snapshots(rows, snapshots.months)
+
+
+def intervals_from_presence(
+    present: DataFrame, snapshots: Snapshots, keys: Sequence[str] = PAIR
+) -> DataFrame:
+    return explode_runs(present).select(
         *keys,
         snapshots.month_at("first").alias("valid_from_month"),
         snapshots.closing_month_at("last").alias("valid_to_month"),

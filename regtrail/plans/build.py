@@ -1,8 +1,8 @@
 """From dumps to stored snapshots and history."""
 
 import logging
-from collections.abc import Callable, Sequence
-from dataclasses import dataclass, replace
+from collections.abc import Sequence
+from dataclasses import dataclass
 from itertools import takewhile
 
 from pyspark.sql import DataFrame
@@ -12,18 +12,26 @@ from regtrail.errors import MissingDataError
 from regtrail.functions.months import require_month, select_months
 from regtrail.operators.catalog import latest_releases
 from regtrail.operators.records import monthly_mentions
-from regtrail.operators.snapshots import Snapshots, distinct_months, without_repeats
-from regtrail.plans.upkeep import build_history, catch_up
+from regtrail.operators.snapshots import (
+    Snapshots,
+    distinct_months,
+    intervals_from_presence,
+    presence,
+    snapshots_from_presence,
+    without_repeats,
+)
+from regtrail.plans.upkeep import build_history, stage_intervals
 from regtrail.schemas import PAIR_FIELDS
 from regtrail.sources.archives import (
+    DOWNLOAD,
+    Unpacked,
     damaged_shards,
-    inspect_archives,
     is_damaged,
     is_shard,
-    read_shards,
+    unpack_shards,
 )
-from regtrail.storage.scratch import materialize, write_report
-from regtrail.storage.store import SNAPSHOTS, HistoryStore, StoreVersion
+from regtrail.storage.scratch import scratch_scope, scratch_table, write_report
+from regtrail.storage.store import DOWNLOADS, SNAPSHOTS, WAITING_PAIRS, HistoryStore, StoreVersion
 
 log = logging.getLogger(__name__)
 
@@ -53,9 +61,8 @@ def snapshots_from_records(
     """Store the snapshot of each given ``dump_month``, or of all. Other months are left alone."""
     if months is None:
         months = distinct_months(records, "dump_month")
-    months = sorted(map(require_month, months))
-    mentions = monthly_mentions(records.where(F.col("dump_month").isin(months)))
-    return store.current().with_snapshots(without_repeats(Snapshots(mentions, months))).publish()
+    mentions = _mentions(records, sorted(map(require_month, months)))
+    return store.current().with_snapshots(without_repeats(mentions)).publish()
 
 
 def bootstrap(store: HistoryStore, records: DataFrame, month: str) -> StoreVersion:
@@ -75,7 +82,19 @@ def backfill(
 ) -> StoreVersion:
     """Store the snapshots and the whole history of the dumps from ``start`` to ``end``."""
     months = select_months(distinct_months(records, "dump_month"), start, end)
-    return build_history(store, snapshots_from_records(store, records, months).snapshots(months))
+    return stage_snapshots_and_history(store.current(), _mentions(records, months)).publish()
+
+
+def stage_snapshots_and_history(version: StoreVersion, mentions: Snapshots) -> StoreVersion:
+    """Write the snapshots and the history of pairs that may repeat, both from one aggregation."""
+    present = scratch_table(presence(mentions))
+    version = version.with_snapshots(snapshots_from_presence(present.rows, mentions))
+    intervals = intervals_from_presence(present.rows, mentions)
+    # The check needs only the last month, and takes it as written.
+    stored = Snapshots(version.snapshots(mentions.months[-1:]).rows, mentions.months)
+    version = stage_intervals(version, intervals, stored)
+    present.discard()
+    return version
 
 
 def landed_months(archives: DataFrame) -> list[str]:
@@ -83,9 +102,8 @@ def landed_months(archives: DataFrame) -> list[str]:
     return distinct_months(archives.where(is_shard()), "folder_name")
 
 
-def check_shards(store: HistoryStore, archives: DataFrame, months: Sequence[str]) -> ShardCheck:
-    """Verify every shard of ``months``, and list the damaged ones in a report in the store."""
-    inspected = materialize(inspect_archives(_shards_of(archives, months)))
+def check_shards(store: HistoryStore, inspected: DataFrame, months: Sequence[str]) -> ShardCheck:
+    """Judge ``months`` by their shards' ``status``, and report the damaged ones in the store."""
     damage = dict(inspected.groupBy("folder_name").agg(F.count_if(is_damaged())).collect())
     ready = [month for month in months if damage.get(month) == 0]
     failed = [month for month in months if month not in ready]
@@ -112,8 +130,12 @@ def snapshots_from_archives(
     months = landed if months is None else sorted(map(require_month, months))
     if absent := [month for month in months if month not in landed]:
         raise MissingDataError(f"there are no shards of {', '.join(absent)}")
-    check = check_shards(store, archives, months)
-    return BuildResult(_store_snapshots(store, archives, check.ready_months), check)
+    with scratch_scope():
+        unpacked = _unpack_months(archives, months)
+        check = check_shards(store, unpacked.statuses(), months)
+        ready = check.ready_months
+        version = snapshots_from_records(store, unpacked.records_of_months(ready), ready)
+    return BuildResult(version, check)
 
 
 def history_from_archives(
@@ -133,34 +155,26 @@ def history_from_catalog(
     return _build(store, archives, select_months(published, start, end))
 
 
-def update_from_archives(store: HistoryStore, archives: DataFrame) -> BuildResult:
-    """The scheduled run: store and apply the months that have landed since the store's last."""
-    standing = max(store.current().applied_months, default="")
-    return _build(store, archives, [m for m in landed_months(archives) if m > standing], catch_up)
-
-
-def _build(
-    store: HistoryStore,
-    archives: DataFrame,
-    months: Sequence[str],
-    apply: Callable[[HistoryStore, Snapshots], StoreVersion] = build_history,
-) -> BuildResult:
+def _build(store: HistoryStore, archives: DataFrame, months: Sequence[str]) -> BuildResult:
     """Apply ``months`` up to the first that cannot be built; skipping it would falsify runs."""
-    check = check_shards(store, archives, months)
-    applied = list(takewhile(lambda month: month in check.ready_months, months))
-    result = BuildResult(store.current(), check, next(iter(check.failed_months), None))
-    if result.stopped_at:
-        log.warning("the history of %s stops before %s", store.root, result.stopped_at)
-    if not applied:
-        return result
-    snapshots = _store_snapshots(store, archives, applied).snapshots(applied)
-    return replace(result, version=apply(store, snapshots))
-
-
-def _store_snapshots(store: HistoryStore, archives: DataFrame, ready: list[str]) -> StoreVersion:
-    records = read_shards(_shards_of(archives, ready), PAIR_FIELDS)
-    return snapshots_from_records(store, records, ready)
-
-
-def _shards_of(archives: DataFrame, months: Sequence[str]) -> DataFrame:
-    return archives.where(is_shard() & F.col("folder_name").isin(*months))
+    with scratch_scope():
+        unpacked = _unpack_months(archives, months)
+        check = check_shards(store, unpacked.statuses(), months)
+        version, stopped_at = store.current(), next(iter(check.failed_months), None)
+        if stopped_at:
+            log.warning("the history of %s stops before %s", store.root, stopped_at)
+        if applied := list(takewhile(lambda month: month in check.ready_months, months)):
+            loaded = unpacked.statuses().where(F.col("folder_name").isin(applied))
+            version = version.without(WAITING_PAIRS).without(DOWNLOADS)
+            version = version.with_rows(DOWNLOADS, loaded.select(*DOWNLOAD, "status"))
+            mentions = _mentions(unpacked.records_of_months(applied), applied)
+            version = stage_snapshots_and_history(version, mentions).publish()
+    return BuildResult(version, check, stopped_at)
+
+
+def _mentions(records: DataFrame, months: list[str]) -> Snapshots:
+    return Snapshots(monthly_mentions(records.where(F.col("dump_month").isin(months))), months)
+
+
+def _unpack_months(archives: DataFrame, months: Sequence[str]) -> Unpacked:
+    return unpack_shards(archives.where(F.col("folder_name").isin(*months)), PAIR_FIELDS)

@@ -1,12 +1,14 @@
 """Queries that read dump files, turn them into snapshots and account for their quality."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 
 from regtrail.operators import quality
 from regtrail.operators.records import record_pairs
 from regtrail.plans import build
 from regtrail.queries.common import empty_store, lists_as_text
-from regtrail.schemas import PAIR_FIELDS
+from regtrail.schemas import PAIR_FIELDS, REGISTRY_FIELDS
 from regtrail.sources import archives
 from regtrail.sources.dumps import read_dump_files
 from regtrail.sources.tables import read_table
@@ -25,13 +27,12 @@ def list_month_shards(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def read_zipped_shards(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 30 fields of every record in the sound ZIP shards. The damaged ones are reported."""
-    return archives.read_shards(_sound_archives(spark, data_dir))
+    return _sound_records(spark, data_dir, REGISTRY_FIELDS)
 
 
 def union_shards(spark: SparkSession, data_dir: str) -> DataFrame:
     """The pairs of all sound shards side by side, before repeats are removed."""
-    records = archives.read_shards(_sound_archives(spark, data_dir), PAIR_FIELDS)
-    return record_pairs(records, *quality.SHARD)
+    return record_pairs(_sound_records(spark, data_dir, PAIR_FIELDS), *quality.SHARD)
 
 
 def audit_shard_archives(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -81,10 +82,10 @@ def _archives(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "shard_archives")
 
 
-def _sound_archives(spark: SparkSession, data_dir: str) -> DataFrame:
-    files = _archives(spark, data_dir)
-    damaged = archives.damaged_shards(archives.inspect_archives(files))
-    return archives.without_shards(files, write_report(damaged, "damaged-shards"))
+def _sound_records(spark: SparkSession, data_dir: str, fields: Sequence[str]) -> DataFrame:
+    unpacked = archives.unpack_shards(_archives(spark, data_dir), fields)
+    write_report(archives.damaged_shards(unpacked.statuses()), "damaged-shards")
+    return unpacked.records()
 
 
 def _records(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -7,7 +7,7 @@ from regtrail.errors import MissingDataError
 from regtrail.functions.months import month_of, select_months
 from regtrail.operators.intervals import find_overlaps
 from regtrail.operators.snapshots import Snapshots, distinct_months
-from regtrail.plans import build, repair, upkeep
+from regtrail.plans import build, repair, update, upkeep
 from regtrail.queries.common import adopted_store, empty_store
 from regtrail.sources.tables import read_intervals, read_snapshots, read_table, table_location
 from regtrail.storage.store import HistoryStore
@@ -45,6 +45,25 @@ def build_history_from_catalog(
     return result.version.intervals()
 
 
+def update_from_archives(
+    spark: SparkSession, data_dir: str, standing: str = "2025-01", first_run_at: str = "2025-05-01"
+) -> DataFrame:
+    """Two scheduled runs on the interval tables, and the store after each, by ``run_no``.
+
+    The first sees what had landed before ``first_run_at``, the second everything.
+    """
+    archives, listed = (
+        read_table(spark, data_dir, t) for t in ("incoming_shards", "listed_shards")
+    )
+    early = archives.where(F.col("landed_at") < F.to_timestamp_ntz(F.lit(first_run_at)))
+    store = adopted_store(spark, data_dir, [standing])
+    first, second = (
+        update.update_from_archives(store, landed, listed).version.intervals()
+        for landed in (early, archives)
+    )
+    return first.select(F.lit(1).alias("run_no"), "*").union(second.select(F.lit(2), "*"))
+
+
 def advance_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Apply the next snapshot to interval tables that stand at the earliest one."""
     snapshots = read_snapshots(spark, data_dir)

@@ -22,6 +22,7 @@ from regtrail.sources.files import FileRow, content_column, open_file
 
 BLOCK_BYTES = 1 << 20
 BLOCKS_PER_BATCH = 16
+SOUND = "ok"
 
 _WHOLE_RECORDS = re.compile(rf"(?:{RECORD}\r?\n)*+".encode())
 # Whether this quote closes a field or is a stray one, a new field starts after the semicolon.
@@ -29,6 +30,10 @@ _CERTAIN_FIELD_START = re.compile(rb'[^;\n"]";')
 _BYTE_ORDER_MARK = "\N{ZERO WIDTH NO-BREAK SPACE}"
 
 
+class DamagedFile(Exception):
+    """A file cannot be read to its end. The message is its status."""
+
+
 def read_dump_files(
     files: DataFrame, tag: str = "file_path", fields: Sequence[str] = REGISTRY_FIELDS
 ) -> DataFrame:
@@ -38,38 +43,52 @@ def read_dump_files(
         with open_file(file) as stream:
             yield from cut_blocks(stream)
 
-    return read_records(files.select(*{tag, content_column(files)}), [tag], file_blocks, fields)
+    blocks = parse_blocks(files.select(*{tag, content_column(files)}), [tag], file_blocks, fields)
+    return spread_records(blocks, [tag])
 
 
-def read_records(
+def parse_blocks(
     files: DataFrame,
     tags: Sequence[str],
     blocks_of: Callable[[FileRow], Iterable[bytes]],
     fields: Sequence[str],
 ) -> DataFrame:
-    """The ``tags`` of each file with the ``fields`` of every record in its blocks.
+    """The text ``tags`` of each file with ``block_no, record_count, records`` of each block.
 
-    Empty and missing fields are null, and fields beyond the thirtieth are ignored.
+    A last row without records gives the file's ``status``: sound, or the ``DamagedFile`` that
+    ``blocks_of`` raised. Empty and missing fields are null; those beyond the thirtieth are ignored.
     """
 
+    def parse_file(file: FileRow, parse: BlockParser) -> Iterator[tuple]:
+        labels, status = [file[tag] for tag in tags], SOUND
+        try:
+            for block_no, block in enumerate(blocks_of(file)):
+                yield *labels, None, block_no, parse(block)
+        except DamagedFile as damage:
+            status = str(damage)
+        yield *labels, status, -1, parse.schema.empty_table()
+
     def parse_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         parse = BlockParser(fields)
-        parsed = (
-            (*(file[tag] for tag in tags), block_no, parse(block))
-            for batch in batches
-            for file in batch.to_pylist()
-            for block_no, block in enumerate(blocks_of(file))
-        )
+        opened = (file for batch in batches for file in batch.to_pylist())
+        parsed = (block for file in opened for block in parse_file(file, parse))
         for blocks in batched(parsed, BLOCKS_PER_BATCH):
-            *labels, tables = zip(*blocks)
-            records = pa.concat_tables(tables).combine_chunks().to_struct_array().combine_chunks()
+            *labels, numbers, tables = zip(*blocks)
+            values = [column.combine_chunks() for column in pa.concat_tables(tables).columns]
             offsets = pa.array(accumulate(map(len, tables), initial=0), pa.int32())
-            columns = [*map(pa.array, labels), pa.ListArray.from_arrays(offsets, records)]
-            yield pa.record_batch(columns, [*tags, "block_no", "records"])
+            records = pa.ListArray.from_arrays(offsets, pa.StructArray.from_arrays(values, fields))
+            columns = [*(pa.array(label, pa.string()) for label in labels), pa.array(numbers)]
+            names = [*tags, "status", "block_no", "record_count", "records"]
+            yield pa.record_batch([*columns, records.value_lengths(), records], names)
+
+    records = f"records array<struct<{text_schema(*fields)}>>"
+    schema = f"{text_schema(*tags, 'status')}, block_no bigint, record_count int, {records}"
+    return files.mapInArrow(parse_partition, schema)
+
 
-    schema = f"{text_schema(*tags)}, block_no bigint, records array<struct<{text_schema(*fields)}>>"
-    blocks = files.mapInArrow(parse_partition, schema).repartition(*tags, "block_no")
-    return blocks.select(*tags, F.inline("records"))
+def spread_records(blocks: DataFrame, tags: Sequence[str]) -> DataFrame:
+    """The ``tags`` and fields of every record of parsed ``blocks``, dealt over the cluster."""
+    return blocks.repartition(*tags, "block_no").select(*tags, F.inline("records"))
 
 
 def cut_blocks(stream: BinaryIO, block_bytes: int = BLOCK_BYTES) -> Iterator[bytes]:
@@ -98,7 +117,7 @@ class BlockParser:
     """
 
     def __init__(self, fields: Sequence[str]) -> None:
-        self._schema = pa.schema((name, pa.string()) for name in fields)
+        self.schema = pa.schema((name, pa.string()) for name in fields)
         self._ragged: list[str] = []
         self._layout = csv.ReadOptions(column_names=REGISTRY_FIELDS, use_threads=False)
         self._dialect = csv.ParseOptions(
@@ -106,7 +125,7 @@ class BlockParser:
         )
         self._columns = csv.ConvertOptions(
             include_columns=fields,
-            column_types=self._schema,
+            column_types=self.schema,
             null_values=[""],
             strings_can_be_null=True,
         )
@@ -138,4 +157,4 @@ class BlockParser:
                 parts = re.findall(f";{FIELD_PARTS}", f";{record}")
                 values = (quoted.replace('""', '"') + plain or None for quoted, plain in parts)
                 rows.append(dict(zip(REGISTRY_FIELDS, values)))
-        return pa.Table.from_pylist(rows, self._schema)
+        return pa.Table.from_pylist(rows, self.schema)

@@ -8,14 +8,15 @@ from regtrail.schemas import INTERVAL_SCHEMA, REGISTRY_SCHEMA, SNAPSHOT_SCHEMA
 from regtrail.storage.store import read_history, read_open_table
 
 _REQUEST = "request_id bigint, as_of string, submitted_at timestamp_ntz"
+_DOWNLOAD = "folder_name string, file_name string, landed_at timestamp_ntz, file_bytes binary"
 
 TABLE_SCHEMAS = {
     "establishments": (
         f"dump_month string, shard_name string, landed_at timestamp_ntz, {REGISTRY_SCHEMA}"
     ),
-    "shard_archives": (
-        "folder_name string, file_name string, landed_at timestamp_ntz, file_bytes binary"
-    ),
+    "shard_archives": _DOWNLOAD,
+    "incoming_shards": _DOWNLOAD,
+    "listed_shards": "release_month string, file_name string",
     "shard_extracts": "file_path string, file_bytes binary",
     "index_pages": (
         "crawl_id bigint, mirror_rank int, base_url string, url string,"

@@ -102,6 +102,8 @@ def _tables(chance: random.Random) -> dict[str, list]:
             for name in some([*SHARDS, "Other0.zip"], 0.6)
         ],
         "shard_extracts": [],
+        "incoming_shards": [],
+        "listed_shards": [],
         "index_pages": repeated(pages),
         "monthly_pairs": repeated(snapshots),
         "open_intervals": [(*pair, pick(STORED_MONTHS), None) for pair in some(pairs, 0.7)],

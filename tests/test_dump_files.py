@@ -6,17 +6,15 @@ from zipfile import ZIP_STORED
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
-from pyspark.errors import PythonException
 from pyspark.sql import functions as F
 
 from regtrail import MissingDataError, list_files
 from regtrail.schemas import REGISTRY_FIELDS
 from regtrail.sources.archives import (
-    damaged_shards,
     inspect_archives,
     read_shards,
+    unpack_shards,
     with_month_ready,
-    without_shards,
 )
 from regtrail.sources.dumps import BlockParser, cut_blocks, read_dump_files
 from tests import brute_force
@@ -146,13 +144,17 @@ def test_every_file_gets_a_status(archives):
 
 
 def test_only_the_first_data_member_of_sound_shards_is_read(archives):
-    sound = without_shards(archives, damaged_shards(inspect_archives(archives)))
-    records = read_shards(sound, block_bytes=64).select("dump_month", "cnpj_basico")
+    unpacked = unpack_shards(archives, block_bytes=64)
+    shards = inspect_archives(archives).where("status NOT IN ('not_shard', 'bad_folder')")
+    assert bag(unpacked.statuses().select(shards.columns[:3])) == bag(
+        r[:3] for r in shards.collect()
+    )
+    records = unpacked.records().select("dump_month", "cnpj_basico")
     assert bag(records) == {("2024-01", "1"): 500, ("2024-03", "1"): 500}
 
 
 def test_damage_that_was_not_left_out_fails_the_read(spark):
-    with pytest.raises(PythonException, match="Bad CRC"):
+    with pytest.raises(MissingDataError, match="Estabelecimentos0.zip is damaged: corrupt"):
         read_shards(frame(spark, "shard_archives", [shard("2024-01", BAD_CHECKSUM)])).count()
 
 
