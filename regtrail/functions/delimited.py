@@ -82,6 +82,14 @@ def split_fields(record: Column, delimiter: Column) -> Column:
     return F.when(is_plain, F.split(record, delimiter)).otherwise(matched)
 
 
+def nth_fields(block: Column, delimiter: Column, place: Column) -> Column:
+    """Of each record of a data block, the unquoted field at ``place``; empty if there is none."""
+    before = _for_delimiter(rf"(?!\z)(?:(?:{_FIELD};){{", delimiter)
+    after = _for_delimiter(f"}}+({_FIELD})|{_FIELD})(?:;{_FIELD})*+{_LINE_ENDS}", delimiter)
+    pattern = F.concat(before, place.cast("string"), after)
+    return F.transform(F.regexp_extract_all(block, pattern, 1), _unquote)
+
+
 def _unquote(field: Column) -> Column:
     opening = rf'\A"({_QUOTED})"?'
     quoted = F.replace(F.regexp_extract(field, opening, 1), F.lit('""'), F.lit('"'))

@@ -8,6 +8,7 @@ whose status says why, so that it is reported and never stops the others.
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from regtrail.functions.cells import column_texts, data_rows, stored_cells
 from regtrail.functions.keys import KEY_WIDTH, normalize_key
 from regtrail.functions.months import as_of_month
 from regtrail.functions.text import has_digits, split_tokens
@@ -69,9 +70,7 @@ def upload_requests(blocks: DataFrame, detect_column: bool = False) -> DataFrame
     unknown_column = F.size("key_columns") == 0
     fault = F.coalesce("fault", F.when(unknown_column, "unknown_column"))
     found = F.format_string("no column '%s' among %s", wanted, F.to_json(header))
-    cells = F.flatten(
-        F.transform("key_columns", lambda at: F.transform("rows", lambda row: _cell(row, at)))
-    )
+    cells = column_texts(F.col("key_columns"))
     blocks = blocks.withColumn("key_columns", key_columns)
     return _request_table(blocks, cells, fault, F.when(unknown_column, found))
 
@@ -124,15 +123,23 @@ def triage(requests: DataFrame) -> DataFrame:
 
 def score_key_columns(blocks: DataFrame, min_digits: int = KEY_WIDTH) -> DataFrame:
     """Per upload and column, the ``hits``: how many cells hold at least ``min_digits`` digits."""
-
-    def score(name: Column, at: Column) -> Column:
-        hits = F.size(F.filter("rows", lambda row: has_digits(_cell(row, at), min_digits)))
-        return F.struct((at + 1).alias("column_no"), name.alias("column_name"), hits.alias("hits"))
-
+    # Without a threshold every row scores, even where it has no cell.
+    given = F.lit(0) if min_digits else data_rows()
+    scoring = F.filter(stored_cells(), lambda cell: has_digits(cell["text"], min_digits))
+
+    def entry(place: Column, name: Column, hits: Column) -> Column:
+        return F.struct((place + 1).alias("column_no"), name.alias("name"), hits.alias("hits"))
+
+    entries = F.transform("header", lambda name, place: entry(place, name, given))
+    if min_digits:
+        unnamed = F.lit(None).cast("string")
+        hits = F.transform(scoring, lambda cell: entry(cell["place"], unnamed, F.lit(1)))
+        entries = F.concat(entries, hits)
     return (
-        blocks.select("request_id", F.inline(F.transform("header", score)))
-        .groupBy("request_id", "column_no", "column_name")
-        .agg(F.zeroifnull(F.sum("hits")).alias("hits"))
+        blocks.select("request_id", F.inline(entries))
+        .groupBy("request_id", "column_no")
+        .agg(F.max("name").alias("column_name"), F.sum("hits").alias("hits"))
+        .where(F.col("column_name").isNotNull())
     )
 
 
@@ -140,7 +147,3 @@ def choose_key_columns(scores: DataFrame) -> DataFrame:
     """Mark as ``chosen`` each upload's column with the most hits, the leftmost on a tie."""
     best_first = Window.partitionBy("request_id").orderBy(F.desc("hits"), "column_no")
     return scores.withColumn("chosen", F.row_number().over(best_first) == 1)
-
-
-def _cell(row: Column, at: Column) -> Column:
-    return F.coalesce(F.get(row, at), F.lit(""))
