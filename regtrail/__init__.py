@@ -14,13 +14,13 @@ from regtrail.plans.build import (
     history_from_catalog,
     snapshots_from_archives,
     snapshots_from_records,
-    update_from_archives,
 )
-from regtrail.plans.repair import compact, merge_late_records, roll_back, withdraw
+from regtrail.plans.repair import compact, merge_late_records, restore_history, roll_back, withdraw
 from regtrail.plans.serve import lookup, serve
+from regtrail.plans.update import update_from_archives
 from regtrail.plans.upkeep import advance, build_history, catch_up, recover_open_table
 from regtrail.session import start_session
-from regtrail.sources.export import export_answers
+from regtrail.sources.export import deliver_answers, export_answers
 from regtrail.sources.files import list_files, watch_files
 from regtrail.storage.store import HistoryStore, read_history
 
@@ -41,6 +41,7 @@ __all__ = [
     "build_history",
     "catch_up",
     "compact",
+    "deliver_answers",
     "export_answers",
     "history_from_archives",
     "history_from_catalog",
@@ -49,6 +50,7 @@ __all__ = [
     "merge_late_records",
     "read_history",
     "recover_open_table",
+    "restore_history",
     "roll_back",
     "serve",
     "snapshots_from_archives",

@@ -20,7 +20,7 @@ from regtrail.functions.months import (
 )
 from regtrail.operators.intervals import History, covers, interval_end, is_open, merge_intervals
 from regtrail.operators.skew import spread_join
-from regtrail.schemas import PAIR
+from regtrail.schemas import INTERVAL_COLUMNS, PAIR
 
 
 def for_keys(rows: DataFrame, keys: DataFrame) -> DataFrame:
@@ -46,20 +46,30 @@ def codes_as_of(history: History, keys: DataFrame, month: str) -> DataFrame:
     return codes_of(history.as_of(month).intervals(), keys)
 
 
-def answer_items(history: History, items: DataFrame) -> DataFrame:
+def earliest_month() -> Column:
+    """The earliest ``as_of_month`` asked about; later than every month if there is none."""
+    month = F.col("as_of_month")
+    return F.coalesce(min_month(F.when(month != CURRENT, month)), F.lit(ENDLESS))
+
+
+def answer_items(history: History, items: DataFrame, earliest: str | None = None) -> DataFrame:
     """Add ``cnaes`` to requested items that each have their own ``as_of_month``.
 
     Each distinct question is answered once, however many requests ask it, and the answers are
     handed back spread by request, since one establishment may dominate the traffic. An item with
-    a null month gets null codes. ``items`` is read several times, so it should be materialized.
+    a null month gets null codes. ``items`` is read several times, so it should be materialized;
+    its ``earliest_month`` can be measured on that occasion.
     """
     month = F.col("as_of_month")
     questions = items.select("cnpj", "as_of_month").distinct()
-    earliest = items.where(month != CURRENT).agg(min_month(month)).first()[0] or ENDLESS
+    earliest = earliest or items.agg(earliest_month()).first()[0]
+    # Joined one by one, tables that are bucketed by key stay in place. Their union would not.
+    still_open, closed = (
+        table.select(INTERVAL_COLUMNS).join(questions, "cnpj")
+        for table in (history.open, history.closed.where(F.col("valid_to_month") >= earliest))
+    )
     answers = (
-        History(history.open, history.closed.where(F.col("valid_to_month") >= earliest))
-        .intervals()
-        .join(questions, "cnpj")
+        still_open.union(closed)
         .where(F.when(month == CURRENT, is_open()).otherwise(covers(month)))
         .groupBy("cnpj", "as_of_month")
         .agg(collect_codes().alias("cnaes"))

@@ -1,49 +1,97 @@
-"""Lookup answers as CSV, for use outside the cluster."""
+"""Lookup answers as CSV files at fixed locations, for use outside the cluster."""
 
+import uuid
+from collections.abc import Iterator
+from itertools import groupby
+from operator import itemgetter
+
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from regtrail.errors import MissingDataError
 from regtrail.functions.codes import format_codes, split_codes
-from regtrail.storage.versions import WHOLE, Version
+from regtrail.storage.delivery import delivering, is_delivery
+from regtrail.storage.paths import TemporaryFolder, arrow_file_system
 
-EXPORT = "answers"
 HEADER = "cnpj,cnaes"
+LINE_END = "\r\n"
 # UTF-8 with CRLF, quoted only where a value holds a comma: what spreadsheets expect.
-CSV_OPTIONS = {"header": True, "encoding": "UTF-8", "lineSep": "\r\n", "emptyValue": ""}
+CSV_OPTIONS = {"header": True, "encoding": "UTF-8", "lineSep": LINE_END, "emptyValue": ""}
 
 
-def export_answers(answers: DataFrame, root: str) -> str:
-    """Write ``cnpj, cnaes`` as CSV files sorted by key, and return the folder that holds them.
+def export_answers(answers: DataFrame, folder: str) -> str:
+    """Write ``cnpj, cnaes`` as CSV files sorted by key, directly in ``folder``, and return that.
 
-    The export replaces an earlier one at ``root`` only once it is complete. It gets a folder of its
-    own, so that nobody picks up a mix of old and new files; :func:`current_export` finds it again.
+    The export takes the place of an earlier one only once it is complete.
     """
-    version = Version.latest(answers.sparkSession, root)
-    folder = version.new_folder(EXPORT)
     lines = answers.select("cnpj", format_codes("cnaes").alias("cnaes")).orderBy("cnpj")
-    lines.write.csv((version.root / folder).uri, **CSV_OPTIONS)
-    version = version.without(EXPORT).with_folders(EXPORT, {WHOLE: [folder]}).publish()
-    return version.folders(EXPORT)[0]
-
+    with delivering(answers.sparkSession, folder) as draft:
+        lines.write.csv(draft.uri, mode="append", **CSV_OPTIONS)
+    return str(folder)
 
-def current_export(spark: SparkSession, root: str) -> str:
-    """The folder of the latest complete export at ``root``."""
-    folders = Version.latest(spark, root).folders(EXPORT)
-    if not folders:
-        raise MissingDataError(f"there is no export at {root}")
-    return folders[0]
 
-
-def read_export(spark: SparkSession, root: str) -> DataFrame:
-    """The answers in the current export."""
-    rows = spark.read.csv(current_export(spark, root), "cnpj string, cnaes string", **CSV_OPTIONS)
+def read_export(spark: SparkSession, folder: str) -> DataFrame:
+    """The answers in an export."""
+    rows = spark.read.csv(_delivered(spark, folder), "cnpj string, cnaes string", **CSV_OPTIONS)
     return rows.withColumn("cnaes", split_codes(F.coalesce("cnaes", F.lit(""))))
 
 
-def read_export_lines(spark: SparkSession, root: str) -> DataFrame:
-    """``cnpj, line``: the raw data lines of the current export, as a recipient sees them."""
-    lines = spark.read.text(current_export(spark, root), lineSep=CSV_OPTIONS["lineSep"])
+def read_export_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """``cnpj, line``: the raw data lines of an export, as a recipient sees them."""
+    lines = spark.read.text(_delivered(spark, folder), lineSep=LINE_END)
     return lines.where(F.col("value") != HEADER).select(
         F.substring_index("value", ",", 1).alias("cnpj"), F.col("value").alias("line")
     )
+
+
+def deliver_answers(answers: DataFrame, folder: str) -> int:
+    """Give each request of ``request_id, cnpj, cnaes`` one file ``<request_id>.csv``; count them.
+
+    Spark's writer cannot name files, so tasks stream their requests' sorted lines into them. A file
+    gets its name only when it is whole, which makes a second attempt of a task harmless. The
+    delivery replaces the earlier one in ``folder`` altogether.
+    """
+    codes = format_codes("cnaes")
+    quoted = F.when(F.size("cnaes") > 1, F.concat(F.lit('"'), codes, F.lit('"'))).otherwise(codes)
+    line = F.concat("cnpj", F.lit(","), quoted, F.lit(LINE_END)).cast("binary").alias("line")
+    lines = answers.select("request_id", line).repartition("request_id")
+
+    with delivering(answers.sparkSession, folder) as draft:
+        unfinished = TemporaryFolder(draft)
+        locations = draft.uri, unfinished.uri
+        written = lines.sortWithinPartitions("request_id", "line").mapInArrow(
+            lambda batches: _write_answer_files(batches, *locations), "files long"
+        )
+        (files,) = written.agg(F.zeroifnull(F.sum("files"))).first()
+        unfinished.discard()
+    return files
+
+
+def read_delivered_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """``file_name, line_no, line`` of every CSV file of a delivery, headers included."""
+    files = spark.read.text(_delivered(spark, folder), wholetext=True, pathGlobFilter="*.csv")
+    lines = F.regexp_extract_all("value", F.lit(f"(.*){LINE_END}"), 1)
+    numbered = files.select("_metadata.file_name", F.posexplode(lines).alias("place", "line"))
+    return numbered.select("file_name", (F.col("place") + 1).cast("long").alias("line_no"), "line")
+
+
+def _write_answer_files(
+    batches: Iterator[pa.RecordBatch], folder: str, unfinished: str
+) -> Iterator[pa.RecordBatch]:
+    (files, folder), (_, unfinished) = arrow_file_system(folder), arrow_file_system(unfinished)
+    rows = (row for batch in batches for row in zip(*batch.to_pydict().values()))
+    count = 0
+    for count, (request_id, lines) in enumerate(groupby(rows, itemgetter(0)), 1):
+        attempt = f"{unfinished}/{uuid.uuid4().hex}"
+        with files.open_output_stream(attempt, buffer_size=1 << 16) as sink:
+            sink.write(f"{HEADER}{LINE_END}".encode())
+            sink.writelines(map(itemgetter(1), lines))
+        files.move(attempt, f"{folder}/{request_id}.csv")
+    yield pa.record_batch({"files": [count]})
+
+
+def _delivered(spark: SparkSession, folder: str) -> str:
+    if not is_delivery(spark, folder):
+        raise MissingDataError(f"nothing has been delivered to {folder}")
+    return str(folder)

@@ -1,15 +1,16 @@
 from pathlib import Path
 
 import pytest
+from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
-from regtrail import MissingDataError, export_answers, lookup
-from regtrail.sources.export import current_export, read_export
-from tests.support import A, B, C, bag, history_of
+from regtrail import JobError, MissingDataError, deliver_answers, export_answers, lookup
+from regtrail.sources.export import read_delivered_lines, read_export
+from tests.support import A, B, C, bag, frame, history_of
 
 
 def contents(folder: str) -> list[bytes]:
-    return [file.read_bytes() for file in sorted(Path(folder).glob("*.csv"))]
+    return [file.read_bytes() for file in sorted(Path(folder).rglob("*.csv"))]
 
 
 def test_exact_bytes_and_reading_them_back(spark, tmp_path):
@@ -19,13 +20,43 @@ def test_exact_bytes_and_reading_them_back(spark, tmp_path):
     assert bag(read_export(spark, root)) == bag(answers)
 
 
-def test_a_new_export_replaces_the_earlier_one(spark, tmp_path):
+def test_a_new_export_replaces_the_earlier_one_once_it_is_complete(spark, tmp_path):
     with pytest.raises(MissingDataError):
-        current_export(spark, tmp_path)
+        read_export(spark, tmp_path)
     export_answers(lookup(history_of(spark), [A]), tmp_path)
-    newer = export_answers(lookup(history_of(spark), [B]), tmp_path)
-    assert current_export(spark, tmp_path) == newer
-    assert bag(read_export(spark, tmp_path)) == bag([(B, [])])
+    newer = lookup(history_of(spark), [B])
+    export_answers(newer, tmp_path)
+    with pytest.raises(PySparkException):
+        export_answers(newer.where(F.raise_error(F.lit("made up for the test")).isNull()), tmp_path)
+    assert contents(tmp_path) == [f"cnpj,cnaes\r\n{B},\r\n".encode()]
+
+
+def test_a_folder_with_other_content_is_left_alone(spark, tmp_path):
+    (tmp_path / "mine.csv").write_bytes(b"keep")
+    with pytest.raises(JobError, match="neither empty nor"):
+        export_answers(lookup(history_of(spark), [A]), tmp_path)
+    assert contents(tmp_path) == [b"keep"]
+
+
+def test_each_request_gets_one_file_and_nothing_of_an_earlier_delivery_stays(spark, tmp_path):
+    rows = [(7, A, ["1", "2"]), (7, C, ["3"]), (7, B, []), (12, B, [])]
+    answers = frame(spark, "request_id bigint, cnpj string, cnaes array<string>", rows)
+    folder = tmp_path / "new folder" / "answers"
+
+    def delivered() -> dict[str, str]:
+        files = folder.rglob("[!._]*")
+        return {str(file.relative_to(folder)): file.read_bytes().decode() for file in files}
+
+    seven = {"7.csv": f'cnpj,cnaes\r\n{C},3\r\n{B},\r\n{A},"1,2"\r\n'}
+    assert deliver_answers(answers, folder) == 2
+    assert delivered() == seven | {"12.csv": f"cnpj,cnaes\r\n{B},\r\n"}
+    deliver_answers(answers.where("request_id = 7"), folder)
+    assert delivered() == seven
+    assert bag(read_delivered_lines(spark, folder)) == bag(
+        ("7.csv", number, line) for number, line in enumerate(seven["7.csv"].split(), 1)
+    )
+    assert deliver_answers(answers.limit(0), folder) == 0
+    assert delivered() == {} and read_delivered_lines(spark, folder).isEmpty()
 
 
 def test_every_file_has_the_header_and_they_are_in_order(spark, tmp_path, configure):
