@@ -1,12 +1,12 @@
 """Queries that run a streaming job over a table until it is drained, and return what it stored."""
 
-from functools import partial
-
 from pyspark.sql import DataFrame, SparkSession
 
+from regtrail.operators.intervals import History
 from regtrail.queries.common import all_requested_keys, empty_store, lists_as_text
 from regtrail.sources.tables import read_intervals, read_open_intervals, stream_table
 from regtrail.storage.scratch import new_output_folder
+from regtrail.storage.serving import serving_copy
 from regtrail.streaming import alerts, dumps, requests
 from regtrail.streaming.batches import drain
 
@@ -48,7 +48,8 @@ def stream_lookup_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     """Answer requested items as they arrive, each once, and return the answers."""
     root = new_output_folder(spark, "answers")
     items = stream_table(spark, data_dir, "request_keys", BATCH_BYTES)
-    drain(requests.answer_requests(items, partial(read_intervals, data_dir=data_dir), root))
+    with serving_copy(read_intervals(spark, data_dir)) as history:
+        drain(requests.answer_requests(items, history, root))
     return lists_as_text(requests.read_answers(spark, root))
 
 
@@ -56,5 +57,7 @@ def stream_daily_request_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep daily traffic figures current while requested items arrive, and return them."""
     root = new_output_folder(spark, "traffic")
     items = stream_table(spark, data_dir, "request_keys", BATCH_BYTES)
-    drain(requests.keep_daily_figures(items, partial(read_open_intervals, data_dir=data_dir), root))
+    open_table = read_open_intervals(spark, data_dir)
+    with serving_copy(History(open_table, open_table.limit(0))) as history:
+        drain(requests.keep_daily_figures(items, lambda session: history(session).open, root))
     return requests.read_daily_figures(spark, root)

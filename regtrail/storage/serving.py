@@ -5,10 +5,17 @@ happens often, as in a busy stream of requests, it pays to shuffle once into tab
 From then on only the batches move.
 """
 
+import uuid
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
+from functools import partial
+
 from pyspark.sql import SparkSession
 
 from regtrail.operators.intervals import History
 from regtrail.schemas import PAIR
+from regtrail.storage.paths import TemporaryFolder
+from regtrail.storage.scratch import shared_folder
 from regtrail.storage.versions import COMPRESSION
 
 
@@ -26,3 +33,18 @@ def write_serving_copy(history: History, name: str, location: str, buckets: int)
 
 def read_serving_copy(spark: SparkSession, name: str) -> History:
     return History(spark.table(f"{name}_open"), spark.table(f"{name}_closed"))
+
+
+@contextmanager
+def serving_copy(history: History) -> Iterator[Callable[[SparkSession], History]]:
+    """A copy that lasts for the block, with a bucket per shuffle partition, and how to open it."""
+    spark, name = history.open.sparkSession, f"serving_{uuid.uuid4().hex}"
+    folder = TemporaryFolder(shared_folder(spark) / "scratch")
+    try:
+        buckets = int(spark.conf.get("spark.sql.shuffle.partitions"))
+        write_serving_copy(history, name, folder.uri, buckets)
+        yield partial(read_serving_copy, name=name)
+    finally:
+        for kind in ("open", "closed"):
+            spark.sql(f"DROP TABLE IF EXISTS {name}_{kind}")
+        folder.discard()

@@ -10,7 +10,7 @@ from regtrail.operators.snapshots import Snapshots
 from regtrail.schemas import SNAPSHOT_SCHEMA
 from regtrail.storage.versions import Version
 from regtrail.streaming.batches import for_each_batch
-from regtrail.streaming.dumps import require_ascending
+from regtrail.streaming.months import with_delivery
 
 ALERTS = "alerts"
 ALERTS_SCHEMA = (
@@ -32,11 +32,11 @@ def raise_alerts(pairs: DataFrame, watched: DataFrame, root: str) -> DataStreamW
     if WATCH_LIST not in first.tables:
         first.with_rows(WATCH_LIST, watched.select("cnpj")).publish()
 
-    def compare(batch: DataFrame) -> None:
+    def compare(batch: DataFrame, batch_id: int) -> None:
         version = Version.latest(batch.sparkSession, root)
         seen = version.notes.get("months", [])
         arrived = Snapshots.of(batch)
-        require_ascending(seen, arrived)
+        version = with_delivery(version, arrived, batch_id, seen)
         new = arrived.only([month for month in arrived.months if month not in seen])
         if not new.months:
             return

@@ -14,13 +14,13 @@ FOLDERS_PER_PART = 100
 
 
 def for_each_batch(
-    stream: DataFrame, root: str, handle: Callable[[DataFrame], object]
+    stream: DataFrame, root: str, handle: Callable[[DataFrame, int], object]
 ) -> DataStreamWriter:
-    """A writer that passes each batch to ``handle`` and keeps its progress below ``root``."""
+    """A writer that passes each batch and its id to ``handle``. Progress is kept in ``root``."""
 
     def run(batch: DataFrame, batch_id: int) -> None:
         with scratch_scope():
-            handle(batch)
+            handle(batch, batch_id)
 
     return stream.writeStream.option("checkpointLocation", f"{root}/_progress").foreachBatch(run)
 
@@ -35,12 +35,17 @@ def touched_parts(rows: DataFrame, part: Column) -> list[str]:
     return sorted(name for (name,) in rows.select(part).distinct().collect())
 
 
-def with_unseen_rows(
+def unseen_rows(
+    version: Version, table: str, rows: DataFrame, key: list[str], parts: list[str]
+) -> DataFrame:
+    """The ``rows`` whose ``key`` is not yet in ``parts``, the parts that they fall in."""
+    return rows_not_in(rows, version.read(table, rows.select(key).schema.toDDL(), parts), key)
+
+
+def with_added_rows(
     version: Version, table: str, rows: DataFrame, key: list[str], part: Column, parts: list[str]
 ) -> Version:
-    """Append the ``rows`` whose ``key`` is not yet in ``parts``, the parts that they fall in."""
-    schema = rows.schema.toDDL()
-    unseen = rows_not_in(rows, version.read(table, schema, parts), key)
+    """Append ``rows``, sorted by ``key``, to the ``parts`` that they fall in."""
     crowded = [name for name in parts if len(version.folders(table, [name])) >= FOLDERS_PER_PART]
-    written = unseen.unionByName(version.read(table, schema, crowded))
+    written = rows.unionByName(version.read(table, rows.schema.toDDL(), crowded))
     return version.without(table, crowded).with_rows(table, written, part, order=key)

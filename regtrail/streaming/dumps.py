@@ -7,23 +7,25 @@ from pyspark.sql.streaming import DataStreamWriter
 from regtrail.errors import JobError
 from regtrail.operators.records import key_and_code_fields, monthly_pairs
 from regtrail.operators.snapshots import Snapshots
-from regtrail.plans.upkeep import catch_up
-from regtrail.schemas import REGISTRY_SCHEMA, SNAPSHOT_COLUMNS
+from regtrail.plans.upkeep import stage_catch_up
+from regtrail.schemas import PAIR, REGISTRY_SCHEMA, SNAPSHOT_COLUMNS, text_schema
 from regtrail.sources.archives import (
+    DOWNLOAD,
     FILE,
     SOUND,
-    inspect_archives,
-    is_shard,
-    read_shards,
-    without_shards,
+    only_downloads,
+    shard_downloads,
+    unpack_shards,
 )
-from regtrail.storage.scratch import materialize
+from regtrail.sources.files import spread_files
+from regtrail.storage.scratch import materialize, scratch_table
 from regtrail.storage.store import SNAPSHOTS, HistoryStore
 from regtrail.storage.versions import Version
-from regtrail.streaming.batches import for_each_batch, touched_parts, with_unseen_rows
+from regtrail.streaming.batches import for_each_batch, touched_parts, unseen_rows, with_added_rows
+from regtrail.streaming.months import delivered_months, with_delivery
 
 LEDGER = "ledger"
-LEDGER_SCHEMA = "folder_name string, file_name string, loaded boolean, record_count bigint"
+LEDGER_SCHEMA = f"{text_schema(*DOWNLOAD)}, loaded boolean, record_count bigint"
 RECORDS = "records"
 RECORDS_SCHEMA = f"dump_month string, shard_name string, {REGISTRY_SCHEMA}"
 
@@ -31,32 +33,45 @@ RECORDS_SCHEMA = f"dump_month string, shard_name string, {REGISTRY_SCHEMA}"
 def load_landed_shards(archives: DataFrame, root: str) -> DataStreamWriter:
     """Append the records of each new shard to a raw table by month, and enter it in a ledger.
 
-    A damaged shard is entered as not loaded. Records and ledger are published together, and a
-    shard in the ledger is never read again, so each is loaded exactly once.
+    A damaged shard is entered as not loaded, and tried again when another download of it arrives.
+    Records and ledger are published together, and a loaded shard is never read again, so each is
+    loaded exactly once.
     """
 
-    def load(batch: DataFrame) -> None:
-        version = Version.latest(batch.sparkSession, root)
-        new = without_shards(batch, version.read(LEDGER, LEDGER_SCHEMA))
-        is_sound = (F.col("status") == SOUND).alias("loaded")
-        arrived = materialize(inspect_archives(new).groupBy(*FILE, is_sound).count())
-        sound = batch.join(arrived.where("loaded"), FILE, "left_semi")
-        if not arrived.where(F.col("count") > 1).isEmpty():
-            sound = sound.dropDuplicates(FILE)
-
-        records = read_shards(sound)
-        written = version.without(RECORDS).with_rows(RECORDS, records, F.col("dump_month"))
-        counts = written.read(RECORDS, RECORDS_SCHEMA).groupBy("dump_month", "shard_name").count()
-        entries = arrived.join(counts.toDF(*FILE, "records"), FILE, "left").select(
-            *FILE, "loaded", F.when(F.col("loaded"), F.zeroifnull("records")).alias("record_count")
+    def load(batch: DataFrame, batch_id: int) -> None:
+        version, month = Version.latest(batch.sparkSession, root), F.col("folder_name")
+        months = touched_parts(batch, month)
+        ledger = version.read(LEDGER, LEDGER_SCHEMA, months)
+        if (shards := untried_shards(batch, ledger)) is None:
+            return
+        unpacked = unpack_shards(shards)
+        # Of several downloads of a shard, the latest sound one counts.
+        outcome = F.struct((F.col("status") == SOUND).alias("loaded"), "download", "unpack_id")
+        best = unpacked.statuses().groupBy(FILE).agg(F.max(outcome).alias("best"))
+        tried = materialize(best.select(*FILE, "best.*"))
+
+        records = unpacked.records(tried.where("loaded"))
+        written = version.with_rows(RECORDS, records, F.col("dump_month"))
+        counts = unpacked.blocks.groupBy("unpack_id").agg(
+            F.sum("record_count").alias("record_count")
         )
-        version.with_folders(RECORDS, written.tables[RECORDS]).with_rows(LEDGER, entries).publish()
+        count = F.when(F.col("loaded"), F.col("record_count")).alias("record_count")
+        entries = tried.join(counts, "unpack_id").select(*DOWNLOAD, "loaded", count)
+        entries = ledger.join(tried, FILE, "left_anti").unionByName(entries)
+        written.without(LEDGER, months).with_rows(LEDGER, entries, month, order=FILE).publish()
 
-    return for_each_batch(archives.where(is_shard()).drop("landed_at"), root, load)
+    return for_each_batch(shard_downloads(archives), root, load)
+
+
+def untried_shards(shards: DataFrame, ledger: DataFrame) -> DataFrame | None:
+    """The downloads worth unpacking, chosen by name alone; ``None`` if there are none."""
+    names = shards.select(DOWNLOAD).join(ledger.where("loaded"), FILE, "left_anti")
+    wanted = scratch_table(names.join(ledger, DOWNLOAD, "left_anti"))
+    return spread_files(only_downloads(shards, wanted), wanted.count) if wanted.count else None
 
 
 def read_ledger(spark: SparkSession, root: str) -> DataFrame:
-    return Version.latest(spark, root).read(LEDGER, LEDGER_SCHEMA)
+    return Version.latest(spark, root).read(LEDGER, LEDGER_SCHEMA).drop("download")
 
 
 def read_loaded_records(spark: SparkSession, root: str) -> DataFrame:
@@ -66,30 +81,34 @@ def read_loaded_records(spark: SparkSession, root: str) -> DataFrame:
 def keep_snapshots(records: DataFrame, store: HistoryStore) -> DataStreamWriter:
     """Add the pairs of arriving records to the store's snapshots, however late or repeated."""
 
-    def add(batch: DataFrame) -> None:
+    def add(batch: DataFrame, batch_id: int) -> None:
         version = HistoryStore(batch.sparkSession, store.root).current()
         months = touched_parts(batch, F.col("dump_month"))
-        pairs, part = monthly_pairs(batch), F.col("snapshot_month")
-        with_unseen_rows(version, SNAPSHOTS, pairs, SNAPSHOT_COLUMNS, part, months).publish()
+        pairs = unseen_rows(version, SNAPSHOTS, monthly_pairs(batch), SNAPSHOT_COLUMNS, months)
+        part = F.col("snapshot_month")
+        with_added_rows(version, SNAPSHOTS, pairs, SNAPSHOT_COLUMNS, part, months).publish()
 
     narrow = key_and_code_fields(records, "dump_month")
     return for_each_batch(narrow, f"{store.root}/{SNAPSHOTS}", add)
 
 
 def keep_history(pairs: DataFrame, store: HistoryStore) -> DataStreamWriter:
-    """Apply snapshots to the store's history as they arrive, whole and in ascending order."""
+    """Apply snapshots to the store's history as they arrive, whole and in ascending order.
+
+    A month that arrives in pieces stops the stream; ``merge_late_records`` is the job for that.
+    """
 
-    def apply(batch: DataFrame) -> None:
-        target = HistoryStore(batch.sparkSession, store.root)
+    def apply(batch: DataFrame, batch_id: int) -> None:
+        before = HistoryStore(batch.sparkSession, store.root).current()
         arrived = Snapshots.of(batch)
-        require_ascending(target.current().applied_months, arrived)
+        # A month that another job applied has no checksum, so the history itself has to hold it.
+        for month in {*arrived.months} & {*before.applied_months} - {*delivered_months(before)}:
+            held = before.history(since=month).as_of(month).intervals()
+            if not arrived.only([month]).rows.join(held, PAIR, "left_anti").isEmpty():
+                raise JobError(f"{month} arrived with pairs that it was applied without")
         if arrived.months:
-            catch_up(target, arrived)
+            version = with_delivery(before, arrived, batch_id, before.applied_months)
+            if (version := stage_catch_up(version, arrived)) != before:
+                version.publish()
 
     return for_each_batch(pairs, store.root, apply)
-
-
-def require_ascending(seen: list[str], arrived: Snapshots) -> None:
-    """Fail on a new month older than one already seen, instead of taking it for a replay."""
-    if skipped := [m for m in arrived.months if m not in seen and m < max(seen, default="")]:
-        raise JobError(f"{', '.join(skipped)} arrived after {max(seen)}")

@@ -1,7 +1,8 @@
 """Streams of requested items: ``request_id, item_no, key_text, as_of, submitted_at``.
 
 A redelivered item is an exact copy, so it falls in the same month as the original, and only that
-month's part has to be searched for it.
+month's part has to be searched for it. A small batch is broadcast to the history. So that a large
+one does not shuffle it either, give these jobs a copy from :mod:`regtrail.storage.serving`.
 """
 
 from collections.abc import Callable
@@ -13,10 +14,11 @@ from pyspark.sql.streaming import DataStreamWriter
 from regtrail.functions.keys import normalize_key
 from regtrail.functions.months import as_of_month, month_of
 from regtrail.operators.intervals import History
-from regtrail.operators.lookups import answer_items
-from regtrail.storage.scratch import materialize
+from regtrail.operators.lookups import answer_items, earliest_month, for_keys
+from regtrail.operators.skew import spread_join
+from regtrail.storage.scratch import materialize, scratch_table
 from regtrail.storage.versions import Version
-from regtrail.streaming.batches import for_each_batch, touched_parts, with_unseen_rows
+from regtrail.streaming.batches import for_each_batch, touched_parts, unseen_rows, with_added_rows
 
 ITEM = ["request_id", "item_no"]
 ANSWERS = "answers"
@@ -36,7 +38,7 @@ def answer_requests(
 ) -> DataStreamWriter:
     """Store one answer per item. ``history`` is opened for each batch, so it may move on."""
 
-    def answer(batch: DataFrame) -> None:
+    def answer(batch: DataFrame, batch_id: int) -> None:
         spark, month = batch.sparkSession, month_of("submitted_at")
         asked = batch.select(
             *ITEM,
@@ -44,10 +46,12 @@ def answer_requests(
             as_of_month("as_of").alias("as_of_month"),
             "submitted_at",
         )
-        asked = materialize(asked.distinct())
-        answers = answer_items(history(spark), asked)
         version, months = Version.latest(spark, root), touched_parts(asked, month)
-        with_unseen_rows(version, ANSWERS, answers, ITEM, month, months).publish()
+        unseen = unseen_rows(version, ANSWERS, asked.distinct(), ITEM, months)
+        new = scratch_table(unseen, earliest=earliest_month())
+        if new.count:
+            answers = answer_items(history(spark), new.rows, new.totals["earliest"])
+            with_added_rows(version, ANSWERS, answers, ITEM, month, months).publish()
 
     return for_each_batch(items, root, answer)
 
@@ -56,18 +60,23 @@ def read_answers(spark: SparkSession, root: str) -> DataFrame:
     return Version.latest(spark, root).read(ANSWERS, ANSWERS_SCHEMA)
 
 
-def daily_figures(items: DataFrame, open_table: DataFrame) -> DataFrame:
-    """Traffic per ``request_date`` of distinct items; ``unmatched_items`` have no current code."""
-    known = open_table.select("cnpj", F.lit(True).alias("known")).distinct()
+def with_known_keys(items: DataFrame, open_table: DataFrame) -> DataFrame:
+    """Add whether each item's key is ``known``, that is, has a current code."""
+    found = for_keys(open_table, items.select("cnpj").distinct()).select("cnpj").distinct()
+    marked = spread_join(items, found.withColumn("known", F.lit(True)), ["cnpj"], ITEM, "left")
+    return marked.fillna(False, "known")
+
+
+def daily_figures(items: DataFrame) -> DataFrame:
+    """Traffic per ``request_date`` of distinct items; ``unmatched_items`` are not ``known``."""
     by_key = (
         items.groupBy("request_date", "cnpj")
-        .count()
-        .join(known, "cnpj", "left")
+        .agg(F.count("*").alias("count"), F.count_if(~F.col("known")).alias("unmatched"))
         .groupBy("request_date")
         .agg(
             F.sum("count").alias("item_count"),
             F.count("*").alias("key_count"),
-            F.sum(F.when(F.col("known"), 0).otherwise(F.col("count"))).alias("unmatched_items"),
+            F.sum("unmatched").alias("unmatched_items"),
         )
     )
     by_request = items.groupBy("request_date").agg(F.count_distinct("request_id").alias("requests"))
@@ -80,18 +89,20 @@ def keep_daily_figures(
     """Keep :func:`daily_figures` current.
 
     Distinct counts cannot be added up across batches, so the items are stored too, and the days
-    that a batch touches are counted again from them.
+    that a batch touches are counted again from them. An item's key is looked up once, on arrival.
     """
 
-    def update(batch: DataFrame) -> None:
+    def update(batch: DataFrame, batch_id: int) -> None:
         spark, day = batch.sparkSession, F.col("request_date")
         days = [date for (date,) in batch.select(day).distinct().collect()]
         months = sorted({date.isoformat()[:7] for date in days})
         version = Version.latest(spark, root)
-        version = with_unseen_rows(version, ITEMS, batch.distinct(), ITEM, month_of(day), months)
-        stored = version.read(ITEMS, batch.schema.toDDL(), months).where(day.isin(days))
+        new = materialize(unseen_rows(version, ITEMS, batch.distinct(), ITEM, months))
+        new = with_known_keys(new, open_table(spark))
+        version = with_added_rows(version, ITEMS, new, ITEM, month_of(day), months)
+        stored = version.read(ITEMS, new.schema.toDDL(), months).where(day.isin(days))
         unchanged = version.read(FIGURES, FIGURES_SCHEMA).where(~day.isin(days))
-        figures = unchanged.unionByName(daily_figures(stored, open_table(spark)))
+        figures = unchanged.unionByName(daily_figures(stored))
         version.without(FIGURES).with_rows(FIGURES, figures).publish()
 
     dated = items.select(

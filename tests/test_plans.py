@@ -10,17 +10,20 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from regtrail import build_history, lookup
-from regtrail.operators import graph
+from regtrail.operators.lookups import answer_items
 from regtrail.operators.skew import fits_broadcast, rank_by_position, rows_not_in, spread_join
 from regtrail.operators.snapshots import build_intervals
 from regtrail.queries import lookups, steps
+from regtrail.sources.archives import shard_downloads
 from regtrail.sources.dumps import BlockParser
 from regtrail.sources.tables import read_intervals, read_snapshots, read_table
 from regtrail.sources.uploads import read_text_uploads
 from regtrail.sources.workbooks import read_sheet
 from regtrail.storage.scratch import materialize
-from regtrail.storage.serving import read_serving_copy, write_serving_copy
-from tests.support import A, B, bag, snapshots_of
+from regtrail.storage.serving import read_serving_copy, serving_copy, write_serving_copy
+from regtrail.streaming.dumps import LEDGER_SCHEMA, untried_shards
+from regtrail.streaming.requests import with_known_keys
+from tests.support import A, B, bag, frame, snapshots_of
 
 # The JVM does not compile longer methods, which makes a stage several times slower.
 JIT_LIMIT_BYTES = 8000
@@ -92,6 +95,34 @@ def test_a_serving_copy_is_never_shuffled(spark, data_dir, tmp_path, explain, no
         assert bag(bucketed) == bag(plain)
 
 
+def scans_shuffled_before_a_join(plan: str, table: str) -> int:
+    """How many scans of ``table`` have an exchange between them and the nearest join above."""
+    lines = plan.splitlines()
+    scans = [at for at, line in enumerate(lines) if "FileScan" in line and table in line]
+    assert scans
+    above = ([line for line in lines[:at] if re.search("Join|Exchange", line)][-1] for at in scans)
+    return sum("Exchange" in line for line in above)
+
+
+def test_request_batches_shuffle_neither_the_history_nor_the_open_table(
+    spark, data_dir, explain, no_broadcast
+):
+    schema = "request_id bigint, item_no int, cnpj string, as_of_month string"
+    items, plain = frame(spark, schema, [(1, 1, A, "2024-11")]), read_intervals(spark, data_dir)
+    assert scans_shuffled_before_a_join(explain(answer_items(plain, items), "simple"), "parquet")
+    with serving_copy(plain) as history:
+        for rows in (
+            answer_items(history(spark), items), with_known_keys(items, history(spark).open)
+        ):
+            assert scans_shuffled_before_a_join(explain(rows, "simple"), "serving_") == 0
+
+
+def test_shards_are_chosen_without_shuffling_their_bytes(spark, data_dir, explain, no_broadcast):
+    shards = shard_downloads(read_table(spark, data_dir, "shard_archives"))
+    ledger = frame(spark, LEDGER_SCHEMA, [("2026-01", "Estabelecimentos0.zip", "", True, 1)])
+    assert shuffles(explain(untried_shards(shards, ledger))) == 0
+
+
 def test_text_uploads_stay_in_the_jvm(spark, data_dir, explain):
     plan = explain(read_text_uploads(read_table(spark, data_dir, "request_files")))
     assert "Python" not in plan and "Arrow" not in plan
@@ -130,6 +161,6 @@ def test_a_huge_group_is_ranked_by_many_tasks(spark, configure):
 
 
 def test_task_code_runs_where_the_package_is_not_installed(tmp_path):
-    shipped = cloudpickle.dumps([BlockParser, read_sheet, graph._label_in_task])
+    shipped = cloudpickle.dumps([BlockParser, read_sheet])
     script = "import pickle, sys; sys.modules['regtrail'] = None; pickle.load(sys.stdin.buffer)"
     subprocess.run([sys.executable, "-c", script], input=shipped, cwd=tmp_path, check=True)

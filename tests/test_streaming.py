@@ -105,6 +105,22 @@ def test_shards_are_picked_up_from_a_download_folder(spark, tmp_path, root):
     )
 
 
+def test_damaged_downloads_are_entered_and_loaded_once_they_are_repaired(spark, tmp_path, root):
+    (folder := tmp_path / "downloads" / "2024-01").mkdir(parents=True)
+    sound = timeline_shards()[0]["file_bytes"]
+
+    def ledger_after(*contents: bytes) -> list[tuple]:
+        for number, content in enumerate(contents):
+            (folder / f"Estabelecimentos{number}.zip").write_bytes(content)
+        drain(dumps.load_landed_shards(watch_files(spark, folder.parent), root))
+        return [row[2:] for row in sorted(dumps.read_ledger(spark, root).collect())]
+
+    assert ledger_after(b"", sound[:60]) == [(False, None), (False, None)]
+    assert ledger_after(sound) == [(True, 3), (False, None)]
+    assert ledger_after(sound, sound) == [(True, 3), (True, 3)]
+    assert dumps.read_loaded_records(spark, root).count() == 6
+
+
 def test_late_and_repeated_records_are_stored_once(feed, store, monkeypatch):
     monkeypatch.setattr("regtrail.streaming.batches.FOLDERS_PER_PART", 2)
     records = timeline_records()
@@ -127,6 +143,16 @@ def test_a_month_out_of_order_stops_the_stream(feed, store):
         feed("monthly_pairs", deliveries, lambda stream: dumps.keep_history(stream, store))
 
 
+@pytest.mark.parametrize("job", ["history", "alerts"])
+def test_a_month_in_two_deliveries_stops_the_stream(spark, feed, store, job):
+    jobs = {
+        "history": lambda pairs: dumps.keep_history(pairs, store),
+        "alerts": lambda pairs: alerts.raise_alerts(pairs, history_of(spark).open, store.root),
+    }
+    with pytest.raises(StreamingQueryException, match="2024-01 is split between batches 0 and 1"):
+        feed("monthly_pairs", [months("2024-01")[:1], months("2024-01")[1:]], jobs[job])
+
+
 def test_alerts_span_batches(spark, feed, root):
     watched = frame(spark, "cnpj string", [(A,), (B,), (D,)])
     deliveries = [months("2024-01"), months("2024-02", "2024-03"), months("2024-05")]
