@@ -1,16 +1,16 @@
-"""For each establishment, a peer in another company with nearly the same codes.
+"""For each establishment, the peer in another company with the most similar codes.
 
-Nobody is compared with all the holders of a code. Equal code sets are folded into one, and sets
-meet through *subsets* that they share. Among the sets that contain a given subset the smallest
-guarantees the best similarity, so an aggregation picks that one and the rest are never paired.
+Equal code sets are folded into one. The others meet by prefix filtering: with codes ordered from
+rare to common, the two rarest codes that two similar sets share lie early in both. So each set is
+filed under the pairs of its early codes, and only sets in one bucket can be similar. Nothing that
+could win is missed, and the commonest codes open hardly any bucket.
 
-A short set lists all its subsets that could reach the threshold, which makes the search among short
-sets exact. A long set has too many, so it lists a MinHash sample, which similar sets are very
-likely to share. Every reported similarity is computed exactly.
+A crowded bucket is cut into blocks. A task measures one block against another as a matrix product
+and keeps only each set's best match, so no pairs are ever emitted.
 """
 
-from functools import reduce
-
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -19,19 +19,19 @@ from regtrail.operators.lookups import codes_per_key
 from regtrail.operators.skew import spread_join
 from regtrail.storage.scratch import materialize
 
+# Together these make similar sets share at least two codes.
 MIN_CODES = 3
 MIN_SIMILARITY = 0.5
-# The longest set that lists all its subsets of half its size or more: 163 of them.
-SHORT_CODES = 8
-# A long set is shuffled this many times, and each time gives its first few codes as subsets.
-SHUFFLES = 48
-SAMPLE_SIZES = (3, 4, 6, 9)
+BLOCK_SETS = 1024
+
+_BRANCHES = 10 ** (KEY_WIDTH - COMPANY_WIDTH)
+_MATCH = pa.struct({"low": pa.int64(), "similarity": pa.float64(), "peer": pa.int64()})
 
 
-def find_peers(pairs: DataFrame) -> DataFrame:
-    """``cnpj, peer_cnpj, similarity`` for keys with three or more codes; nulls if none is found.
+def find_peers(pairs: DataFrame, block_sets: int = BLOCK_SETS) -> DataFrame:
+    """``cnpj, peer_cnpj, similarity`` for keys with three or more codes; nulls if there is no peer.
 
-    Similarity is the Jaccard index of the two code sets, and at least 0.5.
+    Similarity is the Jaccard index of the two code sets: the highest possible, and at least 0.5.
     """
     keyed = codes_per_key(pairs).where(F.size("cnaes") >= MIN_CODES)
     holders = materialize(keyed.select(F.col("cnpj").cast("long").alias("key"), "cnaes"))
@@ -39,7 +39,7 @@ def find_peers(pairs: DataFrame) -> DataFrame:
     sets = materialize(
         holders.groupBy("cnaes").agg(F.min("key").alias("low"), F.max("key").alias("high"))
     )
-    matched = sets.join(_nearest_sets(sets), "low", "left")
+    matched = sets.join(_nearest_sets(_blocks(_bucket_entries(sets), block_sets)), "low", "left")
     twin = _outside_company(F.col("key"), F.col("low"), F.col("high"))
     return spread_join(holders, materialize(matched), ["cnaes"], "key").select(
         _as_key(F.col("key")).alias("cnpj"),
@@ -48,105 +48,87 @@ def find_peers(pairs: DataFrame) -> DataFrame:
     )
 
 
-def _nearest_sets(sets: DataFrame) -> DataFrame:
-    """``low, peer, similarity`` for the sets that only one company holds; ``low`` names the set."""
-    peer_codes = sets.select(
-        F.explode(F.array_distinct(F.array("low", "high"))).alias("peer"),
-        F.col("cnaes").alias("peer_cnaes"),
-    )
-    common = F.size(F.array_intersect("cnaes", "peer_cnaes"))
-    similarity = common / (F.size("cnaes") + F.size("peer_cnaes") - common)
+def _bucket_entries(sets: DataFrame) -> DataFrame:
+    """``low, high, size`` of each set per ``bucket``, and the ``rest`` of its commoner codes."""
+    held = sets.select("low", "high", F.explode("cnaes").alias("cnae"))
+    rarity = materialize(held.groupBy("cnae").count())
+    by_rarity = F.sort_array(F.collect_list(F.struct("count", "cnae")))["cnae"].cast("array<int>")
+    ordered = spread_join(held, rarity, ["cnae"], "low").groupBy("low", "high")
+    size, codes = F.size("codes"), F.col("codes")
+    early = (size - F.ceil(size * MIN_SIMILARITY) + 2).cast("int")
+    both_codes = F.shiftleft(F.col("first_code").cast("long"), 32) + F.get(codes, "second")
     return (
-        spread_join(_candidates(_subsets(sets)), peer_codes, ["peer"], "low")
-        .join(sets, "low")
-        .groupBy("low")
-        .agg(F.max(F.struct(similarity.alias("similarity"), "peer")).alias("best"))
-        .where(F.col("best.similarity") >= MIN_SIMILARITY)
-        .select("low", "best.*")
+        materialize(ordered.agg(by_rarity.alias("codes")))
+        .withColumn("second", F.explode(F.sequence(F.lit(1), early - 1)))
+        .withColumn("first_code", F.explode(F.slice(codes, 1, F.col("second"))))
+        .select(
+            both_codes.alias("bucket"),
+            "low",
+            "high",
+            size.alias("size"),
+            F.slice(codes, F.col("second") + 2, size).alias("rest"),
+        )
     )
 
 
-def _candidates(subsets: DataFrame) -> DataFrame:
-    """``low, peer``: the leaders of other companies that are worth measuring a set against."""
-    searching = subsets.where(_company(F.col("low")) == _company(F.col("high")))
-    at_least = F.col("shared") / (F.col("size") + F.col("peer_size") - F.col("shared"))
-    # Among short sets the best guarantee is the best match. Sampled ones must all be measured.
-    sampled = F.greatest("size", "peer_size") > SHORT_CODES
-    return (
-        spread_join(searching, materialize(_leaders(subsets)), ["subset"], "low")
-        .select("low", "size", "shared", F.inline("leaders"))
-        .withColumn("peer", _outside_company(F.col("low"), F.col("peer_low"), F.col("peer_high")))
-        .where(F.col("peer").isNotNull() & (sampled | (at_least >= MIN_SIMILARITY)))
-        .groupBy("low", F.when(sampled, F.col("peer")).alias("sampled_peer"))
-        .agg(F.max(F.struct(at_least, "peer"))["peer"].alias("peer"))
+def _blocks(entries: DataFrame, block_sets: int) -> DataFrame:
+    """``bucket, block, sets`` for the buckets that more than one company is in."""
+    shared = (
+        entries.groupBy("bucket")
+        .agg(
+            F.ceil(F.count("*") / block_sets).alias("blocks"),
+            (_company(F.min("low")) != _company(F.max("high"))).alias("is_shared"),
+        )
+        .where("is_shared")
+    )
+    return materialize(
+        spread_join(entries, materialize(shared), ["bucket"], "low")
+        .groupBy("bucket", F.pmod(F.xxhash64("low"), "blocks").alias("block"))
+        .agg(F.collect_list(F.struct("low", "high", "size", "rest")).alias("sets"))
     )
 
 
-def _leaders(subsets: DataFrame) -> DataFrame:
-    """For each subset that several companies hold, its lowest and highest holder per set size.
+def _nearest_sets(blocks: DataFrame) -> DataFrame:
+    """``low, similarity, peer``: each set's best match outside the company of its lowest holder."""
 
-    All long sets count as one size.
-    """
-    sizes = range(MIN_CODES, SHORT_CODES + 2)
-
-    def of_size(size: int) -> Column:
-        matches = F.least("size", F.lit(sizes[-1])) == size
-        return F.struct(
-            F.lit(size).alias("peer_size"),
-            F.min(F.when(matches, F.col("low"))).alias("peer_low"),
-            F.max(F.when(matches, F.col("high"))).alias("peer_high"),
-        )
+    @F.arrow_udf("array<struct<low: bigint, similarity: double, peer: bigint>>")
+    def best_matches(own: pa.Array, other: pa.Array) -> pa.Array:
+        found = [_best_matches(a.values, b.values) for a, b in zip(own, other)]
+        offsets = pa.array(np.cumsum([0, *map(len, found)]), pa.int32())
+        return pa.ListArray.from_arrays(offsets, pa.chunked_array(found, _MATCH).combine_chunks())
 
-    is_shared = _company(F.min("low")) != _company(F.max("high"))
     return (
-        subsets.groupBy("subset")
-        .agg(F.array(*map(of_size, sizes)).alias("leaders"), is_shared.alias("is_shared"))
-        .where("is_shared")
+        spread_join(blocks, blocks.toDF("bucket", "other_block", "others"), ["bucket"], "block")
+        .select(F.inline(best_matches("sets", "others")))
+        .groupBy("low")
+        .agg(F.max(F.struct("similarity", "peer")).alias("best"))
+        .select("low", "best.*")
     )
 
 
-def _subsets(sets: DataFrame) -> DataFrame:
-    """``low, high, size`` of each set with every listed ``subset`` and its ``shared`` size.
+def _best_matches(own: pa.StructArray, other: pa.StructArray) -> pa.StructArray:
+    """Counts the bucket's two codes and the shared rest.
 
-    A subset is identified by the XOR of its codes' hashes.
+    That is the whole overlap in the bucket of the two rarest shared codes, and less in any other.
     """
-    hashed = sets.select(
-        "low",
-        "high",
-        F.size("cnaes").alias("size"),
-        F.transform("cnaes", lambda code: F.xxhash64(code)).alias("hashes"),
-    )
-    zero = F.lit(0).cast("long")
-
-    def xor(a: Column, b: Column) -> Column:
-        return a.bitwiseXOR(b)
-
-    masks = F.sequence(F.lit(1), F.pow(2, "size").cast("int") - 1)
-    picked = (
-        F.when(F.getbit("mask", F.lit(at)) == 1, F.get("hashes", at)).otherwise(zero)
-        for at in range(SHORT_CODES)
-    )
-    complete = (
-        hashed.where(F.col("size") <= SHORT_CODES)
-        .withColumn("mask", F.explode(masks))
-        .withColumns({"shared": F.bit_count("mask"), "subset": reduce(xor, picked)})
-        .where(F.col("shared") >= F.col("size") * MIN_SIMILARITY)
-    )
-
-    ranked = F.transform("hashes", lambda h: F.struct(F.xxhash64(h, "shuffle"), h.alias("hash")))
-    sampled = (
-        hashed.where(F.col("size") > SHORT_CODES)
-        .withColumn("shuffle", F.explode(F.sequence(F.lit(1), F.lit(SHUFFLES))))
-        .withColumn("hashes", F.sort_array(ranked)["hash"])
-        .withColumn("shared", F.explode(F.lit(list(SAMPLE_SIZES))))
-        .withColumn("subset", F.aggregate(F.slice("hashes", 1, F.col("shared")), zero, xor))
-    )
-    columns = ["low", "high", "size", "shared", "subset"]
-    return complete.select(columns).union(sampled.select(columns))
+    low, high, size, rest = pa.concat_arrays([own, other]).flatten()
+    low, high, size = low.to_numpy(), high.to_numpy(), size.to_numpy()
+    codes, columns = np.unique(rest.flatten().to_numpy(), return_inverse=True)
+    holds = np.zeros((len(low), len(codes)), np.float32)
+    holds[rest.value_parent_indices().to_numpy(), columns] = 1
+
+    mine, theirs = slice(len(own)), slice(len(own), None)
+    common = (holds[mine] @ holds[theirs].T).astype(np.int32) + 2
+    company = low[mine, None] // _BRANCHES
+    peers = np.where(low[theirs] // _BRANCHES != company, low[theirs], high[theirs])
+    jaccard = common / (size[mine, None] + size[theirs] - common) * (peers // _BRANCHES != company)
+    best = jaccard.max(axis=1)
+    found = low[mine], best, np.where(jaccard == best[:, None], peers, -1).max(axis=1)
+    return pa.StructArray.from_arrays([v[best >= MIN_SIMILARITY] for v in found], fields=_MATCH)
 
 
 def _company(key: Column) -> Column:
-    return F.call_function("div", key, F.lit(10 ** (KEY_WIDTH - COMPANY_WIDTH)))
+    return F.call_function("div", key, F.lit(_BRANCHES))
 
 
 def _outside_company(key: Column, *others: Column) -> Column:

@@ -11,13 +11,17 @@ from pyspark.sql import functions as F
 from regtrail.analytics.bundles import count_holders, holders_per_code
 from regtrail.operators.lookups import codes_per_key
 from regtrail.operators.skew import spread_join
-from regtrail.storage.scratch import materialize
+from regtrail.storage.scratch import materialize, scratch_table
 
+# A set moves only if that brings it this much nearer, so rounding cannot keep it moving.
+MIN_GAIN = 1e-9
 
-def segment(pairs: DataFrame, segments: int = 20, refinements: int = 2) -> DataFrame:
+
+def segment(pairs: DataFrame, segments: int = 20) -> DataFrame:
     """``cnpj, segment, squared_distance`` to the mean of the segment's members.
 
     Equal code sets are clustered once, with their holders as weight, and so share a segment.
+    Sets move to their nearest mean until none moves any more.
     """
     keys = materialize(codes_per_key(pairs))
     sets = count_holders(keys)
@@ -26,11 +30,20 @@ def segment(pairs: DataFrame, segments: int = 20, refinements: int = 2) -> DataF
     # A set starts with its rarest seed, or a code that everyone holds would take them all.
     sets = sets.withColumn("segment", F.coalesce(*reversed(seeds), F.lit(segments - 1)))
 
-    nearest = F.array_position("distances", F.array_min("distances")).cast("int") - 1
-    for _ in range(refinements):
-        sets = _with_distances(sets, segments).withColumn("segment", nearest).drop("distances")
-    distance = F.greatest(F.get("distances", "segment"), F.lit(0.0)).alias("squared_distance")
-    placed = materialize(_with_distances(sets, segments).select("cnaes", "segment", distance))
+    own, least = F.get("distances", "segment"), F.array_min("distances")
+    moves, nearest = own > least + MIN_GAIN, F.array_position("distances", least).cast("int") - 1
+    changes = {
+        "segment": F.when(moves, nearest).otherwise(F.col("segment")),
+        "squared_distance": F.greatest(own, F.lit(0.0)),
+        "moved": moves,
+    }
+    table = scratch_table(sets)
+    while table.totals.get("moved") != 0:
+        measured = _with_distances(table.rows.select(sets.columns), segments)
+        refined = measured.withColumns(changes).drop("distances")
+        previous, table = table, scratch_table(refined, moved=F.count_if("moved"))
+        previous.discard()
+    placed = table.rows.select("cnaes", "segment", "squared_distance")
     return spread_join(keys, placed, ["cnaes"], "cnpj").drop("cnaes")
 
 
@@ -39,7 +52,6 @@ def _with_distances(sets: DataFrame, segments: int) -> DataFrame:
 
     For a set x and a mean m it is |x| - 2 x.m + |m|^2, and x.m is the sum of m over x's codes.
     """
-    sets = materialize(sets)
     held = sets.withColumn("cnae", F.explode("cnaes"))
     counts = held.groupBy("cnae", "segment").agg(
         F.sum("holders").alias("holders"),

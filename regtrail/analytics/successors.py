@@ -2,11 +2,14 @@
 
 Comparing everyone in a town or building with everyone else would be quadratic. Each establishment
 gets several *match keys* instead, from its whole name and address down to a single word of its name
-in its town. A match key proposes a link when it singles out one newcomer of the right month; one
-that fits several, like a shopping centre's address, is no evidence, and the finer keys decide.
-Proposals are scored by edit distance, and a link stands if it is the best for both sides.
+in its town. The newcomers of one match key and month form a block, and a vanished establishment is
+scored by edit distance against all in its blocks. A crowded block, like a shopping centre's, is
+split by ever longer beginnings and ends of the name, and then by the address, until its parts are
+small enough to score. A link stands if it is the best for both sides.
 """
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -14,7 +17,7 @@ from regtrail.functions.text import digits_only, empty_to_null
 from regtrail.operators.records import keyed_records
 from regtrail.operators.skew import spread_join
 from regtrail.operators.snapshots import Snapshots, distinct_months
-from regtrail.storage.scratch import materialize
+from regtrail.storage.scratch import materialize, scratch_table
 
 # Portuguese letters with diacritics, their plain forms, and words that only state a legal form.
 ACCENTED = "ÁÀÂÃÄÉÈÊËÍÌÎÏÓÒÔÕÖÚÙÛÜÇÑ"
@@ -27,40 +30,39 @@ NAME_WEIGHT = 0.7
 # The name similarity assumed where a name is missing: enough only with a nearly equal address.
 UNKNOWN_NAME = 0.6
 MIN_SCORE = 0.7
+# A block with more different newcomers than this is split.
+BLOCK_SIZE = 64
 
 
 def link_successors(
-    records: DataFrame, within_snapshots: int = 2, min_score: float = MIN_SCORE
+    records: DataFrame,
+    within_snapshots: int = 2,
+    min_score: float = MIN_SCORE,
+    block_size: int = BLOCK_SIZE,
 ) -> DataFrame:
     """One row per vanished ``cnpj`` with a likely ``successor_cnpj``; nobody is linked twice.
 
     The successor first appears in one of the ``within_snapshots`` dumps after the last that holds
-    the old key.
+    the old key. Of equally good ones the earliest is taken, and then the one with the lowest key.
     """
     dumps = Snapshots(records, distinct_months(records, "dump_month"))
     newest = len(dumps.months) - 1
     lives = materialize(_lives(dumps).where((F.col("first") > 0) | (F.col("last") < newest)))
     following = F.sequence(F.col("last") + 1, F.col("last") + within_snapshots)
-    vanished = (
-        lives.where(F.col("last") < newest)
-        .select("cnpj", "last", "at_end", F.explode(_match_keys("at_end")).alias("match_key"))
-        .withColumn("first", F.explode(following))
-    )
-    newcomer = F.struct(F.col("cnpj").alias("successor_cnpj"), "at_start")
-    singled_out = (
-        lives.where(F.col("first") > 0)
-        .withColumn("match_key", F.explode(_match_keys("at_start")))
-        .groupBy("match_key", "first")
-        .agg(F.count("*").alias("newcomers"), F.min(newcomer).alias("newcomer"))
-        .where(F.col("newcomers") == 1)
-        .select("match_key", "first", "newcomer.*")
+    vanished = _by_match_key(lives.where(F.col("last") < newest), "at_end", "last")
+    vanished = vanished.withColumn("first", F.explode(following))
+    # Newcomers with the same name and address score alike, so the lowest key stands for them all.
+    newcomers = (
+        _by_match_key(lives.where(F.col("first") > 0), "at_start", "first")
+        .groupBy("match_key", "first", "name", "address")
+        .agg(F.min("cnpj").alias("cnpj"))
     )
-    name = _similarity("at_end.name", "at_start.name")
-    address = F.zeroifnull(_similarity("at_end.address", "at_start.address"))
+    name = _similarity("name", "newcomer.name")
+    address = F.zeroifnull(_similarity("address", "newcomer.address"))
     score = NAME_WEIGHT * F.coalesce(name, F.lit(UNKNOWN_NAME)) + (1 - NAME_WEIGHT) * address
-    links = spread_join(vanished, singled_out, ["match_key", "first"], "cnpj").select(
+    links = _with_candidates(vanished, materialize(newcomers), block_size).select(
         "cnpj",
-        "successor_cnpj",
+        F.col("newcomer.cnpj").alias("successor_cnpj"),
         dumps.month_at("last").alias("last_seen_month"),
         dumps.month_at("first").alias("successor_first_month"),
         name.alias("name_similarity"),
@@ -70,6 +72,39 @@ def link_successors(
     return _best_per(_best_per(links.where(F.col("score") >= min_score), "cnpj"), "successor_cnpj")
 
 
+def _by_match_key(lives: DataFrame, details: str, month: str) -> DataFrame:
+    match_key = F.explode(_match_keys(details)).alias("match_key")
+    return lives.select("cnpj", month, f"{details}.name", f"{details}.address", match_key)
+
+
+def _with_candidates(vanished: DataFrame, newcomers: DataFrame, block_size: int) -> DataFrame:
+    """Repeat each vanished row for every ``newcomer`` of its block, or its part of the block."""
+    name, address = (F.coalesce(column, F.lit("")) for column in ("name", "address"))
+    spellings = F.array(*(F.concat_ws("|", text, address) for text in (name, F.reverse(name))))
+    whole_block = F.xxhash64("match_key", "first")
+    sides = [side.withColumn("block", whole_block) for side in (vanished, newcomers)]
+    found, length = [], 0
+    while True:
+        crowded = scratch_table(
+            sides[1].groupBy("block").count().where(F.col("count") > block_size).select("block")
+        )
+        small = spread_join(sides[1], crowded.rows, ["block"], "cnpj", "left_anti")
+        small = small.select("block", F.struct("cnpj", "name", "address").alias("newcomer"))
+        met = spread_join(sides[0], small, ["block"], "cnpj")
+        found.append(met.select(*vanished.columns, "newcomer"))
+        if not crowded.count:
+            return reduce(DataFrame.union, found)
+
+        sides = [spread_join(side, crowded.rows, ["block"], "cnpj", "left_semi") for side in sides]
+        if not length:
+            sides = [
+                side.select("*", F.posexplode(spellings).alias("way", "text")) for side in sides
+            ]
+        length = 2 * length or 1
+        part = F.xxhash64("block", "way", F.substring("text", 1, length))
+        sides = [materialize(side.withColumn("block", part)) for side in sides]
+
+
 def _lives(dumps: Snapshots) -> DataFrame:
     """Per key, the ordinals of its ``first`` and ``last`` dump and its details in each."""
     details = F.struct("nome_fantasia", "logradouro", "numero", "cep", "municipio", "uf")
@@ -133,5 +168,6 @@ def _similarity(a: str, b: str) -> Column:
 
 
 def _best_per(links: DataFrame, side: str) -> DataFrame:
-    best = F.max_by(F.struct(*links.columns), F.struct("score", "cnpj", "successor_cnpj"))
+    order = F.struct(-F.col("score"), "successor_first_month", "successor_cnpj", "cnpj")
+    best = F.min_by(F.struct(*links.columns), order)
     return links.groupBy(side).agg(best.alias("best")).select("best.*")

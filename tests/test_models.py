@@ -8,7 +8,7 @@ import pandas as pd
 import pytest
 
 from regtrail.analytics.closure_risk import backtest_closure_risk, closure_risk
-from regtrail.analytics.peers import SHORT_CODES, find_peers
+from regtrail.analytics.peers import find_peers
 from regtrail.analytics.segments import segment
 from regtrail.analytics.suggestions import suggest_codes
 from regtrail.analytics.trade_names import predict_divisions
@@ -55,21 +55,31 @@ def peer_shortfalls(found, sets: dict[str, set]) -> list[float]:
     return shortfalls
 
 
-def test_peers_are_nearly_the_best(spark, large_data_dir):
+def test_peers_are_the_best(spark, large_data_dir):
     found = estimates.similar_code_sets(spark, large_data_dir)
     shortfalls = peer_shortfalls(found, code_sets(large_data_dir, "open_intervals"))
-    assert np.mean(np.array(shortfalls) <= 0.1) >= 0.97
+    assert max(shortfalls) < 1e-9
 
 
-def test_peers_of_short_sets_are_exactly_the_best(spark, no_broadcast):
+def test_crowded_buckets_are_split_without_losing_a_peer(spark, no_broadcast):
     chance = random.Random(1)
     sets = {
         f"{chance.choice([1, 1, branch]):08d}{branch:06d}": set(
-            chance.sample(range(1, 19), chance.randint(1, SHORT_CODES))
+            chance.sample(range(1, 19), chance.randint(1, 12))
         )
         for branch in range(400)
     }
-    assert max(peer_shortfalls(find_peers(pairs_of(spark, sets)), sets)) < 1e-9
+    assert max(peer_shortfalls(find_peers(pairs_of(spark, sets), block_sets=16), sets)) < 1e-9
+
+
+def test_random_long_sets_get_their_best_peers(spark):
+    chance = random.Random(1)
+    sets = {
+        f"{company:08d}000100": set(chance.sample(range(1, 41), chance.randint(9, 14)))
+        for company in range(3000)
+    }
+    shortfalls = peer_shortfalls(find_peers(pairs_of(spark, sets)), sets)
+    assert len(shortfalls) > 2000 and max(shortfalls) < 1e-9
 
 
 def test_long_sets_find_their_near_copies(spark):
@@ -80,7 +90,7 @@ def test_long_sets_find_their_near_copies(spark):
         sets[f"{company:08d}000100"] = set(codes)
         sets[f"{company + 1:08d}000100"] = set(codes[:kept])
     shortfalls = peer_shortfalls(find_peers(pairs_of(spark, sets)), sets)
-    assert np.mean(np.array(shortfalls) <= 0.1) >= 0.95
+    assert max(shortfalls) < 1e-9
 
 
 def segment_cost_ratio(found, sets: dict[str, set]) -> float:
@@ -96,6 +106,8 @@ def segment_cost_ratio(found, sets: dict[str, set]) -> float:
         members = matrix[labels == label]
         exact = ((members - members.mean(axis=0)) ** 2).sum(axis=1)
         assert distances[labels == label] == pytest.approx(exact, abs=1e-9)
+        # Converged: nobody is nearer to this mean than to their own.
+        assert (((matrix - members.mean(axis=0)) ** 2).sum(axis=1) > distances - 1e-6).all()
     return distances.sum() / max(((matrix - matrix.mean(axis=0)) ** 2).sum(), 1e-9)
 
 

@@ -21,9 +21,9 @@ def life(number: int, marks: str, details: dict) -> list[dict]:
     return [record(f"{number:014d}", "1", dump_month=month, **details) for month in present]
 
 
-def links_among(spark, *lives: list[dict]) -> set[tuple[int, int]]:
+def links_among(spark, *lives: list[dict], **options) -> set[tuple[int, int]]:
     rows = [*life(0, "1111", {}), *(row for rows in lives for row in rows)]
-    found = link_successors(frame(spark, "establishments", rows))
+    found = link_successors(frame(spark, "establishments", rows), **options)
     return {(int(old), int(new)) for old, new in bag(found.select("cnpj", "successor_cnpj"))}
 
 
@@ -38,6 +38,18 @@ def test_the_closest_newcomer_of_the_right_time_wins(spark):
     ) == {(1, 2)}
 
 
+def test_equal_newcomers_give_one_link_to_the_lowest_key(spark):
+    newcomers = [life(number, "0011", SHOP) for number in (3, 2, 4)]
+    assert links_among(spark, life(1, "1100", SHOP), *newcomers) == {(1, 2)}
+
+
+def test_a_successor_is_found_although_all_its_blocks_are_crowded(spark):
+    names = ["Pastelaria", "Papelaria", "Pizzaria", "Drogaria", "Bar", "Kioske", "Xonfeitaria"]
+    tenants = [life(at, "0011", SHOP | {"nome_fantasia": n}) for at, n in enumerate(names, 2)]
+    gone = life(1, "1100", SHOP | {"nome_fantasia": "Confeitaria"})
+    assert links_among(spark, gone, *tenants, block_size=5) == {(1, 8)}
+
+
 def test_the_next_tenant_and_a_pause_are_no_succession(spark):
     elsewhere = {"nome_fantasia": "Bar Azul", "logradouro": "DO PORTO", "numero": "9"}
     assert not links_among(
