@@ -17,7 +17,9 @@ BLOCK_IDS = 256
 # The width fits this share of a block's values. The rest are exceptions.
 PERCENTILE = 0.95
 
-_HEADER = np.dtype([("minimum", "<u4"), ("width", "u1"), ("exceptions", "u1"), ("high_bytes", "u1")])
+_HEADER = np.dtype(
+    [("minimum", "<u4"), ("width", "u1"), ("exceptions", "u1"), ("high_bytes", "u1")]
+)
 
 
 def encode_blocks(ids: np.ndarray, percentile: float = PERCENTILE) -> tuple[np.ndarray, np.ndarray]:
@@ -92,7 +94,7 @@ def _unpack(packed: np.ndarray, width: int) -> np.ndarray:
 
 
 def _bit_moves(width: int) -> list[tuple[int, int, int]]:
-    """Each of eight values with each byte that it touches, and where in that byte it would begin."""
+    """Each of eight values with each byte that it touches, and its offset in that byte."""
     return [
         (value, byte, value * width - 8 * byte)
         for value in range(8)

@@ -84,7 +84,7 @@ GRANT = (
 SENTENCES = {
     "Denial": r"\b(?:not|never|no longer)(?: been| be)? (?:licensed|released|distributed) under",
     "MitPermission": "permission is hereby granted free of charge to any person obtaining a copy",
-    "MitNotice": "this permission notice (?:including the next paragraph )?shall be included in all",
+    "MitNotice": "this permission notice (?:including the next paragraph )?shall be included in",
     "BoostPermission": "permission is hereby granted free of charge to any person or organization",
     "IscPermission": "permission to use copy modify and(?: or)? distribute this software for any "
     "purpose with or without fee is hereby granted provided",

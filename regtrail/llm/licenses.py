@@ -33,11 +33,11 @@ _SENTENCE_END = (
 
 
 def scan_licenses(docs: DataFrame) -> DataFrame:
-    """Add the known ``license_sentences`` in order, the sorted ``licenses`` and the ``license_class``.
+    """Add the known ``license_sentences`` in order, sorted ``licenses`` and a ``license_class``.
 
     The class is that of the most restrictive licence granted. Reserved rights make it
     ``proprietary`` only where nothing is granted, since open notices reserve rights too. It is
-    ``unknown`` if licence sentences fit no rule, and otherwise ``none``, as for a null or empty text.
+    ``unknown`` if licence sentences fit no rule, and else ``none``, as for a null or empty text.
     """
     text = whole_text()
     sentences = F.split(F.regexp_replace(text, _COMMENT_MARKS, ""), _SENTENCE_END)
@@ -87,7 +87,9 @@ def _identifier(sentence: Column) -> Column:
         *(F.when(sentence.rlike(known.GRANT + names[name]), f"Grant:{name}") for name in names)
     )
     denial, *others = (F.when(sentence.rlike(p), name) for name, p in known.SENTENCES.items())
-    legal = F.coalesce(denial, F.when(sentence.rlike(known.GRANT), granted), *others, F.lit(UNKNOWN))
+    legal = F.coalesce(
+        denial, F.when(sentence.rlike(known.GRANT), granted), *others, F.lit(UNKNOWN)
+    )
     return F.when(sentence.isNull(), PROSE).otherwise(legal)
 
 
@@ -106,6 +108,6 @@ def _license_class(licenses: Column, sentences: Column) -> Column:
     members = {kind: [name for name in classes if classes[name] == kind] for kind in known.CLASSES}
     unexplained = F.size(F.array_remove(sentences, "Copyright")) > 0
     return F.coalesce(
-        *(F.when(F.arrays_overlap(licenses, F.lit(names)), kind) for kind, names in members.items()),
+        *(F.when(F.arrays_overlap(licenses, F.lit(members[kind])), kind) for kind in members),
         F.when(unexplained, "unknown").otherwise("none"),
     )

@@ -1,4 +1,4 @@
-"""Mixing sources to target weights by balanced sampling (the cube method of Deville and Tillé, 2004).
+"""Mixing sources to target weights by cube-method balanced sampling (Deville and Tillé, 2004).
 
 A source that is to give ``rate`` times its words repeats every document ``floor(rate)`` times, and
 adds a sample with the remaining fraction as inclusion probability. The *flight* moves those
@@ -38,7 +38,7 @@ def plan_mixture(
     seed: int = 0,
     block_rows: int = BLOCK_ROWS,
 ) -> DataFrame:
-    """Add ``size`` in words, the ``source_size`` and ``target`` of its source, and ``copies`` to take.
+    """Add ``size`` in words, its source's ``source_size`` and ``target``, and ``copies``.
 
     The sources split ``share`` of all words by ``weights``: a mapping, in which a missing source
     weighs nothing, or a sequence that repeats over the sources in code point order, null last. No
@@ -89,7 +89,9 @@ def repeat_rows(planned: DataFrame) -> DataFrame:
     return planned.withColumn(copy, F.explode(F.array_repeat(F.lit(0), "copies"))).drop(copy)
 
 
-def _source_targets(units: DataFrame, weights: Weights, share: float, max_repeats: int) -> DataFrame:
+def _source_targets(
+    units: DataFrame, weights: Weights, share: float, max_repeats: int
+) -> DataFrame:
     """One row per source. The windows here see those rows only."""
     sources = units.groupBy("source_key").agg(
         F.sum(F.col("size") * F.col("rows")).alias("source_size"), F.count("*").alias("units")
@@ -100,7 +102,9 @@ def _source_targets(units: DataFrame, weights: Weights, share: float, max_repeat
     filling = Window.orderBy(F.try_divide(cap, weight).asc_nulls_last(), "source_key")
     spent = F.sum(cap).over(filling) - cap
     weight_left = F.sum(weight).over(everything) - F.sum(weight).over(filling) + weight
-    level = F.when(weight > 0, (share * F.sum("source_size").over(everything) - spent) / weight_left)
+    level = F.when(
+        weight > 0, (share * F.sum("source_size").over(everything) - spent) / weight_left
+    )
     target = F.least(cap.cast("double"), F.zeroifnull(F.max("level").over(everything)) * weight)
     return (
         sources.withColumn("weight", _source_weight(weights))

@@ -110,7 +110,9 @@ def best_inner_products(spark: SparkSession, data_dir: str) -> DataFrame:
     """For every hundredth vector, the ten others with the highest fixed-point inner product."""
     embeddings = read_corpus_table(spark, data_dir, "embeddings")
     vectors = embeddings.select("vec_id", quantize("embedding").alias("vector"))
-    return top_inner_products(vectors.where(F.col("vec_id") % QUERY_EVERY == 0), vectors, NEIGHBOURS)
+    return top_inner_products(
+        vectors.where(F.col("vec_id") % QUERY_EVERY == 0), vectors, NEIGHBOURS
+    )
 
 
 def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -104,7 +104,8 @@ def _subtrees(shards: list[Shard], path: tuple = ()) -> list[dict]:
     nodes = []
     for name, group in groupby(shards, lambda shard: getattr(shard, LEVELS[len(path)])):
         members, own = list(group), (*path, name)
-        below = {"children": _subtrees(members, own)} if len(own) < len(LEVELS) else {"number": name}
+        is_leaf = len(own) == len(LEVELS)
+        below = {"number": name} if is_leaf else {"children": _subtrees(members, own)}
         weight, vacancy = sum(s.weight for s in members), any(s.vacant for s in members)
         nodes.append({"path": dumps(own), "weight": weight, "has_vacancy": vacancy} | below)
     return nodes

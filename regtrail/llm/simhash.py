@@ -1,4 +1,4 @@
-"""Near-duplicate groups by SimHash fingerprints (Charikar, 2002), searched with vantage-point trees.
+"""Near-duplicate groups by SimHash fingerprints (Charikar, 2002) and vantage-point trees.
 
 Copies share a fingerprint and are searched as one. The top levels of the trees, grown on a sample,
 deal the distinct fingerprints into shards that overlap at their boundaries. Each shard is searched
@@ -42,7 +42,9 @@ def fingerprint(text: bytes, shingle_words: int = SHINGLE_WORDS) -> int:
     """
     words = text.lower().split()
     shifted = (islice(words, offset, None) for offset in range(min(shingle_words, len(words))))
-    hashes = np.fromiter(map(xxh64_intdigest, map(b" ".join, zip(*shifted)), repeat(HASH_SEED)), "<u8")
+    hashes = np.fromiter(
+        map(xxh64_intdigest, map(b" ".join, zip(*shifted)), repeat(HASH_SEED)), "<u8"
+    )
     votes = np.zeros(64, np.int64)
     for start in range(0, len(hashes), STRETCH):
         bits = np.unpackbits(hashes[start : start + STRETCH].view(np.uint8))
@@ -134,7 +136,7 @@ def fingerprint_links(
     block_rows: int = BLOCK_ROWS,
     max_sample_rows: int = MAX_SAMPLE_ROWS,
 ) -> ScratchTable:
-    """``a, b`` links that connect distinct ``fingerprint`` rows exactly as all close pairs would."""
+    """``a, b`` links that connect distinct ``fingerprint`` rows as all close pairs would."""
     if not 0 <= max_distance <= 64:
         raise ValueError("max_distance must be between 0 and 64")
     shards = scratch_table(_deal_into_shards(prints, max_distance, shard_rows, max_sample_rows))
@@ -175,7 +177,7 @@ def _deal_into_shards(
 
 
 def _bounded_tasks(shards: DataFrame, block_rows: int) -> DataFrame:
-    """Add the ``task``: one per shard, or one per two blocks of a shard that no tree could split."""
+    """Add the ``task``: one per shard, or one per two blocks of a shard that stayed too large."""
     sizes = shards.groupBy("shard").agg(F.ceil(F.count("*") / block_rows).alias("blocks"))
     oversized = materialize(sizes.where("blocks > 2"))
     blocks = F.coalesce("blocks", F.lit(2))

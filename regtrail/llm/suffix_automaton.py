@@ -11,7 +11,7 @@ def automaton_of_repeats(passages: Iterable[tuple[Sequence[Hashable], int]]) ->
     moves, links, lengths, counts = [{}], [-1], [0], [0]
 
     def longest_in_own_state(state: int, word: Hashable) -> int:
-        """The state whose longest string is that of ``state`` plus ``word``; split off if need be."""
+        """The state whose longest string is ``state``'s plus ``word``, split off if need be."""
         target = moves[state][word]
         if lengths[target] == lengths[state] + 1:
             return target

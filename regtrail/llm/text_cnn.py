@@ -28,7 +28,7 @@ EMBEDDING_RATE = 0.002
 MIN_TEXTS = 2
 # Every bucket is assumed to occur in this many more negative texts, so well-attested cues win.
 PRIOR_TEXTS = 4
-CUE_ROUNDS = 20
+CUE_PASSES = 20
 
 _IS_ALNUM = np.array([chr(code).isalnum() for code in range(1 << 16)])
 _PLACE_FACTORS = np.full(64, 0x9E3779B97F4A7C15, np.uint64).cumprod()
@@ -64,7 +64,7 @@ class TextCnn:
     output_bias: np.ndarray
 
     def pool(self, buckets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Per filter, its strongest responses in a text, at least 0, and where their windows start."""
+        """Per filter, its strongest responses, at least 0, and where their windows start."""
         filters = np.arange(len(FILTER_WIDTHS))
         best = np.zeros((len(filters), KEPT_RESPONSES), np.float32)
         places = np.zeros(best.shape, np.intp)
@@ -80,7 +80,9 @@ class TextCnn:
         return best, places
 
     def probability(self, buckets: np.ndarray) -> float:
-        return float(logistic(float(np.vdot(self.pool(buckets)[0], self.output) + self.output_bias)))
+        return float(
+            logistic(float(np.vdot(self.pool(buckets)[0], self.output) + self.output_bias))
+        )
 
     def _responses(self, buckets: np.ndarray) -> np.ndarray:
         """Per filter and word, the response to the window that starts there, padded with zeros."""
@@ -94,7 +96,7 @@ class TextCnn:
 def fit_text_cnn(
     texts: list[np.ndarray], labels: np.ndarray, steps: int = 600, seed: int = 0
 ) -> TextCnn:
-    """Train all weights with Adam on the texts' ``word_buckets``. Equal inputs give equal models."""
+    """Train all weights with Adam on the texts' ``word_buckets``. Reruns agree."""
     random = np.random.default_rng(seed)
     model = _initial_model(texts, labels, random)
     if not texts:
@@ -182,7 +184,7 @@ def _cue_strengths(positives: list[np.ndarray], seen: np.ndarray) -> np.ndarray:
     rows = np.concatenate(positives)
     text = np.repeat(np.arange(len(positives)), [len(found) for found in positives])
     credit = np.ones(len(rows))
-    for _ in range(CUE_ROUNDS):
+    for _ in range(CUE_PASSES):
         strengths = np.bincount(rows, credit, len(seen)) / (seen + PRIOR_TEXTS)
         explained = -np.expm1(np.bincount(text, np.log1p(-strengths)[rows]))
         credit = strengths[rows] / np.maximum(explained[text], 0.01)

@@ -101,7 +101,9 @@ def top_inner_products(
     )
     later = F.explode(F.slice(F.lit(np.int32(numbers)), 2, F.col("reach") - 1))
     last = numbers[(onward.totals["reach"] or 1) - 1]
-    rest = search(onward.rows.withColumn("band", later), F.col("band").between(numbers[0] + 1, last))
+    rest = search(
+        onward.rows.withColumn("band", later), F.col("band").between(numbers[0] + 1, last)
+    )
 
     rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))
     ranked = first.union(rest).select("query_id", rank.alias("rank"), "vec_id", "score")

@@ -91,6 +91,8 @@ def flag_toxic(
 
     A null or uncalibrated language gets the ``default``.
     """
-    rows = spread_join(scored.drop("threshold"), materialize(thresholds), ["lang"], "doc_id", "left")
+    rows = spread_join(
+        scored.drop("threshold"), materialize(thresholds), ["lang"], "doc_id", "left"
+    )
     threshold = F.coalesce("threshold", F.lit(default))
     return rows.withColumns({"threshold": threshold, "flagged": F.col("score") >= threshold})

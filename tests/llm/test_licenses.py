@@ -17,7 +17,7 @@ BSD = [
     "   products derived from this software without specific prior written permission.",
 ]
 MIT = [
-    "Permission is hereby granted, free of charge, to any person obtaining\na copy of this software.",
+    "Permission is hereby granted, free of charge, to any person obtaining\na copy of this.",
     "The above copyright notice and this permission notice shall be included in all copies.",
     'THE SOFTWARE IS PROVIDED "AS IS", WITHOUT WARRANTY OF ANY KIND.',
 ]
@@ -38,15 +38,15 @@ CASES = [
     ("\n\n".join(MIT[::2]), ["MIT-0"], "permissive"),
     (f"{MIT[0]} {'Some prose. ' * 9}{MIT[1]}", [], "unknown"),
     (
-        "You can redistribute it and/or modify\nit under the terms of the GNU General Public License"
-        " as published by\nthe Free Software Foundation; either version 2 of the License, or\n"
-        "(at your option) any later version.",
+        "You can redistribute it and/or modify\nit under the terms of the GNU General Public"
+        " License as published by\nthe Free Software Foundation; either version 2 of the License,"
+        " or\n(at your option) any later version.",
         ["GPL-2.0-or-later"],
         "copyleft",
     ),
-    ("Distributed under the GNU Lesser General Public Licence v2.1.", ["LGPL-2.1"], "weak_copyleft"),
+    ("Released under the GNU Lesser General Public Licence v2.1.", ["LGPL-2.1"], "weak_copyleft"),
     ("released under GPLv3+", ["GPL-3.0-or-later"], "copyleft"),
-    ("Is subject to the terms of the Mozilla Public\nLicense, v. 2.0.", ["MPL-2.0"], "weak_copyleft"),
+    ("Subject to the terms of the Mozilla Public\nLicense, v. 2.0.", ["MPL-2.0"], "weak_copyleft"),
     ("x = 1\n// SPDX-License-Identifier: Apache-2.0\ny = 2", ["Apache-2.0"], "permissive"),
     (
         "Code is released under the MIT License. Text is available under CC BY-NC-SA 4.0.",
@@ -63,8 +63,8 @@ CASES = [
 
 def test_sentences_and_their_order_decide(spark):
     scanned = scan_licenses(documents(spark, [text for text, *_ in CASES]))
-    found = scanned.orderBy("doc_id").select("licenses", "license_class", "license_sentences").collect()
-    assert [row[:2] for row in found] == [case[1:] for case in CASES]
+    found = scanned.drop("text").orderBy("doc_id").collect()
+    assert [(row.licenses, row.license_class) for row in found] == [case[1:] for case in CASES]
     assert found[4].license_sentences == ["MitPermission", "MitNotice", "NoWarranty"]
     assert not re.search("Python|Arrow|Exchange", plan_of(scanned))
 

@@ -10,7 +10,9 @@ from tests.support import bag, frame, table_rows
 
 
 def plain_targets(sizes: dict, weights: dict, share: float = 1.0) -> dict:
-    targets, sharing = dict.fromkeys(sizes, 0.0), {source for source in sizes if weights.get(source)}
+    targets, sharing = dict.fromkeys(sizes, 0.0), {
+        source for source in sizes if weights.get(source)
+    }
     excess = share * sum(sizes.values())
     while excess > 0 and sharing:
         for source in sharing:
@@ -25,12 +27,18 @@ def plain_targets(sizes: dict, weights: dict, share: float = 1.0) -> dict:
 def assert_balanced(rows: list[dict], weights: dict | None = None, share: float = 1.0) -> None:
     names = sorted({row["source"] for row in rows}, key=lambda name: (name is None, name))
     sources = {name: [row for row in rows if row["source"] == name] for name in names}
-    sizes = {name: sum(len((r["text"] or "").encode().split()) for r in sources[name]) for name in names}
-    targets = plain_targets(sizes, weights or {name: at % 3 + 1 for at, name in enumerate(names)}, share)
+    sizes = {
+        name: sum(len((r["text"] or "").encode().split()) for r in sources[name]) for name in names
+    }
+    targets = plain_targets(
+        sizes, weights or {name: at % 3 + 1 for at, name in enumerate(names)}, share
+    )
     for name, own in sources.items():
         rate = targets[name] / (sizes[name] or 1)
         for row in own:
-            assert (row["source_size"], row["target"]) == (sizes[name], pytest.approx(targets[name]))
+            assert (row["source_size"], row["target"]) == (
+                sizes[name], pytest.approx(targets[name])
+            )
             assert abs(row["copies"] - rate) < 1 and row["copies"] <= 3
         taken = sum(row["size"] * row["copies"] for row in own)
         assert abs(taken - targets[name]) <= max(row["size"] for row in own)
@@ -77,5 +85,7 @@ def test_odd_rows_and_no_rows(spark):
 def test_the_query(spark, data_dir):
     docs = {row["doc_id"]: row for row in table_rows(data_dir, "documents")}
     rows = queries.source_mixture(spark, data_dir).toArrow().to_pylist()
-    assert len(rows) == len(docs) and all(row["taken"] == row["size"] * row["copies"] for row in rows)
+    assert len(rows) == len(docs) and all(
+        row["taken"] == row["size"] * row["copies"] for row in rows
+    )
     assert_balanced([docs[row["doc_id"]] | row for row in rows])

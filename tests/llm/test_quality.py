@@ -39,8 +39,12 @@ def test_features_cover_the_whole_text():
 
 def test_the_sample_is_bounded_and_does_not_depend_on_partitioning(spark):
     docs = documents(spark, map(str, range(200)))
-    labels = spark.range(100, 900).select(F.col("id").alias("doc_id"), (F.col("id") % 2).alias("label"))
-    first, second = (bag(labelled_sample(d, labels, F.col("text"), 30)) for d in (docs, docs.repartition(5)))
+    labels = spark.range(100, 900).select(
+        F.col("id").alias("doc_id"), (F.col("id") % 2).alias("label")
+    )
+    first, second = (
+        bag(labelled_sample(d, labels, F.col("text"), 30)) for d in (docs, docs.repartition(5))
+    )
     assert first == second and first.total() == 30
 
 
@@ -63,5 +67,7 @@ def test_held_out_accuracy(spark, large_data_dir):
     rows = queries.quality_scores(spark, large_data_dir).collect()
     assert all(row.held_out == (zlib.crc32(str(row.doc_id).encode()) % 5 == 0) for row in rows)
     assert all(row.predicted == (row.score >= 0.3) for row in rows)
-    judged = [row.predicted == truth[row.doc_id] for row in rows if row.held_out and row.doc_id in truth]
+    judged = [
+        row.predicted == truth[row.doc_id] for row in rows if row.held_out and row.doc_id in truth
+    ]
     assert np.mean(judged) > 0.99

@@ -13,10 +13,14 @@ PLANS = {"broadcast": {}, "by_shard": {"broadcast_words": -1}}
 
 def plain_removal(texts: list[str | None], size: int) -> list[tuple[int, int, str]]:
     split = [(text or "").encode().split() for text in texts]
-    windows = [[tuple(words[i : i + size]) for i in range(len(words) - size + 1)] for words in split]
+    windows = [
+        [tuple(words[i : i + size]) for i in range(len(words) - size + 1)] for words in split
+    ]
     counts, results = Counter(window for own in windows for window in own), []
     for words, own in zip(split, windows):
-        gone = {i + step for i, window in enumerate(own) if counts[window] > 1 for step in range(size)}
+        gone = {
+            i + step for i, window in enumerate(own) if counts[window] > 1 for step in range(size)
+        }
         kept = b" ".join(word for at, word in enumerate(words) if at not in gone)
         results.append((len(words), len(gone), kept.decode()))
     return results
@@ -43,7 +47,9 @@ def test_matching_statistics_are_the_longest_repeated_suffixes(seed):
 @pytest.mark.parametrize("text", [prose(random.Random(0), 900), "la " * 900, "a b c " * 300])
 def test_passages_are_short_and_hold_each_window_once(text):
     starts, lengths, *_ = passages_of(text.encode(), 35)
-    windows = [at for start, length in zip(starts, lengths) for at in range(start, start + length - 34)]
+    windows = [
+        at for start, length in zip(starts, lengths) for at in range(start, start + length - 34)
+    ]
     assert windows == list(range(900 - 34)) and max(lengths) < 70 and len(starts) < 110
 
 
@@ -53,7 +59,8 @@ def test_thresholds_periods_copies_and_a_crowded_phrase(spark, no_broadcast, pla
     exact, short, stock, copied = (prose(chance, length) for length in (35, 34, 40, 80))
 
     def around(passage: str) -> str:
-        return f"{prose(chance, chance.randrange(50))}\n{passage}\t{prose(chance, chance.randrange(50))}"
+        before, after = (prose(chance, chance.randrange(50)) for _ in range(2))
+        return f"{before}\n{passage}\t{after}"
 
     texts = [f"x {exact} y", around(exact), around(short), around(short), "la " * 35, "ho " * 36]
     texts += ["tick tock " * 30, around(prose(chance, 36)) * 2, *[copied] * 100]

@@ -22,7 +22,8 @@ def placements(spark, *layouts: list[Shard]) -> list[np.ndarray]:
 def assert_shares_follow_weights(placed: np.ndarray, layout: list[Shard]) -> None:
     weights = np.array([0 if shard.vacant else shard.weight for shard in layout])
     expected = KEYS * weights / weights.sum()
-    assert (np.abs(np.bincount(placed, minlength=len(layout)) - expected) <= 4.5 * expected**0.5).all()
+    counts = np.bincount(placed, minlength=len(layout))
+    assert (np.abs(counts - expected) <= 4.5 * expected**0.5).all()
 
 
 def assert_gapless(rows) -> None:

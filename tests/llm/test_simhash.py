@@ -15,7 +15,9 @@ from tests.support import bag, frame, table_rows
 def plain_fingerprint(text: str | None) -> int:
     words = re.findall(r"[^\x20\x09-\x0D]+", re.sub("[A-Z]", lambda m: m[0].lower(), text or ""))
     starts = range(max(len(words) - 3, min(len(words), 1)))
-    hashes = np.array([xxh64_intdigest(" ".join(words[i : i + 4]).encode(), 42) for i in starts], np.uint64)
+    hashes = np.array(
+        [xxh64_intdigest(" ".join(words[i : i + 4]).encode(), 42) for i in starts], np.uint64
+    )
     return sum(1 << bit for bit in range(64) if 2 * ((hashes >> bit) & 1).sum() > len(hashes))
 
 
@@ -44,7 +46,9 @@ def walks(count: int, steps: int, seed: int = 0) -> np.ndarray:
     for _ in range(count):
         points.append(chance.getrandbits(64))
         for _ in range(steps):
-            points.append(points[-1] ^ sum(1 << b for b in chance.sample(range(64), chance.randint(1, 6))))
+            points.append(
+                points[-1] ^ sum(1 << b for b in chance.sample(range(64), chance.randint(1, 6)))
+            )
     return np.unique(np.array(points, np.uint64))
 
 
@@ -96,7 +100,9 @@ def test_one_row_of_each_group_stays_even_of_a_hot_one(spark, no_broadcast):
 
 
 def test_the_query_matches_brute_force(spark, data_dir):
-    prints = {row["doc_id"]: plain_fingerprint(row["text"]) for row in table_rows(data_dir, "documents")}
+    prints = {
+        row["doc_id"]: plain_fingerprint(row["text"]) for row in table_rows(data_dir, "documents")
+    }
     groups = smallest_reachable(
         (a, b) for a in prints for b in prints if (prints[a] ^ prints[b]).bit_count() <= 4
     )

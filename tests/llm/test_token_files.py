@@ -26,7 +26,9 @@ def tokenizer_file() -> Path:
 
 def plain_ids(tokenizer_file: Path, texts: list[str | None]) -> list[list[int]]:
     tokenizer = Tokenizer.from_file(str(tokenizer_file))
-    return [e.ids for e in tokenizer.encode_batch([t or "" for t in texts], add_special_tokens=False)]
+    return [
+        e.ids for e in tokenizer.encode_batch([t or "" for t in texts], add_special_tokens=False)
+    ]
 
 
 @pytest.mark.parametrize("percentile", [0.01, 0.5, 0.95, 1.0])
@@ -36,7 +38,7 @@ def test_blocks_of_every_width_come_back_exactly(percentile):
     ids[chance.integers(len(ids), size=200)] = chance.integers(1 << 32, size=200)
     for length in (0, 1, BLOCK_IDS, BLOCK_IDS + 1, len(ids)):
         data, sizes = encode_blocks(ids[:length], percentile)
-        assert decode_blocks(data, sizes.cumsum() - sizes)[:length].tolist() == ids[:length].tolist()
+        assert np.array_equal(decode_blocks(data, sizes.cumsum() - sizes)[:length], ids[:length])
 
 
 def test_an_outlier_is_patched_in_and_does_not_widen_its_block():
@@ -102,7 +104,9 @@ def test_no_rows(spark, tmp_path, tokenizer_file):
 
 
 def test_the_query_matches_the_tokenizer(spark, data_dir, tokenizer_file):
-    ids, texts = zip(*sorted((row["doc_id"], row["text"]) for row in table_rows(data_dir, "documents")))
+    ids, texts = zip(
+        *sorted((row["doc_id"], row["text"]) for row in table_rows(data_dir, "documents"))
+    )
     tokens = [np.array([*own, 0], "<u4") for own in plain_ids(tokenizer_file, texts)]
     starts = accumulate(map(len, tokens), initial=0)
     expected = zip(ids, starts, map(len, tokens), map(zlib.crc32, tokens))

@@ -38,7 +38,9 @@ CORPORA = {
 @pytest.mark.parametrize("name", CORPORA)
 def test_bands_and_blocks_give_what_brute_force_gives(spark, name):
     vectors = frame(spark, VECTORS, enumerate(CORPORA[name].tolist()))
-    found = top_inner_products(vectors.where("vec_id % 20 = 0"), vectors, band_rows=600, query_rows=30)
+    found = top_inner_products(
+        vectors.where("vec_id % 20 = 0"), vectors, band_rows=600, query_rows=30
+    )
     assert bag(found) == bag(plain_search(CORPORA[name], range(0, len(CORPORA[name]), 20), 10))
 
 
@@ -50,7 +52,9 @@ def test_the_bounds_spare_most_products(monkeypatch):
     queries = band[:50].append_column("floor", pa.array([NO_FLOOR] * 50))
     head = np.linalg.svd(matrix, full_matrices=False).Vh[:4].T
     found = search_band(queries, band, head, 5, skip_own_id=True)
-    expected = [(query, other, score) for query, _, other, score in plain_search(matrix, range(50), 5)]
+    expected = [
+        (query, other, score) for query, _, other, score in plain_search(matrix, range(50), 5)
+    ]
     assert bag(zip(*found.to_pydict().values())) == bag(expected)
     assert sum(multiplied) < 0.05 * 50 * len(matrix) and len(multiplied) < 10
 
@@ -58,7 +62,9 @@ def test_the_bounds_spare_most_products(monkeypatch):
 def test_odd_rows_and_no_rows(spark):
     left_out = [None, [1.0, None], [math.nan, 0.0], [math.inf, 0.0], [1e30, 0.0]]
     rows = [(0, [1.0, -0.0005]), *[(1, [0.5, 2.0])] * 2, (2, []), (3, [-1.0]), (None, [9.0, 9.0])]
-    embeddings = frame(spark, "vec_id long, embedding array<float>", [*rows, *enumerate(left_out, 10)])
+    embeddings = frame(
+        spark, "vec_id long, embedding array<float>", [*rows, *enumerate(left_out, 10)]
+    )
     clashing = {name: F.lit("mine") for name in ("norm", "band", "block", "floor", "score", "rank")}
     vectors = embeddings.withColumns({"vector": quantize("embedding"), **clashing})
     assert bag(top_inner_products(vectors.where("vec_id % 10 = 0"), vectors)) == bag(

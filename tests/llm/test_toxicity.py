@@ -45,7 +45,7 @@ def test_wider_filters_learn_word_order():
     toxic, clean = ["big blorp"], ["blorp big", "big w1 w2 w3 blorp", "calm"]
     model = fitted(*examples(900, toxic, clean))
     texts, labels = examples(150, toxic, clean)
-    assert np.mean([(score(model, text) >= 0.7) == label for text, label in zip(texts, labels)]) > 0.95
+    assert np.mean([score(model, text) >= 0.7 for text in texts] == labels) > 0.95
 
 
 def test_stretches_do_not_change_the_pooling(monkeypatch):
@@ -74,14 +74,20 @@ def test_gradients_match_finite_differences():
     cue = model.rows[word_buckets(b"gronk")[0, 0]]
     assert slope(model.kernels, (0, 0, 1)) == pytest.approx(kernels[0, 0, 1], rel=0.05)
     assert slope(model.output, (2, 1)) == pytest.approx(output[2, 1], rel=0.05)
-    assert slope(model.embeddings, (cue, 0)) == pytest.approx(embeddings[rows == cue][0, 0], rel=0.05)
+    assert slope(model.embeddings, (cue, 0)) == pytest.approx(
+        embeddings[rows == cue][0, 0], rel=0.05
+    )
 
 
 def test_each_language_gets_the_cut_that_separates_its_labels(spark):
     rows = [("en", 0.1, 0), ("en", 0.4, 1), ("de", 0.75, 0), ("de", 0.95, 1)] * 10
     rows += [("fr", 0.5, 1), (None, 0.8, None)]
-    scored = frame(spark, "doc_id long, lang string, score double", [(i, *r[:2]) for i, r in enumerate(rows)])
-    thresholds = language_thresholds(scored, frame(spark, LABELS, enumerate(row[2] for row in rows)))
+    scored = frame(
+        spark, "doc_id long, lang string, score double", [(i, *r[:2]) for i, r in enumerate(rows)]
+    )
+    thresholds = language_thresholds(
+        scored, frame(spark, LABELS, enumerate(row[2] for row in rows))
+    )
     flagged = flag_toxic(scored, thresholds).select("lang", "score", "threshold", "flagged")
     assert set(bag(flagged)) == {
         ("en", 0.1, 0.3, False),
@@ -95,7 +101,9 @@ def test_each_language_gets_the_cut_that_separates_its_labels(spark):
 
 def test_odd_rows_and_no_rows(spark):
     docs = odd_documents(spark)
-    labels = frame(spark, LABELS, [(0, 1), (1, 0), (3, None), (None, 1), (6, 1), (6, 0), (-5, 0), (99, 1)])
+    labels = frame(
+        spark, LABELS, [(0, 1), (1, 0), (3, None), (None, 1), (6, 1), (6, 0), (-5, 0), (99, 1)]
+    )
     scored = score_toxicity(docs, train_toxicity_model(docs, labels))
     flagged = flag_toxic(scored, language_thresholds(scored, labels))
     assert_passed_through(flagged, "score", "threshold", "flagged")
