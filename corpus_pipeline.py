@@ -19,7 +19,7 @@ from regtrail.storage.scratch import scratch_scope, scratch_table
 
 
 def keep_good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop what the quality classifier, trained on the labelled documents of ``sf_dir``, rejects."""
+    """Drop what the quality classifier, trained on the labels in ``sf_dir``, rejects."""
     scored = score_quality(_packed(docs), learn_quality(spark, sf_dir))
     return scored.where(F.col("score") >= MIN_QUALITY).select("row.*")
 
