@@ -8,10 +8,11 @@ are then spread over the cluster, where the costly cleaning happens.
 
 import re
 from collections.abc import Callable, Iterable, Iterator, Sequence
-from itertools import accumulate, batched
+from itertools import accumulate, batched, count
 from typing import BinaryIO
 
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyarrow import csv
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -27,6 +28,7 @@ SOUND = "ok"
 _WHOLE_RECORDS = re.compile(rf"(?:{RECORD}\r?\n)*+".encode())
 # Whether this quote closes a field or is a stray one, a new field starts after the semicolon.
 _CERTAIN_FIELD_START = re.compile(rb'[^;\n"]";')
+_LONE_RETURN = re.compile(r"\r(?=[^\n])")
 _BYTE_ORDER_MARK = "\N{ZERO WIDTH NO-BREAK SPACE}"
 
 
@@ -132,9 +134,18 @@ class BlockParser:
 
     def __call__(self, block: bytes) -> pa.Table:
         text = block.decode(errors="replace")
-        # Arrow would drop the mark and end a record at a lone CR.
-        if text.startswith(_BYTE_ORDER_MARK) or re.search(r"\r(?!\n)", text):
-            return self._parse_by_pattern([text])
+        if not _LONE_RETURN.search(text):
+            return self._parse(text)
+        # Arrow would end a record at a lone CR, so an unused character stands in for it.
+        stand_in = next(char for char in map(chr, count(0xF0000)) if char not in text)
+        table = self._parse(_LONE_RETURN.sub(stand_in, text))
+        restored = [pc.replace_substring(column, stand_in, "\r") for column in table.columns]
+        return pa.table(restored, schema=self.schema)
+
+    def _parse(self, text: str) -> pa.Table:
+        # Arrow would drop a mark at the very start, but it skips an empty line.
+        if text.startswith(_BYTE_ORDER_MARK):
+            text = f"\n{text}"
         content = text.encode()
         self._ragged.clear()
         self._layout.block_size = len(content) + 1

@@ -1,6 +1,7 @@
 """Dump files and ZIP shards. The broken text and archives are made up for the tests."""
 
 import io
+import re
 from zipfile import ZIP_STORED
 
 import pytest
@@ -98,6 +99,16 @@ def test_a_lone_carriage_return_ends_no_record():
     assert rows == [{"cnpj_ordem": "c", "cnpj_basico": "a\rb"}]
 
 
+@settings(max_examples=1000)
+@given(st.lists(PIECES | st.sampled_from([b"\r", b"\xef\xbb\xbf", b";" * 29]), min_size=1))
+def test_stray_returns_and_marks_are_ordinary_characters(pieces):
+    content = b"".join(pieces)
+    rows = BlockParser(REGISTRY_FIELDS)(content).to_pylist()
+    disguised = brute_force.dump_records(re.sub(rb"\r(?=[^\n])", b"~", content))
+    expected = ([value and value.replace("~", "\r") for value in row] for row in disguised)
+    assert bag(row.values() for row in rows) == bag(expected)
+
+
 def test_one_large_shard_is_parsed_by_many_tasks(spark, configure):
     configure("spark.sql.adaptive.coalescePartitions.enabled", False)
     content = dump_bytes(record(A, str(code), nome_fantasia='two\n"lines"') for code in range(2000))
