@@ -17,11 +17,10 @@ KEYWORDS = (
     "domain",
     "acknowledg",
     "misrepresent",
-    "gpl",
-    "commons",
-    "cc0",
-    "cc by",
-    "cc-by",
+    "under",
+    "subject",
+    "governed",
+    "covered",
     "©",
 )
 

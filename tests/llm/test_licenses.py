@@ -45,6 +45,7 @@ CASES = [
         "copyleft",
     ),
     ("Released under the GNU Lesser General Public Licence v2.1.", ["LGPL-2.1"], "weak_copyleft"),
+    ("Released under\nMIT.", ["MIT"], "permissive"),
     ("released under GPLv3+", ["GPL-3.0-or-later"], "copyleft"),
     ("Subject to the terms of the Mozilla Public\nLicense, v. 2.0.", ["MPL-2.0"], "weak_copyleft"),
     ("x = 1\n// SPDX-License-Identifier: Apache-2.0\ny = 2", ["Apache-2.0"], "permissive"),
