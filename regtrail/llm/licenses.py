@@ -38,6 +38,9 @@ def scan_licenses(docs: DataFrame) -> DataFrame:
     The class is that of the most restrictive licence granted. Reserved rights make it
     ``proprietary`` only where nothing is granted, since open notices reserve rights too. It is
     ``unknown`` if licence sentences fit no rule, and else ``none``, as for a null or empty text.
+
+    Each row is scanned whole and on its own, so repeated rows get equal results and an empty table
+    stays empty. Columns with the results' names are replaced; all others may hold anything.
     """
     text = whole_text()
     sentences = F.split(F.regexp_replace(text, _COMMENT_MARKS, ""), _SENTENCE_END)

@@ -46,7 +46,8 @@ def plan_mixture(
 
     Null is a source of its own. A text without words has size 0 and is sampled like the rest of
     its source, and a source without words gives nothing. Repeated rows are decided together. The
-    result depends on the rows and the ``seed``, not on their order or partitioning.
+    result depends on the rows and the ``seed``, not on their order or partitioning. A long text is
+    taken whole or not at all, an empty table stays empty, and columns of those names are replaced.
     """
     if block_rows < 4:
         raise ValueError("blocks need at least 4 rows")

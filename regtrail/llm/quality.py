@@ -58,6 +58,8 @@ def score_quality(docs: DataFrame, model: AdditiveModel, column: str = "score")
     """Add the probability that each text is good. Nothing is shuffled.
 
     Only the text counts. A null or empty one has all features zero and is scored like any other.
+    A long text is measured whole, repeated rows get equal scores, and an empty table stays empty.
+    An existing ``column`` is replaced.
     """
 
     @F.arrow_udf("double")

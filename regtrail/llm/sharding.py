@@ -80,8 +80,10 @@ def assign_shards(
     """Add each row's ``shard``, and its ``slot`` there: gapless from 0, in a shuffled fixed order.
 
     The text plays no role unless it is in the ``key``; with a hash of it as the key, equal texts
-    share a shard. Rows with equal or null ids get neighbouring slots. No task sees a whole shard:
-    rows are numbered in lanes, and the sizes of the shard's earlier lanes are added.
+    share a shard. Rows with equal or null ids get neighbouring slots. An empty table stays empty,
+    and columns of those two names are replaced.
+
+    No task sees a whole shard: rows are numbered in lanes, and the earlier lanes' sizes are added.
     """
     lane, offset = unused_name("lane", docs), unused_name("offset", docs)
     draw = F.xxhash64(F.lit("slot"), "doc_id")

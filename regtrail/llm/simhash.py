@@ -62,7 +62,8 @@ def near_duplicate_groups(
 
     A group is everything that can be reached in steps of at most ``max_distance`` differing bits.
     Null and empty texts have the fingerprint zero and form a group like any other. A group whose
-    ids are all null has a null ``component_id``.
+    ids are all null has a null ``component_id``. Every shingle of a long text votes, repeated rows
+    stay and share a group, an empty table stays empty, and columns of those two names are replaced.
     """
     members = _group_members(docs, shingle_words, max_distance, shard_rows)
     return with_results(docs, members.select(*KEY, "fingerprint", "component_id"))
@@ -74,7 +75,11 @@ def drop_near_duplicates(
     max_distance: int = MAX_DISTANCE,
     shard_rows: int = SHARD_ROWS,
 ) -> DataFrame:
-    """Exactly one row of each group of ``near_duplicate_groups``: one with its smallest id."""
+    """Exactly one row of each group of ``near_duplicate_groups``: one with its smallest id.
+
+    A null id loses to any other, a hash of the text breaks ties, and of repeated rows one stays.
+    The columns are returned as they came.
+    """
     keep = unused_name("keep", docs)
     members = _group_members(docs, shingle_words, max_distance, shard_rows)
     leaders = members.where("leads").select(*KEY, F.lit(1).alias(keep))

@@ -47,6 +47,9 @@ def score_toxicity(docs: DataFrame, model: TextCnn) -> DataFrame:
     """Add ``score``, the probability that each whole text is toxic. Nothing is shuffled.
 
     Only the text counts. One without words, null or empty, scores as if no filter had responded.
+    Every word of a long text is seen, repeated rows get equal scores, and an empty table stays
+    empty. An existing ``score`` is replaced.
+
     The model is broadcast; its number of hash buckets bounds its size.
     """
     shared = docs.sparkSession.sparkContext.broadcast(vars(model))
