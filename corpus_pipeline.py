@@ -2,7 +2,8 @@
 
 Each stage takes ``(spark, docs, sf_dir)``, where ``sf_dir`` holds the corpus tables, and works on
 everything that the stage before it kept. All but the last return the columns that they were given.
-Stages treat nulls, empty texts and repeated rows as their operators do, and pass on an empty table.
+No stage cuts a text, however long, and each passes on an empty table. Further columns keep their
+values whatever they are called, except that the last stage replaces ``shard`` and ``slot``.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -19,29 +20,41 @@ from regtrail.storage.scratch import scratch_scope, scratch_table
 
 
 def keep_good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop what the quality classifier, trained on the labels in ``sf_dir``, rejects."""
+    """Drop what the quality classifier, trained on the labels in ``sf_dir``, rejects.
+
+    Only the text is judged, a null one as empty, so repeated rows stay or go together.
+    """
     scored = score_quality(_packed(docs), learn_quality(spark, sf_dir))
     return scored.where(F.col("score") >= MIN_QUALITY).select("row.*")
 
 
 def keep_one_per_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep one row, with the smallest id, of each group of near duplicates."""
+    """Keep one row, with the smallest id, of each group of near duplicates.
+
+    Repeated rows are a group, and so are all null and empty texts. A null id counts as the largest.
+    """
     return drop_near_duplicates(docs)
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop every document that holds a window of a benchmark item."""
+    """Drop every document that holds a window of a benchmark item.
+
+    Null and empty texts are clean, ids may be null, and repeated rows stay or go together.
+    """
     scanned = scan_contamination(_packed(docs), read_corpus_table(spark, sf_dir, "benchmark"))
     return scanned.where(~F.col("contaminated")).select("row.*")
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Give each document as often as the mixture takes it: from not at all to three times."""
+    """Give each document as often as the mixture takes it: from not at all to three times.
+
+    Null is a source of its own, a null text has no words, and repeated rows share their fate.
+    """
     return repeat_rows(plan_mixture(_packed(docs, "source"), SOURCE_WEIGHTS)).select("row.*")
 
 
 def place_on_shards(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Add each row's ``shard`` and ``slot``. A document's repeats share its shard."""
+    """Add each row's ``shard`` and ``slot``. A document's repeats share a shard, as null ids do."""
     return assign_shards(docs, even_layout(SHARD_COUNT))
 
 
