@@ -22,6 +22,7 @@ from regtrail.plans.upkeep import advance, build_history, catch_up, recover_open
 from regtrail.session import start_session
 from regtrail.sources.export import deliver_answers, export_answers
 from regtrail.sources.files import list_files, watch_files
+from regtrail.storage.scratch import scratch_scope
 from regtrail.storage.store import HistoryStore, read_history
 
 # Code that runs in tasks travels with them, so executors need no copy of this package.
@@ -52,6 +53,7 @@ __all__ = [
     "recover_open_table",
     "restore_history",
     "roll_back",
+    "scratch_scope",
     "serve",
     "snapshots_from_archives",
     "snapshots_from_records",
