@@ -1,13 +1,16 @@
 """Benchmark decontamination through a positional inverted index of the corpus.
 
-The index stores a posting for every word of every document. A phrase occurs where the lists of its
-terms, each shifted back by the term's offset in the phrase, have a position in common. The lists of
-a phrase's two rarest terms are intersected first. That leaves so few places that of the long lists
-of the other terms only those documents' parts are needed.
+The index stores a posting for every word of every document, under the word's 64-bit hash. A phrase
+occurs where the lists of its terms, each shifted back by the term's offset in the phrase, have a
+position in common. The lists of a phrase's two rarest terms are intersected first. That leaves so
+few places that of the long lists of the other terms only those documents' parts are needed.
 
 Everything here is a column expression, a join or an aggregation.
 """
 
+from dataclasses import replace
+from string import ascii_lowercase, ascii_uppercase
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -16,29 +19,30 @@ from regtrail.operators.skew import spread_join
 from regtrail.storage.scratch import ScratchTable, materialize, scratch_table
 
 WINDOW_WORDS = 10
-# A term: a run of ASCII letters, ASCII digits and characters beyond ASCII.
-TERM = r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
-POSTING_SCHEMA = f"term string, {KEY_SCHEMA}, position int"
-# How many of a phrase's rarest terms have their whole lists intersected.
-LEADING_TERMS = 2
+# A word: a run of anything but ASCII characters that are neither letter nor digit. Java matches a
+# list of single characters much faster than the same as ranges.
+WORD = "[^" + "".join(rf"\x{code:02X}" for code in range(128) if not chr(code).isalnum()) + "]+"
+POSTING_SCHEMA = f"term long, {KEY_SCHEMA}, position int"
 # The most counted rows, of a term or a key and a few numbers, that are broadcast to the postings.
 BROADCAST_ROWS = 1_000_000
 
 _PLACE = ["phrase_id", *KEY, "start"]
 
 
-def terms(text: Column) -> Column:
-    """The terms of a text, with A-Z in lower case."""
-    return F.transform(F.regexp_extract_all(text, F.lit(TERM), 0), _lower_ascii)
+def lowered_words(text: Column) -> Column:
+    """The words of a text, with A-Z and nothing else in lower case."""
+    # ``lower`` is much the faster, but would also change letters beyond ASCII.
+    lowered = F.when(F.octet_length(text) == F.length(text), F.lower(text))
+    lowered = lowered.otherwise(F.translate(text, ascii_uppercase, ascii_lowercase))
+    return F.regexp_extract_all(lowered, F.lit(WORD), 0)
 
 
 def postings_of(docs: DataFrame) -> DataFrame:
     """``term``, the document's ``KEY`` and the ``position`` from 0, for every word."""
-    found = F.posexplode(F.regexp_extract_all(whole_text(), F.lit(TERM), 0))
     return (
         keyed(docs, "text")
-        .select(*KEY, found.alias("position", "term"))
-        .select(_lower_ascii(F.col("term")).alias("term"), *KEY, "position")
+        .select(*KEY, F.posexplode(lowered_words(whole_text())).alias("position", "word"))
+        .select(F.xxhash64("word").alias("term"), *KEY, "position")
     )
 
 
@@ -54,51 +58,52 @@ def write_index(docs: DataFrame, folder: str) -> DataFrame:
 def find_phrases(
     postings: DataFrame, phrases: DataFrame, slack: int = 0, broadcast_rows: int = BROADCAST_ROWS
 ) -> ScratchTable:
-    """Each occurrence of the ``phrase_id, terms`` rows: ``phrase_id``, ``KEY``, ``start, positions``.
+    """Each occurrence of the ``phrase_id, words`` rows: ``phrase_id``, ``KEY``, ``first, last``.
 
-    With no ``slack`` these are exact phrases. Otherwise each term may stand up to that many words
-    before or after its place, counted from the phrase's rarest term.
+    With no ``slack`` these are exact phrases. Otherwise each word may stand up to that many words
+    before or after its place, counted from the phrase's rarest one.
     """
-    shifts = F.explode(F.sequence(F.lit(-slack), F.lit(slack)))
-    ranked = _rarest_first(postings, phrases, broadcast_rows)
-    leading = scratch_table(
-        ranked.rows.select(
-            "phrase_id",
-            F.least(F.size("slots"), F.lit(LEADING_TERMS)).alias("lists"),
-            F.posexplode(F.slice("slots", 1, LEADING_TERMS)).alias("rarity", "slot"),
-        ).select("phrase_id", "lists", "rarity", "slot.term", "slot.offset")
-    )
-    candidates = scratch_table(
-        _join_postings(postings, leading, ["term"], broadcast_rows)
-        .withColumn("shift", shifts)
-        .where("rarity > 0 OR shift = 0")
-        .withColumn("start", F.col("position") - F.col("offset") - F.col("shift"))
-        .groupBy(*_PLACE, "lists")
-        .agg(F.bit_count(F.bit_or(F.expr("1 << rarity"))).alias("met"))
-        .where("met = lists")
-        .select(_PLACE)
+    slots = phrases.select("phrase_id", F.posexplode("words").alias("offset", "word"))
+    slots = slots.select("phrase_id", "offset", F.xxhash64("word").alias("term"))
+    vocabulary = scratch_table(slots.select("term").distinct())
+    relevant = _join_postings(postings, vocabulary, broadcast_rows)
+    ranked = _rarest_first(slots, relevant)
+
+    def meeting(places: DataFrame, lists: DataFrame) -> DataFrame:
+        """The ``places`` whose ``term`` stands, in ``lists``, at or near ``start + offset``."""
+        due = F.col("start") + F.col("offset")
+        near = places.withColumn("position", F.explode(F.sequence(due - slack, due + slack)))
+        return near.join(lists, ["term", *KEY, "position"], "left_semi")
+
+    leading = ranked.rows.select(F.explode(F.slice("slots.term", 1, 2)).alias("term")).distinct()
+    leading = scratch_table(leading)
+    short_lists = scratch_table(_join_postings(postings, leading, broadcast_rows))
+    rarest, second = F.get("slots", 0), F.coalesce(F.get("slots", 1), F.get("slots", 0))
+    probes = ranked.rows.select("phrase_id", rarest.alias("rarest"), second.alias("second"))
+    probes = replace(ranked, rows=probes.withColumn("term", F.col("rarest.term")))
+    starts = (
+        _join_postings(short_lists.rows, probes, broadcast_rows)
+        .withColumn("start", F.col("position") - F.col("rarest.offset"))
+        .select(*_PLACE, "second.term", "second.offset")
     )
+    candidates = scratch_table(meeting(starts, short_lists.rows).select(_PLACE).distinct())
 
     suspects = scratch_table(candidates.rows.select(KEY).distinct())
-    vocabulary = scratch_table(ranked.rows.select(F.explode("slots.term").alias("term")).distinct())
-    nearby = _join_postings(postings, vocabulary, ["term"], broadcast_rows)
     if suspects.count <= broadcast_rows:
-        nearby = nearby.join(F.broadcast(suspects.rows), KEY, "left_semi")
+        nearby = postings.join(F.broadcast(suspects.rows.select("doc_no")), "doc_no", "left_semi")
+        relevant = _join_postings(nearby, vocabulary, broadcast_rows)
+    terms_met = F.count_distinct("offset") if slack else F.count("*")
+    extent = F.min("position").alias("first"), F.max("position").alias("last")
     matches = scratch_table(
         spread_join(candidates.rows, ranked.rows, ["phrase_id"], [*KEY, "start"])
         .select(*_PLACE, F.size("slots").alias("length"), F.inline("slots"))
-        .withColumn("shift", shifts)
-        .withColumn("position", F.col("start") + F.col("offset") + F.col("shift"))
-        .join(nearby, ["term", *KEY, "position"], "left_semi")
+        .transform(meeting, relevant)
         .groupBy(*_PLACE, "length")
-        .agg(
-            F.size(F.collect_set("offset")).alias("met"),
-            F.array_sort(F.collect_set("position")).alias("positions"),
-        )
+        .agg(terms_met.alias("met"), *extent)
         .where("met = length")
-        .select(*_PLACE, "positions")
+        .select("phrase_id", *KEY, "first", "last")
     )
-    for table in (ranked, leading, candidates, suspects, vocabulary):
+    for table in (vocabulary, ranked, leading, short_lists, candidates, suspects):
         table.discard()
     return matches
 
@@ -113,35 +118,32 @@ def scan_contamination(
 ) -> DataFrame:
     """Add ``n_words``, the ``hit_positions``, the ``item_ids`` found, and ``contaminated``.
 
-    Every ``window_words`` consecutive terms of an ``item_id, text`` row are sought; a shorter item
+    Every ``window_words`` consecutive words of an ``item_id, text`` row are sought; a shorter item
     is sought whole. A word is hit if it is part of any occurrence. Item ids are sorted as text. An
-    item without terms finds nothing; one with a null id hits words but is not listed. Repeated
+    item without words finds nothing; one with a null id hits words but is not listed. Repeated
     items count once. ``index`` is what ``write_index`` gave for these documents, if there is one.
     """
     built = scratch_table(postings_of(docs)) if index is None else None
     postings = built.rows if built else index
     windows = scratch_table(_item_windows(items, window_words))
-    phrases = scratch_table(
-        windows.rows.select("terms").distinct().withColumn("phrase_id", F.monotonically_increasing_id())
-    )
-    matches = find_phrases(postings, phrases.rows, slack, broadcast_rows)
+    phrases = windows.rows.select("phrase_id", "words")
+    matches = find_phrases(postings, phrases, slack, broadcast_rows)
 
-    owners = spread_join(windows.rows, phrases.rows, ["terms"], "item_id").drop("terms")
-    occurring = matches.rows.select("phrase_id", *KEY).distinct()
-    listed = spread_join(occurring, materialize(owners), ["phrase_id"], KEY).drop("phrase_id")
-    hits = matches.rows.select(*KEY, F.explode("positions").alias("hit"))
+    owners = windows.rows.select("phrase_id", "item_id")
+    listed = spread_join(matches.rows, owners, ["phrase_id"], KEY).select(*KEY, "item_id")
+    hits = matches.rows.select(*KEY, F.explode(F.sequence("first", "last")).alias("hit"))
     lengths = postings.groupBy(KEY).agg((F.max("position") + 1).cast("long").alias("n_words"))
     findings = materialize(
-        lengths.unionByName(hits, allowMissingColumns=True)
-        .unionByName(listed, allowMissingColumns=True)
+        lengths.unionByName(hits.distinct(), allowMissingColumns=True)
+        .unionByName(listed.distinct(), allowMissingColumns=True)
         .groupBy(KEY)
         .agg(
             F.max("n_words").alias("n_words"),
-            F.array_sort(F.collect_set("hit")).alias("hit_positions"),
-            F.array_sort(F.collect_set("item_id")).alias("item_ids"),
+            F.sort_array(F.collect_set("hit")).alias("hit_positions"),
+            F.sort_array(F.collect_set("item_id")).alias("item_ids"),
         )
     )
-    for table in filter(None, (built, windows, phrases, matches)):
+    for table in filter(None, (built, windows, matches)):
         table.discard()
 
     blank = {"n_words": F.lit(0), "hit_positions": F.array(), "item_ids": F.array()}
@@ -153,46 +155,33 @@ def scan_contamination(
 
 
 def _item_windows(items: DataFrame, window_words: int) -> DataFrame:
-    last = F.greatest(F.size("terms") - window_words + 1, F.lit(1))
+    """Each item's distinct windows, as ``words`` and as their hash, the ``phrase_id``."""
+    last = F.greatest(F.size("words") - window_words + 1, F.lit(1))
+    windows = F.transform(F.sequence(F.lit(1), last), lambda at: F.slice("words", at, window_words))
     return (
-        items.select(F.col("item_id").cast("string"), terms(whole_text()).alias("terms"))
-        .where(F.size("terms") > 0)
-        .withColumn("first", F.explode(F.sequence(F.lit(1), last)))
-        .select("item_id", F.slice("terms", F.col("first"), window_words).alias("terms"))
-        .distinct()
+        items.select(F.col("item_id").cast("string"), lowered_words(whole_text()).alias("words"))
+        .where(F.size("words") > 0)
+        .select("item_id", F.explode(F.array_distinct(windows)).alias("words"))
+        .withColumn("phrase_id", F.xxhash64("words"))
     )
 
 
-def _rarest_first(postings: DataFrame, phrases: DataFrame, broadcast_rows: int) -> ScratchTable:
-    """``phrase_id, slots``: ``frequency, offset, term`` by how often the corpus has the term."""
-    slots = phrases.select("phrase_id", F.posexplode("terms").alias("offset", "term"))
-    vocabulary = scratch_table(slots.select("term").distinct())
-    counts = scratch_table(
-        _join_postings(postings, vocabulary, ["term"], broadcast_rows).groupBy("term").count()
-    )
+def _rarest_first(slots: DataFrame, postings: DataFrame) -> ScratchTable:
+    """``phrase_id, slots`` of the phrases that can occur, by how often the corpus has each term."""
+    counts = scratch_table(postings.groupBy("term").count())
     slot = F.struct(F.zeroifnull("count").alias("frequency"), "offset", "term")
     ranked = scratch_table(
         spread_join(slots, counts.rows, ["term"], "phrase_id", "left")
         .groupBy("phrase_id")
-        .agg(F.array_sort(F.collect_set(slot)).alias("slots"))
+        .agg(F.sort_array(F.collect_set(slot)).alias("slots"))
         .where(F.col("slots")[0]["frequency"] > 0)
     )
-    vocabulary.discard()
     counts.discard()
     return ranked
 
 
-def _join_postings(
-    postings: DataFrame, table: ScratchTable, on: list[str], broadcast_rows: int
-) -> DataFrame:
+def _join_postings(postings: DataFrame, table: ScratchTable, broadcast_rows: int) -> DataFrame:
     """Leave the postings in place if the table is small enough, else salt the frequent terms."""
     if table.count <= broadcast_rows:
-        return postings.join(F.broadcast(table.rows), on)
-    return spread_join(postings, table.rows, on, [*KEY, "position"])
-
-
-def _lower_ascii(word: Column) -> Column:
-    """``lower`` is much the faster, but would also change letters beyond ASCII."""
-    capitals = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
-    is_ascii = F.octet_length(word) == F.length(word)
-    return F.when(is_ascii, F.lower(word)).otherwise(F.translate(word, capitals, capitals.lower()))
+        return postings.join(F.broadcast(table.rows), "term")
+    return spread_join(postings, table.rows, ["term"], [*KEY, "position"])
