@@ -14,9 +14,16 @@ from string import ascii_lowercase, ascii_uppercase
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from regtrail.llm.documents import KEY, KEY_SCHEMA, keyed, whole_text, with_results
+from regtrail.llm.documents import (
+    KEY,
+    KEY_SCHEMA,
+    keyed,
+    whole_text,
+    with_results,
+    without_documents,
+)
 from regtrail.operators.skew import spread_join
-from regtrail.storage.scratch import ScratchTable, materialize, scratch_table
+from regtrail.storage.scratch import ScratchTable, scratch_scope, scratch_table
 
 WINDOW_WORDS = 10
 # A word: a run of anything but ASCII characters that are neither letter nor digit. Java matches a
@@ -49,9 +56,10 @@ def postings_of(docs: DataFrame) -> DataFrame:
 def write_index(docs: DataFrame, folder: str) -> DataFrame:
     """Store the postings in a new ``folder``, to search them for one benchmark after another.
 
-    The index is partitioned by document, so building it takes no shuffle and no term is hot.
+    Each file holds the lists of some documents, ordered by term. So building the index takes no
+    shuffle, and no term is hot.
     """
-    postings_of(docs).write.parquet(folder)
+    postings_of(docs).sortWithinPartitions("term", *KEY, "position").write.parquet(folder)
     return docs.sparkSession.read.schema(POSTING_SCHEMA).parquet(folder)
 
 
@@ -122,18 +130,41 @@ def scan_contamination(
     is sought whole. A word is hit if it is part of any occurrence. Item ids are sorted as text. An
     item without words finds nothing; one with a null id hits words but is not listed. Repeated
     items count once. ``index`` is what ``write_index`` gave for these documents, if there is one.
+
+    A null or empty text has no words, and a long one is indexed whole. Ids may be null, repeated
+    rows get equal results, an empty table stays empty, and columns of those names are replaced.
     """
-    built = scratch_table(postings_of(docs)) if index is None else None
-    postings = built.rows if built else index
-    windows = scratch_table(_item_windows(items, window_words))
-    phrases = windows.rows.select("phrase_id", "words")
-    matches = find_phrases(postings, phrases, slack, broadcast_rows)
-
-    owners = windows.rows.select("phrase_id", "item_id")
-    listed = spread_join(matches.rows, owners, ["phrase_id"], KEY).select(*KEY, "item_id")
-    hits = matches.rows.select(*KEY, F.explode(F.sequence("first", "last")).alias("hit"))
+    with scratch_scope() as scope:
+        postings = scratch_table(postings_of(docs)).rows if index is None else index
+        windows = scratch_table(_item_windows(items, window_words)).rows
+        matches = find_phrases(postings, windows, slack, broadcast_rows).rows
+        findings = scope.keep(scratch_table(_findings(postings, windows, matches))).rows
+    blank = {"n_words": F.lit(0), "hit_positions": F.array(), "item_ids": F.array()}
+    return (
+        with_results(docs, findings)
+        .withColumns({name: F.coalesce(name, value) for name, value in blank.items()})
+        .withColumn("contaminated", F.size("hit_positions") > 0)
+    )
+
+
+def drop_contaminated(
+    docs: DataFrame, items: DataFrame, window_words: int = WINDOW_WORDS, slack: int = 0
+) -> DataFrame:
+    """The rows, with their own columns, that ``scan_contamination`` would find clean."""
+    with scratch_scope() as scope:
+        windows = scratch_table(_item_windows(items, window_words)).rows
+        matches = find_phrases(scratch_table(postings_of(docs)).rows, windows, slack).rows
+        contaminated = scope.keep(scratch_table(matches.select(KEY).distinct()))
+    return without_documents(docs, contaminated.rows)
+
+
+def _findings(postings: DataFrame, windows: DataFrame, matches: DataFrame) -> DataFrame:
+    """Per ``KEY`` with any words: ``n_words, hit_positions, item_ids``."""
+    owners = windows.select("phrase_id", "item_id")
+    listed = spread_join(matches, owners, ["phrase_id"], KEY).select(*KEY, "item_id")
+    hits = matches.select(*KEY, F.explode(F.sequence("first", "last")).alias("hit"))
     lengths = postings.groupBy(KEY).agg((F.max("position") + 1).cast("long").alias("n_words"))
-    findings = materialize(
+    return (
         lengths.unionByName(hits.distinct(), allowMissingColumns=True)
         .unionByName(listed.distinct(), allowMissingColumns=True)
         .groupBy(KEY)
@@ -143,15 +174,6 @@ def scan_contamination(
             F.sort_array(F.collect_set("item_id")).alias("item_ids"),
         )
     )
-    for table in filter(None, (built, windows, matches)):
-        table.discard()
-
-    blank = {"n_words": F.lit(0), "hit_positions": F.array(), "item_ids": F.array()}
-    return (
-        with_results(docs, findings)
-        .withColumns({name: F.coalesce(name, value) for name, value in blank.items()})
-        .withColumn("contaminated", F.size("hit_positions") > 0)
-    )
 
 
 def _item_windows(items: DataFrame, window_words: int) -> DataFrame:

@@ -36,12 +36,20 @@ def keyed(docs: DataFrame, *columns: Column | str) -> DataFrame:
 
 def with_results(docs: DataFrame, results: DataFrame, **more_keys: Column) -> DataFrame:
     """Add the columns of ``results``, which has at most one row per ``KEY``; null where none."""
-    keys = key_columns() | more_keys
+    return _join_by_key(docs, results, key_columns() | more_keys, "left")
+
+
+def without_documents(docs: DataFrame, unwanted: DataFrame) -> DataFrame:
+    """The rows whose ``KEY`` is not in ``unwanted``. If that is small, no text is shuffled."""
+    return _join_by_key(docs, unwanted.select(KEY), key_columns(), "left_anti")
+
+
+def _join_by_key(docs: DataFrame, table: DataFrame, keys: dict[str, Column], how: str) -> DataFrame:
     names = {name: unused_name(name, docs) for name in keys}
     return (
         docs.withColumns({names[name]: value for name, value in keys.items()})
-        .drop(*(name for name in results.columns if name not in keys))
-        .join(results.withColumnsRenamed(names), list(names.values()), "left")
+        .drop(*(name for name in table.columns if name not in keys))
+        .join(table.withColumnsRenamed(names), list(names.values()), how)
         .drop(*names.values())
     )
 

@@ -15,7 +15,15 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
-from regtrail.llm.documents import KEY, key_columns, keyed, text_bytes, whole_text, with_results
+from regtrail.llm.documents import (
+    KEY,
+    key_columns,
+    keyed,
+    text_bytes,
+    whole_text,
+    with_results,
+    without_documents,
+)
 from regtrail.llm.vantage_trees import VantageTree, forest_metrics, spanning_links
 from regtrail.operators.graph import component_labels
 from regtrail.operators.skew import spread_join
@@ -80,15 +88,14 @@ def drop_near_duplicates(
     A null id loses to any other, a hash of the text breaks ties, and of repeated rows one stays.
     The columns are returned as they came.
     """
-    keep = unused_name("keep", docs)
     members = _group_members(docs, shingle_words, max_distance, shard_rows)
-    leaders = members.where("leads").select(*KEY, F.lit(1).alias(keep))
-    # Repeats of a leading row are thinned out before they are shuffled.
-    copies = Window.partitionBy(*key_columns().values()).orderBy("doc_id")
-    kept = with_results(docs, leaders).where(F.col(keep) == 1)
+    kept = without_documents(docs, materialize(members.where("NOT leads").select(KEY)))
     if members.where("leads AND rows > 1").isEmpty():
-        return kept.drop(keep)
-    return kept.withColumn(keep, F.row_number().over(copies)).where(F.col(keep) == 1).drop(keep)
+        return kept
+    # Spark thins out the repeats of a row in each task before it shuffles them.
+    repeats = Window.partitionBy(*key_columns().values()).orderBy(F.asc_nulls_last("doc_id"))
+    copy = unused_name("copy", docs)
+    return kept.withColumn(copy, F.row_number().over(repeats)).where(F.col(copy) == 1).drop(copy)
 
 
 def _group_members(

@@ -5,7 +5,12 @@ import re
 
 import pytest
 
-from regtrail.llm.decontamination import find_phrases, scan_contamination, write_index
+from regtrail.llm.decontamination import (
+    drop_contaminated,
+    find_phrases,
+    scan_contamination,
+    write_index,
+)
 from tests.llm.corpora import assert_passed_through, documents, odd_documents, odd_rows, prose
 from tests.support import bag, frame
 
@@ -71,6 +76,8 @@ def test_odd_rows_and_no_rows(spark):
     assert_passed_through(found, *FINDINGS)
     expected = [(doc_id, *plain_scan(text, items, 10)) for doc_id, text, *_ in rows]
     assert bag(found.select("doc_id", *FINDINGS)) == bag(expected)
+    clean = found.where("NOT contaminated").select("doc_id", "text")
+    assert bag(drop_contaminated(odd_documents(spark), benchmark)[clean.columns]) == bag(clean)
     assert scan_contamination(documents(spark, []), benchmark).isEmpty()
     unchallenged = scan_contamination(documents(spark, ["a b"]), benchmark.limit(0))
     assert bag(unchallenged.select(*FINDINGS)) == bag([(2, [], [], False)])
