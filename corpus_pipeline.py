@@ -9,7 +9,7 @@ values whatever they are called, except that the last stage replaces ``shard`` a
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from regtrail.llm.decontamination import scan_contamination
+from regtrail.llm.decontamination import drop_contaminated
 from regtrail.llm.mixing import plan_mixture, repeat_rows
 from regtrail.llm.quality import score_quality
 from regtrail.llm.queries import MIN_QUALITY, SHARD_COUNT, SOURCE_WEIGHTS, learn_quality
@@ -36,13 +36,12 @@ def keep_one_per_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Dat
     return drop_near_duplicates(docs)
 
 
-def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+def keep_uncontaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop every document that holds a window of a benchmark item.
 
     Null and empty texts are clean, ids may be null, and repeated rows stay or go together.
     """
-    scanned = scan_contamination(_packed(docs), read_corpus_table(spark, sf_dir, "benchmark"))
-    return scanned.where(~F.col("contaminated")).select("row.*")
+    return drop_contaminated(docs, read_corpus_table(spark, sf_dir, "benchmark"))
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -61,7 +60,7 @@ def place_on_shards(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFr
 STAGES = [
     ("quality", keep_good_quality),
     ("near_duplicates", keep_one_per_group),
-    ("decontamination", drop_contaminated),
+    ("decontamination", keep_uncontaminated),
     ("mixing", mix_sources),
     ("sharding", place_on_shards),
 ]
