@@ -14,11 +14,9 @@ import os
 import uuid
 from collections.abc import Iterable, Iterator
 from itertools import chain
-from urllib.parse import quote
 
 import numpy as np
 import pyarrow as pa
-from pyarrow.fs import FileSystem
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.taskcontext import TaskContext
@@ -27,7 +25,7 @@ from regtrail.errors import JobError
 from regtrail.llm.block_codec import BLOCK_IDS, PERCENTILE, decode_blocks, encode_blocks
 from regtrail.llm.documents import text_bytes, whole_text
 from regtrail.llm.tokenizing import TextEncoder
-from regtrail.storage.paths import StoragePath
+from regtrail.storage.paths import StoragePath, arrow_file_system
 
 MAGIC = b"PFORIDS1"
 # A file is closed with the chunk of documents that takes it past this many tokens.
@@ -71,7 +69,7 @@ def write_token_files(
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         chunks = _encoded_chunks(batches, TextEncoder(*shared.value), end_id)
-        files, path = _file_system(location)
+        files, path = arrow_file_system(location)
         files.create_dir(path)
         part = TaskContext.get().partitionId()
         for sequence, opening in enumerate(chunks):
@@ -79,7 +77,9 @@ def write_token_files(
             with files.open_output_stream(f"{path}/{name}") as sink:
                 sizes = write_file(sink, chain([opening], chunks), file_tokens, percentile)
             order = {"part": np.int32([part]), "sequence": np.int32([sequence])}
-            yield pa.record_batch(order | {"file_name": [name]} | {k: [n] for k, n in sizes.items()})
+            yield pa.record_batch(
+                order | {"file_name": [name]} | {k: [n] for k, n in sizes.items()}
+            )
 
     rows = docs.select(F.col("doc_id").cast("long"), whole_text().alias("text"))
     # The text's hash orders rows of one id, and its origin lets many copies span several tasks.
@@ -108,14 +108,15 @@ def read_token_files(spark: SparkSession, folder: str) -> DataFrame:
     location = (StoragePath(spark, folder) / "tokens").absolute()
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        files, path = _file_system(location)
+        files, path = arrow_file_system(location)
         for entry in chain.from_iterable(batch.to_pylist() for batch in batches):
             with files.open_input_file(f"{path}/{entry['file_name']}") as source:
                 yield from _document_batches(TokenFile(source), entry["first_token"])
 
     manifest = read_manifest(spark, folder).select("file_name", "first_token")
     schema = "doc_id long, start long, n_tokens long, token_ids binary"
-    return manifest.repartitionByRange(manifest.count() or 1, "first_token").mapInArrow(read, schema)
+    file_per_task = manifest.repartitionByRange(manifest.count() or 1, "first_token")
+    return file_per_task.mapInArrow(read, schema)
 
 
 def write_file(
@@ -209,8 +210,3 @@ def _runs(bounds: np.ndarray, size: int) -> Iterator[tuple[int, int]]:
         last = max(first + 1, np.searchsorted(bounds, bounds[first] + size, "right") - 1)
         yield first, last
         first = last
-
-
-def _file_system(location: str) -> tuple[FileSystem, str]:
-    """PyArrow's handle on a location as Hadoop spells it."""
-    return FileSystem.from_uri(quote(location.replace("s3a://", "s3://", 1), safe="/:@"))

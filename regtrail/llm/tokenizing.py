@@ -1,6 +1,7 @@
 """Token ids for whole texts from the ``tokenizers`` library, without encoding any word twice."""
 
 import json
+import re
 from array import array
 
 import numpy as np
@@ -8,25 +9,29 @@ import pyarrow as pa
 from tokenizers import Tokenizer
 
 # Pieces remembered per worker, at about 150 bytes each, and the longest piece worth remembering.
-CACHE_PIECES = 1 << 20
+CACHE_PIECES = 600_000
 CACHE_PIECE_BYTES = 64
-# Pieces handed to the tokenizer at a time.
-ENCODE_BATCH = 4096
 
 _IS_ALNUM = np.array([bytes([byte]).isalnum() for byte in range(256)])
+# A Latin, Greek or Cyrillic word, which the split pattern leaves whole.
+_PLAIN_WORD = re.compile(" ?[A-Za-zÀ-ÖØ-öø-ɏΑ-ΡΣ-ώЀ-ҁ]+")
+# Byte-level vocabularies spell bytes as in Latin-1, and the invisible ones from U+0100 on.
+_INVISIBLE = [*range(0x21), *range(0x7F, 0xA1), 0xAD]
+_SPELLING = [0x100 + _INVISIBLE.index(byte) if byte in _INVISIBLE else byte for byte in range(256)]
 
 
 class TextEncoder:
     """Gives exactly the ids of ``Tokenizer.encode(text, add_special_tokens=False)``, untruncated.
 
     For a plain byte-level tokenizer, texts are cut where no token can span the cut, and only pieces
-    that ``cache`` lacks are encoded. That is several times faster. Other tokenizers get whole texts.
+    that ``cache`` lacks are encoded. That is much faster. Other tokenizers get whole texts.
     """
 
     def __init__(self, definition: str, cache: dict[bytes, bytes] | None = None) -> None:
         self.tokenizer = Tokenizer.from_str(definition)
         self.tokenizer.no_truncation()
         self.tokenizer.no_padding()
+        self.model = self.tokenizer.model
         self.cuttable = _is_plain_byte_level(json.loads(definition))
         self.cache = {} if cache is None else cache
 
@@ -40,25 +45,28 @@ class TextEncoder:
             is_cut[_safe_cuts(data)] = True
         cuts = np.flatnonzero(is_cut)
         buffers = [None, pa.py_buffer(cuts), pa.py_buffer(data)]
-        pieces = pa.Array.from_buffers(pa.large_binary(), len(cuts) - 1, buffers).dictionary_encode()
+        pieces = pa.Array.from_buffers(pa.large_binary(), len(cuts) - 1, buffers)
+        pieces = pieces.dictionary_encode()
 
-        known = pa.array(self._packed_ids(pieces.dictionary.to_numpy(False)), pa.large_binary())
+        distinct = pieces.dictionary.to_numpy(zero_copy_only=False)
+        known = pa.array(
+            [self.cache.get(p) or self._packed_ids(p) for p in distinct], pa.large_binary()
+        )
         _, offsets, ids = known.take(pieces.indices).buffers()
         piece_ends = np.frombuffer(offsets, np.int64, len(cuts)) // 4
         id_ends = piece_ends[np.searchsorted(cuts, text_ends[1:])]
         return np.frombuffer(ids or b"", np.uint32, piece_ends[-1]), id_ends
 
-    def _packed_ids(self, pieces: np.ndarray) -> list[bytes]:
-        packed = list(map(self.cache.get, pieces))
-        unknown = [at for at, ids in enumerate(packed) if ids is None]
-        for start in range(0, len(unknown), ENCODE_BATCH):
-            batch = unknown[start : start + ENCODE_BATCH]
-            strings = [piece.decode(errors="replace") for piece in pieces[batch]]
-            encodings = self.tokenizer.encode_batch_fast(strings, add_special_tokens=False)
-            for at, piece, encoding in zip(batch, pieces[batch], encodings):
-                packed[at] = array("I", encoding.ids).tobytes()
-                if len(piece) <= CACHE_PIECE_BYTES and len(self.cache) < CACHE_PIECES:
-                    self.cache[piece] = packed[at]
+    def _packed_ids(self, piece: bytes) -> bytes:
+        text = piece.decode(errors="replace")
+        if self.cuttable and _PLAIN_WORD.fullmatch(text):
+            spelled = piece.decode("latin-1").translate(_SPELLING)
+            ids = [token.id for token in self.model.tokenize(spelled)]
+        else:
+            ids = self.tokenizer.encode(text, add_special_tokens=False).ids
+        packed = array("I", ids).tobytes()
+        if len(piece) <= CACHE_PIECE_BYTES and len(self.cache) < CACHE_PIECES:
+            self.cache[piece] = packed
         return packed
 
 
@@ -83,8 +91,11 @@ def _is_plain_byte_level(definition: dict) -> bool:
         and splitter.get("use_regex", True)
         and not splitter.get("add_prefix_space", True)
         and not definition["model"].get("dropout")
-        and not any(
-            token["lstrip"] or token["rstrip"] or set(token["content"]) & set(" \n,.")
-            for token in definition.get("added_tokens", [])
-        )
+        and all(map(_stands_apart, definition.get("added_tokens", [])))
     )
+
+
+def _stands_apart(token: dict) -> bool:
+    """Whether an added token can neither span a cut nor lie within a plain word."""
+    content = token["content"]
+    return not (token["lstrip"] or token["rstrip"] or content.isalpha() or {*content} & {*" \n,."})
