@@ -1,6 +1,6 @@
 """Removal of long word sequences that occur more than once, with suffix automata.
 
-The *reference* is the part of the corpus that might repeat. To find it, each window of ``min_words``
+The *reference* is the part of the corpus that may repeat. To find it, each window of ``min_words``
 gets an anchor: the lowest hash among its short phrases (winnowing; Schleimer, Wilkerson and Aiken,
 2003). Equal windows have equal anchors, so a window whose anchor is unique repeats nowhere. The
 neighbouring windows of one anchor form a passage; equal passages are pooled with their count.
@@ -17,16 +17,25 @@ streams the passages that are anchored in its shard. Both give the same spans.
 import math
 import pickle
 from collections.abc import Iterator
+from itertools import groupby, pairwise
+from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
-from numpy.lib.stride_tricks import sliding_window_view
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from xxhash import xxh3_64_intdigest
-
-from regtrail.llm.documents import KEY, KEY_SCHEMA, keyed, text_bytes, whole_text, with_results, words
-from regtrail.llm.suffix_automaton import Automaton, automaton_of_repeats, matched_spans
+from xxhash import xxh3_64_digest, xxh3_64_intdigest
+
+from regtrail.llm.documents import (
+    KEY,
+    KEY_SCHEMA,
+    keyed,
+    text_bytes,
+    whole_text,
+    with_results,
+    words,
+)
+from regtrail.llm.suffix_automaton import automaton_of_repeats, matched_spans
 from regtrail.operators.skew import spread_join
 from regtrail.schemas import unused_name
 from regtrail.storage.scratch import ScratchTable, materialize, scratch_table
@@ -81,27 +90,35 @@ def remove_repeats(
 
 def passages_of(text: bytes, min_words: int) -> np.ndarray:
     """Rows ``start, length, anchor, digest`` of passages that hold each window exactly once."""
-    hashes = np.fromiter(map(xxh3_64_intdigest, text.split()), np.uint64)
+    hashes = np.frombuffer(b"".join(map(xxh3_64_digest, text.split())), "<u8")
     if len(hashes) < min_words:
         return np.empty((4, 0), np.int64)
     phrase_words = max(1, min_words * 2 // 5)
     choices = min_words - phrase_words + 1
     weights = np.full(phrase_words, 0x9E3779B97F4A7C15, np.uint64).cumprod()
     phrases = np.convolve(hashes, weights, "valid")
-    windows = np.arange(len(hashes) - min_words + 1)
-    chosen = sliding_window_view(phrases, choices).argmin(axis=1) + windows
-    anchors = phrases[chosen]
-
-    # In periodic text one anchor lasts and recurs. It is cut into passages of bounded length, and
-    # into two at least, so that it does not count as unique.
-    begins = np.r_[True, anchors[1:] != anchors[:-1]]
-    since = np.maximum.accumulate(windows * begins)
-    ends_recurring = np.r_[begins[1:], True] & (chosen != chosen[since])
-    starts = np.flatnonzero(((windows - since) % choices == 0) | ends_recurring)
-    ends = np.r_[starts[1:], len(windows)] + min_words - 1
-    digests = [xxh3_64_intdigest(hashes[a:b]) for a, b in zip(starts.tolist(), ends.tolist())]
-    content = np.array([anchors[starts], digests], np.uint64).view(np.int64)
-    return np.vstack([starts, ends - starts, content])
+    anchors = _sliding_minimum(phrases, choices)
+    changes = (np.flatnonzero(anchors[1:] != anchors[:-1]) + 1).tolist()
+
+    starts, listed = [], phrases.tolist()
+    for first, end in pairwise([0, *changes, len(anchors)]):
+        if listed[first : end + choices - 1].count(anchors.item(first)) == 1:
+            starts.append(first)
+        else:
+            # In periodic text one anchor lasts and recurs. It is cut into passages of bounded
+            # length, and into two at least, so that it does not count as unique.
+            starts += [*range(first, end - 1, choices), end - 1]
+    ends = [start + min_words - 1 for start in [*starts[1:], len(anchors)]]
+    digests = [xxh3_64_intdigest(hashes[start:end]) for start, end in zip(starts, ends)]
+    found = [starts, np.subtract(ends, starts), anchors[starts], digests]
+    return np.array(found, np.uint64).view(np.int64)
+
+
+def _sliding_minimum(values: np.ndarray, width: int) -> np.ndarray:
+    covered = 1
+    while step := min(covered, width - covered):
+        values, covered = np.minimum(values[:-step], values[step:]), covered + step
+    return values
 
 
 def _shared_passages(docs: DataFrame, min_words: int) -> ScratchTable:
@@ -130,7 +147,7 @@ def _without_unique(passages: DataFrame) -> DataFrame:
 def _split_crowded(
     docs: DataFrame, places: ScratchTable, min_words: int, max_passages: int
 ) -> ScratchTable:
-    """A stock phrase can anchor more passages than a shard holds. Their windows anchor themselves."""
+    """Where a stock phrase anchors more passages than a shard holds, windows anchor themselves."""
     variety = places.rows.select(_CONTENT).distinct().groupBy("anchor").count()
     crowded = scratch_table(variety.where(F.col("count") > max_passages).select("anchor"))
     if not crowded.count:
@@ -169,14 +186,10 @@ def _with_text(docs: DataFrame, places: DataFrame) -> DataFrame:
     )
 
 
-def _shard_automaton(shard: pa.Table) -> Automaton:
-    passages = map(bytes.split, text_bytes(shard["passage"]))
-    return automaton_of_repeats(zip(passages, shard["copies"].to_pylist()))
-
-
 def _spans_by_broadcast(reference: DataFrame, min_words: int) -> Column:
     def build(shard: pa.Table) -> pa.Table:
-        return pa.table({"automaton": [pickle.dumps(_shard_automaton(shard))]})
+        passages = zip(map(bytes.split, text_bytes(shard["passage"])), shard["copies"].to_pylist())
+        return pa.table({"automaton": [pickle.dumps(automaton_of_repeats(passages))]})
 
     built = reference.groupBy("shard").applyInArrow(build, "automaton binary").toArrow()
     shared = reference.sparkSession.sparkContext.broadcast(built["automaton"].to_pylist())
@@ -186,7 +199,7 @@ def _spans_by_broadcast(reference: DataFrame, min_words: int) -> Column:
         automata = list(map(pickle.loads, shared.value))
         for texts in batches:
             spans = (
-                [span for automaton in automata for span in matched_spans(automaton, own, min_words)]
+                [span for shard in automata for span in matched_spans(shard, own, min_words)]
                 for own in map(bytes.split, text_bytes(texts))
             )
             yield pa.array(spans, _ARROW_SPANS)
@@ -196,8 +209,13 @@ def _spans_by_broadcast(reference: DataFrame, min_words: int) -> Column:
 
 def _spans_by_shard(reference: DataFrame, places: DataFrame, min_words: int) -> DataFrame:
     def stream(shard: pa.Table) -> pa.Table:
-        automaton, passages = _shard_automaton(shard), text_bytes(shard["passage"])
-        spans = (matched_spans(automaton, passage.split(), min_words) for passage in passages)
+        # No window has two anchors, so each gets an automaton of its own, which stays in the cache.
+        shard, spans = shard.sort_by("anchor"), []
+        passages = zip(map(bytes.split, text_bytes(shard["passage"])), shard["copies"].to_pylist())
+        for _, group in groupby(zip(shard["anchor"].to_pylist(), passages), itemgetter(0)):
+            anchored = [passage for _, passage in group]
+            automaton = automaton_of_repeats(anchored)
+            spans += (matched_spans(automaton, own, min_words) for own, _ in anchored)
         return shard.select(_CONTENT).append_column("spans", pa.array(spans, _ARROW_SPANS))
 
     schema = f"anchor long, digest long, spans {_SPANS}"
