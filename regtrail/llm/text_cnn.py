@@ -7,6 +7,8 @@ several), and a logistic layer weighs those.
 """
 
 from dataclasses import dataclass
+from functools import lru_cache
+from itertools import compress
 
 import numpy as np
 
@@ -22,6 +24,7 @@ KEPT_RESPONSES = 3
 STRETCH = 1 << 15
 
 BATCH_SIZE = 32
+CACHED_TEXTS = 1000
 LEARNING_RATE = 0.02
 EMBEDDING_RATE = 0.002
 # A bucket seen in fewer training texts gets no embedding: it could only memorise them.
@@ -94,9 +97,12 @@ class TextCnn:
 
 
 def fit_text_cnn(
-    texts: list[np.ndarray], labels: np.ndarray, steps: int = 600, seed: int = 0
+    texts: list[bytes], labels: np.ndarray, steps: int = 600, seed: int = 0
 ) -> TextCnn:
-    """Train all weights with Adam on the texts' ``word_buckets``. Reruns agree."""
+    """Train all weights with Adam. Reruns agree.
+
+    Buckets take four times the memory of their text, so only those of recent texts are kept.
+    """
     random = np.random.default_rng(seed)
     model = _initial_model(texts, labels, random)
     if not texts:
@@ -104,9 +110,11 @@ def fit_text_cnn(
     layers = [model.kernels, model.filter_bias, model.output, model.output_bias]
     optimizers = [_Adam(weights, LEARNING_RATE) for weights in layers]
     embedding_optimizer = _Adam(model.embeddings, EMBEDDING_RATE)
+    buckets_of = lru_cache(CACHED_TEXTS)(word_buckets)
     for step in range(steps):
         batch = random.integers(len(texts), size=BATCH_SIZE)
-        slopes, rows, row_slopes = gradients(model, [texts[at] for at in batch], labels[batch])
+        hashed = [buckets_of(texts[at]) for at in batch]
+        slopes, rows, row_slopes = gradients(model, hashed, labels[batch])
         for optimizer, slope in zip(optimizers, slopes):
             optimizer.descend(slope, step, steps)
         embedding_optimizer.descend(row_slopes, step, steps, rows)
@@ -143,21 +151,19 @@ def gradients(
     return dense, rows[rows > 0], to_rows[rows > 0]
 
 
-def _initial_model(
-    texts: list[np.ndarray], labels: np.ndarray, random: np.random.Generator
-) -> TextCnn:
+def _initial_model(texts: list[bytes], labels: np.ndarray, random: np.random.Generator) -> TextCnn:
     """Small random weights, except that the first dimension and the filters start on likely cues.
 
     Among thousands of words a cue would rarely win a pooling by chance, and so never be learned.
     """
     seen = np.zeros(1 << BUCKET_BITS, np.int32)
-    for buckets in texts:
-        seen[buckets.ravel()] += 1
+    for text in texts:
+        seen[word_buckets(text).ravel()] += 1
     known = seen >= MIN_TEXTS
     rows = (known.cumsum() * known).astype(np.int32)
-    positives = [np.unique(rows[buckets]) for buckets, label in zip(texts, labels) if label]
+    positives = [np.unique(rows[word_buckets(text)]) for text in compress(texts, labels)]
 
-    embeddings = random.normal(0, 0.01, (known.sum() + 1, DIMENSIONS)).astype(np.float32)
+    embeddings = 0.01 * random.standard_normal((known.sum() + 1, DIMENSIONS), np.float32)
     embeddings[:, 0] = _cue_strengths(positives, np.r_[np.inf, seen[known]])
     embeddings[0] = 0
     kernels = random.normal(0, 0.1, (_REACH, DIMENSIONS, len(FILTER_WIDTHS))).astype(np.float32)
@@ -179,15 +185,13 @@ def _cue_strengths(positives: list[np.ndarray], seen: np.ndarray) -> np.ndarray:
     Each positive text shares out its label among its rows, so a word that merely accompanies real
     cues, as in a group of near copies, ends with nothing.
     """
-    if not positives:
-        return np.zeros(len(seen))
-    rows = np.concatenate(positives)
-    text = np.repeat(np.arange(len(positives)), [len(found) for found in positives])
-    credit = np.ones(len(rows))
+    strengths = None
     for _ in range(CUE_PASSES):
-        strengths = np.bincount(rows, credit, len(seen)) / (seen + PRIOR_TEXTS)
-        explained = -np.expm1(np.bincount(text, np.log1p(-strengths)[rows]))
-        credit = strengths[rows] / np.maximum(explained[text], 0.01)
+        credit = np.zeros(len(seen))
+        for rows in positives:
+            own = 1.0 if strengths is None else strengths[rows]
+            credit[rows] += own / max(1 - np.prod(1 - own), 0.01)
+        strengths = credit / (seen + PRIOR_TEXTS)
     return strengths
 
 

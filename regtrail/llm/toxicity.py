@@ -1,5 +1,6 @@
 """A toxicity classifier: one convolutional model for all languages, and a threshold for each."""
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -12,6 +13,7 @@ from regtrail.storage.scratch import materialize
 
 MAX_TRAINING_ROWS = 8_000
 MAX_TRAINING_BYTES = 32 << 20
+SAMPLE_PIECES = 16
 DEFAULT_THRESHOLD = 0.7
 CANDIDATE_THRESHOLDS = [step / 20 for step in range(1, 20)]
 # A language needs this many toxic and as many clean examples to get a threshold of its own.
@@ -31,16 +33,16 @@ def train_toxicity_model(
     """
     size = F.octet_length("value")
     sample = (
-        labelled_sample(docs, labels, whole_text(), max_rows)
+        labelled_sample(docs, labels, whole_text().cast("binary"), max_rows)
         .where(size <= max_bytes // 8)
         .withColumn("bytes_so_far", F.sum(size).over(Window.orderBy("draw")))
         .where(F.col("bytes_so_far") <= max_bytes)
-        .orderBy("draw")
-        .toArrow()
     )
-    examples = dict.fromkeys(zip(text_bytes(sample["value"]), sample["label"].to_pylist()))
-    targets = pa.array([label for _, label in examples], pa.int32()).to_numpy()
-    return fit_text_cnn([word_buckets(text) for text, _ in examples], targets)
+    # Fetching it in pieces spares the JVM several copies of the whole sample.
+    pieces = sample.repartition(SAMPLE_PIECES).select("draw", "value", "label").toLocalIterator()
+    drawn = sorted((draw, bytes(text), label) for draw, text, label in pieces)
+    examples = dict.fromkeys(example[1:] for example in drawn)
+    return fit_text_cnn([text for text, _ in examples], np.array([label for _, label in examples]))
 
 
 def score_toxicity(docs: DataFrame, model: TextCnn) -> DataFrame:

@@ -28,7 +28,7 @@ def examples(count: int, toxic: list[str], clean: list[str]) -> tuple[list[str],
 
 
 def fitted(texts: list[str], labels: np.ndarray, **options):
-    return fit_text_cnn([word_buckets(text.encode()) for text in texts], labels, **options)
+    return fit_text_cnn([text.encode() for text in texts], labels, **options)
 
 
 def score(model, text: str) -> float:
