@@ -24,17 +24,20 @@ KEPT_RESPONSES = 3
 STRETCH = 1 << 15
 
 BATCH_SIZE = 32
+# Positive texts are few and hold all the cues, so they are drawn this many times as often.
+POSITIVE_WEIGHT = 4
 CACHED_TEXTS = 1000
 LEARNING_RATE = 0.02
 EMBEDDING_RATE = 0.002
 # A bucket seen in fewer training texts gets no embedding: it could only memorise them.
 MIN_TEXTS = 2
 # Every bucket is assumed to occur in this many more negative texts, so well-attested cues win.
-PRIOR_TEXTS = 4
+PRIOR_TEXTS = 10
 CUE_PASSES = 20
 
 _IS_ALNUM = np.array([chr(code).isalnum() for code in range(1 << 16)])
 _PLACE_FACTORS = np.full(64, 0x9E3779B97F4A7C15, np.uint64).cumprod()
+_FORMS = 1 + len(STEM_LENGTHS)
 _REACH = int(FILTER_WIDTHS.max())
 _IN_FILTER = (np.arange(_REACH)[:, None, None] < FILTER_WIDTHS).astype(np.float32)
 
@@ -108,11 +111,12 @@ def fit_text_cnn(
     if not texts:
         return model
     layers = [model.kernels, model.filter_bias, model.output, model.output_bias]
-    optimizers = [_Adam(weights, LEARNING_RATE) for weights in layers]
+    optimizers = [_Adam(layer, LEARNING_RATE) for layer in layers]
     embedding_optimizer = _Adam(model.embeddings, EMBEDDING_RATE)
     buckets_of = lru_cache(CACHED_TEXTS)(word_buckets)
-    for step in range(steps):
-        batch = random.integers(len(texts), size=BATCH_SIZE)
+    weights = np.where(labels, POSITIVE_WEIGHT, 1)
+    batches = random.choice(len(texts), (steps, BATCH_SIZE), p=weights / weights.sum())
+    for step, batch in enumerate(batches):
         hashed = [buckets_of(texts[at]) for at in batch]
         slopes, rows, row_slopes = gradients(model, hashed, labels[batch])
         for optimizer, slope in zip(optimizers, slopes):
@@ -129,7 +133,7 @@ def gradients(
     Max pooling lets only each filter's winning windows pass anything back.
     """
     pooled = np.empty((len(texts), *model.output.shape), np.float32)
-    windows = np.zeros((*pooled.shape, _REACH, 1 + len(STEM_LENGTHS)), np.intp)
+    windows = np.zeros((*pooled.shape, _REACH, _FORMS), np.intp)
     for at, buckets in enumerate(texts):
         pooled[at], places = model.pool(buckets)
         positions = places[..., None] + np.arange(_REACH)
@@ -152,22 +156,25 @@ def gradients(
 
 
 def _initial_model(texts: list[bytes], labels: np.ndarray, random: np.random.Generator) -> TextCnn:
-    """Small random weights, except that the first dimension and the filters start on likely cues.
+    """Small random weights, except that the filters start out looking for likely cues.
 
     Among thousands of words a cue would rarely win a pooling by chance, and so never be learned.
+    Whole words and each length of stem get a dimension that holds their strength as a cue.
     """
     seen = np.zeros(1 << BUCKET_BITS, np.int32)
     for text in texts:
         seen[word_buckets(text).ravel()] += 1
     known = seen >= MIN_TEXTS
     rows = (known.cumsum() * known).astype(np.int32)
-    positives = [np.unique(rows[word_buckets(text)]) for text in compress(texts, labels)]
+    positives = [rows[word_buckets(text)] for text in compress(texts, labels)]
 
     embeddings = 0.01 * random.standard_normal((known.sum() + 1, DIMENSIONS), np.float32)
-    embeddings[:, 0] = _cue_strengths(positives, np.r_[np.inf, seen[known]])
+    for form in range(_FORMS):
+        held = [np.unique(words[:, form]) for words in positives]
+        embeddings[:, form] = _cue_strengths(held, np.r_[np.inf, seen[known]])
     embeddings[0] = 0
     kernels = random.normal(0, 0.1, (_REACH, DIMENSIONS, len(FILTER_WIDTHS))).astype(np.float32)
-    kernels[:, 0] += 1 / FILTER_WIDTHS
+    kernels[:, :_FORMS] += 0.5 / FILTER_WIDTHS
     prior = np.log((labels.sum() + 1) / (len(labels) - labels.sum() + 1))
     return TextCnn(
         rows,
