@@ -58,7 +58,7 @@ def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     model = train_toxicity_model(docs, labels)
     scored = materialize(score_toxicity(docs, model).select("doc_id", "lang", "score"))
     flagged = flag_toxic(scored, language_thresholds(scored, labels))
-    return flagged.select(*_verdict(held_out, DEFAULT_THRESHOLD), "threshold", "flagged")
+    return flagged.select(*_prediction(held_out, DEFAULT_THRESHOLD), "threshold", "flagged")
 
 
 def stored_token_ids(
@@ -118,7 +118,7 @@ def best_inner_products(spark: SparkSession, data_dir: str) -> DataFrame:
 def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's quality, and whether it is ``predicted`` good enough to keep."""
     scored = score_quality(_documents(spark, data_dir), learn_quality(spark, data_dir))
-    return scored.select(_verdict(in_fold(*QUALITY_HOLDOUT), MIN_QUALITY))
+    return scored.select(_prediction(in_fold(*QUALITY_HOLDOUT), MIN_QUALITY))
 
 
 def benchmark_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -144,6 +144,6 @@ def _documents(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_corpus_table(spark, data_dir, "documents")
 
 
-def _verdict(held_out: Column, threshold: float) -> list[Column | str]:
+def _prediction(held_out: Column, threshold: float) -> list[Column | str]:
     predicted = (F.col("score") >= threshold).cast("int")
     return ["doc_id", held_out.alias("held_out"), "score", predicted.alias("predicted")]
