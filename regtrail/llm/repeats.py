@@ -22,7 +22,7 @@ from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from xxhash import xxh3_64_digest, xxh3_64_intdigest
 
@@ -44,6 +44,8 @@ MIN_WORDS = 35
 # Reference words per shard, and in all for a broadcast. An automaton takes 400 bytes for each.
 SHARD_WORDS = 100_000
 BROADCAST_WORDS = 400_000
+# The most counted document ids that are broadcast to spare the other texts a shuffle.
+BROADCAST_IDS = 1_000_000
 
 _SPANS = "array<struct<start: int, end: int>>"
 _ARROW_SPANS = pa.list_(pa.struct({"start": pa.int32(), "end": pa.int32()}))
@@ -63,7 +65,8 @@ def remove_repeats(
     A word is removed if it lies in ``min_words`` consecutive words that also stand anywhere else in
     the input, the same document included; no first occurrence is spared. Spans count words from 0
     and exclude their end. The kept words are joined by single spaces. A repeated row is a second
-    occurrence of its text, and a shorter text, null or empty, loses nothing.
+    occurrence of its text, and a shorter text, null or empty, loses nothing. Ids may be null, an
+    empty table stays empty, and columns of those names are replaced.
     """
     if min_words < 1:
         raise ValueError("min_words must be at least 1")
@@ -173,11 +176,12 @@ def _with_text(docs: DataFrame, places: DataFrame) -> DataFrame:
     """Add the ``passage`` that stands at each ``_PLACE``. A document is split into words once."""
     details = [name for name in places.columns if name not in KEY]
     wanted = places.groupBy(KEY).agg(F.collect_list(F.struct(details)).alias("wanted"))
-    first_copy = F.expr(f"row_number() OVER (PARTITION BY {', '.join(KEY)} ORDER BY doc_no)")
     passage = F.array_join(F.slice("words", F.col("start") + 1, F.col("length")), " ")
+    texts, owners = keyed(docs, "text"), scratch_table(places.select("doc_no").distinct())
+    if owners.count <= BROADCAST_IDS:
+        texts = texts.join(F.broadcast(owners.rows), "doc_no", "left_semi")
     return (
-        keyed(docs, "text")
-        .withColumn("copy", first_copy)
+        texts.withColumn("copy", F.row_number().over(Window.partitionBy(KEY).orderBy("doc_no")))
         .where("copy = 1")
         .join(wanted, KEY)
         .select(*KEY, words().alias("words"), "wanted")
