@@ -12,7 +12,7 @@ from regtrail.storage.scratch import ScratchTable, scratch_table
 DAMPING = 0.85
 # PageRank stops when all scores together move by less than this from one table to the next.
 TOLERANCE = 1e-11
-STEPS_PER_TABLE = 8
+STEPS_PER_TABLE = 6
 
 
 def connected_groups(nodes: DataFrame, edges: DataFrame) -> DataFrame:
@@ -82,25 +82,31 @@ def page_rank(nodes: DataFrame, edges: DataFrame, tolerance: float = TOLERANCE)
     That only scales the solution of ``score = 1 + DAMPING * received``, which is what is iterated.
     """
     graph = scratch_table(edges)
-    senders = graph.rows.select("node", F.lit(DAMPING).alias("passed_on")).distinct()
-    start = nodes.join(senders, "node", "left").fillna(0.0, "passed_on")
-    table = _score_table(start.withColumns({"score": F.lit(1.0), "before": F.lit(0.0)}))
+    table = _score_table(nodes.withColumns({"before": F.lit(0.0), "score": F.lit(1.0)}))
     hot = {} if fits_broadcast(table.rows) else hot_keys(graph.rows, ["node"])
 
+    moves = []
     while table.count and table.totals["moved"] > tolerance * table.totals["score"]:
-        # In the solution as much drains away as is added. Scaling to that speeds up convergence.
-        scale = table.count / table.totals["drained"]
-        start = table.rows.select("node", "passed_on", (F.col("score") * scale).alias("before"))
-        scores = start.select("node", F.col("before").alias("score"))
+        ahead = F.col("score") + _moves_to_come(moves) * (F.col("score") - F.col("before"))
+        start = table.rows.select("node", ahead.alias("before"))
+        scores = start.withColumnRenamed("before", "score")
         for _ in range(STEPS_PER_TABLE):
             scores = _pass_scores(graph.rows, scores, hot)
-        table = _replace(
-            table, _score_table(start.join(scores, "node", "left").fillna(1.0, "score"))
-        )
+        scores = start.join(scores, "node", "left").fillna(1.0, "score")
+        table = _replace(table, _score_table(scores))
+        moves.append(table.totals["moved"])
     graph.discard()
     return table.rows.select("node", (F.col("score") / table.totals["score"]).alias("score"))
 
 
+def _moves_to_come(moves: list[float]) -> float:
+    """Moves shrink geometrically, so every second table skips to their sum (Aitken's method)."""
+    if not moves or len(moves) % 2:
+        return 0.0
+    ratio = min(moves[-1] / moves[-2], DAMPING**STEPS_PER_TABLE)
+    return ratio / (1 - ratio)
+
+
 def _pass_scores(edges: DataFrame, scores: DataFrame, hot: dict[int, int]) -> DataFrame:
     """The next scores of the nodes that receive anything. The others have the score 1."""
     passed = F.coalesce("score", F.lit(1.0)) * F.col("share")
@@ -112,9 +118,5 @@ def _pass_scores(edges: DataFrame, scores: DataFrame, hot: dict[int, int]) -> Da
 
 
 def _score_table(scores: DataFrame) -> ScratchTable:
-    return scratch_table(
-        scores,
-        score=F.sum("score"),
-        moved=F.sum(F.abs(F.col("score") - F.col("before"))),
-        drained=F.sum(F.col("score") * (1.0 - F.col("passed_on"))),
-    )
+    moved = F.sum(F.abs(F.col("score") - F.col("before")))
+    return scratch_table(scores, score=F.sum("score"), moved=moved)
