@@ -143,16 +143,23 @@ def intervals_from_presence(
 
 
 def extend_intervals(
-    open_table: DataFrame, standing: str, later: Snapshots, keys: Sequence[str] = PAIR
+    open_table: DataFrame,
+    standing: str,
+    later: Snapshots,
+    keys: Sequence[str] = PAIR,
+    ranged: bool = False,
 ) -> DataFrame:
     """Apply any number of ``later`` snapshots to an open table that reflects month ``standing``.
 
     The result holds the intervals that close and the new open table. The open table takes part
     as one more snapshot, whose runs keep the start that they came with.
+
+    If ``ranged``, the one shuffle is by ranges of the keys, so storing the result sorted takes no
+    second one. Rows are then not combined beforehand, which only pays for several months anyway.
     """
     carried = open_table.select(*keys, "valid_from_month", F.lit(standing).alias("snapshot_month"))
     rows = carried.unionByName(later.rows.select(*keys, "snapshot_month"), allowMissingColumns=True)
-    both = Snapshots(rows, [standing, *later.months])
+    both = Snapshots(rows.repartitionByRange(*keys) if ranged else rows, [standing, *later.months])
     runs = explode_runs(presence(both, keys, min_month("valid_from_month").alias("open_since")))
     start = F.when(F.col("first") == 0, F.col("open_since")).otherwise(both.month_at("first"))
     end = both.closing_month_at("last")

@@ -104,8 +104,9 @@ def stage_catch_up(version: StoreVersion, snapshots: Snapshots) -> StoreVersion:
     waiting = snapshots.only([month for month in snapshots.months if month > standing])
     if not waiting.months:
         return version
-    intervals = extend_intervals(version.open_table(), standing, waiting)
-    version = version.with_interval_parts(intervals, [OPEN])
+    ranged = len(waiting.months) == 1
+    intervals = extend_intervals(version.open_table(), standing, waiting, PAIR, ranged)
+    version = version.with_interval_parts(intervals, [OPEN], ranged)
     version = version.with_applied_months([*version.applied_months, *waiting.months])
     return reconciled(version, waiting.latest())
 

@@ -136,10 +136,12 @@ class StoreVersion(Version):
     def with_open_table(self, open_table: DataFrame) -> Self:
         return self.without(INTERVALS, [OPEN]).with_rows(INTERVALS, open_table, OPEN, order=PAIR)
 
-    def with_interval_parts(self, intervals: DataFrame, replacing: Sequence[str]) -> Self:
+    def with_interval_parts(
+        self, intervals: DataFrame, replacing: Sequence[str], ranged: bool = False
+    ) -> Self:
         """Write open and closed intervals in one pass, in place of the parts in ``replacing``."""
         version = self.without(INTERVALS, replacing)
-        version = version.with_rows(INTERVALS, intervals, interval_part(), order=PAIR)
+        version = version.with_rows(INTERVALS, intervals, interval_part(), PAIR, ranged=ranged)
         if OPEN in replacing and OPEN not in version.parts(INTERVALS):
             version = version._with_empty_part(OPEN)
         return version

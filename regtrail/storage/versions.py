@@ -102,20 +102,26 @@ class Version:
         part: Column | str = WHOLE,
         order: Sequence[str] = (),
         compression: str = COMPRESSION,
+        ranged: bool = False,
     ) -> Self:
         """Write ``rows`` and add them to the named ``part``, or each to the one a column names.
 
         With ``order`` the files hold sorted, disjoint ranges, so that Parquet statistics let a
-        key lookup skip nearly all of them, and a large part is written by many tasks.
+        key lookup skip nearly all of them, and a large part is written by many tasks. Rows that
+        are ``ranged`` by that order already are only sorted where they lie.
         """
         folder = self.new_folder(table)
         target = self.root / folder
+
+        def in_order(rows: DataFrame, *columns: str) -> DataFrame:
+            return rows.sortWithinPartitions(*columns) if ranged else rows.orderBy(*columns)
+
         if isinstance(part, str):
-            writer = (rows.orderBy(*order) if order else rows).write
+            writer = (in_order(rows, *order) if order else rows).write
             writer.parquet((target / f"part={part}").uri, compression=compression)
         else:
             rows = rows.withColumn("part", part)
-            writer = (rows.orderBy("part", *order) if order else rows).write
+            writer = (in_order(rows, "part", *order) if order else rows).write
             writer.parquet(target.uri, partitionBy="part", compression=compression)
         names = [name for name in target.child_names() if name.startswith("part=")]
         sizes = {f"{folder}/{name}": (target / name).total_bytes() for name in names}
