@@ -18,6 +18,8 @@ settings.register_profile(
 )
 settings.load_profile("spark")
 
+QUICK_COMPILER = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m"
+
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
@@ -26,6 +28,10 @@ def spark(tmp_path_factory):
             # A failed task gets a second attempt, as on a cluster.
             "spark.master": "local[*, 2]",
             "spark.sql.shuffle.partitions": "8",
+            # Thousands of tiny jobs spend their time compiling, so compile less and keep more.
+            "spark.driver.memory": "3g",
+            "spark.driver.extraJavaOptions": QUICK_COMPILER,
+            "spark.sql.codegen.cache.maxEntries": "4000",
             "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
         }
     )
