@@ -179,11 +179,12 @@ def _findings(postings: DataFrame, windows: DataFrame, matches: DataFrame) -> Da
 def _item_windows(items: DataFrame, window_words: int) -> DataFrame:
     """Each item's distinct windows, as ``words`` and as their hash, the ``phrase_id``."""
     last = F.greatest(F.size("words") - window_words + 1, F.lit(1))
-    windows = F.transform(F.sequence(F.lit(1), last), lambda at: F.slice("words", at, window_words))
     return (
         items.select(F.col("item_id").cast("string"), lowered_words(whole_text()).alias("words"))
         .where(F.size("words") > 0)
-        .select("item_id", F.explode(F.array_distinct(windows)).alias("words"))
+        .withColumn("start", F.explode(F.sequence(F.lit(1), last)))
+        .select("item_id", F.slice("words", "start", window_words).alias("words"))
+        .distinct()
         .withColumn("phrase_id", F.xxhash64("words"))
     )
 

@@ -21,9 +21,26 @@ KEYWORDS = (
     "subject",
     "governed",
     "covered",
+    "conditions",
+    "law firm",
+    "cc0",
     "©",
 )
 
+# The replacements, in order, that normalise a sentence once it is in lower case.
+SPELLINGS = (
+    ("©", " copyright "),
+    ("licenc", "licens"),
+    # A link to its deed is the usual way to grant a Creative Commons licence.
+    (r"creativecommons\.org/licenses/", " licensed under cc "),
+    (r"creativecommons\.org/publicdomain/zero", " licensed under cc0"),
+    (r"(?<=[0-9])\+", " or later"),
+    (r"(?<=[0-9])\.0\b", ""),
+    (r"(?:\bversion|\bv|(?<=gpl)v?)\.?\s*(?=[0-9])", " "),
+    (r"[^\p{L}0-9]+", " "),
+    (r"terms of ([0-9](?: [0-9])?) of the (gnu (?:\w+ )?general public license)", "terms of $2 $1"),
+)
+
 # From the most to the least restrictive for use as training data.
 CLASSES = (
     "noncommercial",
@@ -46,6 +63,7 @@ _GNU = {
         ["2.1", "2.0", "3.0"],
     ),
     "GPL": ("copyleft", "(?:general public license|gpl)", ["1.0", "2.0", "3.0"]),
+    "GFDL": ("copyleft", "(?:free documentation license|gfdl)", ["1.1", "1.2", "1.3"]),
 }
 _CC_VERSIONS = ["2.5", "2.0", "3.0", "4.0"]
 FAMILIES = {
@@ -53,6 +71,16 @@ FAMILIES = {
     "Apache": ("permissive", "apache(?: software)?(?: license)?", ["1.1", "2.0"]),
     "MPL": ("weak_copyleft", "(?:mozilla public license|mpl)", ["1.1", "2.0"]),
     "EPL": ("weak_copyleft", "(?:eclipse public license|epl)", ["1.0", "2.0"]),
+    "CDDL": (
+        "weak_copyleft",
+        "(?:common development and distribution license|cddl)",
+        ["1.1", "1.0"],
+    ),
+    "OFL": ("weak_copyleft", "(?:sil )?(?:open font license|ofl)", ["1.1"]),
+    "Artistic": ("weak_copyleft", "artistic(?: license|(?= [12]))", ["1.0", "2.0"]),
+    "EUPL": ("copyleft", "(?:european union public license|eupl)", ["1.1", "1.2"]),
+    "ODbL": ("copyleft", "(?:(?:open data commons )?open database license|odbl)", ["1.0"]),
+    "PSF": ("permissive", "(?:python software foundation license|psf)", ["2.0"]),
     "BSL": ("permissive", "(?:boost software license|bsl)", ["1.0"]),
     "CC-BY-NC-SA": ("noncommercial", f"{_CC} {_NC} {_SA}", _CC_VERSIONS),
     "CC-BY-NC-ND": ("noncommercial", f"{_CC} {_NC} {_ND}", _CC_VERSIONS),
@@ -68,25 +96,46 @@ FAMILIES = {
     "MIT-0": ("permissive", "mit (?:0|no attribution)", []),
     "MIT": ("permissive", "mit", []),
     "ISC": ("permissive", "isc", []),
+    "0BSD": ("permissive", "(?:0bsd|zero clause bsd)", []),
+    "HPND": ("permissive", "hpnd", []),
+    "WTFPL": ("permissive", "wtfpl", []),
     "Zlib": ("permissive", "zlib", []),
     "Unlicense": ("public_domain", "unlicense", []),
 }
 
+_NAME = rf"(?:{'|'.join(name for _, name, _ in FAMILIES.values())})\b"
 # The words that lead from the work to its licence's name.
-GRANT = (
-    r"\b(?:(?:licensed|released|distributed|published|available|provided|it) under"
+_LEAD = (
+    r"\b(?:(?:licensed|released|distributed|published|available|provided|it|this file) under"
     r"|subject to|governed by|covered by|spdx license identifier|^license)"
-    r"(?: (?:the|an?|terms|of|gnu))* "
+)
+_FILLER = "(?: (?:the|an?|terms|and conditions|of|gnu|either|both|under)){0,8} "
+_MONTH = "(?:january|february|march|april|may|june|july|august|september|october|november|december)"
+
+# A sentence that grants licences. The group runs from the first one's name to the sentence's end.
+GRANT = rf"{_LEAD}{_FILLER}({_NAME}.*)"
+# What stands before each further name of a grant, as in "MIT or the Apache License".
+BETWEEN_NAMES = rf"(?:{_LEAD}|\band|\bor(?: at your option)?){_FILLER}(?={_NAME})"
+# A heading that is nothing but a licence's name, version and date, and perhaps its address.
+TITLE = (
+    rf"^(?:the )?(?:gnu )?({_NAME}"
+    rf"(?: (?:[0-9]+|{_MONTH}|license|public|international|universal)){{0,8}})(?: https? .*)?$"
 )
 
 # Identifiers of sentences that are not plain grants. The first pattern found in a sentence counts.
 SENTENCES = {
-    "Denial": r"\b(?:not|never|no longer)(?: been| be)? (?:licensed|released|distributed) under",
+    "Denial": r"\b(?:not|never|no longer|previously|formerly)(?: been| be)? "
+    "(?:licensed|released|distributed) under",
     "MitPermission": "permission is hereby granted free of charge to any person obtaining a copy",
     "MitNotice": "this permission notice (?:including the next paragraph )?shall be included in",
     "BoostPermission": "permission is hereby granted free of charge to any person or organization",
     "IscPermission": "permission to use copy modify and(?: or)? distribute this software for any "
     "purpose with or without fee is hereby granted provided",
+    "BarePermission": "permission to use copy modify and(?: or)? distribute this software for any "
+    "purpose with or without fee is hereby granted$",
+    "HistoricalPermission": "permission to use copy modify (?:and distribute|distribute and sell) "
+    "this software and its (?:associated )?documentation for any purpose",
+    "PsfPermission": "psf hereby grants licensee a nonexclusive royalty free world wide license",
     "ZlibPermission": "permission is granted to anyone to use this software for any purpose",
     "ZlibOrigin": "the origin of this software must not be misrepresented",
     "BsdPermission": "redistribution and use in source and binary forms",
@@ -98,6 +147,13 @@ SENTENCES = {
     "UnlicenseDedication": "free and unencumbered software released into the public domain",
     "PublicDomain": r"\b(?:is|are|released|placed|dedicated) (?:in|into|to) the public domain",
     "ApacheCompliance": "you may not use this file except in compliance with the license",
+    # How the whole texts of the GNU, Apache, Mozilla, Eclipse and Creative Commons licences open.
+    "Terms": "everyone is permitted to copy and distribute verbatim copies"
+    "|terms and conditions for use reproduction and distribution"
+    "|contributor means each individual or (?:legal )?entity that creates"
+    "|commercial use means distribution or otherwise making the covered code available"
+    "|accompanying program is provided under the terms of this eclipse public license"
+    "|by exercising the licensed rights|is not a law firm and does not provide legal services",
     "NoWarranty": "without (?:any )?warrant(?:y|ies)|disclaims all warranties|implied warranties",
     "AllRightsReserved": r"\ball rights reserved\b",
     "Copyright": r"\bcopyright (?:c |copyright )?[0-9]{4}\b",
@@ -123,6 +179,9 @@ TEXT_RULES = (
     Rule("MIT-0", ("MitPermission", "NoWarranty")),
     Rule("BSL-1.0", ("BoostPermission", "NoWarranty")),
     Rule("ISC", ("IscPermission", "NoWarranty")),
+    Rule("0BSD", ("BarePermission", "NoWarranty")),
+    Rule("HPND", ("HistoricalPermission",)),
+    Rule("PSF-2.0", ("PsfPermission",)),
     Rule("Zlib", ("ZlibPermission", "ZlibOrigin")),
     Rule("Unlicense", ("UnlicenseDedication",)),
     Rule("Public-Domain", ("PublicDomain",)),
@@ -131,7 +190,7 @@ TEXT_RULES = (
 
 
 def grant_names() -> dict[str, str]:
-    """By licence, the pattern of what follows ``GRANT``. A family stands for an unnamed version."""
+    """By licence, how a ``GRANT`` or ``TITLE`` names it. A family stands for an unnamed version."""
     filler = "(?: (?:license|[al]?gpl|as published by the free software foundation|either))*"
     names = {}
     for family, (_, name, versions) in FAMILIES.items():

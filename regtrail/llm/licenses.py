@@ -3,7 +3,8 @@
 A text is split into sentences. Each is normalised and mapped to the identifier of a known licence
 sentence, so that a document becomes a short sequence such as ``Copyright MitPermission MitNotice``.
 Ordered rules then rewrite runs of identifiers into licences. Order and company decide: the same
-opening sentence begins three different BSD licences, and a name alone, without a grant, is none.
+opening sentence begins three different BSD licences, and a name counts only in a grant, or as the
+title above the licence's own terms.
 
 The scan is one projection of column expressions: no join, no shuffle and no Python.
 """
@@ -35,9 +36,10 @@ _SENTENCE_END = (
 def scan_licenses(docs: DataFrame) -> DataFrame:
     """Add the known ``license_sentences`` in order, sorted ``licenses`` and a ``license_class``.
 
-    The class is that of the most restrictive licence granted. Reserved rights make it
-    ``proprietary`` only where nothing is granted, since open notices reserve rights too. It is
-    ``unknown`` if licence sentences fit no rule, and else ``none``, as for a null or empty text.
+    The class is that of the most restrictive licence granted, even where a choice is offered.
+    Reserved rights make it ``proprietary`` only where nothing is granted, since open notices
+    reserve rights too. It is ``unknown`` if licence sentences fit no rule, and else ``none``, as
+    for a null or empty text.
 
     Each row is scanned whole and on its own, so repeated rows get equal results and an empty table
     stays empty. Columns with the results' names are replaced; all others may hold anything.
@@ -71,39 +73,42 @@ def _sounds_legal(text: Column) -> Column:
 def _normalised(sentence: Column) -> Column:
     """Null for ordinary prose."""
     plain = F.lower(sentence)
-    for pattern, replacement in (
-        ("©", " copyright "),
-        ("licenc", "licens"),
-        (r"(?<=[0-9])\+", " or later"),
-        (r"(?<=[0-9])\.0\b", ""),
-        (r"(?:\bversion|\bv|(?<=gpl)v?)\.?\s*(?=[0-9])", " "),
-        (r"[^\p{L}0-9]+", " "),
-    ):
+    for pattern, replacement in known.SPELLINGS:
         plain = F.regexp_replace(plain, pattern, replacement)
     return F.when(_sounds_legal(sentence), F.trim(plain))
 
 
 def _identifier(sentence: Column) -> Column:
-    """A grant is identified as ``Grant:<licence>``."""
-    names = known.grant_names()
-    granted = F.coalesce(
-        *(F.when(sentence.rlike(known.GRANT + names[name]), f"Grant:{name}") for name in names)
-    )
+    """A grant is identified as ``Grant:<licence>+<licence>``, a heading as ``Title:<licence>``."""
+
+    def naming(kind: str, pattern: str) -> Column:
+        mentions = F.split(F.regexp_extract(sentence, pattern, 1), known.BETWEEN_NAMES)
+        names = F.array_join(F.transform(mentions, _license_named), "+")
+        return F.when(sentence.rlike(pattern), F.concat(F.lit(f"{kind}:"), names))
+
     denial, *others = (F.when(sentence.rlike(p), name) for name, p in known.SENTENCES.items())
     legal = F.coalesce(
-        denial, F.when(sentence.rlike(known.GRANT), granted), *others, F.lit(UNKNOWN)
+        denial, naming("Grant", known.GRANT), *others, naming("Title", known.TITLE), F.lit(UNKNOWN)
     )
     return F.when(sentence.isNull(), PROSE).otherwise(legal)
 
 
+def _license_named(mention: Column) -> Column:
+    """The licence whose name ``mention`` begins with."""
+    names = known.grant_names()
+    return F.coalesce(*(F.when(mention.rlike(f"^{names[name]}"), name) for name in names))
+
+
 def _apply_rules(identifiers: Column) -> Column:
     """Each rule in turn replaces its runs of sentences by a grant of its licence."""
     gap = rf"(?: (?:\{PROSE}|\{UNKNOWN}|Copyright)){{0,{MAX_GAP}}} "
     sequence = F.array_join(identifiers, " ")
+    sequence = F.regexp_replace(sequence, rf"Title:(\S+){gap}Terms", "Grant:$1")
     for rule in known.TEXT_RULES:
         run = rf"\b{gap.join(rule.sentences)}\b"
         sequence = F.regexp_replace(sequence, run, f"Grant:{rule.license}")
-    return F.array_sort(F.array_distinct(F.regexp_extract_all(sequence, F.lit(r"Grant:(\S+)"), 1)))
+    granted = F.regexp_extract_all(sequence, F.lit(r"(?:Grant:|\G\+)([^ +]+)"), 1)
+    return F.array_sort(F.array_distinct(granted))
 
 
 def _license_class(licenses: Column, sentences: Column) -> Column:

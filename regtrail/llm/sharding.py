@@ -20,11 +20,14 @@ from json import dumps
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from regtrail.operators.skew import hot_keys
 from regtrail.schemas import unused_name
+from regtrail.storage.scratch import materialize
 
 LEVELS = ("region", "rack", "number")
 # A shard's rows are numbered in 2 ** LANE_BITS independent lanes. Slots do not depend on this.
 LANE_BITS = 12
+FILE_ROWS = 100_000
 
 
 @dataclass(frozen=True, order=True)
@@ -80,14 +83,14 @@ def assign_shards(
     """Add each row's ``shard``, and its ``slot`` there: gapless from 0, in a shuffled fixed order.
 
     The text plays no role unless it is in the ``key``; with a hash of it as the key, equal texts
-    share a shard. Rows with equal or null ids get neighbouring slots. An empty table stays empty,
+    share a shard. Rows with equal or null ids get neighbouring slots, unless they are so many that
+    they would swell a task: then they are scattered over their shard. An empty table stays empty,
     and columns of those two names are replaced.
 
     No task sees a whole shard: rows are numbered in lanes, and the earlier lanes' sizes are added.
     """
-    lane, offset = unused_name("lane", docs), unused_name("offset", docs)
-    draw = F.xxhash64(F.lit("slot"), "doc_id")
-    placed = docs.withColumns(
+    draw, lane, offset = (unused_name(name, docs) for name in ("draw", "lane", "offset"))
+    placed = _with_draw(docs, draw).withColumns(
         {"shard": shard_of(key, layout), lane: F.shiftright(draw, 64 - LANE_BITS)}
     )
     before = F.sum("count").over(Window.partitionBy("shard").orderBy(lane)) - F.col("count")
@@ -97,10 +100,37 @@ def assign_shards(
     return (
         numbered.join(offsets, ["shard", lane], "left")
         .withColumn("slot", F.col("slot") + F.zeroifnull(offset))
-        .to(numbered.drop(lane).schema)
+        .to(numbered.drop(draw, lane).schema)
     )
 
 
+def write_shards(placed: DataFrame, folder: str, file_rows: int = FILE_ROWS) -> None:
+    """Write what ``assign_shards`` gave as Parquet, to ``shard=<n>/part=<m>`` in a new ``folder``.
+
+    Part m is one file with the ``file_rows`` slots from ``m * file_rows`` on, in order. So a loader
+    can resume at any slot, and many tasks write one shard. A column named ``part`` is replaced.
+    """
+    if file_rows < 1:
+        raise ValueError("file_rows must be at least 1")
+    (
+        placed.withColumn("part", F.floor(F.col("slot") / file_rows))
+        .repartition("shard", "part")
+        .sortWithinPartitions("shard", "part", "slot")
+        .write.parquet(folder, partitionBy=["shard", "part"], compression="zstd")
+    )
+
+
+def _with_draw(docs: DataFrame, name: str) -> DataFrame:
+    """Add the hash that orders a shard: one for each id, but one for each row of a hot id."""
+    by_id = F.xxhash64(F.lit("slot"), "doc_id")
+    hot = [key for key, salts in hot_keys(docs, ["doc_id"]).items() if salts > 1]
+    if not hot:
+        return docs.withColumn(name, by_id)
+    # Only their place tells equal rows apart. It is stored, so that every attempt sees the same.
+    by_row = F.when(F.xxhash64("doc_id").isin(hot), F.xxhash64(F.monotonically_increasing_id()))
+    return materialize(docs.withColumn(name, by_row.otherwise(by_id)))
+
+
 def _subtrees(shards: list[Shard], path: tuple = ()) -> list[dict]:
     """The children of the node at ``path``. A node weighs what its shards do, vacant or not."""
     nodes = []

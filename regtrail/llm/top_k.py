@@ -30,9 +30,9 @@ TILE_ROWS = 512
 HEAD_ENERGY = 0.8
 # Bounds are widened by this share of |q||x|, far more than floating point can be off.
 SLACK = 1e-9
-# Below this length, no product or partial sum of two vectors overflows a long.
-MAX_NORM = 3e9
-NO_FLOOR = -(2**63)
+# While |q||x| is below this, no partial sum of their product overflows a long.
+SAFE_PRODUCT = 9e18
+NO_FLOOR, MAX_SCORE = -(2**63), 2**63 - 1
 
 _MATCH_SCHEMA = "query_id long, vec_id long, score long"
 
@@ -55,8 +55,8 @@ def top_inner_products(
 
     Both tables have ``vec_id`` and an integer ``vector``; other columns are ignored. Ties go to
     the smaller id. A shorter vector counts as padded with zeros, and a repeated row counts once.
-    A row takes no part if its id, its vector or a component is null, or if it is longer than
-    ``MAX_NORM``. An empty table gives no rows.
+    A row takes no part if its id, its vector or a component is null. A score beyond the range of a
+    long counts as the nearest long. An empty table gives no rows.
     """
     if k < 1:
         raise ValueError("k must be at least 1")
@@ -138,7 +138,7 @@ def search_band(
 
     for start in range(0, len(offered.ids), TILE_ROWS):
         ceilings = asking.norms * offered.norms[start]
-        needed = floors - SLACK * ceilings
+        needed = np.where(floors > NO_FLOOR, floors - SLACK * ceilings, -np.inf)
         if not len(active := np.flatnonzero(ceilings >= needed)):
             break
         bounds = asking.bounding[active] @ offered.bounding[start : start + TILE_ROWS].T
@@ -146,7 +146,7 @@ def search_band(
         q, x = active[q], start + x
         if skip_own_id:
             q, x = np.stack([q, x])[:, asking.ids[q] != offered.ids[x]]
-        scores = _products(asking.exact, q, offered.exact, x)
+        scores = _products(asking, q, offered, x)
         found = np.stack([q, offered.ids[x], scores])[:, scores >= floors[q]]
 
         best = np.hstack([best, found])
@@ -157,11 +157,15 @@ def search_band(
     return pa.table({"query_id": asking.ids[best[0]], "vec_id": best[1], "score": best[2]})
 
 
-def _products(left: np.ndarray, a: np.ndarray, right: np.ndarray, b: np.ndarray) -> np.ndarray:
+def _products(left: _Vectors, a: np.ndarray, right: _Vectors, b: np.ndarray) -> np.ndarray:
     """``left[a[i]] · right[b[i]]`` for each i, a million components at a time."""
-    pieces = len(a) * left.shape[1] // (1 << 20) + 1
+    pieces = len(a) * left.exact.shape[1] // (1 << 20) + 1
     pairs = zip(np.array_split(a, pieces), np.array_split(b, pieces))
-    return np.concatenate([np.einsum("ij,ij->i", left[i], right[j]) for i, j in pairs])
+    scores = np.concatenate([np.vecdot(left.exact[i], right.exact[j]) for i, j in pairs])
+    for at in np.flatnonzero(left.norms[a] * right.norms[b] >= SAFE_PRODUCT):
+        unbounded = math.sumprod(left.exact[a[at]].tolist(), right.exact[b[at]].tolist())
+        scores[at] = min(max(unbounded, NO_FLOOR), MAX_SCORE)
+    return scores
 
 
 def _usable(vectors: DataFrame) -> DataFrame:
@@ -170,7 +174,7 @@ def _usable(vectors: DataFrame) -> DataFrame:
     return (
         vectors.select(F.col("vec_id").cast("long"), F.col("vector").cast("array<long>"))
         .withColumn("norm", F.sqrt(squares))
-        .where(F.col("vec_id").isNotNull() & (F.col("norm") <= MAX_NORM))
+        .where(F.col("vec_id").isNotNull() & F.col("norm").isNotNull())
         .distinct()
     )
 

@@ -67,6 +67,15 @@ def test_a_stored_index_answers_phrase_and_proximity_queries(spark, tmp_path):
     assert found(2) == found(1) + bag([(2, 0, 3)])
 
 
+def test_a_very_long_item_is_sought_to_its_end(spark):
+    words = prose(random.Random(3), 150_000).split()
+    texts = [" ".join(words[-12:]), " ".join(words[-9:])]
+    found = scan_contamination(documents(spark, texts), frame(spark, ITEMS, [(7, " ".join(words))]))
+    assert bag(found.select("doc_id", *FINDINGS)) == bag(
+        [(0, 12, list(range(12)), ["7"], True), (1, 9, [], [], False)]
+    )
+
+
 def test_odd_rows_and_no_rows(spark):
     rows = odd_rows()
     items = [(1, rows[-2][1]), *[(2, "ONE!")] * 2, (3, None), (4, "..."), (None, rows[6][1])]

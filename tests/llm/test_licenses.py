@@ -70,6 +70,48 @@ def test_sentences_and_their_order_decide(spark):
     assert not re.search("Python|Arrow|Exchange", plan_of(scanned))
 
 
+def licenses_in(spark, texts) -> dict[str, tuple[str, str]]:
+    rows = scan_licenses(documents(spark, texts)).collect()
+    return {row.text: (" ".join(row.licenses), row.license_class) for row in rows}
+
+
+def test_every_licence_of_a_grant_counts(spark):
+    expected = {
+        "SPDX-License-Identifier: (MIT AND GPL-3.0-only)": ("GPL-3.0 MIT", "copyleft"),
+        "SPDX-License-Identifier: GPL-2.0+ OR ISC": ("GPL-2.0-or-later ISC", "copyleft"),
+        "Licensed under either of the Apache License, Version 2.0 <LICENSE-APACHE> or, at your"
+        " option, the MIT license.": ("Apache-2.0 MIT", "permissive"),
+        "Code is released under the ISC licence, while maps are available under the ODbL.": (
+            "ISC ODbL",
+            "copyleft",
+        ),
+        "Modify it under the terms of version 2 of the GNU General Public License.": (
+            "GPL-2.0",
+            "copyleft",
+        ),
+        "See https://creativecommons.org/licenses/by-nd/3.0/": ("CC-BY-ND-3.0", "no_derivatives"),
+        "Parts were previously distributed under the GNU GPL.": ("", "unknown"),
+        "The plot is subject to artistic whim, and MIT is under repair.": ("", "none"),
+        "It is licensed under" + " the" * 50_000: ("", "none"),
+    }
+    assert licenses_in(spark, expected) == expected
+
+
+def test_a_title_counts_only_above_its_terms(spark):
+    gnu = "GNU LESSER GENERAL PUBLIC LICENSE\n  Version 3, 29 June 2007"
+    verbatim = "Everyone is permitted to copy and distribute verbatim copies of this license."
+    apache = (
+        "Apache License\nVersion 2.0, January 2004\nhttp://www.apache.org/licenses/\n\n"
+        "TERMS AND CONDITIONS FOR USE, REPRODUCTION, AND DISTRIBUTION"
+    )
+    expected = {
+        f"{gnu}\n\nCopyright (C) 2007 FSF, Inc.\n{verbatim}": ("LGPL-3.0", "weak_copyleft"),
+        f"{verbatim}\n\n{gnu}": ("", "unknown"),
+        apache: ("Apache-2.0", "permissive"),
+    }
+    assert licenses_in(spark, expected) == expected
+
+
 def test_rules_name_only_known_sentences_and_licences():
     for rule in license_rules.TEXT_RULES:
         assert set(rule.sentences) <= license_rules.SENTENCES.keys()

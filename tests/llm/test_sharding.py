@@ -4,12 +4,14 @@ from collections import defaultdict
 from dataclasses import replace
 
 import numpy as np
+import pyarrow.parquet as pq
 import pytest
+from pyspark.errors import AnalysisException
 
 from regtrail.llm import queries
-from regtrail.llm.sharding import Shard, assign_shards, even_layout, shard_of
+from regtrail.llm.sharding import Shard, assign_shards, even_layout, shard_of, write_shards
 from tests.llm.corpora import assert_passed_through, documents, odd_documents, plan_of
-from tests.support import bag, table_rows
+from tests.support import bag, frame, table_rows
 
 KEYS = 40_000
 
@@ -69,6 +71,29 @@ def test_a_hot_key_gets_one_shard_but_is_numbered_in_many_lanes(spark, no_broadc
     assert bag(assign_shards(docs.repartition(3), even_layout(6), key="text")) == bag(placed)
 
 
+@pytest.mark.parametrize("hot_id", [0, None])
+def test_the_rows_of_a_hot_id_are_scattered_over_the_lanes(spark, hot_id):
+    ids = [(at if at % 3 else hot_id,) for at in range(3000)]
+    rows = assign_shards(frame(spark, "doc_id long", ids), even_layout(2)).collect()
+    assert_gapless(rows)
+    assert bag((row.doc_id,) for row in rows) == bag(ids)
+    (shard,) = {row.shard for row in rows if row.doc_id == hot_id}
+    in_order = sorted((row.slot, row.doc_id == hot_id) for row in rows if row.shard == shard)
+    assert all(0.3 < tenth[:, 1].mean() < 0.7 for tenth in np.array_split(np.array(in_order), 10))
+
+
+def test_each_file_holds_a_run_of_slots_in_order(spark, tmp_path):
+    placed, folder = assign_shards(documents(spark, ["text"] * 300), even_layout(3)), tmp_path / "s"
+    write_shards(placed, str(folder), file_rows=40)
+    assert bag(spark.read.parquet(str(folder))[placed.columns]) == bag(placed)
+    for part in folder.glob("shard=*/part=*"):
+        (file,) = part.glob("*.parquet")
+        slots, first = pq.read_table(file)["slot"].to_pylist(), 40 * int(part.name.split("=")[1])
+        assert slots == list(range(first, first + len(slots))) and len(slots) <= 40
+    with pytest.raises(AnalysisException, match="already exists"):
+        write_shards(placed, str(folder))
+
+
 def test_odd_rows_and_no_rows(spark):
     placed = assign_shards(odd_documents(spark), even_layout(3))
     assert_passed_through(placed, "shard", "slot")

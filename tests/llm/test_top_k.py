@@ -59,6 +59,17 @@ def test_the_bounds_spare_most_products(monkeypatch):
     assert sum(multiplied) < 0.05 * 50 * len(matrix) and len(multiplied) < 10
 
 
+def test_no_vector_is_too_long_to_take_part(spark):
+    huge = 2**40
+    rows = [(0, [3, 1]), (1, [huge, huge]), (2, [huge, 1 - huge]), (3, [-huge, 0]), (4, [huge, 0])]
+    vectors = frame(spark, VECTORS, rows)
+    found = top_inner_products(vectors.where("vec_id < 2"), vectors, band_rows=2)
+    assert bag(found) == bag(
+        [(0, 1, 1, 4 * huge), (0, 2, 4, 3 * huge), (0, 3, 2, 2 * huge + 1), (0, 4, 3, -3 * huge)]
+        + [(1, 1, 4, 2**63 - 1), (1, 2, 0, 4 * huge), (1, 3, 2, huge), (1, 4, 3, -(2**63))]
+    )
+
+
 def test_odd_rows_and_no_rows(spark):
     left_out = [None, [1.0, None], [math.nan, 0.0], [math.inf, 0.0], [1e30, 0.0]]
     rows = [(0, [1.0, -0.0005]), *[(1, [0.5, 2.0])] * 2, (2, []), (3, [-1.0]), (None, [9.0, 9.0])]
