@@ -61,21 +61,6 @@ def irregular_codes(records: DataFrame) -> DataFrame:
 
 def shard_accounts(records: DataFrame) -> DataFrame:
     """Per shard: its records, the repeated and rejected ones, and the keys and pairs they give."""
-    # A 128-bit digest stands in for the 30 fields in the shuffle. Hashing would skip a null, so
-    # each is replaced by a byte that no text holds.
-    null = F.lit(b"\xff").cast("string")
-    fields = F.array(*(F.coalesce(name, null) for name in REGISTRY_FIELDS))
-    digest = [F.xxhash64(F.lit(half), fields).alias(f"digest_{half}") for half in range(2)]
-    record_counts = (
-        records.groupBy(*SHARD, *digest)
-        .agg(F.count("*").alias("copies"), F.count_if(_is_rejected()).alias("rejected"))
-        .groupBy(SHARD)
-        .agg(
-            F.sum("copies").alias("records"),
-            F.sum(F.col("copies") - 1).alias("repeated_records"),
-            F.sum("rejected").alias("rejected_records"),
-        )
-    )
     # After the distinct, a window holds at most one row per shard of the month.
     givers = F.count("*").over(Window.partitionBy("dump_month", *PAIR))
     pair_counts = (
@@ -89,7 +74,28 @@ def shard_accounts(records: DataFrame) -> DataFrame:
             F.count_if("shared").alias("shared_pairs"),
         )
     )
-    return record_counts.join(pair_counts, SHARD, "left").fillna(0)
+    return _record_counts(records).join(pair_counts, SHARD, "left").fillna(0)
+
+
+def _record_counts(records: DataFrame) -> DataFrame:
+    """Only the few records that share their hash are shuffled whole, to compare their fields."""
+    hashed, key = records.withColumn("digest", F.xxhash64(*REGISTRY_FIELDS)), [*SHARD, "digest"]
+    rejected = F.count_if(_is_rejected()).alias("rejected")
+    by_hash = materialize(hashed.groupBy(key).agg(F.count("*").alias("count"), rejected))
+    shared = materialize(by_hash.where(F.col("count") > 1).select(key))
+    repeats = (
+        hashed.withColumn("origin", F.spark_partition_id())
+        .transform(spread_join, shared, key, "origin", "left_semi")
+        .groupBy(*SHARD, *REGISTRY_FIELDS)
+        .count()
+        .groupBy(SHARD)
+        .agg(F.sum(F.col("count") - 1).alias("repeated_records"))
+    )
+    totals = by_hash.groupBy(SHARD).agg(
+        F.sum("count").alias("records"), F.sum("rejected").alias("rejected_records")
+    )
+    counts = totals.join(repeats, SHARD, "left")
+    return counts.select(*SHARD, "records", "repeated_records", "rejected_records")
 
 
 def shard_arrivals(records: DataFrame) -> DataFrame:
