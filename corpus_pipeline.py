@@ -4,8 +4,13 @@ Each stage takes ``(spark, docs, sf_dir)``, where ``sf_dir`` holds the corpus ta
 everything that the stage before it kept. All but the last return the columns that they were given.
 No stage cuts a text, however long, and each passes on an empty table. Further columns keep their
 values whatever they are called, except that the last stage replaces ``shard`` and ``slot``.
+
+    spark-submit corpus_pipeline.py --tables /data/corpus --output /data/mixture
 """
 
+import argparse
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -13,9 +18,11 @@ from regtrail.llm.decontamination import drop_contaminated
 from regtrail.llm.mixing import plan_mixture, repeat_rows
 from regtrail.llm.quality import score_quality
 from regtrail.llm.queries import MIN_QUALITY, SHARD_COUNT, SOURCE_WEIGHTS, learn_quality
-from regtrail.llm.sharding import assign_shards, even_layout
+from regtrail.llm.sharding import assign_shards, even_layout, write_shards
 from regtrail.llm.simhash import drop_near_duplicates
 from regtrail.llm.tables import read_corpus_table
+from regtrail.session import start_session
+from regtrail.storage.paths import StoragePath
 from regtrail.storage.scratch import scratch_scope, scratch_table
 
 
@@ -78,6 +85,23 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     return docs
 
 
+def main(arguments: Sequence[str] | None = None) -> None:
+    """Run all stages, and write the shards to a folder that does not exist yet."""
+    parser = argparse.ArgumentParser(description=__doc__.partition("\n")[0])
+    parser.add_argument("--tables", required=True, help="holds documents, labels and benchmark")
+    parser.add_argument("--output", required=True, help="the new folder for the shards")
+    options = parser.parse_args(arguments)
+    spark = start_session()
+    if StoragePath(spark, options.output).exists():
+        parser.error(f"{options.output} exists already")
+    with scratch_scope():
+        write_shards(run(spark, options.tables), options.output)
+
+
 def _packed(docs: DataFrame, *more: str) -> DataFrame:
     """What an operator reads, beside the whole ``row``, which its results then cannot overwrite."""
     return docs.select("doc_id", "text", *more, F.struct("*").alias("row"))
+
+
+if __name__ == "__main__":
+    main()
