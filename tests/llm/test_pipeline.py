@@ -52,3 +52,13 @@ def test_a_run_gives_a_sharded_mixture_and_leaves_one_table(spark, data_dir):
     assert all(row.items() >= given[row["doc_id"]].items() for row in rows)
     assert len({row["text"] for row in rows}) == len(copies) and set(copies.values()) == {1, 2, 3}
     assert len({(row["shard"], row["slot"]) for row in rows}) == len(rows)
+
+
+def test_the_command_writes_shards_and_overwrites_nothing(spark, data_dir, tmp_path, monkeypatch):
+    monkeypatch.setattr(corpus_pipeline, "STAGES", corpus_pipeline.STAGES[-1:])
+    arguments = ["--tables", data_dir, "--output", f"{tmp_path}/mixture"]
+    corpus_pipeline.main(arguments)
+    with pytest.raises(SystemExit):
+        corpus_pipeline.main(arguments)
+    written = spark.read.parquet(f"{tmp_path}/mixture").select("doc_id", "text")
+    assert bag(written) == bag((r["doc_id"], r["text"]) for r in table_rows(data_dir, "documents"))
