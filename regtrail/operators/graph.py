@@ -3,7 +3,8 @@
 Each iteration writes a scratch table, which cuts the lineage, and frees the one before it.
 """
 
-from pyspark.sql import DataFrame
+import numpy as np
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from regtrail.operators.skew import fits_broadcast, hot_keys, salted_join, spread_join
@@ -13,6 +14,10 @@ DAMPING = 0.85
 # PageRank stops when all scores together move by less than this from one table to the next.
 TOLERANCE = 1e-11
 STEPS_PER_TABLE = 6
+# A table's steps start from a blend of this many earlier tables, which saves most steps.
+REMEMBERED_TABLES = 5
+# Keeps the blend finite when moves are parallel.
+RIDGE = 1e-12
 
 
 def connected_groups(nodes: DataFrame, edges: DataFrame) -> DataFrame:
@@ -81,30 +86,26 @@ def page_rank(nodes: DataFrame, edges: DataFrame, tolerance: float = TOLERANCE)
     The shares of a node's edges sum to 1. A node without edges passes its score evenly to all.
     That only scales the solution of ``score = 1 + DAMPING * received``, which is what is iterated.
     """
-    graph = scratch_table(edges)
-    table = _score_table(nodes.withColumns({"before": F.lit(0.0), "score": F.lit(1.0)}))
-    hot = {} if fits_broadcast(table.rows) else hot_keys(graph.rows, ["node"])
-
-    moves = []
-    while table.count and table.totals["moved"] > tolerance * table.totals["score"]:
-        ahead = F.col("score") + _moves_to_come(moves) * (F.col("score") - F.col("before"))
-        start = table.rows.select("node", ahead.alias("before"))
-        scores = start.withColumnRenamed("before", "score")
+    graph, ones = scratch_table(edges), F.array(F.lit(1.0))
+    table = scratch_table(nodes.select("node", ones.alias("scores"), ones.alias("moves")))
+    hot = {} if fits_broadcast(graph.rows) else hot_keys(graph.rows, ["node"])
+
+    weights, kept, plain_bound = [1.0], 0, table.count / (1 - DAMPING)
+    while True:
+        blend = sum(weight * F.col("scores")[at] for at, weight in enumerate(weights))
+        scores = table.rows.select("node", blend.alias("score"))
         for _ in range(STEPS_PER_TABLE):
             scores = _pass_scores(graph.rows, scores, hot)
-        scores = start.join(scores, "node", "left").fillna(1.0, "score")
-        table = _replace(table, _score_table(scores))
-        moves.append(table.totals["moved"])
+        scores = table.rows.join(scores, "node", "left").fillna(1.0, "score")
+        kept = min(kept + 1, REMEMBERED_TABLES)
+        table = _replace(table, _score_table(scores, F.col("score") - blend, kept))
+        if table.totals["moved"] <= tolerance * table.totals["score"]:
+            break
+        # Blending pauses if it falls behind what plain steps guarantee, so the loop always ends.
+        weights = _blend_weights(table, kept) if table.totals["moved"] <= plain_bound else [1.0]
+        plain_bound *= DAMPING**STEPS_PER_TABLE
     graph.discard()
-    return table.rows.select("node", (F.col("score") / table.totals["score"]).alias("score"))
-
-
-def _moves_to_come(moves: list[float]) -> float:
-    """Moves shrink geometrically, so every second table skips to their sum (Aitken's method)."""
-    if not moves or len(moves) % 2:
-        return 0.0
-    ratio = min(moves[-1] / moves[-2], DAMPING**STEPS_PER_TABLE)
-    return ratio / (1 - ratio)
+    return table.rows.select("node", (F.col("scores")[0] / table.totals["score"]).alias("score"))
 
 
 def _pass_scores(edges: DataFrame, scores: DataFrame, hot: dict[int, int]) -> DataFrame:
@@ -117,6 +118,24 @@ def _pass_scores(edges: DataFrame, scores: DataFrame, hot: dict[int, int]) -> Da
     )
 
 
-def _score_table(scores: DataFrame) -> ScratchTable:
-    moved = F.sum(F.abs(F.col("score") - F.col("before")))
-    return scratch_table(scores, score=F.sum("score"), moved=moved)
+def _score_table(scores: DataFrame, move: Column, kept: int) -> ScratchTable:
+    """Each node's latest ``scores`` and the ``moves`` that led to them, the newest first."""
+    remembered = scores.select(
+        "node",
+        F.slice(F.array_prepend("scores", F.col("score")), 1, kept).alias("scores"),
+        F.slice(F.array_prepend("moves", move), 1, kept).alias("moves"),
+    )
+    moves = F.col("moves")
+    terms = {"score": F.col("scores")[0], "moved": F.abs(moves[0])}
+    terms |= {f"product_{a}_{b}": moves[a] * moves[b] for a, b in np.ndindex(kept, kept)}
+    return scratch_table(remembered, **{name: F.zeroifnull(F.sum(terms[name])) for name in terms})
+
+
+def _blend_weights(table: ScratchTable, kept: int) -> list[float]:
+    """The weights, summing to 1, under which the latest moves cancel best (Anderson, 1965)."""
+    cells = [table.totals[f"product_{a}_{b}"] for a, b in np.ndindex(kept, kept)]
+    products = np.reshape(cells, (kept, kept))
+    lengths = np.sqrt(products.diagonal())
+    cosines = products / np.outer(lengths, lengths) + RIDGE * np.eye(kept)
+    weights = np.linalg.solve(cosines, 1 / lengths) / lengths
+    return (weights / weights.sum()).tolist()
