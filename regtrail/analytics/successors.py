@@ -4,12 +4,11 @@ Comparing everyone in a town or building with everyone else would be quadratic.
 gets several *match keys* instead, from its whole name and address down to a single word of its name
 in its town. The newcomers of one match key and month form a block, and a vanished establishment is
 scored by edit distance against all in its blocks. A crowded block, like a shopping centre's, is
-split by ever longer beginnings and ends of the name, and then by the address, until its parts are
-small enough to score. A link stands if it is the best for both sides.
+dealt into chunks. Each of its vanished establishments visits every chunk and keeps the best
+newcomer there, which spreads the work and loses no link. A link stands if it is the best for both
+sides.
 """
 
-from functools import reduce
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -30,7 +29,7 @@ NAME_WEIGHT = 0.7
 # The name similarity assumed where a name is missing: enough only with a nearly equal address.
 UNKNOWN_NAME = 0.6
 MIN_SCORE = 0.7
-# A block with more different newcomers than this is split.
+# A block with more different newcomers than this is dealt into chunks of about this size.
 BLOCK_SIZE = 64
 
 
@@ -44,6 +43,7 @@ def link_successors(
 
     The successor first appears in one of the ``within_snapshots`` dumps after the last that holds
     the old key. Of equally good ones the earliest is taken, and then the one with the lowest key.
+    ``block_size`` affects speed, never the result.
     """
     dumps = Snapshots(records, distinct_months(records, "dump_month"))
     newest = len(dumps.months) - 1
@@ -57,17 +57,16 @@ def link_successors(
         .groupBy("match_key", "first", "name", "address")
         .agg(F.min("cnpj").alias("cnpj"))
     )
-    name = _similarity("name", "newcomer.name")
-    address = F.zeroifnull(_similarity("address", "newcomer.address"))
-    score = NAME_WEIGHT * F.coalesce(name, F.lit(UNKNOWN_NAME)) + (1 - NAME_WEIGHT) * address
-    links = _with_candidates(vanished, materialize(newcomers), block_size).select(
+    visits = _with_chunks(vanished, materialize(newcomers), block_size)
+    name, address = _similarities(F.col("newcomer"))
+    links = _with_best_newcomer(visits, min_score).select(
         "cnpj",
         F.col("newcomer.cnpj").alias("successor_cnpj"),
         dumps.month_at("last").alias("last_seen_month"),
         dumps.month_at("first").alias("successor_first_month"),
         name.alias("name_similarity"),
         address.alias("address_similarity"),
-        score.alias("score"),
+        _score(name, address).alias("score"),
     )
     return _best_per(_best_per(links.where(F.col("score") >= min_score), "cnpj"), "successor_cnpj")
 
@@ -77,32 +76,41 @@ def _by_match_key(lives: DataFrame, details: str, month: str) -> DataFrame:
     return lives.select("cnpj", month, f"{details}.name", f"{details}.address", match_key)
 
 
-def _with_candidates(vanished: DataFrame, newcomers: DataFrame, block_size: int) -> DataFrame:
-    """Repeat each vanished row for every ``newcomer`` of its block, or its part of the block."""
-    name, address = (F.coalesce(column, F.lit("")) for column in ("name", "address"))
-    spellings = F.array(*(F.concat_ws("|", text, address) for text in (name, F.reverse(name))))
-    whole_block = F.xxhash64("match_key", "first")
-    sides = [side.withColumn("block", whole_block) for side in (vanished, newcomers)]
-    found, length = [], 0
-    while True:
-        crowded = scratch_table(
-            sides[1].groupBy("block").count().where(F.col("count") > block_size).select("block")
-        )
-        small = spread_join(sides[1], crowded.rows, ["block"], "cnpj", "left_anti")
-        small = small.select("block", F.struct("cnpj", "name", "address").alias("newcomer"))
-        met = spread_join(sides[0], small, ["block"], "cnpj")
-        found.append(met.select(*vanished.columns, "newcomer"))
-        if not crowded.count:
-            return reduce(DataFrame.union, found)
-
-        sides = [spread_join(side, crowded.rows, ["block"], "cnpj", "left_semi") for side in sides]
-        if not length:
-            sides = [
-                side.select("*", F.posexplode(spellings).alias("way", "text")) for side in sides
-            ]
-        length = 2 * length or 1
-        part = F.xxhash64("block", "way", F.substring("text", 1, length))
-        sides = [materialize(side.withColumn("block", part)) for side in sides]
+def _with_chunks(vanished: DataFrame, newcomers: DataFrame, block_size: int) -> DataFrame:
+    """Repeat each vanished row for every chunk of its block, with the chunk's ``newcomers``."""
+    block = ["match_key", "first"]
+    crowded = materialize(newcomers.groupBy(*block).count().where(F.col("count") > block_size))
+    chunk_count = F.coalesce(F.ceil(F.col("count") / block_size), F.lit(1))
+    chunks = (
+        spread_join(newcomers, crowded, block, "cnpj", "left")
+        .groupBy(*block, F.pmod(F.xxhash64("cnpj"), chunk_count).alias("chunk"))
+        .agg(F.collect_list(F.struct("cnpj", "name", "address")).alias("newcomers"))
+    )
+    # Few rows can mean many visits, so they are dealt out even where they would fit one task.
+    partitions = int(vanished.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    visits = (
+        spread_join(vanished, crowded, block, "cnpj", "left")
+        .repartition(partitions, "cnpj")
+        .select(*vanished.columns, F.explode(F.sequence(F.lit(0), chunk_count - 1)).alias("chunk"))
+    )
+    return spread_join(visits, materialize(chunks), [*block, "chunk"], "cnpj")
+
+
+def _with_best_newcomer(visits: DataFrame, min_score: float) -> DataFrame:
+    """Add the best ``newcomer`` of each visit in which any could reach ``min_score``."""
+
+    def could_pass(newcomer: Column) -> Column:
+        name, _ = _similarities(newcomer)
+        return _score(name, address=F.lit(1.0)) >= min_score
+
+    def ranked(newcomer: Column) -> Column:
+        # A chunk's newcomers share their month, so ties go by their first field, the key.
+        order = -_score(*_similarities(newcomer))
+        return F.struct(order.alias("order"), newcomer.alias("newcomer"))
+
+    ranking = F.sort_array(F.transform(F.filter("newcomers", could_pass), ranked))
+    # A plain column would be computed again for each mention in a later filter; a generator is not.
+    return visits.select("*", F.inline(F.slice(ranking, 1, 1)))
 
 
 def _lives(dumps: Snapshots) -> DataFrame:
@@ -163,7 +171,17 @@ def _match_keys(details_column: str) -> Column:
     return F.array_distinct(F.array_compact(F.concat(whole, *by_word)))
 
 
-def _similarity(a: str, b: str) -> Column:
+def _score(name: Column, address: Column) -> Column:
+    return NAME_WEIGHT * F.coalesce(name, F.lit(UNKNOWN_NAME)) + (1 - NAME_WEIGHT) * address
+
+
+def _similarities(newcomer: Column) -> tuple[Column, Column]:
+    """How like the row's name and address the newcomer's are."""
+    name, address = (_similarity(F.col(field), newcomer[field]) for field in ("name", "address"))
+    return name, F.zeroifnull(address)
+
+
+def _similarity(a: Column, b: Column) -> Column:
     return 1 - F.levenshtein(a, b) / F.greatest(F.length(a), F.length(b))
 
 

@@ -1,8 +1,11 @@
 """Re-registrations planted among unrelated businesses, all made up for the tests."""
 
 import random
+from functools import cache
 
-from regtrail.analytics.successors import link_successors
+import pytest
+
+from regtrail.analytics.successors import BLOCK_SIZE, link_successors
 from regtrail.queries import estimates
 from regtrail.queries.common_sql import CLEAN_RECORDS
 from tests.support import MONTHS, bag, frame, record, run_sql
@@ -50,6 +53,43 @@ def test_a_successor_is_found_although_all_its_blocks_are_crowded(spark):
     assert links_among(spark, gone, *tenants, block_size=5) == {(1, 8)}
 
 
+def test_a_name_changed_at_both_ends_is_linked_at_a_crowded_address(spark):
+    names = ["Konfeitarias", *(f"Loja {number}" for number in range(BLOCK_SIZE))]
+    tenants = [life(at, "0011", SHOP | {"nome_fantasia": n}) for at, n in enumerate(names, 2)]
+    gone = life(1, "1100", SHOP | {"nome_fantasia": "Confeitaria"})
+    assert links_among(spark, gone, *tenants) == {(1, 2)}
+
+
+@cache
+def edit_distance(a: str, b: str) -> int:
+    if not a or not b:
+        return len(a + b)
+    skipped = 1 + min(edit_distance(a[1:], b), edit_distance(a, b[1:]))
+    return min(skipped, edit_distance(a[1:], b[1:]) + (a[0] != b[0]))
+
+
+@pytest.mark.parametrize("block_size", [2, 1_000_000])
+def test_any_block_size_gives_the_links_of_scoring_every_pair(spark, no_broadcast, block_size):
+    chance = random.Random(7)
+    gone = {number: "".join(chance.choices("ABC", k=8)) for number in range(1, 61)}
+    newcomers = [
+        (f"X{gone[chance.randint(1, 40)][1:-1]}Z", chance.choice([2, 3]), number)
+        for number in range(100, 150)
+    ]
+    claims = {}
+    for old, name in gone.items():
+        edits, _, new = min((edit_distance(name, other), *rest) for other, *rest in newcomers)
+        # At the same address, a name of eight letters passes with up to three edits.
+        if edits <= 3:
+            claims.setdefault(new, []).append((edits, old))
+    expected = {(min(rivals)[1], new) for new, rivals in claims.items()}
+
+    lives = [life(old, "1100", SHOP | {"nome_fantasia": name}) for old, name in gone.items()]
+    for name, first, new in newcomers:
+        lives.append(life(new, ("0" * first).ljust(4, "1"), SHOP | {"nome_fantasia": name}))
+    assert links_among(spark, *lives, block_size=block_size) == expected != set()
+
+
 def test_the_next_tenant_and_a_pause_are_no_succession(spark):
     elsewhere = {"nome_fantasia": "Bar Azul", "logradouro": "DO PORTO", "numero": "9"}
     assert not links_among(
