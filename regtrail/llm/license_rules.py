@@ -7,6 +7,7 @@ words and numbers between single spaces, "v2" and "version 2.0" both as "2".
 from typing import NamedTuple
 
 # Every known sentence holds one of these, so text without any needs no further look.
+# None spans two words: they are sought before normalising, where a line may break between words.
 KEYWORDS = (
     "licen",
     "copyright",
@@ -22,7 +23,9 @@ KEYWORDS = (
     "governed",
     "covered",
     "conditions",
-    "law firm",
+    "contributor",
+    "verbatim",
+    "legal",
     "cc0",
     "©",
 )
@@ -73,7 +76,7 @@ FAMILIES = {
     "EPL": ("weak_copyleft", "(?:eclipse public license|epl)", ["1.0", "2.0"]),
     "CDDL": (
         "weak_copyleft",
-        "(?:common development and distribution license|cddl)",
+        "(?:common development and distribution license(?: cddl)?|cddl)",
         ["1.1", "1.0"],
     ),
     "OFL": ("weak_copyleft", "(?:sil )?(?:open font license|ofl)", ["1.1"]),

@@ -46,12 +46,16 @@ def scan_licenses(docs: DataFrame) -> DataFrame:
     """
     text = whole_text()
     sentences = F.split(F.regexp_replace(text, _COMMENT_MARKS, ""), _SENTENCE_END)
-    identifiers = F.transform(F.transform(sentences, _normalised), _identifier)
+    legal = F.transform(sentences, lambda raw: F.when(_sounds_legal(raw), _normalised(raw)))
     found = F.col("license_sentences")
+    # A title such as "GNU GPL v3" holds no keyword, so a text with terms is read in full.
+    has_terms = F.exists(found, lambda sentence: sentence.rlike(known.SENTENCES["Terms"]))
+    read = F.when(has_terms, F.transform(sentences, _normalised)).otherwise(found)
     return (
         docs.withColumn(
-            "license_sentences", F.when(_sounds_legal(text), identifiers).otherwise(F.array())
+            "license_sentences", F.when(_sounds_legal(text), legal).otherwise(F.array())
         )
+        .withColumn("license_sentences", F.transform(read, _identifier))
         .withColumns(
             {
                 "license_sentences": F.filter(found, lambda name: ~name.isin(PROSE, UNKNOWN)),
@@ -71,11 +75,10 @@ def _sounds_legal(text: Column) -> Column:
 
 
 def _normalised(sentence: Column) -> Column:
-    """Null for ordinary prose."""
     plain = F.lower(sentence)
     for pattern, replacement in known.SPELLINGS:
         plain = F.regexp_replace(plain, pattern, replacement)
-    return F.when(_sounds_legal(sentence), F.trim(plain))
+    return F.trim(plain)
 
 
 def _identifier(sentence: Column) -> Column:

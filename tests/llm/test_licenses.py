@@ -112,6 +112,40 @@ def test_a_title_counts_only_above_its_terms(spark):
     assert licenses_in(spark, expected) == expected
 
 
+def test_the_keyword_shortcut_loses_no_title_or_terms(spark):
+    # These openings are made up for the test from the licences' own sentences.
+    cddl = "COMMON DEVELOPMENT AND DISTRIBUTION LICENSE"
+    contributor = (
+        '1. Definitions.\n\n1.1. "Contributor" means each individual or entity that creates or'
+        " contributes to the creation of Modifications."
+    )
+    verbatim = "Everyone is permitted to copy and distribute verbatim copies."
+    wrapped = "Creative Commons is not a law\nfirm and does not provide legal services."
+    expected = {
+        f"{cddl} Version 1.0\n\n{contributor}": ("CDDL-1.0", "weak_copyleft"),
+        f"{cddl} (CDDL) Version 1.1\n\n{contributor}": ("CDDL-1.1", "weak_copyleft"),
+        f"GNU GENERAL PUBLIC LICENSE Version 2\n\n{verbatim}": ("GPL-2.0", "copyleft"),
+        f"CC0 1.0 Universal\n\n{wrapped}": ("CC0-1.0", "public_domain"),
+        f"GNU GPL v3\n\n{verbatim}": ("GPL-3.0", "copyleft"),
+        "MIT\n\nThe campus is under repair.": ("", "none"),
+        "A contributor quoted the firm verbatim.": ("", "none"),
+    }
+    assert licenses_in(spark, expected) == expected
+
+
+def test_every_wording_of_a_known_sentence_holds_a_keyword():
+    for pattern in license_rules.SENTENCES.values():
+        # Groups and optional letters may be absent, so the keyword must stand outside them.
+        while "(" in pattern:
+            pattern = re.sub(r"\([^()]*\)", "_", pattern)
+        for wording in re.sub(r".[?*]", "_", pattern).split("|"):
+            assert any(keyword in wording for keyword in license_rules.KEYWORDS), wording
+
+
+def test_no_keyword_can_be_broken_by_wrapping():
+    assert [keyword for keyword in license_rules.KEYWORDS if " " in keyword] == []
+
+
 def test_rules_name_only_known_sentences_and_licences():
     for rule in license_rules.TEXT_RULES:
         assert set(rule.sentences) <= license_rules.SENTENCES.keys()
