@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from regtrail.analytics.bundles import count_holders, holders_per_code
 from regtrail.operators.lookups import codes_per_key
 from regtrail.operators.skew import spread_join
-from regtrail.storage.scratch import materialize, scratch_table
+from regtrail.storage.scratch import materialize, scratch_scope, scratch_table
 
 # A set moves only if that brings it this much nearer, so rounding cannot keep it moving.
 MIN_GAIN = 1e-9
@@ -39,9 +39,10 @@ def segment(pairs: DataFrame, segments: int = 20) -> DataFrame:
     }
     table = scratch_table(sets)
     while table.totals.get("moved") != 0:
-        measured = _with_distances(table.rows.select(sets.columns), segments)
-        refined = measured.withColumns(changes).drop("distances")
-        previous, table = table, scratch_table(refined, moved=F.count_if("moved"))
+        with scratch_scope() as scope:
+            measured = _with_distances(table.rows.select(sets.columns), segments)
+            refined = measured.withColumns(changes).drop("distances")
+            previous, table = table, scope.keep(scratch_table(refined, moved=F.count_if("moved")))
         previous.discard()
     placed = table.rows.select("cnaes", "segment", "squared_distance")
     return spread_join(keys, placed, ["cnaes"], "cnpj").drop("cnaes")
@@ -58,6 +59,8 @@ def _with_distances(sets: DataFrame, segments: int) -> DataFrame:
         # Counting a set only at its first code gives the segment's members.
         F.sum(F.when(F.col("cnae") == F.get("cnaes", 0), F.col("holders"))).alias("members"),
     )
+    # Once stored, the counts show that the means grow with the codes and not with the sets.
+    counts = materialize(counts)
     members, squared_lengths = _segment_totals(counts, segments)
     mean = F.col("holders") / F.get(F.lit(members), "segment")
     means = counts.groupBy("cnae").pivot("segment", list(range(segments))).agg(F.sum(mean))

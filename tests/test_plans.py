@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from regtrail import build_history, lookup
+from regtrail.analytics import segments
 from regtrail.operators.lookups import answer_items
 from regtrail.operators.skew import fits_broadcast, rank_by_position, rows_not_in, spread_join
 from regtrail.operators.snapshots import build_intervals
@@ -19,7 +20,7 @@ from regtrail.sources.dumps import BlockParser
 from regtrail.sources.tables import read_intervals, read_snapshots, read_table
 from regtrail.sources.uploads import read_text_uploads
 from regtrail.sources.workbooks import read_sheet
-from regtrail.storage.scratch import materialize
+from regtrail.storage.scratch import materialize, scratch_table, shared_folder
 from regtrail.storage.serving import read_serving_copy, serving_copy, write_serving_copy
 from regtrail.streaming.dumps import LEDGER_SCHEMA, untried_shards
 from regtrail.streaming.requests import with_known_keys
@@ -145,6 +146,42 @@ def test_only_a_table_of_checked_size_is_left_to_be_broadcast(spark, configure):
     assert not fits_broadcast(materialize(spark.range(100_000).select(F.xxhash64("id").alias("h"))))
 
 
+@pytest.mark.parametrize(
+    "limit, join", [("1m", "BroadcastHashJoin Inner BuildRight"), ("16k", "SortMergeJoin Inner")]
+)
+def test_rows_exploded_from_a_small_table_are_not_broadcast(spark, explain, configure, limit, join):
+    configure("spark.sql.autoBroadcastJoinThreshold", limit)
+    keys = F.sequence(F.col("id"), F.col("id") + 999)
+    rows = spark.range(20).withColumn("key", F.explode(keys))
+    joined = spread_join(rows, spark.range(10_000).toDF("key"), ["key"], "id")
+    assert join in explain(joined)
+    assert bag(joined) == bag((n + step, n) for n in range(20) for step in range(1000))
+
+
+def test_refining_segments_broadcasts_only_the_means(spark, explain, configure, monkeypatch):
+    # The stored sets are within this limit, but means estimated from their size are not.
+    configure("spark.sql.autoBroadcastJoinThreshold", "64k")
+    plans = []
+
+    def explained_table(rows, **totals):
+        plans.append(explain(rows))
+        return scratch_table(rows, **totals)
+
+    monkeypatch.setattr(segments, "scratch_table", explained_table)
+    # Made-up establishments of two trades that have no code in common.
+    codes = [F.lit(99), *(F.pmod(F.hash("id", F.lit(n)), 60) for n in range(4))]
+    cnaes = F.array(*(F.format_string("%d%06d", F.col("id") % 2 + 1, code) for code in codes))
+    cnpj = F.format_string("%014d", "id")
+    pairs = spark.range(10_000).select(cnpj.alias("cnpj"), F.explode(cnaes).alias("cnae"))
+    scratch = shared_folder(spark) / "scratch"
+    before = len(scratch.child_names())
+
+    assert segments.segment(pairs, segments=2).count() == 10_000
+    joins = set(re.findall(r"\w+Join Inner(?: Build\w+)?", "".join(plans)))
+    assert joins == {"BroadcastHashJoin Inner BuildRight"}
+    assert len(scratch.child_names()) == before + 2
+
+
 def test_a_few_new_rows_do_not_shuffle_the_stored_table(spark, explain):
     stored, rows = spark.range(20_000_000), spark.range(19_999_998, 20_000_001)
     unseen = rows_not_in(rows, stored, ["id"])
