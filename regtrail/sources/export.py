deliver_upload_answers: read small delivered files many to a task

Symptom: Reading a delivery back cost several times more CPU than parsing, answering and writing it. With 17,003 answer files the run was stopped at its time limit.
Evidence: Spark counts each file as 4 MB when it plans a scan, so the read-back had 4,251 tasks of four short files, each with its own output file. It had used 122 s of JVM CPU and 19 s of GC after 3,558 of them.
Fix: Files up to 32 KB are read about 512 to a task, without a shuffle, and larger ones stay spread by size. They are opened as binary files, which spares a copy of the Hadoop settings per file.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 778 -> 575 s, shuffle 0.40 -> 0.40 GB, spill 0.00 -> 0.00 GB, read 0.39 -> 0.38 GB, longest task 9 -> 11 s, peak JVM execution memory of a task 201 -> 201 MB; at 6 GB of input CPU 3148 -> 1886 s, shuffle 2.26 -> 2.26 GB, spill 0.00 -> 0.00 GB, read 2.28 -> 2.24 GB, longest task 49 -> 44 s, peak JVM execution memory of a task 218 -> 218 MB; with hot keys, at 1 GB of input CPU 742 -> 496 s, shuffle 0.34 -> 0.34 GB, spill 0.00 -> 0.00 GB, read 0.36 -> 0.35 GB, longest task 8 -> 8 s, peak JVM execution memory of a task 201 -> 201 MB.

@@ -1,5 +1,6 @@
 """Lookup answers as CSV files at fixed locations, for use outside the cluster."""
 
+import math
 import uuid
 from collections.abc import Iterator
 from itertools import groupby
@@ -12,12 +13,15 @@ from pyspark.sql import functions as F
 from regtrail.errors import MissingDataError
 from regtrail.functions.codes import format_codes, split_codes
 from regtrail.storage.delivery import delivering, is_delivery
-from regtrail.storage.paths import TemporaryFolder, arrow_file_system
+from regtrail.storage.paths import StoragePath, TemporaryFolder, arrow_file_system
 
 HEADER = "cnpj,cnaes"
 LINE_END = "\r\n"
 # UTF-8 with CRLF, quoted only where a value holds a comma: what spreadsheets expect.
 CSV_OPTIONS = {"header": True, "encoding": "UTF-8", "lineSep": LINE_END, "emptyValue": ""}
+# Delivered files up to this size are read this many to a task, which makes about 16 MB at most.
+SMALL_FILE_BYTES = 1 << 15
+SMALL_FILES_PER_TASK = 512
 
 
 def export_answers(answers: DataFrame, folder: str) -> str:
@@ -69,10 +73,21 @@ def deliver_answers(answers: DataFrame, folder: str) -> int:
 
 
 def read_delivered_lines(spark: SparkSession, folder: str) -> DataFrame:
-    """``file_name, line_no, line`` of every CSV file of a delivery, headers included."""
-    files = spark.read.text(_delivered(spark, folder), wholetext=True, pathGlobFilter="*.csv")
-    lines = F.regexp_extract_all("value", F.lit(f"(.*){LINE_END}"), 1)
-    numbered = files.select("_metadata.file_name", F.posexplode(lines).alias("place", "line"))
+    """``file_name, line_no, line`` of every CSV file of a delivery, headers included.
+
+    Spark counts every file as megabytes when it plans a scan, and would start a task for each
+    handful of short answers. So small files share tasks, while large ones stay spread by size.
+    They are opened as binary files, since the text reader copies the Hadoop settings for each.
+    """
+    location = _delivered(spark, folder)
+    files = spark.read.load(location, "binaryFile", pathGlobFilter="*.csv").select(
+        "_metadata.file_name", "_metadata.file_size", F.col("content").cast("string")
+    )
+    is_small = F.col("file_size") <= SMALL_FILE_BYTES
+    tasks = math.ceil(StoragePath(spark, location).file_count() / SMALL_FILES_PER_TASK)
+    packed = files.where(is_small).coalesce(tasks).union(files.where(~is_small))
+    lines = F.regexp_extract_all("content", F.lit(f"(.*){LINE_END}"), 1)
+    numbered = packed.select("file_name", F.posexplode(lines).alias("place", "line"))
     return numbered.select("file_name", (F.col("place") + 1).cast("long").alias("line_no"), "line")
 
 

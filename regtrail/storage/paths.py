@@ -58,6 +58,10 @@ class StoragePath:
         """The size of all files here or below, in one request; 0 if there is nothing."""
         return self._fs.getContentSummary(self._path).getLength() if self.exists() else 0
 
+    def file_count(self) -> int:
+        """How many files are here or below, hidden ones included, in one request."""
+        return self._fs.getContentSummary(self._path).getFileCount()
+
     def exists(self) -> bool:
         return self._fs.exists(self._path)
 

@@ -5,7 +5,13 @@ from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from regtrail import JobError, MissingDataError, deliver_answers, export_answers, lookup
-from regtrail.sources.export import read_delivered_lines, read_export
+from regtrail.sources.export import (
+    SMALL_FILE_BYTES,
+    SMALL_FILES_PER_TASK,
+    read_delivered_lines,
+    read_export,
+)
+from regtrail.storage.delivery import MARK
 from tests.support import A, B, C, bag, frame, history_of
 
 
@@ -59,6 +65,42 @@ def test_each_request_gets_one_file_and_nothing_of_an_earlier_delivery_stays(spa
     assert delivered() == {} and read_delivered_lines(spark, folder).isEmpty()
 
 
+def test_small_delivered_files_share_tasks_and_large_ones_do_not(spark, tmp_path, configure):
+    configure("spark.sql.files.maxPartitionBytes", "4m")
+    short = {f"{number}.csv": 1 for number in range(SMALL_FILES_PER_TASK + 50)}
+    long = {f"long-{number}.csv": SMALL_FILE_BYTES // len(A) for number in range(3)}
+    (tmp_path / MARK).touch()
+    for name, count in (short | long).items():
+        (tmp_path / name).write_bytes(f"{A},\r\n".encode() * count)
+
+    lines = read_delivered_lines(spark, tmp_path)
+    assert lines.rdd.getNumPartitions() == 2 + len(long)
+    assert bag(lines) == bag(
+        (name, place + 1, f"{A},")
+        for name, count in (short | long).items()
+        for place in range(count)
+    )
+
+
+def test_odd_delivered_files_are_read_as_they_are(spark, tmp_path):
+    # Damaged and foreign files, made up for the test.
+    at_the_limit = "x" * (SMALL_FILE_BYTES - 2)
+    files = {
+        MARK: "",
+        "empty.csv": "",
+        "cut.csv": "a\r\n\r\na\r\nno line end",
+        "marked.csv": "\ufeffação\r\n",
+        "limit.csv": f"{at_the_limit}\r\n",
+        "notes.txt": "a\r\n",
+    }
+    for name, text in files.items():
+        (tmp_path / name).write_bytes(text.encode())
+    cut = [("cut.csv", 1, "a"), ("cut.csv", 2, ""), ("cut.csv", 3, "a")]
+    assert bag(read_delivered_lines(spark, tmp_path)) == bag(
+        [*cut, ("marked.csv", 1, "\ufeffação"), ("limit.csv", 1, at_the_limit)]
+    )
+
+
 def test_every_file_has_the_header_and_they_are_in_order(spark, tmp_path, configure):
     configure("spark.sql.adaptive.coalescePartitions.enabled", False)
     answers = spark.range(500).select(
