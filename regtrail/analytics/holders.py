code_hierarchy_rollup: count establishments and companies in one shuffle

Symptom: The rollup shuffled ten times the bytes that it read, 112 MB for 11 MB of monthly pairs.
Evidence: Nearly the whole table moved three times: by establishment (34 MB), to find each company's distinct codes (31 MB) and by company (33 MB). The distinct step removed only 7% of the rows.
Fix: An establishment lies within its company, so one shuffle by month and company now feeds both counts. Companies large enough to swell a partition are found first and stay spread by establishment. No table is broadcast.
Effect: at 1 GB of input CPU 378 -> 301 s, shuffle 1.14 -> 0.39 GB, spill 0.00 -> 0.00 GB, read 0.22 -> 0.30 GB, longest task 8 -> 4 s, peak JVM execution memory of a task 269 -> 235 MB; at 6 GB of input CPU 1451 -> 938 s, shuffle 6.78 -> 2.06 GB, spill 0.00 -> 0.00 GB, read 1.33 -> 1.78 GB, longest task 15 -> 10 s, peak JVM execution memory of a task 705 -> 604 MB; with hot keys, at 1 GB of input CPU 355 -> 342 s, shuffle 1.11 -> 0.39 GB, spill 0.00 -> 0.00 GB, read 0.22 -> 0.29 GB, longest task 7 -> 5 s, peak JVM execution memory of a task 269 -> 235 MB.

@@ -9,6 +9,7 @@ from regtrail.functions.months import month_from_number, month_number
 from regtrail.functions.text import tidy_label
 from regtrail.operators.intervals import History, merge_intervals
 from regtrail.operators.records import record_pairs
+from regtrail.operators.skew import hot_keys
 
 # The registration status of an active establishment.
 ACTIVE = "02"
@@ -62,38 +63,72 @@ def hierarchy_rollup(pairs: DataFrame) -> DataFrame:
     table, twice. Instead a holder is counted at its lowest code under a node: the one whose
     predecessor in the holder's sorted codes lies outside the node.
     """
-    establishments = _count_by_shared_prefix(pairs, "cnpj")
-    company_pairs = pairs.select("snapshot_month", company_of("cnpj").alias("company"), "cnae")
-    companies = _count_by_shared_prefix(company_pairs.distinct(), "company")
     levels = F.create_map(*(F.lit(x) for level in CODE_LEVELS.items() for x in level))
-    is_repeat = F.col("shared_digits") == CODE_WIDTH
-    is_lowest = F.col("shared_digits") < F.col("digits")
+
+    def rows_sharing_under(holder: str, digits: Column | int) -> Column:
+        return F.sum(F.when(F.col(f"{holder}_shared") < digits, F.col("count")))
+
     return (
-        establishments.unionByName(companies, allowMissingColumns=True)
+        _with_shared_digits(pairs)
+        .groupBy("snapshot_month", "cnae", "cnpj_shared", "company_shared")
+        .count()
         .select("*", F.explode(levels).alias("code_level", "digits"))
         .groupBy(
             "snapshot_month", "code_level", F.substring("cnae", 1, "digits").alias("code_prefix")
         )
         .agg(
-            F.sum(F.when(~is_repeat, F.col("cnpj_rows"))).alias("pair_count"),
-            F.sum(F.when(is_lowest, F.col("cnpj_rows"))).alias("establishment_count"),
-            F.sum(F.when(is_lowest, F.col("company_rows"))).alias("company_count"),
+            rows_sharing_under("cnpj", CODE_WIDTH).alias("pair_count"),
+            rows_sharing_under("cnpj", F.col("digits")).alias("establishment_count"),
+            rows_sharing_under("company", F.col("digits")).alias("company_count"),
         )
     )
 
 
-def _count_by_shared_prefix(pairs: DataFrame, holder: str) -> DataFrame:
-    previous = F.lag("cnae").over(Window.partitionBy("snapshot_month", holder).orderBy("cnae"))
+def _with_shared_digits(pairs: DataFrame) -> DataFrame:
+    """How many digits each code shares with the one before it in its establishment and company.
+
+    An establishment lies within its company, so one shuffle by company serves both. Only companies
+    that would swell a partition are spread by establishment, and their distinct codes ranked apart.
+    """
+    month, company = "snapshot_month", company_of("cnpj")
+    pairs = pairs.select(month, "cnpj", "cnae")
+    hot = hot_keys(pairs.withColumn("company", company), [month, "company"])
+    is_hot = F.xxhash64(month, company).isin(*hot)
+    # A task holds two sorts at once, so it gets half the usual rows. In ranges it sees few months,
+    # which leaves it few counts to pass on.
+    partitions = 2 * int(pairs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    usual = pairs.where(~is_hot).repartitionByRange(partitions, month, company)
+    usual = _shared_in_company(_shared_in_establishment(usual.withColumn("company", company)))
+    if not hot:
+        return usual
+    large = pairs.where(is_hot).withColumn("company", company)
+    establishments = _shared_in_establishment(large)
+    companies = _shared_in_company(large.drop("cnpj").distinct())
+    return usual.unionByName(establishments.unionByName(companies, allowMissingColumns=True))
+
+
+def _shared_in_establishment(pairs: DataFrame) -> DataFrame:
+    by_code = Window.partitionBy("snapshot_month", "company", "cnpj").orderBy("cnae")
+    ranked = pairs.withColumn("previous", F.lag("cnae").over(by_code))
+    return ranked.select(*pairs.columns, _shared_digits().alias("cnpj_shared"))
 
+
+def _shared_in_company(pairs: DataFrame) -> DataFrame:
+    by_code = Window.partitionBy("snapshot_month", "company").orderBy("cnae")
+    ranked = pairs.withColumns(
+        {"previous": F.lag("cnae").over(by_code), "place": F.row_number().over(by_code)}
+    )
+    # Missing codes sort first, and a company counts once however many of its rows lack a code.
+    missing_again = F.col("cnae").isNull() & (F.col("place") > 1)
+    shared = F.when(missing_again, CODE_WIDTH).otherwise(_shared_digits())
+    return ranked.select(*pairs.columns, shared.alias("company_shared"))
+
+
+def _shared_digits() -> Column:
     def shares(digits: int) -> Column:
         return F.when(F.col("previous").startswith(F.substring("cnae", 1, digits)), digits)
 
-    shared = F.coalesce(*map(shares, sorted(CODE_LEVELS.values(), reverse=True)), F.lit(-1))
-    return (
-        pairs.withColumn("previous", previous)
-        .groupBy("snapshot_month", "cnae", shared.alias("shared_digits"))
-        .agg(F.count("*").alias(f"{holder}_rows"))
-    )
+    return F.coalesce(*map(shares, sorted(CODE_LEVELS.values(), reverse=True)), F.lit(-1))
 
 
 def top_codes_by_state(records: DataFrame, places: int = 10) -> DataFrame:
