snapshots_from_records: order pairs once, before months are expanded

Symptom: Storing nine monthly snapshots from 55 MB of records wrote 78 MB of shuffle and read 111 MB.
Evidence: The 0.29 M distinct pairs were expanded to 2.2 M monthly rows and only then shuffled for sorting (45 MB). Sampling for that sort read the first shuffle (33 MB) a second time.
Fix: The distinct pairs go to a scratch table and are cut into key ranges while all months share one row. Each task expands and sorts its own range, and the number of ranges follows the expanded rows. A single month is stored as before, and no table is broadcast.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 464 -> 524 s, shuffle 0.75 -> 0.40 GB, spill 0.00 -> 0.00 GB, read 0.20 -> 0.32 GB, longest task 14 -> 13 s, peak JVM execution memory of a task 235 -> 201 MB; at 6 GB of input CPU 1742 -> 1720 s, shuffle 4.70 -> 2.56 GB, spill 0.00 -> 0.00 GB, read 1.17 -> 1.80 GB, longest task 20 -> 22 s, peak JVM execution memory of a task 436 -> 403 MB; with hot keys, at 1 GB of input CPU 527 -> 580 s, shuffle 0.74 -> 0.45 GB, spill 0.00 -> 0.00 GB, read 0.19 -> 0.36 GB, longest task 17 -> 15 s, peak JVM execution memory of a task 235 -> 201 MB.

@@ -8,6 +8,7 @@ number of months, and repeated rows collapse before the shuffle.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 from dataclasses import dataclass
 from itertools import batched
@@ -18,9 +19,13 @@ from pyspark.sql import functions as F
 from regtrail.functions.months import min_month, require_month, select_months
 from regtrail.functions.text import count_occurrences
 from regtrail.schemas import PAIR
+from regtrail.storage.scratch import scratch_table
 
 # Months per 64-bit mask while presence is aggregated.
 MONTHS_PER_MASK = 60
+# Each key range gives a file per month, so a small table gets few. This many snapshot rows are
+# about a megabyte shuffled, the smallest partition that adaptive execution leaves.
+MIN_RANGE_ROWS = 1 << 16
 
 
 def distinct_months(rows: DataFrame, column: Column | str) -> list[str]:
@@ -114,9 +119,31 @@ def explode_runs(present: DataFrame) -> DataFrame:
     )
 
 
-def without_repeats(snapshots: Snapshots, keys: Sequence[str] = PAIR) -> Snapshots:
-    """Each ``keys`` once per month. ``distinct`` would keep an entry per month while it works."""
-    return snapshots_from_presence(presence(snapshots, keys), snapshots, keys)
+def without_repeats(
+    snapshots: Snapshots, keys: Sequence[str] = PAIR, ranged: bool = False
+) -> Snapshots:
+    """Each ``keys`` once per month. ``distinct`` would keep an entry per month while it works.
+
+    If ``ranged``, partitions hold ascending ranges of ``keys``. These are dealt out while all
+    months still share one row, by way of a scratch table.
+    """
+    present = presence(snapshots, keys)
+    if ranged:
+        present = _in_key_ranges(present, keys, len(snapshots.months))
+    return snapshots_from_presence(present, snapshots, keys)
+
+
+def _in_key_ranges(present: DataFrame, keys: Sequence[str], month_count: int) -> DataFrame:
+    """Ranges that expand to no more than a shuffle partition's share, even if held in every month.
+
+    Adaptive execution would size them by the rows before they expand, and make them far too large.
+    """
+    held = F.zeroifnull(F.sum(count_occurrences(F.col("presence"), "1")))
+    stored = scratch_table(present, held=held)
+    partitions = int(present.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    share = max(stored.totals["held"] / partitions, MIN_RANGE_ROWS)
+    ranges = math.ceil(stored.count * month_count / share)
+    return stored.rows.repartitionByRange(max(ranges, 1), *keys)
 
 
 def build_intervals(snapshots: Snapshots, keys: Sequence[str] = PAIR) -> DataFrame:

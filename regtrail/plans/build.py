@@ -62,7 +62,11 @@ def snapshots_from_records(
     if months is None:
         months = distinct_months(records, "dump_month")
     mentions = _mentions(records, sorted(map(require_month, months)))
-    return store.current().with_snapshots(without_repeats(mentions)).publish()
+    # Pairs recur from month to month, so they are put in order once for all months.
+    ranged = len(mentions.months) > 1
+    with scratch_scope():
+        snapshots = without_repeats(mentions, ranged=ranged)
+        return store.current().with_snapshots(snapshots, ranged=ranged).publish()
 
 
 def bootstrap(store: HistoryStore, records: DataFrame, month: str) -> StoreVersion:

@@ -122,15 +122,17 @@ class StoreVersion(Version):
             return scan_parquet(self.spark, INTERVAL_SCHEMA, [])
         return self.history().intervals()
 
-    def with_snapshots(self, snapshots: Snapshots, compression: str = COMPRESSION) -> Self:
+    def with_snapshots(
+        self, snapshots: Snapshots, compression: str = COMPRESSION, ranged: bool = False
+    ) -> Self:
         """Write the snapshots, each replacing its month whole. An empty month is still recorded."""
-        months = snapshots.months
+        months, rows = snapshots.months, snapshots.rows.select(SNAPSHOT_COLUMNS)
         # Sorting is a third faster when it does not start with a column that is all the same.
         part = months[0] if len(months) == 1 else F.col("snapshot_month")
         return (
             self.without(SNAPSHOTS, months)
             .with_folders(SNAPSHOTS, {month: [] for month in months})
-            .with_rows(SNAPSHOTS, snapshots.rows.select(SNAPSHOT_COLUMNS), part, PAIR, compression)
+            .with_rows(SNAPSHOTS, rows, part, PAIR, compression, ranged)
         )
 
     def with_open_table(self, open_table: DataFrame) -> Self:
